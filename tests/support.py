@@ -1,8 +1,12 @@
 """Helpers for building small frames and comparing results with plain SQL."""
 
+import contextlib
 import datetime as dt
+import io
+import itertools
 import math
 import os
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +17,11 @@ from tickloom.sources.dataset import records_frame
 
 UTC = dt.timezone.utc
 TOLERANCE = 1e-9
+EMBEDDED_DATABASE = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+
+
+class Stopped(BaseException):
+    """Stands for the sudden end of a job, which no error handler gets to see."""
 
 
 def dataset(scale: str) -> str:
@@ -47,6 +56,44 @@ def sorted_rows(df: DataFrame) -> list[tuple]:
     return sorted(rows_of(df), key=_sort_key)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a statement over the standard tables of the folder."""
+    return _tuples(database(data_dir).sql(sql).to_arrow_table())
+
+
+def assert_rank_between(value, ascending: list, low: float, high: float) -> None:
+    """``value`` lies between the quantiles ``low`` and ``high``, rounded outward to ranks."""
+    count = len(ascending)
+    first, last = max(1, math.floor(low * count)), min(count, math.ceil(high * count))
+    assert ascending[first - 1] <= value <= ascending[last - 1]
+
+
+def data_files(path: str) -> dict[str, int]:
+    """The Parquet files under a folder, with the times at which they were written."""
+    return {str(file): file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
+
+
+def fail_once(monkeypatch, owner, name: str, on_call=1, after=False, error=Stopped) -> None:
+    """Make one call of ``owner.name`` raise ``error``, before or ``after`` doing its work."""
+    real, calls = getattr(owner, name), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) != on_call:
+            return real(*args, **kwargs)
+        if after:
+            real(*args, **kwargs)
+        raise error
+
+    monkeypatch.setattr(owner, name, failing)
+
+
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the statement's columns, types and rows, in any order."""
     actual, expected = df.toArrow(), database(data_dir).sql(sql).to_arrow_table()

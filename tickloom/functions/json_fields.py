@@ -41,6 +41,14 @@ def has_member(doc: Column, name: str) -> Column:
     return _member(doc, name, "variant").isNotNull()
 
 
+def member_is(doc: Column, name: str, word: str) -> Column:
+    """Whether the member is exactly the string ``word``; never null.
+
+    The word must not read as another JSON value, such as ``true`` or ``7``.
+    """
+    return _member(doc, name, "string").eqNullSafe(word)
+
+
 def string_member(doc: Column, name: str) -> Column:
     """The member if it is a JSON string, else null."""
     return F.when(_kind(doc, name) == "STRING", _member(doc, name, "string"))
@@ -64,7 +72,8 @@ def lenient_long_member(doc: Column, name: str, missing: int = 0) -> Column:
     """
     kind = F.coalesce(_kind(doc, name), F.lit("VOID"))
     value = (
-        F.when(kind == "VOID", F.lit(missing).cast("long"))
+        F.when(kind == "BIGINT", _member(doc, name, "long"))
+        .when(kind == "VOID", F.lit(missing).cast("long"))
         .when(kind == "STRING", parse_integer(_member(doc, name, "string")))
         .when(kind != "BOOLEAN", _member(doc, name, "long"))
     )

@@ -39,12 +39,14 @@ def cluster_symbols(trades: DataFrame, clusters: int = 4, starts: int = 3) -> Da
     """
     symbols = pin(symbol_features(trades))
     moments = symbols.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    if moments[0][0] is None:
-        return symbols.withColumn("cluster_no", F.lit(0))
+    # A constant feature adds nothing to any distance. Without any other, all symbols are alike.
     scaled = [
-        (F.col(name) - mean) / spread if spread > _CONSTANT_SPREAD else F.lit(0.0)
+        (F.col(name) - mean) / spread
         for name, (mean, spread) in zip(FEATURES, moments)
+        if (spread or 0) > _CONSTANT_SPREAD
     ]
+    if not scaled:
+        return symbols.withColumn("cluster_no", F.lit(0))
     points = symbols.withColumn("features", array_to_vector(F.array(*scaled)))
     kmeans = KMeans(k=clusters, maxIter=_MAX_STEPS, predictionCol="cluster_no")
     fits = [kmeans.setSeed(seed).fit(points) for seed in range(starts)]

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_fields
+from tickloom.functions.keys import key_hash
 from tickloom.functions.times import to_epoch_ns, utc_date_of_ns
-from tickloom.operators.parsing import with_json
+from tickloom.operators.parsing import with_column_once, with_json
 from tickloom.schemas import MESSAGE_KEY, TRADE_KEY
 
 TIME_MEMBER = "transaction_ts"
@@ -53,29 +54,30 @@ def classify_payloads(messages: DataFrame) -> DataFrame:
     id and venue time, and numbers for price and quantity. It is ``incomplete_trade`` if one of
     these is amiss, ``unreadable`` for a null or unreadable payload, and otherwise ``other``.
     """
-    doc = F.col("doc")
+    doc, trade = F.col("doc"), F.col("trade_doc")
     members = {
-        "symbol": json_fields.string_member(doc, "symbol"),
-        "id": json_fields.integer_member(doc, "id"),
-        "exchange": json_fields.string_member(doc, "exchange"),
-        "exchange_ts_ns": json_fields.integer_member(doc, TIME_MEMBER),
-        "price": json_fields.number_member(doc, "price"),
-        "quantity": json_fields.number_member(doc, "quantity"),
-        "side": json_fields.string_member(doc, "side"),
+        "symbol": json_fields.string_member(trade, "symbol"),
+        "id": json_fields.integer_member(trade, "id"),
+        "exchange": json_fields.string_member(trade, "exchange"),
+        "exchange_ts_ns": json_fields.integer_member(trade, TIME_MEMBER),
+        "price": json_fields.number_member(trade, "price"),
+        "quantity": json_fields.number_member(trade, "quantity"),
+        "side": json_fields.string_member(trade, "side"),
     }
-    incomplete = F.greatest(*(F.col(name).isNull() for name in members))
     verdict = (
         F.when(doc.isNull(), "unreadable")
-        .when(~json_fields.string_member(doc, "type").eqNullSafe(TRADE), OTHER)
-        .when(incomplete, "incomplete_trade")
+        .when(trade.isNull(), OTHER)
+        .when(F.greatest(*(F.col(name).isNull() for name in members)), "incomplete_trade")
         .otherwise(TRADE)
     )
-    derived = {
-        "local_ts_ns": to_epoch_ns("record_ts"),
-        "event_date": utc_date_of_ns(F.col("exchange_ts_ns")),
-        "verdict": verdict,
-    }
-    return with_payload(messages).withColumns(members).withColumns(derived).drop("doc")
+    typed = (
+        with_payload(messages)
+        .withColumn("trade_doc", F.when(json_fields.member_is(doc, "type", TRADE), doc))
+        .withColumns(members)
+        .withColumn("local_ts_ns", to_epoch_ns("record_ts"))
+        .withColumn("event_date", utc_date_of_ns(F.col("exchange_ts_ns")))
+    )
+    return with_column_once(typed, "verdict", verdict).drop("doc", "trade_doc")
 
 
 def feed_trades(messages: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def latest_feed_trades(trades: DataFrame) -> DataFrame:
     """Of the feed trades with one date, exchange, symbol and id, only the one sent last."""
     version = F.struct("local_ts_ns", *MESSAGE_KEY, "exchange_ts_ns", *TRADE_TERMS)
     return (
-        trades.groupBy(*TRADE_KEY)
+        trades.groupBy(key_hash(*TRADE_KEY), *TRADE_KEY)
         .agg(F.max(version).alias("latest"))
         .select(*TRADE_KEY, "latest.*")
         .select(*FEED_TRADE_COLUMNS)

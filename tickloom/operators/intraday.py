@@ -7,6 +7,7 @@ window spans more than a short slice of one symbol's time.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.keys import key_hash
 from tickloom.functions.numbers import floor_div, whole_div
 from tickloom.functions.times import MINUTE, NS_PER_SECOND, delay_ms, period_start_of_ns
 from tickloom.functions.trades import BUY, SELL, is_priced, notional, side_quantity, vwap
@@ -30,7 +31,7 @@ def minute_bars(trades: DataFrame, seconds: int = MINUTE) -> DataFrame:
     bar_start = period_start_of_ns(F.col("exchange_ts_ns"), seconds)
     return (
         _timed(trades)
-        .groupBy("symbol", bar_start.alias("bar_start"))
+        .groupBy(key_hash("symbol", bar_start).alias("hash"), "symbol", bar_start.alias("bar_start"))
         .agg(
             F.min(in_order)["price"].alias("open_price"),
             F.max("price").alias("high_price"),
@@ -40,6 +41,7 @@ def minute_bars(trades: DataFrame, seconds: int = MINUTE) -> DataFrame:
             F.sum("quantity").alias("qty"),
             vwap().alias("vwap"),
         )
+        .drop("hash")
     )
 
 
@@ -98,11 +100,11 @@ def trailing_vwap(trades: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     echoed = instants.withColumn("echo", F.explode(F.lit([False, True]))).withColumn(
         "slice", F.col("slice") + F.col("echo").cast("int") * _SLICES_PER_WINDOW
     )
-    rows = echoed.unionByName(_whole_slices(instants))
+    rows = echoed.unionByName(_whole_slices(instants)).withColumn("hash", key_hash("symbol", "slice"))
 
-    in_slice = Window.partitionBy("symbol", "slice")
-    up_to_now = in_slice.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    after_now = in_slice.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy("hash", "slice", "symbol").rowsBetween(Window.unboundedPreceding, 0)
+    up_to_now = in_slice.orderBy("at")
+    after_now = in_slice.orderBy(F.desc("at"), "echo")
     echo = F.col("echo")
     window_sums = {
         name: F.sum(F.when(~echo, F.col(name))).over(up_to_now)

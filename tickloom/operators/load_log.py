@@ -23,8 +23,8 @@ ATTEMPT_KEY = ("run_id", "label")
 
 def _succeeded() -> Column:
     doc = F.col("doc")
-    statuses = [json_fields.string_member(doc, name) == "Success" for name in ("Status", "status")]
-    return F.coalesce((F.col("http_status") == 200) & (statuses[0] | statuses[1]), F.lit(False))
+    upper, lower = (json_fields.member_is(doc, name, "Success") for name in ("Status", "status"))
+    return F.col("http_status").eqNullSafe(200) & (upper | lower)
 
 
 def outcomes(load_log: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.keys import key_hash
 from tickloom.functions.numbers import sum_or_zero
 from tickloom.functions.times import noon
 from tickloom.functions.trades import BUY, SELL, has_key, trade_date
@@ -13,8 +14,8 @@ from tickloom.schemas import TRADE_KEY, TRADES
 
 # Of several versions of a trade, the greatest in this order is the current one.
 _VERSION_ORDER = ("local_ts_ns", "exchange_ts_ns", "price", "quantity", "side", "etl_time")
-# No task orders more than 2**20 ids of one group.
-_ID_BLOCK_BITS = 20
+# No task orders more than 2**16 words of one group's ids.
+_WORD_BLOCK_BITS = 16
 
 
 def checks() -> dict[str, Column]:
@@ -69,7 +70,7 @@ def latest_versions(trades: DataFrame) -> DataFrame:
     """
     version = F.struct(*_VERSION_ORDER)
     return (
-        trades.groupBy(*TRADE_KEY, F.when(~has_key(), version).alias("unmatched"))
+        trades.groupBy(key_hash(*TRADE_KEY), *TRADE_KEY, F.when(~has_key(), version))
         .agg(F.max(version).alias("latest"))
         .select(*TRADE_KEY, "latest.*")
         .select(*TRADES.names)
@@ -77,23 +78,46 @@ def latest_versions(trades: DataFrame) -> DataFrame:
 
 
 def trade_id_gaps(trades: DataFrame) -> DataFrame:
-    """Each run of ids missing between the least and greatest of a day, exchange and symbol."""
+    """Each run of ids missing between the least and greatest of a day, exchange and symbol.
+
+    Ids are nearly consecutive, so they are packed into words of 64 bits on the map side. A gap
+    ends just before a set bit whose lower neighbour is clear, and only those ids are unpacked.
+    """
     series = ["event_date", "exchange", "symbol"]
-    trade_id, previous = F.col("id"), F.col("previous_id")
-    ids = trades.where(has_key()).select(*TRADE_KEY).distinct()
-    block = F.shiftright(trade_id, _ID_BLOCK_BITS)
+    bits, origin, start = F.col("bits"), F.shiftleft("word", 6), F.col("start")
+    words = (
+        trades.where(has_key())
+        .groupBy(*series, F.shiftright("id", 6).alias("word"))
+        .agg(F.bit_or(_shifted(1, F.col("id").bitwiseAND(63))).alias("bits"))
+    )
+    block = F.shiftright("word", _WORD_BLOCK_BITS)
+    ordered = max_before(words, series, ["word"], "earlier_id", origin + _top_bit(bits), block)
+
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    lower_bits = bits.bitwiseAND(F.bitwise_not(_shifted(-1, start)))
+    previous = F.when(lower_bits != 0, origin + _top_bit(lower_bits)).otherwise(F.col("earlier_id"))
     return (
-        max_before(ids, series, ["id"], "previous_id", trade_id, block)
-        .where(previous + 1 < trade_id)
+        ordered.withColumn("start", F.explode(F.sequence(F.lit(0), _top_bit(run_starts))))
+        .where(F.getbit(run_starts, start) == 1)
+        .select(*series, (previous + 1).alias("gap_start"), (origin + start).alias("next_id"))
+        .where(F.col("gap_start") < F.col("next_id"))
         .select(
             *series,
-            (previous + 1).alias("gap_start"),
-            (trade_id - 1).alias("gap_end"),
-            F.try_subtract(trade_id - 1, previous).alias("missing_ids"),
+            "gap_start",
+            (F.col("next_id") - 1).alias("gap_end"),
+            F.try_subtract("next_id", "gap_start").alias("missing_ids"),
         )
     )
 
 
+def _shifted(word: int, places: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(word).cast("long"), places.cast("int"))
+
+
+def _top_bit(word: Column) -> Column:
+    return F.length(F.bin(word)) - 1
+
+
 def on_trade_date(trades: DataFrame) -> DataFrame:
     """Stamp each trade with the date of its venue time. A moved ``etl_time`` becomes that noon."""
     restamped = (trade_date() != F.col("event_date")) & F.col("etl_time").isNotNull()

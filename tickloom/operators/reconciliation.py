@@ -55,22 +55,30 @@ def message_offset_audit(messages: DataFrame) -> DataFrame:
     """
     partition = ["topic", "partition_no"]
     offset = F.col("msg_offset")
-    unique = messages.groupBy(*MESSAGE_KEY).agg(
-        F.count("*").alias("deliveries"), F.max("record_ts").alias("record_ts")
-    )
+    sent = messages.select(*MESSAGE_KEY, "record_ts").distinct()
     block = F.shiftright(offset, _OFFSET_BLOCK_BITS)
     lateness = seconds_between("record_ts", "newest_before")
+    deliveries = messages.groupBy(*partition).agg(F.count("*").alias("deliveries"))
     return (
-        max_before(unique, partition, [offset], "newest_before", F.col("record_ts"), block)
+        max_before(sent, partition, [offset], "newest_before", F.col("record_ts"), block)
         .groupBy(*partition)
         .agg(
-            F.sum("deliveries").alias("deliveries"),
             F.count("*").alias("messages"),
-            (F.sum("deliveries") - F.count("*")).alias("redelivered"),
             F.min(offset).alias("first_offset"),
             F.max(offset).alias("last_offset"),
-            (F.max(offset) - F.min(offset) - F.count("*") + 1).alias("missing_offsets"),
             F.count_if(lateness > 0).alias("late_messages"),
             F.greatest(F.max(lateness), F.lit(0.0)).alias("max_late_seconds"),
         )
+        .join(deliveries, partition)
+        .select(
+            *partition,
+            "deliveries",
+            "messages",
+            (F.col("deliveries") - F.col("messages")).alias("redelivered"),
+            "first_offset",
+            "last_offset",
+            (F.col("last_offset") - F.col("first_offset") - F.col("messages") + 1).alias("missing_offsets"),
+            "late_messages",
+            "max_late_seconds",
+        )
     )

@@ -10,14 +10,15 @@ by a constant. Without it, the blocks are equal-sized ranges of the data, which
 but holds for any distribution.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.functions.keys import key_hash
 from tickloom.workspace import pin
 
-_CELL = ["_block", "_group"]
+_CELL = ["_hash", "_block", "_group"]
 
 
 def running_sums(
@@ -28,12 +29,22 @@ def running_sums(
     block: Column | None = None,
 ) -> DataFrame:
     """Add, under each name of ``sums``, the sum over the group up to and including the row."""
-    carried = _with_carry(df, by, order, sums, F.sum, block)
+    in_block = Window.partitionBy(*_CELL).orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = _in_blocks(df, by, order, block).withColumns(
+        {name: F.sum(value).over(so_far) for name, value in sums.items()}
+        | {"_closes": F.lead(F.lit(True)).over(in_block).isNull()}
+    )
+    # A block's total is taken from its last row, not summed anew in another order, so rounding
+    # cannot make a running sum of positive values fall where two blocks meet.
+    carry = local.where("_closes").select(
+        *_CELL, *(F.sum(name).over(_earlier_blocks()).alias(f"_carry_{name}") for name in sums)
+    )
     totals = {
-        name: F.coalesce(F.col(f"_carry_{name}") + F.col(name), F.col(name), f"_carry_{name}")
+        name: F.coalesce(F.col(f"_carry_{name}") + F.col(name), name, f"_carry_{name}")
         for name in sums
     }
-    return carried.withColumns(totals).drop(*_CELL, *(f"_carry_{name}" for name in sums))
+    return _restore(local.join(carry, _CELL, "left").withColumns(totals), df, by, list(sums))
 
 
 def max_before(
@@ -49,41 +60,37 @@ def max_before(
     For a value that rises with ``order``, such as a struct that starts with the order columns,
     this is the value of the previous row.
     """
-    carried = _with_carry(df, by, order, {name: value}, F.max, block)
-    within = F.lag(name).over(Window.partitionBy(*_CELL).orderBy(*order))
-    greatest = F.greatest(within, F.col(f"_carry_{name}"))
-    return carried.withColumn(name, greatest).drop(*_CELL, f"_carry_{name}")
+    rows = _in_blocks(df, by, order, block)
+    before = Window.partitionBy(*_CELL).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (
+        rows.groupBy(*_CELL)
+        .agg(F.max(value).alias("_carry"))
+        .withColumn("_carry", F.max("_carry").over(_earlier_blocks()))
+    )
+    carried = rows.withColumn(name, F.max(value).over(before)).join(carry, _CELL, "left")
+    return _restore(carried.withColumn(name, F.greatest(name, "_carry")), df, by, [name])
 
 
-def _with_carry(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    values: Mapping[str, Column],
-    reducer: Callable[[Column], Column],
-    block: Column | None,
+def _in_blocks(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column | str], block: Column | None
 ) -> DataFrame:
-    """Add each value reduced within its block so far, and reduced over all earlier blocks."""
+    """The rows with their block, and with their keys packed so that null keys join as equal."""
     if block is None:
-        ranges = df.repartitionByRange(*by, *order)
-        blocked = pin(ranges.withColumn("_block", F.spark_partition_id()))
-    else:
-        blocked = df.withColumn("_block", block)
-    # As a struct, a group with null keys equals itself in the join below.
-    grouped = blocked.withColumn("_group", F.struct(*by) if by else F.lit(0))
+        df = pin(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
+        block = F.col("_range")
+    return df.withColumns(
+        {
+            "_hash": key_hash(*by, block),
+            "_block": F.coalesce(block, F.lit(0)),
+            "_group": F.struct(*by) if by else F.lit(0),
+        }
+    ).drop(*by)
 
-    in_block = Window.partitionBy(*_CELL).orderBy(*order)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = grouped.withColumns(
-        {name: reducer(value).over(so_far) for name, value in values.items()}
-        | {"_closes": F.lead(F.lit(True)).over(in_block).isNull()}
-    )
 
-    # A block's total is taken from its last row, not summed anew in another order, so rounding
-    # cannot make a running sum of positive values fall where two blocks meet.
-    earlier = Window.partitionBy("_group").orderBy("_block")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carry = local.where("_closes").select(
-        *_CELL, *(reducer(F.col(name)).over(earlier).alias(f"_carry_{name}") for name in values)
-    )
-    return local.drop("_closes").join(carry, _CELL, "left")
+def _earlier_blocks() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _restore(rows: DataFrame, source: DataFrame, by: Sequence[str], added: list[str]) -> DataFrame:
+    names = dict.fromkeys([*source.columns, *added])
+    return rows.select(*(f"_group.{name}" if name in by else name for name in names))

@@ -18,6 +18,6 @@ WITH typed AS (
       AND json_type(doc, 'price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
       AND json_type(doc, 'quantity') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
 )
-SELECT *, make_timestamp_ns(exchange_ts_ns)::DATE AS event_date
+SELECT *, make_timestamp(exchange_ts_ns // 1000)::DATE AS event_date
 FROM typed
 WHERE id IS NOT NULL AND exchange_ts_ns IS NOT NULL

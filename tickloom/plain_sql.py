@@ -5,19 +5,24 @@ standard tables. They make no effort to scale; the tests compare the Spark jobs
 """
 
 import re
-from importlib import resources
+from pathlib import Path
 
-_PACKAGES = ("operators", "plans", "streaming")
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
+def _files() -> dict[str, Path]:
+    root = Path(__file__).parent
+    return {file.stem: file for file in root.glob("*/sql/*.sql")}
+
+
+def names() -> set[str]:
+    """The names of all statements, including those that only serve as parts of others."""
+    return set(_files())
+
+
 def statement(name: str) -> str:
-    """The statement ``name``, with each ``{{other}}`` replaced by that statement in brackets."""
-    for package in _PACKAGES:
-        file = resources.files(f"tickloom.{package}") / "sql" / f"{name}.sql"
-        if file.is_file():
-            return expand_includes(file.read_text(encoding="utf-8"))
-    raise KeyError(f"No statement named {name}")
+    """The statement ``name``, with the statements that it includes filled in."""
+    return expand_includes(_files()[name].read_text(encoding="utf-8"))
 
 
 def expand_includes(text: str) -> str:

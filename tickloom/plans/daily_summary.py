@@ -1,6 +1,6 @@
 """A stored daily summary per symbol that is kept current increment by increment."""
 
-import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tickloom.functions.numbers import ratio_if_positive
 from tickloom.functions.trades import notional, trade_date
 from tickloom.schemas import DATE, DOUBLE, LONG, STRING, schema
 from tickloom.sources.parquet_table import ParquetTable
-from tickloom.workspace import cached
+from tickloom.workspace import cached, pin
 
 # Sums are stored, not means, so that a late trade can be added without the day's other trades.
 SUMMARY = schema(
@@ -38,35 +38,25 @@ class DailySummary:
 
         Only the months that the increment touches are read and written.
         """
-        if self.table.has_applied(increment_id):
-            return
-        rows = trades.select(
-            "symbol",
-            trade_date().alias("trade_date"),
-            F.trunc(trade_date(), "month").alias("trade_month"),
-            F.lit(1).alias("cnt"),
-            F.col("quantity").alias("qty"),
-            notional().alias("notional"),
-            F.col("price").alias("price_sum"),
-            F.col("price").isNotNull().cast("long").alias("price_count"),
-            F.col("event_date").alias("last_event_date"),
-        )
-        with cached(_combine(rows)) as increment:
-            self.table.rewrite(
-                self.table.partitions_of(increment),
-                lambda stored: _combine(stored.unionByName(increment)),
-                increment_id,
-            )
+        if not self.table.has_applied(increment_id):
+            with cached(_combine(_as_figures(trades))) as figures:
+                self._add(increment_id, figures, self.table.partitions_of(figures))
 
     def catch_up(self, trades: DataFrame) -> None:
         """Merge each calendar week of ``event_date`` that is not merged yet, oldest first.
 
-        A week is merged once, so offer only weeks whose loads are complete.
+        One pass sums up all of those weeks, and the partitions of merged weeks are not read. A
+        week is merged once, so offer only weeks whose loads are complete.
         """
-        mondays = trades.select(F.trunc("event_date", "week")).distinct().collect()
-        for (monday,) in sorted(mondays):
-            week = F.col("event_date").between(monday, monday + dt.timedelta(days=6))
-            self.merge(f"week-{monday}", trades.where(week))
+        week = F.concat(F.lit("week-"), F.trunc("last_event_date", "week")).alias("week")
+        fresh = _as_figures(trades).select("*", week).where(~F.col("week").isin(self.table.applied()))
+        weekly = pin(_combine(fresh, "week"))
+        months = F.collect_set(F.col("trade_month").cast("string"))
+        for name, touched in sorted(weekly.groupBy("week").agg(months).collect()):
+            self._add(name, weekly.where(F.col("week") == name).drop("week"), touched)
+
+    def _add(self, increment_id: str, figures: DataFrame, months: Collection[str]) -> None:
+        self.table.rewrite(months, lambda stored: _combine(stored.unionByName(figures)), increment_id)
 
     def read(self) -> DataFrame:
         """Rows, quantity, mean and weighted price, and the latest stamped date among the rows."""
@@ -81,8 +71,22 @@ class DailySummary:
         )
 
 
-def _combine(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_KEY).agg(
+def _as_figures(trades: DataFrame) -> DataFrame:
+    return trades.select(
+        "symbol",
+        trade_date().alias("trade_date"),
+        F.trunc(trade_date(), "month").alias("trade_month"),
+        F.lit(1).alias("cnt"),
+        F.col("quantity").alias("qty"),
+        notional().alias("notional"),
+        F.col("price").alias("price_sum"),
+        F.col("price").isNotNull().cast("long").alias("price_count"),
+        F.col("event_date").alias("last_event_date"),
+    )
+
+
+def _combine(figures: DataFrame, *also_by: str) -> DataFrame:
+    return figures.groupBy(*_KEY, *also_by).agg(
         *(F.sum(name).alias(name) for name in _SUMS),
         F.max("last_event_date").alias("last_event_date"),
     )

@@ -1 +1,7 @@
-SELECT *, coalesce(make_timestamp_ns(exchange_ts_ns)::DATE, event_date) AS trade_date FROM trades
+-- Whole days are counted in integers: a cast to TIMESTAMP rounds the day's last nanoseconds up.
+SELECT *, coalesce(
+    DATE '1970-01-01'
+        + (exchange_ts_ns // 86400000000000 - (exchange_ts_ns % 86400000000000 < 0)::INTEGER)::INTEGER,
+    event_date
+) AS trade_date
+FROM trades

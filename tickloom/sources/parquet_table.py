@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Collection, Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tickloom.sources.folders import Folder, StagingFolder
 _STAGING = "_staging"
 _PENDING = "_pending"
 _APPLIED = "_applied"
+_MARKER = "id-"
 
 
 class ParquetTable:
@@ -34,6 +35,7 @@ class ParquetTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, self.path)
+        self._applied = Folder(spark, f"{self.path}/{_APPLIED}")
         self._prefix = f"{self.partition_by[0]}="
 
     def partitions(self) -> set[str]:
@@ -152,7 +154,11 @@ class ParquetTable:
 
     def has_applied(self, change_id: str) -> bool:
         """Whether the change with this id has been published."""
-        return self._folder.exists(self._marker(change_id))
+        return self._applied.exists(_marker(change_id))
+
+    def applied(self) -> set[str]:
+        """The ids of all published changes."""
+        return {unquote(name.removeprefix(_MARKER)) for name in self._applied.names()}
 
     def _publish(self, stage: str, partitions: list[str], change_id: str | None) -> None:
         staged = self._at(stage)
@@ -161,7 +167,7 @@ class ParquetTable:
         for name in set(partitions) - staged.partitions():
             no_rows.write.mode("overwrite").parquet(self._path_of(name))
         if change_id is not None:
-            self._folder.write_note(self._marker(change_id), "")
+            self._applied.write_note(_marker(change_id), "")
         self._folder.write_note(_PENDING, "")
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
@@ -185,9 +191,9 @@ class ParquetTable:
     def _path_of(self, partition: str) -> str:
         return f"{self.path}/{self._prefix}{partition}"
 
-    @staticmethod
-    def _marker(change_id: str) -> str:
-        return f"{_APPLIED}/id-{quote(change_id, safe='')}"
+
+def _marker(change_id: str) -> str:
+    return _MARKER + quote(change_id, safe="")
 
 
 def trades_table(spark: SparkSession, path: str) -> ParquetTable:

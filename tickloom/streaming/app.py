@@ -14,8 +14,6 @@ from tickloom.functions.times import utc_date
 from tickloom.sources.parquet_table import ParquetTable
 from tickloom.workspace import cached
 
-KEY_BUCKETS = 16
-
 BatchSink = Callable[[DataFrame, int], None]
 
 
@@ -119,8 +117,3 @@ class StreamApp:
 
         self.run(dated, refresh)
         return table.read().drop("day")
-
-
-def key_bucket(*keys: str) -> Column:
-    """A partition for tables that have no time in their key."""
-    return F.pmod(F.xxhash64(*keys), KEY_BUCKETS)

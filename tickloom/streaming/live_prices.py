@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.keys import key_bucket
 from tickloom.functions.times import MINUTE, period_start_of_ns
 from tickloom.functions.trades import BUY, SELL, side_quantity, vwap
 from tickloom.operators.feed import feed_trades, latest_feed_trades
 from tickloom.operators.joins import attach
 from tickloom.operators.reports import flag_anomalies
 from tickloom.schemas import TRADE_KEY
-from tickloom.streaming.app import StreamApp, key_bucket
+from tickloom.streaming.app import StreamApp
 from tickloom.workspace import cached
 
 _MINUTE = ["symbol", "minute_start"]
@@ -70,13 +71,14 @@ def _minute_figures(trades: DataFrame) -> DataFrame:
     )
 
 
-def track_price_anomalies(app: StreamApp, trades: DataFrame) -> DataFrame:
+def track_price_anomalies(app: StreamApp, trades: DataFrame, symbol_buckets: int = 8) -> DataFrame:
     """Keep ``alerts``: the symbol-days whose mean price lies far from its moving average.
 
     The state is a mean per symbol and day. A changed mean can raise or overturn alerts on later
-    days too, so both tables are bucketed by symbol, and a batch judges its buckets anew.
+    days too, so both tables are bucketed by symbol, and a batch judges its buckets anew. The number
+    of buckets must stay the same for an application id.
     """
-    day, bucket = ["symbol", "event_date"], key_bucket("symbol")
+    day, bucket = ["symbol", "event_date"], key_bucket(symbol_buckets, "symbol")
     running_means = trades.groupBy(*day).agg(F.avg("price").alias("avg_p")).withColumn("bucket", bucket)
     means = app.table("daily_means", running_means, "bucket")
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_fields
+from tickloom.functions.keys import key_bucket
 from tickloom.functions.numbers import BYTES_PER_GB
 from tickloom.functions.times import HOUR, MINUTE, delay_ms, period_start, to_epoch_ns, utc_date
 from tickloom.operators import feed, load_log, metering
 from tickloom.operators.joins import attach
 from tickloom.schemas import MESSAGE_KEY
-from tickloom.streaming.app import StreamApp, key_bucket
+from tickloom.streaming.app import StreamApp
 
 SLOW_MS = 1_000
 
@@ -22,11 +23,12 @@ _SHARE_MARGIN = 0.9
 
 
 def track_last_values(
-    app: StreamApp, messages: DataFrame, field: str = feed.TIME_MEMBER
+    app: StreamApp, messages: DataFrame, field: str = feed.TIME_MEMBER, buckets: int = 8
 ) -> DataFrame:
     """Keep ``last_values``: per topic and key, the ``field`` of the last message that parsed.
 
-    It is the last value, not the greatest. A null key is a key of its own.
+    It is the last value, not the greatest. A null key is a key of its own. The table is cut into
+    ``buckets`` by key, a number that must stay the same for an application id.
     """
     key = ["topic", "msg_key"]
     latest = (
@@ -37,7 +39,7 @@ def track_last_values(
         .select(*key, "last.*")
         .select(*key, F.col(field).alias(f"last_{field}"), "record_ts", "partition_no", "msg_offset")
     )
-    return app.keep_upserted("last_values", latest, key, key_bucket(*key))
+    return app.keep_upserted("last_values", latest, key, key_bucket(buckets, *key))
 
 
 def track_feed_lag(app: StreamApp, messages: DataFrame, slow_ms: float = SLOW_MS) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT symbol, date_trunc('minute', make_timestamp_ns(exchange_ts_ns))::TIMESTAMP AS minute_start,
+SELECT symbol, date_trunc('minute', make_timestamp(exchange_ts_ns // 1000)) AS minute_start,
        count(*) AS cnt,
        sum(quantity) AS qty,
        if(qty > 0, sum(price * quantity) / qty, NULL) AS vwap,
