@@ -73,11 +73,25 @@ class ParquetTable:
         """Make ``rows`` the content of the table. They may be read from it."""
         self.rewrite(self.partitions(), lambda _: rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert ``rows`` in place of stored rows with equal keys. Keys never change partition."""
-        partitions = self.partitions_of(rows)
-        if partitions:
-            self.replace_matching(rows.select(*keys), rows, partitions)
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+        """Insert ``rows`` in place of stored rows with equal keys, and return their partitions.
+
+        Keys never change partition. ``rows`` is computed only once, as the batch of a stateful
+        stream has to be.
+        """
+        self.recover()
+        if not self.partitions():
+            self.rewrite([], lambda no_rows: no_rows.unionByName(rows))
+            return self.partitions()
+        stage = StagingFolder(self.spark, f"{self.path}/{_STAGING}")
+        try:
+            rows.write.parquet(stage.path)
+            changed = self.spark.read.schema(self.schema).parquet(stage.path)
+            if partitions := self.partitions_of(changed):
+                self.replace_matching(changed.select(*keys), changed, partitions)
+            return partitions
+        finally:
+            stage.discard()
 
     def replace_matching(
         self, matching: DataFrame, rows: DataFrame, partitions: Collection[str]

@@ -14,7 +14,7 @@ from tickloom.functions.times import utc_date
 from tickloom.sources.parquet_table import ParquetTable
 from tickloom.workspace import cached
 
-BatchSink = Callable[[DataFrame, int], None]
+BatchSink = Callable[[DataFrame, int], object]
 
 
 @dataclass(frozen=True)
@@ -80,13 +80,7 @@ class StreamApp:
         """
         rows = aggregate.withColumn("part", part)
         table = self.table(name, rows, "part")
-
-        def upsert(batch: DataFrame, _: int) -> None:
-            # Spark 4.1 cannot cache a batch that comes straight from a sort-based aggregation.
-            with cached(batch.repartition(*keys)) as changed:
-                table.upsert(changed, keys)
-
-        self.run(rows, upsert, "update")
+        self.run(rows, lambda batch, _: table.upsert(batch, keys), "update")
         return table.read().drop("part")
 
     def keep_distinct_summary(

@@ -88,10 +88,8 @@ def track_price_anomalies(app: StreamApp, trades: DataFrame, symbol_buckets: int
     alerts = app.table("alerts", judge(set()), "bucket")
 
     def refresh(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
-            if buckets := means.partitions_of(changed):
-                means.replace_matching(changed.select(*day), changed, buckets)
-                alerts.rewrite(buckets, lambda _: judge(buckets))
+        if buckets := means.upsert(batch, day):
+            alerts.rewrite(buckets, lambda _: judge(buckets))
 
     app.run(running_means, refresh, "update")
     return alerts.read().drop("bucket")
