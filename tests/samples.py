@@ -109,6 +109,7 @@ def _trades(rng: random.Random) -> list[dict]:
         # Whole multiples of 15 seconds, give or take a nanosecond, land on the edges of windows.
         offset = rng.randrange(-30, 30) * 15 * SECOND_NS + rng.choice([0, 0, 0, 1, -1])
         venue = epoch_ns(at_hour(day, rng.choice([0, 9, 9]))) + offset
+        capture = venue + rng.randrange(10**7)
         price = rng.choice([None, 0.0, 1000.0] + [100 + rng.randrange(40) / 8] * 40)
         rows.append(
             {
@@ -116,7 +117,7 @@ def _trades(rng: random.Random) -> list[dict]:
                 "id": rng.choice([None, -rng.randrange(70)] + [rng.randrange(140)] * 10),
                 "exchange": rng.choice(EXCHANGES),
                 "exchange_ts_ns": rng.choice([None] + [venue] * 20),
-                "local_ts_ns": rng.choice([None, venue, venue - 1] + [venue + rng.randrange(10**7)] * 9),
+                "local_ts_ns": rng.choice([None, venue, venue - 1] + [capture] * 9),
                 "price": price,
                 "quantity": rng.choice([None, 0.0, -2.5] + [rng.randrange(1, 400) / 4] * 15),
                 "side": rng.choice(SIDES),
@@ -256,6 +257,7 @@ def _loads(rng: random.Random) -> tuple[list[dict], list[dict]]:
     ]
     bodies = [None, "", "<html>", '["Success"]', '"Success"', '{"Status":"Succ', '{"Status":7}']
     bodies += ['{"Status":"Success"} ok', '{"Status":"Fail","status":"Success"}']
+    bodies += ['{"Message":"full; line 1: bad;line 22: bad"}', '{"Message":"full\\nline 3: bad;"}']
     bodies += ['{"status":"success","NumberTotalRows":3,"LoadBytes":"5"}']
     bodies += ['{"Status":"Success","NumberLoadedRows":null,"NumberTotalRows":3,"LoadBytes":1.5}']
     bodies += ['{"Status":"Success","NumberLoadedRows":9.5,"LoadBytes":true}']

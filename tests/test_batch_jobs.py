@@ -80,7 +80,8 @@ def test_suite_records_failures_and_timeouts_and_goes_on(spark, view, folder):
 
     suite = [Report(1, broken, 5), Report(2, endless, 5), Report(3, reports.trade_count, 5)]
     began = time.monotonic()
-    failed, timed_out, fine = run_report_suite(spark, view, folder, timeout=3, suite=suite).executions.collect()
+    run = run_report_suite(spark, view, folder, timeout=5, suite=suite)
+    failed, timed_out, fine = run.executions.collect()
     assert time.monotonic() - began < 60
     assert failed.result_rows is None and len(failed.error) == 200
     assert timed_out.result_rows is None and timed_out.error.startswith("Timed out")
@@ -90,7 +91,12 @@ def test_suite_records_failures_and_timeouts_and_goes_on(spark, view, folder):
 
 def test_suite_runs_chosen_reports_with_warmups_and_repeats(spark, view, folder):
     run = run_report_suite(spark, view, folder, numbers=[10, 9], repeats=2, warmups=1)
-    assert rows_of(run.executions.select("query_no", "repeat_no")) == [(9, 1), (9, 2), (10, 1), (10, 2)]
+    assert rows_of(run.executions.select("query_no", "repeat_no")) == [
+        (9, 1),
+        (9, 2),
+        (10, 1),
+        (10, 2),
+    ]
     with pytest.raises(ValueError):
         run_report_suite(spark, view, folder, numbers=[13])
 
@@ -111,7 +117,9 @@ def test_csv_report_is_standard_csv(spark, odd_dir, folder):
 
 
 def test_latency_can_leave_failures_out(spark, odd_dir):
-    summary = latency_summary(read_table(spark, odd_dir, "query_runs"), ["query_no"], include_failed=False)
+    summary = latency_summary(
+        read_table(spark, odd_dir, "query_runs"), ["query_no"], include_failed=False
+    )
     sql = """SELECT query_no, count(*) AS runs, median(seconds) AS p50_seconds
              FROM (SELECT DISTINCT * FROM query_runs WHERE error IS NULL) GROUP BY query_no"""
     assert_matches_sql(summary.select("query_no", "runs", "p50_seconds"), sql, odd_dir)
@@ -147,7 +155,9 @@ def test_restatement_rewrites_only_the_dates_concerned(spark, folder):
         }
 
     table = trades_table(spark, folder)
-    table.append(frame(spark, TRADES, row(1, 1, True), row(3, 2, True), row(3, 2, False), row(4, None, True)))
+    table.append(
+        frame(spark, TRADES, row(1, 1, True), row(3, 2, True), row(3, 2, False), row(4, None, True))
+    )
     before = data_files(folder)
     moves = sorted_rows(maintenance.restate_event_dates(table))
     assert [move[1:5] for move in moves] == [(1, 0, 0, 1), (0, 2, 0, 2), (2, 0, 2, 0), (1, 0, 0, 1)]
@@ -165,7 +175,8 @@ def test_restatement_cut_short_loses_and_repeats_nothing(stored, odd_dir, monkey
     with pytest.raises(Stopped):
         maintenance.restate_event_dates(stored)
     result = maintenance.restate_event_dates(stored).select("event_date", "rows_after")
-    sql = f"SELECT event_date, rows_after FROM ({statement('event_date_restatement')}) WHERE rows_after > 0"
+    sql = f"""SELECT event_date, rows_after FROM ({statement("event_date_restatement")})
+              WHERE rows_after > 0"""
     assert_matches_sql(result, sql, odd_dir)
 
 
@@ -175,11 +186,14 @@ def test_feed_upsert_touches_only_its_dates_and_only_once(spark, stored, odd_dir
     maintenance.upsert_feed_trades(stored, messages)
     after = data_files(stored.path)
     assert changed_dates(before, after) == {"2025-04-28", "2025-04-29"}
-    assert maintenance.upsert_feed_trades(stored, messages).where("inserted + updated > 0").isEmpty()
+    again = maintenance.upsert_feed_trades(stored, messages)
+    assert again.where("inserted + updated > 0").isEmpty()
     assert data_files(stored.path) == after
 
 
-def test_summary_resumes_and_reads_no_merged_week_again(spark, stored, odd_dir, folder, monkeypatch):
+def test_summary_resumes_and_reads_no_merged_week_again(
+    spark, stored, odd_dir, folder, monkeypatch
+):
     summary = DailySummary(spark, f"{folder}/summary")
     fail_once(monkeypatch, ParquetTable, "_put", on_call=3, after=True)
     with pytest.raises(Stopped):

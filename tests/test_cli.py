@@ -28,7 +28,8 @@ def run(spark, tmp_path):
 
 def test_list_and_query(run, odd_dir, capsys):
     main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(named_queries())
     count = len(samples.odd_tables()["trades"])
     assert run("query trade_count --data", odd_dir)[0].cnt == count
     main(["query", "trade_count", "--data", odd_dir])
@@ -58,12 +59,18 @@ def test_copy_sql_with_settings_from_a_file(spark, run, odd_dir, tmp_path, datab
     trades = read_table(spark, odd_dir, "trades")
     trades.write.jdbc(database_url, "trades", properties=EMBEDDED_DATABASE)
     settings = tmp_path / "settings"
-    settings.write_text("".join(f"--option={key}={value}\n" for key, value in EMBEDDED_DATABASE.items()))
-    totals = run(f'copy-sql --url {database_url} --table trades --partition-by "id"', f"@{settings}")
+    settings.write_text(
+        "".join(f"--option={key}={value}\n" for key, value in EMBEDDED_DATABASE.items())
+    )
+    totals = run(
+        f'copy-sql --url {database_url} --table trades --partition-by "id"', f"@{settings}"
+    )
     assert sum(row.cnt for row in totals) == trades.count()
 
 
-@pytest.mark.parametrize("command", ["meter", "meter --lateness 60 --app-id b", "json-meter", "consume"])
+@pytest.mark.parametrize(
+    "command", ["meter", "meter --lateness 60 --app-id b", "json-meter", "consume"]
+)
 def test_stream_commands(run, tmp_path, command):
     rows = [samples.message(n, {"transaction_ts": n}, 4 * n) for n in range(5)]
     samples.write_table(tmp_path / "topic" / "0.parquet", "messages", rows)

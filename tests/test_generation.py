@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, assert_matches_sql, fail_once, plan_of, rows_of, sorted_rows
 from tickloom.functions.draws import Band
 from tickloom.functions.times import NS_PER_DAY
-from tickloom.operators import generation
+from tickloom.operators import generation, queries
 from tickloom.operators.generation import Market, generate_trades, generate_trades_range
+from tickloom.operators.lookalike import share_audit
 from tickloom.plain_sql import statement
 from tickloom.plans import fill
 from tickloom.schemas import TRADES
@@ -47,7 +48,9 @@ def test_draws_follow_the_market_and_are_independent(spark):
         for tenth in range(10):
             assert_share(np.floor(fraction * 10) == tenth, 0.1)
 
-    bands = {band: trades.price.between(*band[:2], inclusive="left") for band in generation.PRICE_BANDS}
+    bands = {
+        band: trades.price.between(*band[:2], inclusive="left") for band in generation.PRICE_BANDS
+    }
     assert sum(flags.sum() for flags in bands.values()) == len(trades)
     for band, in_band in bands.items():
         assert_share(trades.price[in_band] < (band.low + band.high) / 2, 0.5)
@@ -68,9 +71,14 @@ def test_a_range_of_days_needs_no_shuffle_and_restarts_its_ids(spark):
     assert trades.dtypes == [(field.name, field.dataType.simpleString()) for field in TRADES]
     noon = dt.datetime(2025, 1, 20, 12)
     stamps = [noon, noon + dt.timedelta(days=1)]
-    assert sorted_rows(trades.select("etl_time", "id")) == [(t, n) for t in stamps for n in range(3)]
-    assert sorted_rows(trades.where(F.col("event_date") == DAY)) == sorted_rows(generate_trades(spark, DAY, 3))
-    assert generate_trades_range(spark, DAY, 0, 3).isEmpty() and generate_trades(spark, DAY, 0).isEmpty()
+    assert sorted_rows(trades.select("etl_time", "id")) == [
+        (t, n) for t in stamps for n in range(3)
+    ]
+    assert sorted_rows(trades.where(F.col("event_date") == DAY)) == sorted_rows(
+        generate_trades(spark, DAY, 3)
+    )
+    assert generate_trades_range(spark, DAY, 0, 3).isEmpty()
+    assert generate_trades(spark, DAY, 0).isEmpty()
 
 
 def test_rows_depend_on_the_seed_but_not_on_how_the_work_is_divided(spark, odd_dir, settings):
@@ -93,6 +101,31 @@ def test_a_market_of_ones_own(spark):
         generate_trades(spark, DAY, 1, Market(symbols={"A": 0}))
 
 
+def test_lookalike_trades_follow_the_real_profile(spark, odd_dir):
+    profile = queries.generation_profile(spark, odd_dir).toPandas().set_index("symbol")
+    trades = queries.lookalike_trades(spark, odd_dir).toPandas()
+    assert len(trades) == 70_052 and not trades.duplicated(["request_id", "event_date", "id"]).any()
+    assert set(trades.symbol) == set(profile.index)
+    for symbol, real in profile.iterrows():
+        own = trades[trades.symbol == symbol]
+        assert_share(trades.symbol == symbol, real.weight)
+        assert_share(own.side == "buy", real.buy_share)
+        assert own.price.between(real.price_low, real.price_high).all()
+        assert own.quantity.between(0, real.quantity_high, inclusive="right").all()
+
+
+def test_share_audit_passes_a_sound_fill_and_shows_a_damaged_one(spark):
+    trades = generate_trades(spark, DAY, 20_000)
+    sound = share_audit(trades).toPandas()
+    assert len(sound) == 12 and (sound.deviations.abs() < 5).all()
+    assert sound.groupby("attribute").cnt.sum().tolist() == [20_000] * 3
+
+    renamed = trades.replace("SOLUSDT", "solusdt", "symbol")
+    damaged = {row.value: row for row in share_audit(renamed).collect()}
+    assert damaged["SOLUSDT"].cnt == 0 and damaged["SOLUSDT"].deviations < -5
+    assert damaged[None].cnt == sound.cnt[sound.value == "SOLUSDT"].item()
+
+
 def test_fill_logs_batches_and_a_longer_range_adds_only_its_new_days(spark, table, folder):
     job = fill.fill_days(spark, table, folder, DAY, 1, 10, 4, seed=5)
     assert sorted_rows(job.log.read().select("batch_idx", "row_count")) == [(0, 4), (1, 4), (2, 2)]
@@ -101,11 +134,15 @@ def test_fill_logs_batches_and_a_longer_range_adds_only_its_new_days(spark, tabl
 
     fill.fill_days(spark, table, folder, DAY, 2, 10, 4, seed=5)
     stored = spark.table(table).select(*TRADES.names)
-    assert sorted_rows(stored) == sorted_rows(generate_trades_range(spark, DAY, 2, 10, Market(seed=5)))
+    assert sorted_rows(stored) == sorted_rows(
+        generate_trades_range(spark, DAY, 2, 10, Market(seed=5))
+    )
 
 
 @pytest.mark.parametrize("stored_share", [0.0, 0.5, 1.0])
-def test_fill_resumes_after_a_stop_inside_an_append(spark, odd_dir, table, folder, monkeypatch, stored_share):
+def test_fill_resumes_after_a_stop_inside_an_append(
+    spark, odd_dir, table, folder, monkeypatch, stored_share
+):
     requests = read_table(spark, odd_dir, "fill_requests")
     job = fill.Fill(spark, table, folder)
 
@@ -121,8 +158,8 @@ def test_fill_resumes_after_a_stop_inside_an_append(spark, odd_dir, table, folde
         job.run(requests, rows_per_commit=1)
     monkeypatch.undo()
 
-    for _ in range(2):
-        job.run(requests)
+    for rows in (27, 0):
+        assert job.run(requests).rows == rows
         assert_matches_sql(job.day_report(), statement("daily_trade_generation"), odd_dir)
     expected = generation.generated_trades(requests).select(*TRADES.names)
     assert expected.exceptAll(spark.table(table).select(*TRADES.names)).isEmpty()

@@ -83,7 +83,9 @@ def test_running_figures_equal_a_plain_loop(spark, many_ranges, block_bits):
             sums.append((key, row["at"], row["value"], math.fsum(seen) if seen else None))
 
     value = F.col("value")
-    assert_same_rows(rows_of(running.running_sums(df, ["key"], ["at"], {"sum": value}, block)), sums)
+    assert_same_rows(
+        rows_of(running.running_sums(df, ["key"], ["at"], {"sum": value}, block)), sums
+    )
     assert_same_rows(rows_of(running.max_before(df, ["key"], ["at"], "max", value, block)), maxima)
 
 
@@ -125,7 +127,9 @@ def test_percentiles_of_a_whole_table(spark):
     assert_same_rows(
         rows_of(percentiles.interpolated_percentiles(df, "value", wanted)), [(4, 2.5, 8.95, 9.79)]
     )
-    assert rows_of(percentiles.interpolated_percentiles(df.limit(0), "value", wanted)) == [(0, 0, 0, 0)]
+    assert rows_of(percentiles.interpolated_percentiles(df.limit(0), "value", wanted)) == [
+        (0, 0, 0, 0)
+    ]
     with pytest.raises(ValueError):
         percentiles.interpolated_percentiles(df, "value", {"p": 101})
 

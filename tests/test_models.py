@@ -26,7 +26,9 @@ def bands_by_brute_force(prices: list[float], max_steps: int = 50) -> list[tuple
     centres, bands = x.min() + (x.max() - x.min()) / 5 * (np.arange(5) + 0.5), None
     for _ in range(max_steps):
         previous, bands = bands, np.abs(x[:, None] - centres).argmin(axis=1)
-        centres = np.array([x[bands == n].mean() if n in bands else c for n, c in enumerate(centres)])
+        centres = np.array(
+            [x[bands == n].mean() if n in bands else c for n, c in enumerate(centres)]
+        )
         if np.array_equal(previous, bands):
             break
     members = {n: prices[bands == n] for n in set(bands.tolist())}
@@ -36,7 +38,9 @@ def bands_by_brute_force(prices: list[float], max_steps: int = 50) -> list[tuple
     ]
 
 
-@pytest.mark.parametrize(("tables", "max_steps"), [("standard_dir", 50), ("standard_dir", 2), ("odd_dir", 50)])
+@pytest.mark.parametrize(
+    ("tables", "max_steps"), [("standard_dir", 50), ("standard_dir", 2), ("odd_dir", 50)]
+)
 def test_price_bands_equal_brute_force(spark, request, tables, max_steps):
     data_dir = request.getfixturevalue(tables)
     prices = [price for (price,) in query(data_dir, "SELECT price FROM trades WHERE price > 0")]
@@ -55,10 +59,13 @@ def test_clusters_are_tight_and_settled(spark, scale):
     symbols = queries.symbol_clusters(spark, dataset(scale)).toPandas()
     features = query(
         dataset(scale),
-        f"""SELECT symbol, ln(count(*)), avg(ln(price * quantity)), ln(0.01 + stddev_samp(ln(price)))
+        f"""SELECT symbol, ln(count(*)), avg(ln(price * quantity)),
+                   ln(0.01 + stddev_samp(ln(price)))
             FROM ({statement("priced_trades")}) GROUP BY symbol HAVING count(*) > 1""",
     )
-    assert_same_rows(list(symbols[["symbol", *FEATURES]].itertuples(index=False, name=None)), features)
+    assert_same_rows(
+        list(symbols[["symbol", *FEATURES]].itertuples(index=False, name=None)), features
+    )
 
     points = symbols[list(FEATURES)].to_numpy()
     points, own = (points - points.mean(axis=0)) / points.std(axis=0), symbols.cluster_no.to_numpy()
@@ -92,7 +99,9 @@ def test_forecast_beats_repeating_the_previous_day(spark, scale):
     )
     assert_same_rows(rows_of(forecast.drop("predicted_qty")), expected)
     days = forecast.toPandas()
-    errors = [np.abs(np.log(days[name] / days.qty)).mean() for name in ("predicted_qty", "previous_qty")]
+    errors = [
+        np.abs(np.log(days[name] / days.qty)).mean() for name in ("predicted_qty", "previous_qty")
+    ]
     assert errors[0] <= 0.9 * errors[1]
 
 
@@ -111,7 +120,9 @@ def test_forecast_never_sees_its_own_or_a_later_day(spark, odd_dir):
 @pytest.mark.parametrize("days", [8, 22, 30])
 def test_forecast_of_a_steady_symbol(spark, days):
     first = dt.date(2025, 1, 1)
-    rows = [{"symbol": "A", "event_date": first + dt.timedelta(n), "quantity": 4.0} for n in range(days)]
+    rows = [
+        {"symbol": "A", "event_date": first + dt.timedelta(n), "quantity": 4.0} for n in range(days)
+    ]
     forecast = forecast_daily_volume(frame(spark, TRADES, *rows)).toPandas()
     assert forecast.predicted_qty.tolist() == pytest.approx([4.0] * min(14, days - 7))
 
@@ -122,7 +133,10 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark):
     usable = f"FROM ({statement('load_attempts')}) WHERE ok AND seconds > 0 AND file_bytes > 0"
     ((median,),) = query(data_dir, f"SELECT median(seconds) {usable} AND {EARLIER}")
     assert query(data_dir, f"SELECT count(*) {usable} AND NOT {EARLIER}") == [(len(loads),)]
-    errors = [(abs(guess - loads.seconds) / loads.seconds).median() for guess in (loads.predicted_seconds, median)]
+    errors = [
+        (abs(guess - loads.seconds) / loads.seconds).median()
+        for guess in (loads.predicted_seconds, median)
+    ]
     assert errors[0] <= 0.5 * errors[1]
 
 
@@ -142,7 +156,9 @@ def test_later_loads_never_influence_a_model(spark, odd_dir, predict):
     loads = attempts(read_table(spark, odd_dir, "load_log"))
     later = F.col("started_at") >= SPLIT
     slower = loads.withColumn("seconds", F.col("seconds") * F.when(later, 9).otherwise(1))
-    changed = slower.withColumn("ok", F.col("ok") & (~later | (predict is load_models.predict_durations)))
+    changed = slower.withColumn(
+        "ok", F.col("ok") & (~later | (predict is load_models.predict_durations))
+    )
     plain, other = (predict(rows, SPLIT).drop("seconds", "failed") for rows in (loads, changed))
     assert_same_rows(rows_of(other), rows_of(plain))
 
@@ -159,7 +175,8 @@ def test_load_models_with_one_or_no_earlier_load(spark):
             "started_at": dt.datetime(2025, 4, day, tzinfo=UTC),
         }
 
-    for rows, seconds, risk in [([], None, None), ([load(9, 5)], pytest.approx(3), pytest.approx(0))]:
+    cases = [([], None, None), ([load(9, 5)], pytest.approx(3), pytest.approx(0))]
+    for rows, seconds, risk in cases:
         loads = attempts(frame(spark, LOAD_LOG, *rows, load(10, 10**18)))
         assert load_models.predict_durations(loads, SPLIT).first().predicted_seconds == seconds
         assert load_models.predict_failures(loads, SPLIT).first().failure_risk == risk

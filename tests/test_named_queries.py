@@ -10,7 +10,10 @@ from tickloom.registry import named_queries
 
 QUERIES = named_queries()
 # Stream jobs that must end with the result of a batch statement.
-SHARED_STATEMENTS = {"stream_trade_ingest": "feed_trades", "stream_price_anomalies": "price_anomalies"}
+SHARED_STATEMENTS = {
+    "stream_trade_ingest": "feed_trades",
+    "stream_price_anomalies": "price_anomalies",
+}
 STATEMENTS = {name: name for name in QUERIES if name in plain_sql.names()} | SHARED_STATEMENTS
 INEXACT = sorted(set(QUERIES) - set(STATEMENTS))
 

@@ -118,17 +118,20 @@ def test_store_answers(spark):
         (200, "", (False, None, None, "")),
         (None, None, (False, None, None, None)),
     ]
-    log = [{"run_id": n, "label": "l", "http_status": s, "body": b} for n, (s, b, _) in enumerate(cases)]
+    log = [
+        {"run_id": n, "label": "l", "http_status": s, "body": b}
+        for n, (s, b, _) in enumerate(cases)
+    ]
     receipts = sorted(rows_of(load_log.load_receipt_parse(frame(spark, LOAD_LOG, *log, *log))))
     assert [row[2:] for row in receipts] == [expected for *_, expected in cases]
 
 
 def test_kafka_records_get_the_message_columns(spark):
     kafka = schema(
-        key=BINARY, value=BINARY, topic=STRING, partition=INT, offset=LONG, timestamp=TIMESTAMP, timestampType=INT
+        key=BINARY, value=BINARY, topic=STRING, partition=INT, offset=LONG, timestamp=TIMESTAMP
     )
     sent = dt.datetime(2025, 1, 1, tzinfo=UTC)
-    record = dict(zip(kafka.names, (b"k", b"v", "t", 1, 2, sent, 0)))
+    record = dict(zip(kafka.names, (b"k", b"v", "t", 1, 2, sent)))
     messages = from_kafka(frame(spark, kafka, record))
     assert messages.schema == MESSAGES
     assert rows_of(messages) == [("t", 1, 2, sent.replace(tzinfo=None), b"k", b"v")]

@@ -1,4 +1,4 @@
-"""The trade analyses on cases worked out by hand, their plans, and the bounds of their estimates."""
+"""The trade analyses on cases worked out by hand, their plans, and the bounds of estimates."""
 
 import datetime as dt
 import random
@@ -89,7 +89,12 @@ def test_counts_and_estimates_of_small_symbols(trades):
 
 @pytest.mark.parametrize(
     ("days", "figures"),
-    [(5, None), (6, (700 / 6, 100 / 6**0.5)), (14, (1500 / 14, 100 / 14**0.5)), (20, (1500 / 14, 100 / 14**0.5))],
+    [
+        (5, None),
+        (6, (700 / 6, 100 / 6**0.5)),
+        (14, (1500 / 14, 100 / 14**0.5)),
+        (20, (1500 / 14, 100 / 14**0.5)),
+    ],
 )
 def test_a_jump_needs_six_days_to_stand_out(spark, days, figures):
     rows = [trade(2 * n, price=200.0 if n == days else 100.0) for n in range(1, days + 1)]
@@ -147,7 +152,8 @@ def test_estimates_stay_in_bounds_for_every_symbol(spark, request, tables):
     def run(name: str) -> list[tuple]:
         return rows_of(named_queries()[name](spark, data_dir))
 
-    sizes = dict(query(data_dir, "SELECT symbol, list_sort(list(quantity) FILTER (quantity IS NOT NULL)) FROM trades GROUP BY 1"))
+    ascending = "list_sort(list(quantity) FILTER (quantity IS NOT NULL))"
+    sizes = dict(query(data_dir, f"SELECT symbol, {ascending} FROM trades GROUP BY symbol"))
     tails = run("quantity_tail")
     assert len(tails) == len(sizes)
     for symbol, q99, total in tails:
@@ -163,7 +169,7 @@ def test_estimates_stay_in_bounds_for_every_symbol(spark, request, tables):
     periods = query(
         data_dir,
         """
-        SELECT symbol, level, if(level = 'all', NULL, date_trunc(replace(level, 'all', 'day'), event_date)::DATE),
+        SELECT symbol, level, date_trunc(nullif(level, 'all'), event_date)::DATE,
                count(*), count(DISTINCT id)
         FROM trades, unnest(['week', 'month', 'all']) AS levels(level)
         WHERE id IS NOT NULL
@@ -219,7 +225,9 @@ def test_trailing_vwap_equals_a_plain_loop(spark, seconds):
         qty = sum(row["quantity"] for row in window)
         value = sum(row["price"] * row["quantity"] for row in window)
         expected.append(("AAA", now, len(window), qty, value / qty))
-    assert_same_rows(rows_of(intraday.trailing_vwap(frame(spark, TRADES, *rows), seconds)), expected)
+    assert_same_rows(
+        rows_of(intraday.trailing_vwap(frame(spark, TRADES, *rows), seconds)), expected
+    )
 
 
 def test_clipping_peels_one_outlier_per_pass_up_to_its_limit(spark):

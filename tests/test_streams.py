@@ -23,11 +23,10 @@ from tests.support import (
 )
 from tickloom.operators import metering
 from tickloom.plain_sql import statement
-from tickloom.registry import named_queries
 from tickloom.schemas import FILE_FIELDS, MESSAGES, TRADE_FILES
 from tickloom.sources.dataset import read_table, stream_table
 from tickloom.sources.parquet_table import ParquetTable
-from tickloom.streaming import ingest, live_prices, meters, monitors
+from tickloom.streaming import ingest, live_prices, meters, monitors, queries
 from tickloom.streaming.app import StreamApp
 
 ODD = samples.odd_tables()
@@ -118,8 +117,12 @@ def test_a_failure_inside_a_sink_is_made_good(odd_dir, feed, app, monkeypatch, n
 
 
 def test_the_same_id_resumes_and_a_new_one_replays(feed, app):
-    meters.meter_run(app, feed.add([message(5, "abc"), message(6, None), message(6, None)]), "first")
-    resumed = meters.meter_run(app, feed.add([message(2, "é"), message(0, "x", partition=1)]), "next")
+    meters.meter_run(
+        app, feed.add([message(5, "abc"), message(6, None), message(6, None)]), "first"
+    )
+    resumed = meters.meter_run(
+        app, feed.add([message(2, "é"), message(0, "x", partition=1)]), "next"
+    )
     assert sorted_rows(resumed) == [
         ("first", "t", 0, 3, 3, 6, 3),
         ("next", "t", 0, 1, 2, 2, 4),
@@ -143,7 +146,9 @@ def test_metering_works_on_batch_frames_with_a_measured_time(spark):
     messages = frame(spark, MESSAGES, message(0, "abcd"), message(1, None))
     totals = metering.stream_totals(messages)
     assert rows_of(metering.stream_summary(totals)) == [(2, 4, 2.0, 0.0, None, None)]
-    assert rows_of(metering.stream_summary(totals, elapsed_seconds=4)) == [(2, 4, 2, 4, 0.5, 2**-20)]
+    assert rows_of(metering.stream_summary(totals, elapsed_seconds=4)) == [
+        (2, 4, 2, 4, 0.5, 2**-20)
+    ]
 
 
 def test_json_meter_keeps_the_last_value_not_the_greatest(feed, app):
@@ -229,7 +234,9 @@ def test_archive_and_quarantine_keep_the_bytes(spark, odd_dir, feed, app):
         WHERE doc IS NULL OR (doc ->> 'type') = 'trade'
     """
     quarantine = spark.read.parquet(ingesting.path("quarantine"))
-    assert_matches_sql(quarantine.select("topic", "partition_no", "msg_offset", "msg_value"), rejected, odd_dir)
+    assert_matches_sql(
+        quarantine.select("topic", "partition_no", "msg_offset", "msg_value"), rejected, odd_dir
+    )
 
 
 def test_heavy_keys_are_found_among_more_keys_than_the_state_holds(feed, app):
@@ -245,9 +252,12 @@ def test_heavy_keys_are_found_among_more_keys_than_the_state_holds(feed, app):
 @pytest.mark.parametrize("tables", ["standard_dir", "odd_dir"])
 def test_stream_estimates_stay_in_bounds(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    sized = statement("sized_messages")
-    hours = query(data_dir, f"SELECT topic, date_trunc('hour', interval_start), list_sort(list(size)) FROM ({sized}) GROUP BY ALL")
-    found = {row[:2]: row[2:] for row in rows_of(named_queries()["stream_size_quantiles"](spark, data_dir))}
+    hours = query(
+        data_dir,
+        f"""SELECT topic, date_trunc('hour', interval_start), list_sort(list(size))
+            FROM ({statement("sized_messages")}) GROUP BY ALL""",
+    )
+    found = {row[:2]: row[2:] for row in rows_of(queries.stream_size_quantiles(spark, data_dir))}
     assert len(found) == len(hours)
     for topic, hour, sizes in hours:
         count, greatest, *quantiles = found[topic, hour]
@@ -257,7 +267,7 @@ def test_stream_estimates_stay_in_bounds(spark, request, tables):
 
     keys = collections.Counter(query(data_dir, "SELECT topic, msg_key FROM messages"))
     totals = dict(query(data_dir, "SELECT topic, count(*) FROM messages GROUP BY topic"))
-    heavy = {row[:2]: row[2:] for row in rows_of(named_queries()["stream_heavy_keys"](spark, data_dir))}
+    heavy = {row[:2]: row[2:] for row in rows_of(queries.stream_heavy_keys(spark, data_dir))}
     assert all(value == (keys[key], totals[key[0]]) for key, value in heavy.items())
     for (topic, key), count in keys.items():
         if key is None or count < 0.008 * totals[topic]:

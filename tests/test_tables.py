@@ -7,7 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import EMBEDDED_DATABASE, Stopped, data_files, fail_once, frame, rows_of, sorted_rows
+from tests.support import (
+    EMBEDDED_DATABASE,
+    Stopped,
+    data_files,
+    fail_once,
+    frame,
+    rows_of,
+    sorted_rows,
+)
 from tickloom import workspace
 from tickloom.plans.table_transfer import copy_sql_trades
 from tickloom.schemas import LONG, STRING, TRADES, schema
@@ -107,13 +115,17 @@ def test_sql_copy_is_an_exact_round_trip(spark, odd_dir, folder, database_url, c
     trades = read_table(spark, odd_dir, "trades")
     trades.write.jdbc(database_url, "trades", properties=EMBEDDED_DATABASE)
     path = f"{folder}/copy"
-    copy = copy_sql_trades(spark, database_url, "trades", path, f'"{column}"', slices, **EMBEDDED_DATABASE)
+    copy = copy_sql_trades(
+        spark, database_url, "trades", path, f'"{column}"', slices, **EMBEDDED_DATABASE
+    )
     assert sorted_rows(copy) == sorted_rows(trades)
 
 
 def test_slices_follow_the_rows_not_the_range(spark, database_url):
     serial = F.col("id")
-    crowded = spark.range(4000).select(F.when(serial < 3600, serial).otherwise(serial * 8).alias("N"))
+    crowded = spark.range(4000).select(
+        F.when(serial < 3600, serial).otherwise(serial * 8).alias("N")
+    )
     crowded.write.jdbc(database_url, "numbers", properties=EMBEDDED_DATABASE)
     scan = jdbc.jdbc_scan(spark, database_url, "numbers", "N", 4, **EMBEDDED_DATABASE)
     sizes = [rows for _, rows in rows_of(scan.groupBy(F.spark_partition_id()).count())]
@@ -124,7 +136,9 @@ def test_slices_follow_the_rows_not_the_range(spark, database_url):
 def session_without_setting(master: str):
     folders = []
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: folders[0] if folders else None, setCheckpointDir=folders.append
+        master=master,
+        getCheckpointDir=lambda: folders[0] if folders else None,
+        setCheckpointDir=folders.append,
     )
     return SimpleNamespace(sparkContext=context, conf={})
 

@@ -108,10 +108,11 @@ def _copy_sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _meter(spark: SparkSession, args: Arguments) -> DataFrame:
     """Meter topics by send time, resuming under the same application id."""
+    app, messages = _stream(spark, args)
     if args.lateness is None:
-        rates = meters.meter_throughput(*_stream(spark, args), args.interval)
+        rates = meters.meter_throughput(app, messages, args.interval)
     else:
-        rates = meters.meter_with_lateness_limit(*_stream(spark, args), args.lateness, args.interval)
+        rates = meters.meter_with_lateness_limit(app, messages, args.lateness, args.interval)
     return rates.orderBy("topic", "interval_start")
 
 

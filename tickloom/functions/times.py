@@ -18,7 +18,7 @@ NS_PER_DAY = DAY * NS_PER_SECOND
 
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(floor_div(F.unix_micros(timestamp), DAY * US_PER_SECOND))
+    return F.date_from_unix_date(period_number(timestamp, DAY))
 
 
 def utc_date_of_ns(epoch_ns: Column) -> Column:
@@ -26,9 +26,14 @@ def utc_date_of_ns(epoch_ns: Column) -> Column:
     return F.date_from_unix_date(floor_div(epoch_ns, NS_PER_DAY))
 
 
+def period_number(timestamp: Column | str, seconds: int) -> Column:
+    """How many whole periods of ``seconds`` lie between the epoch and a timestamp."""
+    return floor_div(F.unix_micros(timestamp), seconds * US_PER_SECOND)
+
+
 def period_start(timestamp: Column | str, seconds: int) -> Column:
     """The start of the epoch-aligned period of ``seconds`` that holds a timestamp."""
-    return F.timestamp_seconds(floor_div(F.unix_micros(timestamp), seconds * US_PER_SECOND) * seconds)
+    return F.timestamp_seconds(period_number(timestamp, seconds) * seconds)
 
 
 def period_start_of_ns(epoch_ns: Column, seconds: int) -> Column:

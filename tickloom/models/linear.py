@@ -21,7 +21,9 @@ def fit_score(
     ``training`` has a ``weight`` column, so rows with equal inputs can be aggregated beforehand.
     """
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    examples = training.select(vector.alias("features"), label.cast("double").alias("label"), "weight")
+    examples = training.select(
+        vector.alias("features"), label.cast("double").alias("label"), "weight"
+    )
     if examples.isEmpty():
         return None
     model = estimator.setWeightCol("weight").fit(examples)

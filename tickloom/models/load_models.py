@@ -54,7 +54,8 @@ def predict_failures(loads: DataFrame, split: dt.datetime) -> DataFrame:
         .groupBy(*_SETTINGS, failed)
         .agg(F.count("*").alias("weight"))
     )
-    score = fit_score(LogisticRegression(regParam=RIDGE), training, _log_settings(), F.col("failed"))
+    regression = LogisticRegression(regParam=RIDGE)
+    score = fit_score(regression, training, _log_settings(), F.col("failed"))
     risk = F.lit(None).cast("double") if score is None else 1 / (1 + bounded_exp(-score))
     return loads.where(F.col("started_at") >= split).select(
         *ATTEMPT_KEY, failed, risk.alias("failure_risk")

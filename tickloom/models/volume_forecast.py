@@ -3,7 +3,7 @@
 import datetime as dt
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.models.linear import RIDGE, bounded_exp, fit_score
@@ -26,6 +26,10 @@ def forecast_daily_volume(trades: DataFrame, test_days: int = 14) -> DataFrame:
     """
     days = Window.partitionBy("symbol").orderBy("event_date")
     log_qty = F.log("qty")
+
+    def mean_of_last(count: int) -> Column:
+        return F.avg(log_qty).over(days.rowsBetween(-count, -1))
+
     sized = trades.where(F.col("symbol").isNotNull() & (F.col("quantity") > 0))
     history = pin(
         daily_totals(sized).select(
@@ -34,8 +38,8 @@ def forecast_daily_volume(trades: DataFrame, test_days: int = 14) -> DataFrame:
             "qty",
             F.lag("qty").over(days).alias("previous_qty"),
             (F.row_number().over(days) > MIN_HISTORY_DAYS).alias("seasoned"),
-            F.avg(log_qty).over(days.rowsBetween(-_LEVEL_DAYS, -1)).alias("level"),
-            *(F.avg(log_qty).over(days.rowsBetween(-n, -1)).alias(f"last_{n}") for n in _RECENT_DAYS),
+            mean_of_last(_LEVEL_DAYS).alias("level"),
+            *(mean_of_last(n).alias(f"last_{n}") for n in _RECENT_DAYS),
         )
     )
     last_date = history.agg(F.max("event_date")).first()[0]

@@ -30,7 +30,9 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     cut = attach(lines, _settings(files), ["file_id"]).withColumn(
         "_fields", F.split("line", F.col("_pattern"), -1)
     )
-    texts = {name: F.nullif(F.get("_fields", f"_at_{name}"), F.lit("")) for name in FILE_FIELDS.names}
+    texts = {
+        name: F.nullif(F.get("_fields", f"_at_{name}"), F.lit("")) for name in FILE_FIELDS.names
+    }
     numbers = {
         field.name: _PARSERS[field.dataType](texts[field.name])
         for field in FILE_FIELDS

@@ -76,18 +76,22 @@ def batched_ids(
     return rows.withColumn("id", F.col("first_id") + F.col("id"))
 
 
+def row_identity(market: Market) -> Column:
+    """What a synthetic trade's draws depend on: the seed, its request, its date and its id."""
+    return F.xxhash64(F.lit(market.seed).cast("long"), "request_id", "event_date", "id")
+
+
 def draw_trades(ids: DataFrame, market: Market = Market()) -> DataFrame:
     """Fill in a trade for each ``request_id``, ``event_date`` and ``id``, without a shuffle.
 
     All draws are independent, so capture time precedes venue time in half of the rows.
     """
-    identity = F.xxhash64(F.lit(market.seed).cast("long"), "request_id", "event_date", "id")
     row = F.col("_identity")
 
     def time_of_day(name: str) -> Column:
         return draws.uniform_day_timestamps(row, name, "event_date")
 
-    drawn = ids.withColumn("_identity", identity).withColumns(
+    drawn = ids.withColumn("_identity", row_identity(market)).withColumns(
         {
             "symbol": draws.weighted_category(row, "symbol", market.symbols),
             "exchange": F.lit(market.exchange),
@@ -111,11 +115,11 @@ def generate_trades_range(
     spark: SparkSession, start: dt.date, days: int, per_day: int, market: Market = Market()
 ) -> DataFrame:
     """``per_day`` trades for each of ``days`` consecutive dates: the rows of fill request 0."""
-    per_day, serial = max(per_day, 0), F.col("id")
-    ids = spark.range(max(days, 0) * per_day).select(
+    serial, divisor = F.col("id"), max(per_day, 1)
+    ids = spark.range(max(days, 0) * max(per_day, 0)).select(
         F.lit(0).cast("long").alias("request_id"),
-        F.date_add(F.lit(start), whole_div(serial, max(per_day, 1)).cast("int")).alias("event_date"),
-        (serial % max(per_day, 1)).alias("id"),
+        F.date_add(F.lit(start), whole_div(serial, divisor).cast("int")).alias("event_date"),
+        (serial % divisor).alias("id"),
     )
     return draw_trades(ids, market).drop("request_id")
 

@@ -1,7 +1,7 @@
 """Analyses by venue time, over trades with a symbol, a venue time and a positive price and size.
 
-All exchanges go together. Trades of the same instant are summed before any window runs, and no
-window spans more than a short slice of one symbol's time.
+All exchanges go together. Trades of the same instant are summed first. A window then holds either
+the instants of one short slice of a symbol's time, or one row for each of its slices.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -28,10 +28,11 @@ def minute_bars(trades: DataFrame, seconds: int = MINUTE) -> DataFrame:
     Trades of the same instant are ordered by id, null first, and then by price.
     """
     in_order = F.struct("exchange_ts_ns", "id", "price")
-    bar_start = period_start_of_ns(F.col("exchange_ts_ns"), seconds)
+    bar = ["symbol", "bar_start"]
     return (
         _timed(trades)
-        .groupBy(key_hash("symbol", bar_start).alias("hash"), "symbol", bar_start.alias("bar_start"))
+        .withColumn("bar_start", period_start_of_ns(F.col("exchange_ts_ns"), seconds))
+        .groupBy(key_hash(*bar).alias("hash"), *bar)
         .agg(
             F.min(in_order)["price"].alias("open_price"),
             F.max("price").alias("high_price"),
@@ -88,7 +89,8 @@ def trailing_vwap(trades: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     time = F.col("exchange_ts_ns")
     instants = (
         _timed(trades)
-        .groupBy("symbol", floor_div(time, slice_ns).alias("slice"), F.pmod(time, slice_ns).alias("at"))
+        .withColumns({"slice": floor_div(time, slice_ns), "at": F.pmod(time, slice_ns)})
+        .groupBy("symbol", "slice", "at")
         .agg(
             F.count("*").alias("cnt"),
             F.sum("quantity").alias("qty"),
@@ -100,11 +102,11 @@ def trailing_vwap(trades: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
     echoed = instants.withColumn("echo", F.explode(F.lit([False, True]))).withColumn(
         "slice", F.col("slice") + F.col("echo").cast("int") * _SLICES_PER_WINDOW
     )
-    rows = echoed.unionByName(_whole_slices(instants)).withColumn("hash", key_hash("symbol", "slice"))
+    rows = echoed.unionByName(_whole_slices(instants))
 
-    in_slice = Window.partitionBy("hash", "slice", "symbol").rowsBetween(Window.unboundedPreceding, 0)
-    up_to_now = in_slice.orderBy("at")
-    after_now = in_slice.orderBy(F.desc("at"), "echo")
+    in_slice = Window.partitionBy("hash", "slice", "symbol")
+    up_to_now = in_slice.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    after_now = in_slice.orderBy(F.desc("at"), "echo").rowsBetween(Window.unboundedPreceding, 0)
     echo = F.col("echo")
     window_sums = {
         name: F.sum(F.when(~echo, F.col(name))).over(up_to_now)
@@ -112,7 +114,8 @@ def trailing_vwap(trades: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
         for name in _SUMS
     }
     return (
-        rows.withColumns(window_sums)
+        rows.withColumn("hash", key_hash("symbol", "slice"))
+        .withColumns(window_sums)
         .where(~echo & (F.col("at") >= 0))
         .select(
             "symbol",

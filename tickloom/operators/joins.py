@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
@@ -11,7 +11,9 @@ HOT_KEYS = 1_000
 SALTS = 256
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An inner, left, semi or anti join on ``keys``, in which null equals null."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
@@ -48,8 +50,10 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     busiest = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
     hot = F.broadcast(busiest.select(*keys, F.lit(SALTS).alias("_salts")))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    salted = join_on(facts, hot, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    copied = join_on(lookup, hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return join_on(salted.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        return join_on(rows, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
+
+    spread = with_salt(facts, F.spark_partition_id() % salts)
+    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")

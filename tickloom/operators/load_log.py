@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_fields
+from tickloom.functions.errors import error_pattern, failure_figures
 from tickloom.functions.numbers import BYTES_PER_GB, ratio_if_positive
 from tickloom.functions.times import HOUR, MINUTE, finish_time, period_start, seconds_between
 from tickloom.operators.expand import date_spine
@@ -72,6 +73,32 @@ def load_receipt_parse(load_log: DataFrame) -> DataFrame:
     )
 
 
+def failure_reasons(load_log: DataFrame) -> DataFrame:
+    """Failed attempts by cause, HTTP status and the pattern of the store's ``Message``.
+
+    The cause is ``no_answer`` without a status, ``http_error`` for a status other than 200,
+    ``unreadable_answer`` for a body that is not JSON, and otherwise ``refused``.
+    """
+    doc, status = F.col("doc"), F.col("http_status")
+    cause = (
+        F.when(status.isNull(), "no_answer")
+        .when(status != 200, "http_error")
+        .when(doc.isNull(), "unreadable_answer")
+        .otherwise("refused")
+    )
+    pattern = error_pattern(json_fields.string_member(doc, "Message"))
+    reason = ["cause", "http_status", "pattern"]
+    return (
+        with_json(load_log, F.col("body"))
+        .where(~_succeeded())
+        .withColumns({"cause": cause, "pattern": pattern})
+        .select(*ATTEMPT_KEY, *reason, "seconds", "started_at")
+        .distinct()
+        .groupBy(*reason)
+        .agg(*failure_figures())
+    )
+
+
 def load_summary(loads: DataFrame, by: Sequence[str] = ("run_id", "concurrency")) -> DataFrame:
     """Successes, failures, volume, load times and throughput of each run.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import BYTES_PER_MB, sum_or_zero, whole_div
-from tickloom.functions.times import DAY, HOUR, MINUTE, period_start, seconds_between
+from tickloom.functions.times import DAY, HOUR, MINUTE, period_number, period_start, seconds_between
 from tickloom.operators.expand import expand
 from tickloom.operators.running import max_before, running_sums
 
@@ -88,8 +88,9 @@ def stream_running_totals(intervals: DataFrame, seconds: int = INTERVAL_SECONDS)
     counts = intervals.select("topic", "interval_start", "messages", "bytes")
     filled = timeline.join(counts, ["topic", "interval_start"], "left").fillna(0)
     sums = {"total_messages": F.col("messages"), "total_bytes": F.col("bytes")}
+    day = period_number("interval_start", DAY)
     return (
-        running_sums(filled, ["topic"], ["interval_start"], sums, whole_div(start, DAY))
+        running_sums(filled, ["topic"], ["interval_start"], sums, day)
         .withColumns(rates(seconds))
         .select(
             *filled.columns,
@@ -109,7 +110,9 @@ def peak_rates(
     Windows are summed from the intervals, so a message is counted once and not once per window.
     """
     sliding = F.window("interval_start", f"{window} seconds", f"{seconds} seconds")
-    busiest = Window.partitionBy("topic").orderBy(F.desc("bytes"), F.desc("messages"), "window_start")
+    busiest = Window.partitionBy("topic").orderBy(
+        F.desc("bytes"), F.desc("messages"), "window_start"
+    )
     return (
         intervals.groupBy("topic", sliding["start"].alias("window_start"))
         .agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))
@@ -150,7 +153,7 @@ def idle_gaps(activity: DataFrame, seconds: int = MINUTE) -> DataFrame:
     first message of the next period that has any.
     """
     key = ["topic", "msg_key"]
-    day = whole_div(F.unix_seconds("period_start"), DAY)
+    day = period_number("period_start", DAY)
     return (
         max_before(activity, key, ["period_start"], "last_seen", F.col("last_ts"), day)
         .select(

@@ -10,6 +10,7 @@ from tickloom.operators import (
     generation,
     intraday,
     load_log,
+    lookalike,
     quality,
     query_log,
     reconciliation,
@@ -160,6 +161,17 @@ def generated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return generation.generated_trades(read_table(spark, data_dir, "fill_requests"))
 
 
+def generated_share_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely the requested synthetic trades meet the shares that they should have."""
+    return lookalike.share_audit(generated_trades(spark, data_dir))
+
+
+def lookalike_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested synthetic trades, with the symbols, prices and sizes of the real ones."""
+    requests = read_table(spark, data_dir, "fill_requests")
+    return lookalike.lookalike_trades(requests, generation_profile(spark, data_dir))
+
+
 def payload_transaction_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The venue time in each payload: 0 if it is absent, null if the payload is unreadable."""
     parsed = feed.json_long_field(read_table(spark, data_dir, "messages"))
@@ -192,6 +204,16 @@ def query_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return query_log.run_comparison(read_table(spark, data_dir, "query_runs"))
 
 
+def query_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each report fails, how often, and how much time that costs."""
+    return query_log.failure_reasons(read_table(spark, data_dir, "query_runs"))
+
+
+def load_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why loads fail, how often, and how much time that costs."""
+    return load_log.failure_reasons(read_table(spark, data_dir, "load_log"))
+
+
 def load_receipt_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Success flag, rows and gigabytes of each load attempt, from the store's raw answer."""
     return load_log.load_receipt_parse(read_table(spark, data_dir, "load_log"))

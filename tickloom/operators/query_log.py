@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.errors import error_pattern, failure_figures
 from tickloom.functions.numbers import ratio_if_positive
 from tickloom.functions.times import finish_time, seconds_between
 from tickloom.operators.percentiles import interpolated_percentiles
@@ -18,6 +19,7 @@ ERROR_PREFIX = "ERROR: "
 ERROR_CHARACTERS = 200
 
 _EXECUTION = ("run_id", "query_no", "repeat_no")
+_LATENCY_PERCENTILES = {"min": 0, "p50": 50, "p95": 95, "p99": 99, "max": 100}
 
 
 def _executions(query_runs: DataFrame, *columns: str) -> DataFrame:
@@ -41,7 +43,7 @@ def latency_summary(
     summary = interpolated_percentiles(
         executions,
         "seconds",
-        {"min_seconds": 0, "p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99, "max_seconds": 100},
+        {f"{name}_seconds": percentile for name, percentile in _LATENCY_PERCENTILES.items()},
         by,
         measures={
             "latest": (F.max, F.struct("started_at", "run_id", "repeat_no", "query_name")),
@@ -108,6 +110,16 @@ def run_comparison(query_runs: DataFrame) -> DataFrame:
     )
 
 
+def failure_reasons(query_runs: DataFrame) -> DataFrame:
+    """Failed executions of each report by the pattern of their error, and the time they cost."""
+    failures = query_runs.where(F.col("error").isNotNull())
+    return (
+        _executions(failures.withColumn("pattern", error_pattern(F.col("error"))), "pattern")
+        .groupBy("query_no", "pattern")
+        .agg(*failure_figures())
+    )
+
+
 def formatted_executions(query_runs: DataFrame) -> DataFrame:
     """The lines of the CSV report: seconds with six decimals, and the row count or the error."""
     failure = F.concat(F.lit(ERROR_PREFIX), F.substring("error", 1, ERROR_CHARACTERS))

@@ -58,6 +58,7 @@ def message_offset_audit(messages: DataFrame) -> DataFrame:
     sent = messages.select(*MESSAGE_KEY, "record_ts").distinct()
     block = F.shiftright(offset, _OFFSET_BLOCK_BITS)
     lateness = seconds_between("record_ts", "newest_before")
+    spanned = F.col("last_offset") - F.col("first_offset") + 1
     deliveries = messages.groupBy(*partition).agg(F.count("*").alias("deliveries"))
     return (
         max_before(sent, partition, [offset], "newest_before", F.col("record_ts"), block)
@@ -77,7 +78,7 @@ def message_offset_audit(messages: DataFrame) -> DataFrame:
             (F.col("deliveries") - F.col("messages")).alias("redelivered"),
             "first_offset",
             "last_offset",
-            (F.col("last_offset") - F.col("first_offset") - F.col("messages") + 1).alias("missing_offsets"),
+            (spanned - F.col("messages")).alias("missing_offsets"),
             "late_messages",
             "max_late_seconds",
         )

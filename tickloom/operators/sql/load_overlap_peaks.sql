@@ -1,4 +1,4 @@
-WITH spans AS (SELECT run_id, label, start_us, end_us FROM {{load_attempts}} WHERE end_us > start_us),
+WITH spans AS (SELECT * FROM {{load_attempts}} WHERE end_us > start_us),
 counted AS (
     SELECT make_timestamp(own.start_us) AS started_at, count(*) AS in_flight
     FROM spans AS own

@@ -1,5 +1,6 @@
 WITH chosen AS (
-    SELECT *, if(json_exists(doc, 'NumberLoadedRows'), 'NumberLoadedRows', 'NumberTotalRows') AS name
+    SELECT *,
+           if(json_exists(doc, 'NumberLoadedRows'), 'NumberLoadedRows', 'NumberTotalRows') AS name
     FROM {{load_attempts}}
 )
 SELECT run_id, label, ok,

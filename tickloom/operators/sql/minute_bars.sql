@@ -1,6 +1,7 @@
 SELECT symbol,
-       make_timestamp((exchange_ts_ns - (exchange_ts_ns % 60000000000 + 60000000000) % 60000000000) // 1000)
-           AS bar_start,
+       date_trunc('minute', make_timestamp(
+           exchange_ts_ns // 1000 - if(exchange_ts_ns % 1000 < 0, 1, 0)
+       )) AS bar_start,
        first(price ORDER BY exchange_ts_ns, id NULLS FIRST, price) AS open_price,
        max(price) AS high_price,
        min(price) AS low_price,

@@ -20,7 +20,7 @@ from tickloom.workspace import pin
 
 BYTES_PER_COMMIT = 10**12
 
-RECEIPTS = schema(
+LOADS = schema(
     file_id=LONG,
     event_date=DATE,
     loaded_rows=LONG,
@@ -28,11 +28,9 @@ RECEIPTS = schema(
     rejected_rows=LONG,
     load_bytes=LONG,
     label=STRING,
-    ok=BOOLEAN,
-    error=STRING,
-    started_at=TIMESTAMP,
-    seconds=DOUBLE,
-    run_id=LONG,
+)
+RECEIPTS = schema(
+    *LOADS, ok=BOOLEAN, error=STRING, started_at=TIMESTAMP, seconds=DOUBLE, run_id=LONG
 )
 RUN_SUMMARIES = schema(
     succeeded=LONG,
@@ -74,8 +72,8 @@ class Backfill:
         self.runs = ParquetTable(spark, f"{folder}/runs", RUN_SUMMARIES, ["run_id"])
 
     def loaded(self) -> DataFrame:
-        """The receipts of the loads that are done."""
-        return self.receipts.read().where("ok")
+        """The loads that are done, with the rows and quantity that each stored."""
+        return self.receipts.read().where("ok").select(*LOADS.names)
 
     def run(
         self, files: DataFrame, lines: DataFrame, bytes_per_commit: int = BYTES_PER_COMMIT
@@ -118,7 +116,7 @@ class Backfill:
             "seconds": F.lit(clock.seconds),
             "run_id": F.lit(run_id),
         }
-        dates = [] if failure else [d for d in self.trades.partitions() if _within(d, wave)]
+        dates = [] if failure else [date.isoformat() for date in wave.days]
         stored = (
             self.trades.read(dates)
             .groupBy("label")
@@ -129,10 +127,6 @@ class Backfill:
         return failure
 
 
-def _within(partition: str, wave: Wave) -> bool:
-    return wave.first <= dt.date.fromisoformat(partition) <= wave.last
-
-
 def backfill_file(
     spark: SparkSession,
     path: str,

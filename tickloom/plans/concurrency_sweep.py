@@ -4,9 +4,10 @@ import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators import delimited
@@ -19,11 +20,20 @@ from tickloom.sources.dataset import records_frame
 from tickloom.sources.parquet_table import ParquetTable
 from tickloom.workspace import pin
 
-_TIMINGS = schema(concurrency=INT, ok=BOOLEAN, file_bytes=LONG, started_at=TIMESTAMP, seconds=DOUBLE)
+_TIMINGS = schema(
+    concurrency=INT, ok=BOOLEAN, file_bytes=LONG, started_at=TIMESTAMP, seconds=DOUBLE
+)
 
 logger = logging.getLogger(__name__)
 
 
+class _Load(NamedTuple):
+    file_id: int
+    part: int
+    days: int
+    bytes: int
+
+
 def concurrency_sweep(
     files: DataFrame,
     lines: DataFrame,
@@ -35,7 +45,8 @@ def concurrency_sweep(
 
     A load is a Spark job that reads one file and writes up to ``days_per_load`` of its days, and
     a level is how many such jobs run at once. Each level fills a table of its own under
-    ``folder``. ``speedup`` compares a level's throughput with that of the lowest.
+    ``folder``. ``speedup`` compares a level's throughput with that of the lowest. One day is loaded
+    beforehand, untimed, so that the first level does not pay for compiling the job.
     """
     spark = files.sparkSession
     parsed = delimited.parse_lines(lines, files)
@@ -43,14 +54,14 @@ def concurrency_sweep(
     part = F.floor(F.datediff("event_date", "start_date") / days_per_load)
     plan = pin(planned_loads(files).join(sized, "file_id").withColumn("part", part))
     # One row for each job to submit.
-    loads = (
-        plan.groupBy("file_id", "part")
-        .agg(F.count("*").alias("days"), F.sum("load_bytes").alias("bytes"))
-        .collect()
-    )
-    loads.sort(key=lambda load: (-load.bytes, load.file_id, load.part))
+    sizes = plan.groupBy("file_id", "part").agg(F.count("*"), F.sum("load_bytes")).collect()
+    loads = sorted((_Load(*size) for size in sizes), key=lambda load: (-load.bytes, load))
 
     rows, timings = delimited.good_rows(parsed), []
+    if loads:
+        first_day = plan.where(F.col("event_date") == F.col("start_date"))
+        warm_up = loads[0]._replace(part=0, days=1)
+        _timed_load(loaded_trades_table(spark, f"{folder}/warm_up"), rows, first_day, warm_up)
     for level in levels:
         table = loaded_trades_table(spark, f"{folder}/concurrency_{level}")
         timed = inheritable_thread_target(spark)(partial(_timed_load, table, rows, plan))
@@ -60,7 +71,7 @@ def concurrency_sweep(
     return with_speedup(summary).orderBy("concurrency")
 
 
-def _timed_load(table: ParquetTable, rows: DataFrame, plan: DataFrame, load: Row) -> dict:
+def _timed_load(table: ParquetTable, rows: DataFrame, plan: DataFrame, load: _Load) -> dict:
     of_file = F.col("file_id") == load.file_id
     clock, ok = Stopwatch(), True
     try:

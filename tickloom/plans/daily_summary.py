@@ -49,14 +49,16 @@ class DailySummary:
         week is merged once, so offer only weeks whose loads are complete.
         """
         week = F.concat(F.lit("week-"), F.trunc("last_event_date", "week")).alias("week")
-        fresh = _as_figures(trades).select("*", week).where(~F.col("week").isin(self.table.applied()))
-        weekly = pin(_combine(fresh, "week"))
+        is_merged = F.col("week").isin(self.table.applied())
+        weekly = pin(_combine(_as_figures(trades).select("*", week).where(~is_merged), "week"))
         months = F.collect_set(F.col("trade_month").cast("string"))
         for name, touched in sorted(weekly.groupBy("week").agg(months).collect()):
             self._add(name, weekly.where(F.col("week") == name).drop("week"), touched)
 
     def _add(self, increment_id: str, figures: DataFrame, months: Collection[str]) -> None:
-        self.table.rewrite(months, lambda stored: _combine(stored.unionByName(figures)), increment_id)
+        self.table.rewrite(
+            months, lambda stored: _combine(stored.unionByName(figures)), increment_id
+        )
 
     def read(self) -> DataFrame:
         """Rows, quantity, mean and weighted price, and the latest stamped date among the rows."""

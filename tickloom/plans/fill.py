@@ -1,8 +1,11 @@
 """Filling a catalog table with synthetic trades."""
 
 import datetime as dt
+import itertools
+import json
 import logging
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import utc_date_of_ns
 from tickloom.operators.expand import CHUNK_START
 from tickloom.operators.generation import Market, batched_ids, draw_trades, generation_batch_plan
+from tickloom.operators.joins import attach
 from tickloom.operators.write_log import write_throughput
 from tickloom.plans.runs import Stopwatch, Wave, commit_waves, new_run_id
 from tickloom.schemas import DATE, DOUBLE, FILL_REQUESTS, LONG, TRADES, schema
@@ -32,11 +36,20 @@ BATCH_LOG = schema(
     run_id=LONG,
 )
 _BATCH = ["request_id", "event_date", "batch_idx"]
+_DAY_SPANS = schema(event_date=DATE, day_start=LONG, day_rows=LONG)
 _ATTEMPTED = "attempted_until"
 
 logger = logging.getLogger(__name__)
 
 
+class FillTotals(NamedTuple):
+    """What one run of a fill wrote, and how fast."""
+
+    rows: int
+    seconds: float
+    rows_per_s: float
+
+
 class Fill:
     """The filling of an existing ``table``, with its batch log in ``log_folder``.
 
@@ -52,8 +65,11 @@ class Fill:
         self.log = ParquetTable(spark, f"{log_folder}/batches", BATCH_LOG, ["run_id"])
         self._notes = Folder(spark, log_folder)
 
-    def run(self, requests: DataFrame, rows_per_commit: int = ROWS_PER_COMMIT) -> None:
-        """Append the batches of ``requests`` that are not yet logged, oldest dates first."""
+    def run(self, requests: DataFrame, rows_per_commit: int = ROWS_PER_COMMIT) -> FillTotals:
+        """Append the batches of ``requests`` that are not yet logged, oldest dates first.
+
+        The totals of the run are returned, logged, and kept under ``runs`` in the log folder.
+        """
         run_id, clock = new_run_id(), Stopwatch()
         batches = pin(generation_batch_plan(requests).join(self.log.read(), _BATCH, "left_anti"))
         waves = commit_waves(batches, "row_count", rows_per_commit)
@@ -65,7 +81,10 @@ class Fill:
         self._notes.write_note(_ATTEMPTED, "")
 
         rows, seconds = sum(wave.volume for wave in waves), clock.seconds
-        logger.info("Wrote %d rows in %.2f s, %.0f rows/s", rows, seconds, rows / seconds)
+        totals = FillTotals(rows, seconds, rows / seconds)
+        self._notes.write_note(f"runs/{run_id}.json", json.dumps(totals._asdict()))
+        logger.info("Wrote %d rows in %.2f s, %.0f rows/s", *totals)
+        return totals
 
     def _write_wave(self, run_id: int, wave: Wave, batches: DataFrame, in_doubt: bool) -> None:
         clock = Stopwatch()
@@ -80,12 +99,23 @@ class Fill:
         self.log.append(batches.withColumns({"seconds": seconds, "run_id": F.lit(run_id)}))
 
     def _by_date(self, chunks: DataFrame, wave: Wave) -> DataFrame:
-        """Give each task few dates, and a large date many tasks, before any row is drawn."""
+        """Cut the wave's rows, in order of date, into equal tasks before any row is drawn.
+
+        Small dates share a task and a large date gets many, so the rows need no shuffle to end up
+        in few, even files.
+        """
         cores = self.spark.sparkContext.defaultParallelism
         tasks = max(cores, math.ceil(wave.volume / ROWS_PER_TASK))
-        slots = math.ceil(tasks * wave.busiest_day / wave.volume)
-        slot = F.pmod(F.xxhash64("request_id", "first_id", CHUNK_START), slots)
-        return chunks.repartition(tasks, "event_date", slot)
+        starts = itertools.accumulate(wave.days.values(), initial=0)
+        spans = [
+            {"event_date": date, "day_start": start, "day_rows": rows}
+            for (date, rows), start in zip(wave.days.items(), starts)
+        ]
+        days = records_frame(self.spark, spans, _DAY_SPANS)
+        placed = attach(chunks, days, ["event_date"], lookup_rows=len(spans))
+        within_day = F.pmod(F.xxhash64("request_id", "first_id", CHUNK_START), F.col("day_rows"))
+        task = (F.col("day_start") + within_day) / wave.volume * tasks
+        return placed.repartitionById(tasks, task.cast("int"))
 
     def throughput(self) -> DataFrame:
         """Rows, seconds and rows per second of each run, per day and in total."""

@@ -45,9 +45,7 @@ def csv_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each trade file for every day of its range, and return the receipts."""
     job = backfill.Backfill(spark, new_folder(spark, "backfill"))
     job.run(*_files_and_lines(spark, data_dir))
-    return job.loaded().select(
-        "file_id", "event_date", "loaded_rows", "quantity_sum", "rejected_rows", "load_bytes", "label"
-    )
+    return job.loaded()
 
 
 def backfill_symbol_report(spark: SparkSession, data_dir: str) -> DataFrame:

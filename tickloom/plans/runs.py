@@ -28,14 +28,26 @@ class Stopwatch:
         return time.perf_counter() - self._origin
 
 
-@dataclass
+@dataclass(frozen=True)
 class Wave:
-    """Consecutive dates that are written in one commit, with their total and greatest volume."""
+    """Consecutive dates that are written in one commit, with the volume of each."""
 
-    first: dt.date
-    last: dt.date
-    volume: int
-    busiest_day: int
+    days: dict[dt.date, int]
+
+    @property
+    def first(self) -> dt.date:
+        """The earliest date."""
+        return min(self.days)
+
+    @property
+    def last(self) -> dt.date:
+        """The latest date."""
+        return max(self.days)
+
+    @property
+    def volume(self) -> int:
+        """The volume of all the dates."""
+        return sum(self.days.values())
 
     def covers(self) -> Column:
         """Whether a row's ``event_date`` belongs to the wave."""
@@ -49,11 +61,11 @@ def commit_waves(work: DataFrame, volume: str, limit: int) -> list[Wave]:
     in a stop. A day is never divided. Only one total per date is collected.
     """
     waves: list[Wave] = []
+    room = 0
     for date, amount in sorted(work.groupBy("event_date").agg(F.sum(volume)).collect()):
-        if waves and waves[-1].volume + amount <= limit:
-            wave = waves[-1]
-            wave.last, wave.volume = date, wave.volume + amount
-            wave.busiest_day = max(wave.busiest_day, amount)
-        else:
-            waves.append(Wave(date, date, amount, amount))
+        if not waves or amount > room:
+            waves.append(Wave({}))
+            room = limit
+        waves[-1].days[date] = amount
+        room -= amount
     return waves

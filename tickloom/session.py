@@ -18,7 +18,7 @@ DEFAULTS = {
 
 
 def build_session(app_name: str = "tickloom") -> SparkSession:
-    """The running session, or a new one in which ``spark-submit`` settings win over ``DEFAULTS``."""
+    """The running session, or a new one in which submitted settings win over ``DEFAULTS``."""
     if session := SparkSession.getActiveSession():
         return session
     # Submitted settings are visible only once the JVM runs.

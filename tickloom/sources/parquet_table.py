@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Collection, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +17,7 @@ _STAGING = "_staging"
 _PENDING = "_pending"
 _APPLIED = "_applied"
 _MARKER = "id-"
+_FEW_PARTITIONS = 4
 
 
 class ParquetTable:
@@ -58,9 +59,15 @@ class ParquetTable:
         rows = reader.parquet(*paths) if paths else self._no_rows()
         return rows.select(*self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, matching columns by name."""
-        self._writer(self._clustered(rows)).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Add rows, matching columns by name.
+
+        If their ``partitions`` are known to be few, as in most batches of a stream, every task
+        writes its own rows and nothing is shuffled.
+        """
+        few = partitions is not None and len(partitions) <= _FEW_PARTITIONS
+        arranged = rows.select(*self.schema.names) if few else self._clustered(rows)
+        self._writer(arranged).mode("append").parquet(self.path)
 
     def put(self, rows: DataFrame) -> None:
         """Write the innermost partitions to which ``rows`` belong, in place of their content.
@@ -110,13 +117,11 @@ class ParquetTable:
         Copies are equal in every column, so the search reads only the keys, and only in the
         partitions and the span of the column ``time`` that ``rows`` cover.
         """
-        fresh = rows.select(*self.schema.names).distinct()
-        if self.partitions():
-            partitions, span = self.extent_of(rows, time)
-            if not partitions:
-                return
-            fresh = join_on(fresh, self.read(partitions).where(span).select(*keys), keys, "left_anti")
-        self.append(fresh)
+        partitions, span = self.extent_of(rows, time)
+        if partitions:
+            stored = self.read(partitions).where(span).select(*keys)
+            offered = rows.select(*self.schema.names).distinct()
+            self.append(join_on(offered, stored, keys, "left_anti"), partitions)
 
     def extent_of(self, rows: DataFrame, time: str) -> tuple[set[str], Column]:
         """The partitions to which ``rows`` belong, and a filter for their span of ``time``."""
@@ -192,7 +197,7 @@ class ParquetTable:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.partition_by)
 
     def _no_rows(self) -> DataFrame:

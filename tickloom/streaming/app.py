@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_date
 from tickloom.sources.parquet_table import ParquetTable
 from tickloom.workspace import cached
 
@@ -84,30 +83,35 @@ class StreamApp:
         return table.read().drop("part")
 
     def keep_distinct_summary(
-        self, name: str, facts: DataFrame, period: str, summarise: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        facts: DataFrame,
+        period: str,
+        part: Column,
+        summarise: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """Keep figures per ``period`` in which each fact counts once, however late a copy comes.
 
         Deduplicating in the state store would hold every fact's key for ever. Instead the narrow
         facts are appended to a table, and a batch sums up again the periods that it spans.
+        ``part`` partitions both tables and must follow from the period.
         """
-        day = utc_date(period)
-        dated = facts.withColumn("day", day)
-        seen = self.table(f"{name}_facts", dated, "day")
+        placed = facts.withColumn("part", part)
+        seen = self.table(f"{name}_facts", placed, "part")
 
         def figures(rows: DataFrame) -> DataFrame:
-            return summarise(rows.distinct()).withColumn("day", day)
+            return summarise(rows.distinct()).withColumn("part", part)
 
-        table = self.table(name, figures(seen.read([])), "day")
+        table = self.table(name, figures(seen.read([])), "part")
 
         def refresh(batch: DataFrame, _: int) -> None:
             with cached(batch) as arrived:
-                days, span = seen.extent_of(arrived, period)
-                if not days:
+                parts, span = seen.extent_of(arrived, period)
+                if not parts:
                     return
-                seen.append(arrived)
-            fresh = figures(seen.read(days).where(span))
-            table.rewrite(days, lambda stored: stored.where(~span).unionByName(fresh))
+                seen.append(arrived, parts)
+            fresh = figures(seen.read(parts).where(span))
+            table.rewrite(parts, lambda stored: stored.where(~span).unionByName(fresh))
 
-        self.run(dated, refresh)
-        return table.read().drop("day")
+        self.run(placed, refresh)
+        return table.read().drop("part")

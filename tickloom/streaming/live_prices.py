@@ -1,5 +1,7 @@
 """Stream jobs that keep price figures current, and take back what later rows overturn."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def track_minute_vwap(app: StreamApp, messages: DataFrame) -> DataFrame:
             if not dates:
                 return
             first_of_their_dates = not dates & versions.partitions()
-            versions.append(arrived)
+            versions.append(arrived, dates)
             if first_of_their_dates:
                 minutes.rewrite(dates, lambda _: _minute_figures(arrived))
                 return
@@ -48,7 +50,9 @@ def track_minute_vwap(app: StreamApp, messages: DataFrame) -> DataFrame:
     return minutes.read().drop("event_date")
 
 
-def _distinct_where(rows: DataFrame, wanted: DataFrame, keys, columns) -> DataFrame:
+def _distinct_where(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """The distinct ``columns`` of the rows whose ``keys`` are among those of ``wanted``."""
     return attach(rows, wanted.select(*keys), keys, "left_semi").select(*columns).distinct()
 
@@ -79,7 +83,7 @@ def track_price_anomalies(app: StreamApp, trades: DataFrame, symbol_buckets: int
     of buckets must stay the same for an application id.
     """
     day, bucket = ["symbol", "event_date"], key_bucket(symbol_buckets, "symbol")
-    running_means = trades.groupBy(*day).agg(F.avg("price").alias("avg_p")).withColumn("bucket", bucket)
+    running_means = trades.groupBy(*day).agg(F.avg("price").alias("avg_p"), bucket.alias("bucket"))
     means = app.table("daily_means", running_means, "bucket")
 
     def judge(buckets: set[str]) -> DataFrame:

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tickloom.functions import json_fields
 from tickloom.functions.keys import key_bucket
 from tickloom.functions.numbers import BYTES_PER_GB
-from tickloom.functions.times import HOUR, MINUTE, delay_ms, period_start, to_epoch_ns, utc_date
+from tickloom.functions.times import (
+    HOUR,
+    MINUTE,
+    delay_ms,
+    period_number,
+    period_start,
+    to_epoch_ns,
+    utc_date,
+)
 from tickloom.operators import feed, load_log, metering
 from tickloom.operators.joins import attach
 from tickloom.schemas import MESSAGE_KEY
@@ -36,8 +44,8 @@ def track_last_values(
         .where(F.col(field).isNotNull())
         .groupBy(*key)
         .agg(feed.last_parsed(field).alias("last"))
-        .select(*key, "last.*")
-        .select(*key, F.col(field).alias(f"last_{field}"), "record_ts", "partition_no", "msg_offset")
+        .select(*key, F.col("last")[field].alias(f"last_{field}"), "last.*")
+        .drop(field)
     )
     return app.keep_upserted("last_values", latest, key, key_bucket(buckets, *key))
 
@@ -64,7 +72,8 @@ def track_feed_lag(app: StreamApp, messages: DataFrame, slow_ms: float = SLOW_MS
             F.count_if(F.col("lag_ms") > slow_ms).alias("slow"),
         )
 
-    return app.keep_distinct_summary("lag", lags, "minute_start", per_minute)
+    hour = period_number("minute_start", HOUR)
+    return app.keep_distinct_summary("lag", lags, "minute_start", hour, per_minute)
 
 
 def track_idle_gaps(app: StreamApp, messages: DataFrame, seconds: int = MINUTE) -> DataFrame:
@@ -74,7 +83,7 @@ def track_idle_gaps(app: StreamApp, messages: DataFrame, seconds: int = MINUTE)
     """
     key = ["topic", "msg_key", "period_start"]
     activity = metering.key_activity(messages, seconds)
-    stored = app.keep_upserted("activity", activity, key, utc_date("period_start"))
+    stored = app.keep_upserted("activity", activity, key, period_number("period_start", HOUR))
     return metering.idle_gaps(stored, seconds)
 
 
@@ -100,7 +109,8 @@ def track_heavy_keys(app: StreamApp, messages: DataFrame, share: float = 0.01) -
     return (
         app.keep_snapshot("frequent_keys", topics)
         .select("topic", "topic_messages", F.inline("frequent"))
-        .where(F.col("item").isNotNull() & (F.col("count") >= least_share * F.col("topic_messages")))
+        .where(F.col("item").isNotNull())
+        .where(F.col("count") >= least_share * F.col("topic_messages"))
         .select(
             "topic",
             F.unhex("item").alias("msg_key"),
@@ -140,4 +150,5 @@ def track_loads(app: StreamApp, receipts: DataFrame, load_runs: DataFrame) -> Da
             )
         )
 
-    return app.keep_distinct_summary("loads", ended, "hour_start", per_hour)
+    week = F.trunc(utc_date("hour_start"), "week")
+    return app.keep_distinct_summary("loads", ended, "hour_start", week, per_hour)

@@ -7,7 +7,8 @@ timeline AS (
     GROUP BY topic
 ),
 counted AS (
-    SELECT topic, interval_start, date_diff('second', origin, interval_start) + 5 AS elapsed_seconds,
+    SELECT topic, interval_start,
+           date_diff('second', origin, interval_start) + 5 AS elapsed_seconds,
            count(size) AS messages, coalesce(sum(size), 0)::BIGINT AS bytes
     FROM timeline
     LEFT JOIN sized USING (topic, interval_start)
