@@ -22,7 +22,7 @@ from tickloom.schemas import LONG, STRING, TRADES, schema
 from tickloom.sources import catalog, jdbc
 from tickloom.sources.dataset import read_table
 from tickloom.sources.folders import Folder
-from tickloom.sources.parquet_table import ParquetTable
+from tickloom.sources.parquet_table import ParquetTable, trades_table
 
 ITEMS = schema(key=STRING, amount=LONG, part=LONG)
 
@@ -110,6 +110,26 @@ def test_append_matches_names_keeps_files_and_refuses_other_columns(spark, odd_d
     assert sorted_rows(catalog.table_scan(spark, name).select(*TRADES.names)) == sorted_rows(trades)
 
 
+def test_finished_tasks_of_a_killed_append_are_not_committed_later(spark, folder):
+    day, name = dt.date(2025, 1, 1), workspace.unique_name("trades")
+    row = frame(spark, TRADES, {"event_date": day})
+    catalog.create_trades_table(spark, name, folder)
+    table = trades_table(spark, folder)
+    appends = [lambda: catalog.table_append(row, name), lambda: table.append(row)]
+    for count, append in enumerate(appends, start=1):
+        leftover = f"{folder}/_temporary/0/task_202501010000_0001_m_000000/event_date={day}"
+        row.drop("event_date").write.parquet(leftover)
+        append()
+        assert table.read().count() == count
+
+
+def test_a_table_created_over_stored_dates_holds_them(spark, folder):
+    trades_table(spark, folder).append(frame(spark, TRADES, {"event_date": dt.date(2025, 1, 1)}))
+    name = workspace.unique_name("trades")
+    catalog.create_trades_table(spark, name, folder)
+    assert catalog.table_scan(spark, name).count() == 1
+
+
 @pytest.mark.parametrize(("column", "slices"), [("exchange_ts_ns", 5), ("id", 3), ("id", 1)])
 def test_sql_copy_is_an_exact_round_trip(spark, odd_dir, folder, database_url, column, slices):
     trades = read_table(spark, odd_dir, "trades")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.schemas import TRADES
+from tickloom.sources.folders import Folder, fresh_attempt
 
 
 class ColumnMismatchError(ValueError):
@@ -18,13 +19,18 @@ def table_scan(spark: SparkSession, table: str) -> DataFrame:
 def create_trades_table(
     spark: SparkSession, table: str, location: str | None = None, provider: str = "parquet"
 ) -> None:
-    """Create a trades table organised by ``event_date``, unless it exists."""
+    """Create a trades table organised by ``event_date``, unless it exists.
+
+    Dates that are already stored as Parquet at ``location`` become part of it.
+    """
     at_location = "LOCATION :location" if location else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({TRADES.toDDL()}) "
         f"USING {provider} PARTITIONED BY (event_date) {at_location}",
         args={"table": table, "location": location},
     )
+    if provider == "parquet" and location and Folder(spark, location).exists():
+        spark.catalog.recoverPartitions(table)
 
 
 def table_append(df: DataFrame, table: str, cluster: bool = True) -> None:
@@ -43,4 +49,9 @@ def table_append(df: DataFrame, table: str, cluster: bool = True) -> None:
     rows = df.select(*columns)
     if cluster and "event_date" in wanted:
         rows = rows.hint("rebalance", F.col("event_date"))
-    rows.write.insertInto(table)
+    options = ", ".join(f"'{key}' = '{value}'" for key, value in fresh_attempt().items())
+    df.sparkSession.sql(
+        f"INSERT INTO IDENTIFIER(:table) WITH ({options}) SELECT * FROM {{rows}}",
+        args={"table": table},
+        rows=rows,
+    )

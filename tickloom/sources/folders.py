@@ -1,10 +1,22 @@
 """Small operations on whichever file system a path belongs to, through Hadoop's client."""
 
+import secrets
+
 from pyspark.sql import SparkSession
 
 from tickloom.workspace import unique_name
 
 
+def fresh_attempt() -> dict[str, str]:
+    """The write option that keeps an append apart from an earlier one that was killed.
+
+    Hadoop's committer gathers finished tasks in a folder named after the attempt, always 0 under
+    Spark, and commits all that it finds there. So without this option the tasks of a killed job
+    would be committed along with the job that repeats it.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1))}
+
+
 class Folder:
     """A folder in which a job keeps tables and short notes about its progress."""
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.joins import join_on
 from tickloom.schemas import TRADES
-from tickloom.sources.folders import Folder, StagingFolder
+from tickloom.sources.folders import Folder, StagingFolder, fresh_attempt
 
 # Spark's readers pass over names that start with an underscore.
 _STAGING = "_staging"
@@ -67,7 +67,7 @@ class ParquetTable:
         """
         few = partitions is not None and len(partitions) <= _FEW_PARTITIONS
         arranged = rows.select(*self.schema.names) if few else self._clustered(rows)
-        self._writer(arranged).mode("append").parquet(self.path)
+        self._writer(arranged).options(**fresh_attempt()).mode("append").parquet(self.path)
 
     def put(self, rows: DataFrame) -> None:
         """Write the innermost partitions to which ``rows`` belong, in place of their content.
@@ -171,6 +171,11 @@ class ParquetTable:
             return
         self._publish(**pending)
 
+    def settled(self) -> DataFrame:
+        """The whole table once any change that was cut short is finished; for its writing job."""
+        self.recover()
+        return self.read()
+
     def has_applied(self, change_id: str) -> bool:
         """Whether the change with this id has been published."""
         return self._applied.exists(_marker(change_id))

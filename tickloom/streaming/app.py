@@ -80,7 +80,7 @@ class StreamApp:
         rows = aggregate.withColumn("part", part)
         table = self.table(name, rows, "part")
         self.run(rows, lambda batch, _: table.upsert(batch, keys), "update")
-        return table.read().drop("part")
+        return table.settled().drop("part")
 
     def keep_distinct_summary(
         self,
@@ -114,4 +114,4 @@ class StreamApp:
             table.rewrite(parts, lambda stored: stored.where(~span).unionByName(fresh))
 
         self.run(placed, refresh)
-        return table.read().drop("part")
+        return table.settled().drop("part")

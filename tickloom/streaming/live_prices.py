@@ -47,7 +47,7 @@ def track_minute_vwap(app: StreamApp, messages: DataFrame) -> DataFrame:
                 minutes.replace_matching(changed, figures, dates)
 
     app.run(arriving, refresh)
-    return minutes.read().drop("event_date")
+    return minutes.settled().drop("event_date")
 
 
 def _distinct_where(
@@ -96,4 +96,4 @@ def track_price_anomalies(app: StreamApp, trades: DataFrame, symbol_buckets: int
             alerts.rewrite(buckets, lambda _: judge(buckets))
 
     app.run(running_means, refresh, "update")
-    return alerts.read().drop("bucket")
+    return alerts.settled().drop("bucket")
