@@ -146,7 +146,7 @@ def test_fill_resumes_after_a_stop_inside_an_append(
     requests = read_table(spark, odd_dir, "fill_requests")
     job = fill.Fill(spark, table, folder)
 
-    def append_part(rows, name, cluster):
+    def append_part(rows, name, cluster=True):
         catalog.table_append(rows.where(F.col("id") % 2 < 2 * stored_share), name)
         raise Stopped
 

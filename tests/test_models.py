@@ -1,6 +1,8 @@
 """The fitted models: against brute force, on held-out rows, and on data too poor to learn from."""
 
 import datetime as dt
+import math
+import random
 
 import numpy as np
 import pytest
@@ -76,6 +78,23 @@ def test_clusters_are_tight_and_settled(spark, scale):
     assert distances[np.arange(len(own)), own].sum() <= 0.5 * (points**2).sum()
 
 
+def test_clusters_recover_four_planted_kinds(spark):
+    rng = random.Random(2)
+    # Each kind's number of trades, price level and spread of prices.
+    kinds = [(3, 1.0, 0.0), (3, 1e4, 2.0), (60, 1.0, 2.0), (60, 1e4, 0.0)]
+    rows = [
+        {"symbol": f"{kind}-{n}", "price": price * math.exp(spread * (t % 2)), "quantity": size}
+        for kind, (trades, price, spread) in enumerate(kinds)
+        for n in range(6)
+        for size in [rng.uniform(1, 2)]
+        for t in range(trades)
+    ]
+    rows += [{"symbol": None, "price": 1.0, "quantity": 1.0}, {"symbol": "FREE", "price": 0.0}] * 2
+    found = rows_of(cluster_symbols(frame(spark, TRADES, *rows)).select("symbol", "cluster_no"))
+    pairs = {(symbol[0], cluster) for symbol, cluster in found}
+    assert len(found) == 24 and len(pairs) == len({cluster for _, cluster in pairs}) == 4
+
+
 @pytest.mark.parametrize("symbols", [["A"], ["A", "B"]])
 def test_clusters_of_too_few_and_equal_symbols(spark, symbols):
     rows = [{"symbol": symbol, "price": 2.0, "quantity": 1.0} for symbol in symbols * 2 + ["ONCE"]]
@@ -127,6 +146,42 @@ def test_forecast_of_a_steady_symbol(spark, days):
     assert forecast.predicted_qty.tolist() == pytest.approx([4.0] * min(14, days - 7))
 
 
+def test_forecast_learns_quiet_weekends(spark):
+    days = [dt.date(2025, 1, 1) + dt.timedelta(n) for n in range(70)]
+    rows = [
+        {"symbol": symbol, "event_date": day, "quantity": size * (0.2 if day.weekday() > 4 else 1)}
+        for symbol, size in [("SMALL", 5.0), ("LARGE", 5e6), (None, 1.0), ("REFUNDS", -1.0)]
+        for day in days
+    ]
+    forecast = forecast_daily_volume(frame(spark, TRADES, *rows)).toPandas()
+    assert len(forecast) == 28
+    assert forecast.predicted_qty.tolist() == pytest.approx(forecast.qty.tolist(), rel=0.1)
+
+
+def test_load_models_recover_a_planted_law(spark):
+    def load(day: int, gb: int, concurrency: int, n: int) -> dict:
+        return {
+            "run_id": n,
+            "label": f"{day} {gb} {concurrency}",
+            "concurrency": concurrency,
+            "http_status": 500 if n < concurrency else 200,
+            "body": '{"Status":"Success"}',
+            "seconds": 0.0 if n == 19 else 8 * gb * concurrency**0.5,
+            "file_bytes": gb * 10**9,
+            "started_at": dt.datetime(2025, 4, day, tzinfo=UTC),
+        }
+
+    rows = [load(9, gb, level, n) for gb in (1, 4) for level in (1, 2, 8) for n in range(20)]
+    rows += [load(10, 2, level, 10) for level in (1, 4, 8)]
+    loads = attempts(frame(spark, LOAD_LOG, *rows, *rows[:30]))
+    durations = load_models.predict_durations(loads, SPLIT).toPandas()
+    assert durations.predicted_seconds.tolist() == pytest.approx(
+        durations.seconds.tolist(), rel=0.02
+    )
+    risks = [risk for *_, risk in sorted_rows(load_models.predict_failures(loads, SPLIT))]
+    assert risks == pytest.approx([0.05, 0.2, 0.4], abs=0.03)
+
+
 def test_durations_are_predicted_far_better_than_by_the_median(spark):
     data_dir = dataset("sf0.1")
     loads = queries.load_duration_model(spark, data_dir).toPandas()

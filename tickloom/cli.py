@@ -128,7 +128,8 @@ def _consume(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _format(args: Arguments) -> FileFormat:
-    return FileFormat(args.csv_columns.split(","), args.sep, args.skip_header)
+    sep = "\t" if args.sep == "\\t" else args.sep
+    return FileFormat(args.csv_columns.split(","), sep, args.skip_header)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> tuple[StreamApp, DataFrame]:
@@ -228,7 +229,7 @@ def _add_dates(days: int) -> Callable[[argparse.ArgumentParser], None]:
 def _add_file(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--file", required=True, help="a delimited file, or a folder of them")
     sub.add_argument("--csv-columns", default=",".join(FILE_FIELDS.names))
-    sub.add_argument("--sep", default=",")
+    sub.add_argument("--sep", default=",", help="one character, or \\t for a tab")
     sub.add_argument("--skip-header", type=int, choices=(0, 1), default=1)
 
 

@@ -90,10 +90,11 @@ class Fill:
         clock = Stopwatch()
         ids = batched_ids(batches, lambda chunks: self._by_date(chunks, wave))
         rows = draw_trades(ids, self.market).select(*TRADES.names)
-        if in_doubt:
-            stored = table_scan(self.spark, self.table).where(wave.covers())
-            rows = rows.exceptAll(stored.select(*TRADES.names))
-        table_append(rows, self.table, cluster=in_doubt)
+        stored = table_scan(self.spark, self.table).where(wave.covers()).select(*TRADES.names)
+        if in_doubt and not stored.isEmpty():
+            table_append(rows.exceptAll(stored), self.table)
+        else:
+            table_append(rows, self.table, cluster=False)
         # The batches of a commit are written together, so they share its time by their rows.
         seconds = F.col("row_count") * (clock.seconds / wave.volume)
         self.log.append(batches.withColumns({"seconds": seconds, "run_id": F.lit(run_id)}))
