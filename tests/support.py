@@ -1,14 +1,13 @@
 """Helpers for building small frames and comparing results with plain SQL."""
 
-import contextlib
 import datetime as dt
-import io
 import itertools
 import math
 import os
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -34,16 +33,15 @@ def frame(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
     return records_frame(spark, rows, schema)
 
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view for each standard table of the folder."""
-    connection = duckdb.connect()
-    connection.execute("SET TimeZone = 'UTC'")
-    for name in DATASET_TABLES:
-        path = f"{data_dir}/{name}.parquet"
-        if os.path.exists(path):
+def run_sql(data_dir: str, sql: str) -> pa.Table:
+    """A statement's result in DuckDB, with a view for each standard table of the folder."""
+    with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
+        for name in DATASET_TABLES:
+            path = f"{data_dir}/{name}.parquet"
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-    return connection
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
@@ -58,14 +56,12 @@ def sorted_rows(df: DataFrame) -> list[tuple]:
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def query(data_dir: str, sql: str) -> list[tuple]:
     """The rows of a statement over the standard tables of the folder."""
-    return _tuples(database(data_dir).sql(sql).to_arrow_table())
+    return _tuples(run_sql(data_dir, sql))
 
 
 def assert_rank_between(value, ascending: list, low: float, high: float) -> None:
@@ -96,7 +92,7 @@ def fail_once(monkeypatch, owner, name: str, on_call=1, after=False, error=Stopp
 
 def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     """The frame has the statement's columns, types and rows, in any order."""
-    actual, expected = df.toArrow(), database(data_dir).sql(sql).to_arrow_table()
+    actual, expected = df.toArrow(), run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(_tuples(actual), _tuples(expected))
 
@@ -108,11 +104,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
-def _columns(table) -> list[tuple[str, str]]:
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
-def _tuples(table) -> list[tuple]:
+def _tuples(table: pa.Table) -> list[tuple]:
     def plain(value):
         if isinstance(value, dt.datetime) and value.tzinfo:
             return value.astimezone(UTC).replace(tzinfo=None)

@@ -136,8 +136,8 @@ def test_quarantine_names_the_checks_that_a_trade_fails(spark, trades, folder):
 
 def test_deduplicating_in_place_and_again_changes_nothing_more(stored, odd_dir):
     for _ in range(2):
-        result = maintenance.deduplicate(stored.read(), stored.path)
-        assert_matches_sql(result, statement("trade_dedup_rewrite"), odd_dir)
+        maintenance.deduplicate_in_place(stored)
+        assert_matches_sql(stored.read(), statement("trade_dedup_rewrite"), odd_dir)
 
 
 def test_publishing_again_replaces_the_earlier_output(trades, folder):
@@ -171,7 +171,7 @@ def test_restatement_rewrites_only_the_dates_concerned(spark, folder):
 
 
 def test_restatement_cut_short_loses_and_repeats_nothing(stored, odd_dir, monkeypatch):
-    fail_once(monkeypatch, ParquetTable, "_put", after=True)
+    fail_once(monkeypatch, ParquetTable, "put", after=True)
     with pytest.raises(Stopped):
         maintenance.restate_event_dates(stored)
     result = maintenance.restate_event_dates(stored).select("event_date", "rows_after")
@@ -195,7 +195,7 @@ def test_summary_resumes_and_reads_no_merged_week_again(
     spark, stored, odd_dir, folder, monkeypatch
 ):
     summary = DailySummary(spark, f"{folder}/summary")
-    fail_once(monkeypatch, ParquetTable, "_put", on_call=3, after=True)
+    fail_once(monkeypatch, ParquetTable, "put", on_call=3, after=True)
     with pytest.raises(Stopped):
         summary.catch_up(stored.read())
     assert summary.table.applied() == {"week-2025-01-27", "week-2025-03-17"}

@@ -1,6 +1,7 @@
 """Each named query against its plain SQL, on standard, dirty and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -20,15 +21,34 @@ INEXACT = sorted(set(QUERIES) - set(STATEMENTS))
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
-@pytest.mark.parametrize("tables", ["standard_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_plain_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def check_against_sql(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, plain_sql.statement(STATEMENTS[name]), data_dir)
     assert not UNSCALABLE.search(plan_of(result))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run side by side: on small tables each keeps one core busy."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(check_against_sql, spark, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["standard_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_plain_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
+
+
 @pytest.mark.parametrize("name", INEXACT)
 def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)

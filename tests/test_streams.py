@@ -110,7 +110,7 @@ def test_waves_stops_and_repeated_batches_do_not_matter(spark, odd_dir, tmp_path
 def test_a_failure_inside_a_sink_is_made_good(odd_dir, feed, app, monkeypatch, name):
     _, job = RESUMABLE[name]
     job(app, feed.add(ODD["messages"][::2]))
-    fail_once(monkeypatch, ParquetTable, "_put", error=OSError("lost connection"))
+    fail_once(monkeypatch, ParquetTable, "put", error=OSError("lost connection"))
     with pytest.raises(StreamingQueryException):
         job(app, feed.add(ODD["messages"][1::2]))
     assert_matches_sql(job(app, feed.stream()), statement(name), odd_dir)

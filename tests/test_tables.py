@@ -51,11 +51,11 @@ def test_upsert_matches_null_keys_and_leaves_other_partitions(spark, table):
     assert not data_files(f"{table.path}/_staging")
 
 
-def test_replace_may_read_the_table_and_spares_foreign_files(table):
+def test_replace_empties_other_partitions_and_spares_foreign_files(spark, table):
     foreign = Path(table.path, "_notes.txt")
     foreign.write_text("keep")
-    table.replace(table.read().where("part = 1").withColumn("amount", F.col("amount") * 10))
-    assert sorted_rows(table.read()) == [(None, 20, 1), ("a", 10, 1)]
+    table.replace(items(spark, ("b", 7, 1), ("d", 8, 3)))
+    assert sorted_rows(table.read()) == [("b", 7, 1), ("d", 8, 3)]
     assert foreign.read_text() == "keep"
 
 
@@ -68,8 +68,8 @@ def test_insert_new_skips_stored_rows_and_copies(spark, table):
     ("owner", "step", "on_call", "after"),
     [
         (ParquetTable, "append", 1, True),
-        (ParquetTable, "_put", 1, False),
-        (ParquetTable, "_put", 1, True),
+        (ParquetTable, "put", 1, False),
+        (ParquetTable, "put", 1, True),
         (Folder, "write_note", 2, True),
     ],
 )
@@ -87,7 +87,7 @@ def test_a_change_cut_short_happens_exactly_once(table, monkeypatch, owner, step
 
 
 def test_rows_lost_in_the_middle_of_a_commit_come_back(spark, table, monkeypatch):
-    fail_once(monkeypatch, ParquetTable, "_put")
+    fail_once(monkeypatch, ParquetTable, "put")
     with pytest.raises(Stopped):
         table.upsert(items(spark, ("b", 9, 1)), ["key"])
     for file in data_files(f"{table.path}/part=1"):

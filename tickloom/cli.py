@@ -30,8 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print the first rows of its result or write all of them."""
     args = _parser().parse_args(argv)
     if args.command is None:
-        for name, query in named_queries().items():
-            print(f"{name:30} {query.__doc__}")
+        _print_queries()
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
@@ -42,6 +41,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _print_queries() -> None:
+    numbers = {report.name: report.number for report in report_suite.STANDARD_REPORTS}
+    for name, query in named_queries().items():
+        in_suite = f" Report {numbers[name]}." if name in numbers else ""
+        print(f"{name:30} {query.__doc__}{in_suite}")
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a named query over a folder of standard tables."""
     return named_queries()[args.name](spark, args.data)
@@ -149,7 +155,9 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tickloom", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    commands.add_parser("list", help="List the named queries and report numbers.").set_defaults(
+        command=None
+    )
 
     def add(name: str, command: Command, *groups: Callable) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)

@@ -1,7 +1,7 @@
 """Analyses by venue time, over trades with a symbol, a venue time and a positive price and size.
 
 All exchanges go together. Trades of the same instant are summed first. A window then holds either
-the instants of one short slice of a symbol's time, or one row for each of its slices.
+the instants of one short slice of a symbol's time, or the totals of a bounded run of slices.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,6 +15,7 @@ from tickloom.operators.percentiles import interpolated_percentiles
 from tickloom.operators.running import running_sums
 
 _SLICES_PER_WINDOW = 20
+_SLICE_BLOCK_BITS = 12
 _SUMS = ("cnt", "qty", "notional")
 
 
@@ -128,14 +129,21 @@ def trailing_vwap(trades: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
 
 
 def _whole_slices(instants: DataFrame) -> DataFrame:
-    """For each slice, an opening row that sums the whole slices inside all of its windows."""
-    before = Window.partitionBy("symbol").orderBy("slice").rangeBetween(1 - _SLICES_PER_WINDOW, -1)
+    """For each slice, an opening row that sums the whole slices inside all of its windows.
+
+    Slices are summed in blocks; those at the end of a block are lent to the next one.
+    """
+    own_block = F.shiftright("slice", _SLICE_BLOCK_BITS)
+    last_block = F.shiftright(F.col("slice") + _SLICES_PER_WINDOW, _SLICE_BLOCK_BITS)
+    in_block = Window.partitionBy("block", "symbol").orderBy("slice")
+    before = in_block.rangeBetween(1 - _SLICES_PER_WINDOW, -1)
     return (
         instants.groupBy("symbol", "slice")
         .agg(*(F.sum(name).alias(name) for name in _SUMS))
+        .withColumn("block", F.explode(F.sequence(own_block, last_block)))
         .withColumns({name: F.sum(name).over(before) for name in _SUMS})
-        .where(F.col("cnt").isNotNull())
-        .withColumns({"at": F.lit(-1), "echo": F.lit(False)})
+        .where((F.col("block") == own_block) & F.col("cnt").isNotNull())
+        .select("symbol", "slice", F.lit(-1).alias("at"), *_SUMS, F.lit(False).alias("echo"))
     )
 
 

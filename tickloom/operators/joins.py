@@ -16,7 +16,12 @@ def join_on(
 ) -> DataFrame:
     """An inner, left, semi or anti join on ``keys``, in which null equals null."""
     aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    # Plain equality, where it means the same, lets Spark prune partitions by the join.
+    nullable = {field.name for field in right.schema if field.nullable}
+    matches = [
+        F.col(key).eqNullSafe(F.col(alias)) if key in nullable else F.col(key) == F.col(alias)
+        for key, alias in aliases.items()
+    ]
     joined = left.join(right.withColumnsRenamed(aliases), reduce(lambda a, b: a & b, matches), how)
     return joined.drop(*aliases.values())
 

@@ -14,8 +14,8 @@ from tickloom.schemas import TRADE_KEY, TRADES
 
 # Of several versions of a trade, the greatest in this order is the current one.
 _VERSION_ORDER = ("local_ts_ns", "exchange_ts_ns", "price", "quantity", "side", "etl_time")
-# No task orders more than 2**16 words of one group's ids.
-_WORD_BLOCK_BITS = 16
+# No task orders more than 2**12 words of one group's ids.
+_WORD_BLOCK_BITS = 12
 
 
 def checks() -> dict[str, Column]:

@@ -10,8 +10,8 @@ from tickloom.operators.running import max_before
 from tickloom.schemas import MESSAGE_KEY, TRADE_KEY
 from tickloom.workspace import pin
 
-# No task orders more than 2**20 offsets of one partition.
-_OFFSET_BLOCK_BITS = 20
+# No task orders more than 2**14 offsets of one partition.
+_OFFSET_BLOCK_BITS = 14
 
 
 def feed_table_reconciliation(messages: DataFrame, trades: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from tickloom.functions.numbers import ratio_if_positive
 from tickloom.operators.running import running_sums
 
 _DAY = ["run_id", "event_date"]
-# No task orders more than 2**16 batches of one day.
-_BATCH_BLOCK_BITS = 16
+# No task orders more than 2**12 batches of one day.
+_BATCH_BLOCK_BITS = 12
 
 
 def write_progress(write_log: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from tickloom.functions.numbers import sum_or_zero
 from tickloom.functions.trades import vwap
 from tickloom.operators import delimited
 from tickloom.operators.expand import date_spine
+from tickloom.operators.joins import attach
 from tickloom.operators.load_log import load_summary
 from tickloom.operators.query_log import ERROR_CHARACTERS
-from tickloom.plans.load_target import loaded_trades_table, quarantine_table, store_loads
+from tickloom.plans.load_target import load_key, loaded_trades_table, quarantine_table, store_loads
 from tickloom.plans.runs import Stopwatch, Wave, commit_waves, new_run_id
 from tickloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tickloom.sources.parquet_table import ParquetTable
@@ -104,9 +105,9 @@ class Backfill:
     def _load_wave(
         self, run_id: int, wave: Wave, rows: DataFrame, loads: DataFrame
     ) -> Exception | None:
-        clock, failure = Stopwatch(), None
+        load_count, clock, failure = loads.count(), Stopwatch(), None
         try:
-            store_loads(self.trades, rows, loads)
+            store_loads(self.trades, rows, loads, load_count)
         except Exception as error:
             failure = error
         outcome = {
@@ -116,9 +117,10 @@ class Backfill:
             "seconds": F.lit(clock.seconds),
             "run_id": F.lit(run_id),
         }
-        dates = [] if failure else [date.isoformat() for date in wave.days]
+        of_dates = self.trades.read([] if failure else [date.isoformat() for date in wave.days])
+        keys = loads.select(load_key().alias("load_key"))
         stored = (
-            self.trades.read(dates)
+            attach(of_dates, keys, ["load_key"], "left_semi", load_count)
             .groupBy("label")
             .agg(F.count("*").alias("loaded_rows"), sum_or_zero("quantity").alias("quantity_sum"))
         )

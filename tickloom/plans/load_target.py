@@ -27,7 +27,7 @@ def quarantine_table(spark: SparkSession, folder: str) -> ParquetTable:
 
 def load_key() -> Column:
     """A folder name for the ``label``, which may be any text."""
-    return F.md5("label")
+    return F.md5(F.coalesce("label", F.lit("")))
 
 
 def store_loads(
@@ -37,7 +37,15 @@ def store_loads(
 
     A load is a ``file_id``, the ``event_date`` to stamp and a ``label``. Ids and times stay as they
     are in the file, and ``etl_time`` is null.
+
+    Rows are shuffled once for each week of their file's loads, and repeated for its days only
+    afterwards. That gives even tasks and few files for a seventh of the shuffle.
     """
-    stamps = loads.select("file_id", "event_date", "label", load_key().alias("load_key"))
-    repeated = attach(rows, stamps, ["file_id"], lookup_rows=load_count)
-    table.put(stamp_event_date(repeated, F.col("event_date")))
+    week = F.trunc("event_date", "week").alias("week")
+    stamps = loads.select("file_id", week, "event_date", "label", load_key().alias("load_key"))
+    if load_count is None:
+        load_count = loads.count()
+    piece = ["file_id", "week"]
+    weekly = attach(rows, stamps.select(*piece).distinct(), ["file_id"], lookup_rows=load_count)
+    repeated = attach(weekly.hint("rebalance", *piece), stamps, piece, lookup_rows=load_count)
+    table.put(stamp_event_date(repeated, F.col("event_date")), cluster=False)

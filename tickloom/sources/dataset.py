@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.schemas import DATASET_TABLES
+from tickloom.sources.message_streams import file_stream
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +21,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
     """The same table as a stream from its first file, with the file source's ``options``."""
     # A plain path would have to be a folder; a pattern may also match a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(DATASET_TABLES[name]).options(**options).parquet(pattern)
+    return file_stream(spark, "parquet", **options).schema(DATASET_TABLES[name]).load(pattern)
 
 
 def records_frame(spark: SparkSession, records: Iterable[Mapping], schema: StructType) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Subscribing to raw message topics."""
+"""Subscribing to raw message topics and to folders of arriving files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tickloom.schemas import MESSAGES
 
+# What one core reads in a micro-batch unless the caller sets a limit. A long backlog then takes
+# many batches, each of which saves progress.
+BYTES_PER_CORE = 256 * 2**20
+RECORDS_PER_CORE = 1_000_000
+
 
 def message_stream_scan(spark: SparkSession, source_format: str, **options: str) -> DataFrame:
     """Raw keys and values as a stream, from the earliest offset unless a checkpoint says otherwise.
@@ -13,10 +19,19 @@ def message_stream_scan(spark: SparkSession, source_format: str, **options: str)
     ``kafka.bootstrap.servers``. Any other format is a file source with the columns of
     ``MESSAGES`` and needs the option ``path``.
     """
+    if source_format != "kafka":
+        return file_stream(spark, source_format, **options).schema(MESSAGES).load()
+    records = RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
+    defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(records)}
+    return from_kafka(spark.readStream.format("kafka").options(**defaults | options).load())
+
+
+def file_stream(spark: SparkSession, source_format: str, **options: str) -> DataStreamReader:
+    """A reader of arriving files, with ``options`` and a limit on the size of a batch."""
     reader = spark.readStream.format(source_format)
-    if source_format == "kafka":
-        return from_kafka(reader.options(**{"startingOffsets": "earliest", **options}).load())
-    return reader.schema(MESSAGES).options(**options).load()
+    if "maxfilespertrigger" not in map(str.lower, options):
+        reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return reader.options(**options)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

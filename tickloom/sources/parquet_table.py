@@ -26,6 +26,10 @@ class ParquetTable:
     A "partition" below is a value of the first partition column, in text form; use dates, numbers
     or plain words. Plain Parquet has no transactions: a table takes one changing job at a time,
     and a reader may see a change half done.
+
+    Writes shuffle each partition's rows into few files, and adaptive execution splits large
+    partitions over many tasks. ``cluster=False`` skips that shuffle, for rows of which no task
+    holds many partitions.
     """
 
     def __init__(
@@ -59,26 +63,22 @@ class ParquetTable:
         rows = reader.parquet(*paths) if paths else self._no_rows()
         return rows.select(*self.schema.names)
 
-    def append(self, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Add rows, matching columns by name.
-
-        If their ``partitions`` are known to be few, as in most batches of a stream, every task
-        writes its own rows and nothing is shuffled.
-        """
-        few = partitions is not None and len(partitions) <= _FEW_PARTITIONS
-        arranged = rows.select(*self.schema.names) if few else self._clustered(rows)
-        self._writer(arranged).options(**fresh_attempt()).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, cluster: bool = True) -> None:
+        """Add rows, matching columns by name."""
+        writer = self._writer(rows, cluster).options(**fresh_attempt())
+        writer.mode("append").parquet(self.path)
 
-    def put(self, rows: DataFrame) -> None:
+    def put(self, rows: DataFrame, cluster: bool = True) -> None:
         """Write the innermost partitions to which ``rows`` belong, in place of their content.
 
         Writing the same rows again changes nothing. They must not be read from this table.
         """
-        self._put(self._clustered(rows))
+        writer = self._writer(rows, cluster).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the table. They may be read from it."""
-        self.rewrite(self.partitions(), lambda _: rows)
+        """Make ``rows``, which come from elsewhere, the content of the table."""
+        self.rewrite(None, lambda _: rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
         """Insert ``rows`` in place of stored rows with equal keys, and return their partitions.
@@ -120,8 +120,8 @@ class ParquetTable:
         partitions, span = self.extent_of(rows, time)
         if partitions:
             stored = self.read(partitions).where(span).select(*keys)
-            offered = rows.select(*self.schema.names).distinct()
-            self.append(join_on(offered, stored, keys, "left_anti"), partitions)
+            fresh = join_on(rows.select(*self.schema.names).distinct(), stored, keys, "left_anti")
+            self.append(fresh, cluster=is_wide(partitions))
 
     def extent_of(self, rows: DataFrame, time: str) -> tuple[set[str], Column]:
         """The partitions to which ``rows`` belong, and a filter for their span of ``time``."""
@@ -137,11 +137,12 @@ class ParquetTable:
 
     def rewrite(
         self,
-        partitions: Collection[str],
+        partitions: Collection[str] | None,
         change: Callable[[DataFrame], DataFrame],
         change_id: str | None = None,
+        cluster: bool = True,
     ) -> None:
-        """Replace the content of ``partitions`` with ``change`` applied to it.
+        """Replace the content of ``partitions``, or of all, with ``change`` applied to it.
 
         The new content is staged and noted before any stored row is touched, so a change that is
         cut short is finished by the next one and loses nothing. Partitions that end without rows
@@ -150,13 +151,13 @@ class ParquetTable:
         self.recover()
         if change_id is not None and self.has_applied(change_id):
             return
-        existing = self.partitions() & set(partitions)
+        existing = self.partitions() if partitions is None else self.partitions() & set(partitions)
         rows = change(self.read(existing))
         if not existing and change_id is None:
-            self.put(rows)
+            self.put(rows, cluster)
             return
         stage = StagingFolder(self.spark, f"{self.path}/{_STAGING}")
-        self._at(stage.path).append(rows)
+        self._at(stage.path).append(rows, cluster)
         pending = {"stage": stage.path, "partitions": sorted(existing), "change_id": change_id}
         self._folder.write_note(_PENDING, json.dumps(pending))
         self._publish(**pending)
@@ -186,7 +187,7 @@ class ParquetTable:
 
     def _publish(self, stage: str, partitions: list[str], change_id: str | None) -> None:
         staged = self._at(stage)
-        self._put(staged.read())
+        self.put(staged.read(), cluster=False)
         no_rows = self._no_rows().drop(*self.partition_by)
         for name in set(partitions) - staged.partitions():
             no_rows.write.mode("overwrite").parquet(self._path_of(name))
@@ -194,15 +195,10 @@ class ParquetTable:
             self._applied.write_note(_marker(change_id), "")
         self._folder.write_note(_PENDING, "")
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; adaptive execution splits large ones."""
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-
-    def _put(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, cluster: bool) -> DataFrameWriter:
+        rows = rows.select(*self.schema.names)
+        if cluster:
+            rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
 
     def _no_rows(self) -> DataFrame:
@@ -216,6 +212,14 @@ class ParquetTable:
         return f"{self.path}/{self._prefix}{partition}"
 
 
+def is_wide(partitions: Collection[str]) -> bool:
+    """Whether rows span so many partitions that writing them is worth a shuffle.
+
+    Most batches of a stream do not.
+    """
+    return len(partitions) > _FEW_PARTITIONS
+
+
 def _marker(change_id: str) -> str:
     return _MARKER + quote(change_id, safe="")
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.sources.parquet_table import ParquetTable
+from tickloom.sources.parquet_table import ParquetTable, is_wide
 from tickloom.workspace import cached
 
 BatchSink = Callable[[DataFrame, int], object]
@@ -109,7 +109,7 @@ class StreamApp:
                 parts, span = seen.extent_of(arrived, period)
                 if not parts:
                     return
-                seen.append(arrived, parts)
+                seen.append(arrived, cluster=is_wide(parts))
             fresh = figures(seen.read(parts).where(span))
             table.rewrite(parts, lambda stored: stored.where(~span).unionByName(fresh))
 

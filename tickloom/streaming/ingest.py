@@ -16,6 +16,7 @@ from tickloom.operators.metering import message_size
 from tickloom.plans.load_target import BAD_LINES, loaded_trades_table, store_loads
 from tickloom.schemas import DATE, LONG, MESSAGE_KEY, MESSAGES, STRING, schema
 from tickloom.sources import text_files
+from tickloom.sources.message_streams import file_stream
 from tickloom.sources.parquet_table import ParquetTable
 from tickloom.streaming.app import StreamApp
 from tickloom.workspace import cached
@@ -98,7 +99,8 @@ def load_arriving_files(app: StreamApp, inbox: str, files: DataFrame) -> DataFra
             rejected = attach(delimited.bad_lines(parsed, "path"), dates, ["file_id"])
             quarantine.put(rejected.withColumn("batch", F.lit(batch_id).cast("long")))
 
-    app.run(text_files.with_origin(spark.readStream.text(inbox, recursiveFileLookup=True)), load)
+    text = file_stream(spark, "text", recursiveFileLookup="true").load(inbox)
+    app.run(text_files.with_origin(text), load)
 
     good = trades.read().select("file_id", "event_date", "quantity")
     bad = quarantine.read().select("file_id", "event_date", "reason")

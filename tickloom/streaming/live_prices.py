@@ -12,6 +12,7 @@ from tickloom.operators.feed import feed_trades, latest_feed_trades
 from tickloom.operators.joins import attach
 from tickloom.operators.reports import flag_anomalies
 from tickloom.schemas import TRADE_KEY
+from tickloom.sources.parquet_table import is_wide
 from tickloom.streaming.app import StreamApp
 from tickloom.workspace import cached
 
@@ -35,7 +36,7 @@ def track_minute_vwap(app: StreamApp, messages: DataFrame) -> DataFrame:
             if not dates:
                 return
             first_of_their_dates = not dates & versions.partitions()
-            versions.append(arrived, dates)
+            versions.append(arrived, cluster=is_wide(dates))
             if first_of_their_dates:
                 minutes.rewrite(dates, lambda _: _minute_figures(arrived))
                 return
