@@ -142,6 +142,18 @@ def test_meter_saves_a_summary_and_follows_until_its_time_is_up(spark, feed, app
     assert rows_of(summary) == [("t", 2, 4, 2.0, 10.0, 0.2, 4 / 2**20 / 10)]
 
 
+@pytest.mark.parametrize("chosen", [None, "3"])
+def test_state_partitions_follow_the_session_or_else_the_cores(spark, feed, app, settings, chosen):
+    key = "spark.sql.shuffle.partitions"
+    settings(key, "3")
+    if chosen is None:
+        spark.conf.unset(key)
+    meters.meter_intervals(app, feed.add([message(0, "a")]))
+    state = spark.read.format("state-metadata").load(app.path("checkpoint"))
+    assert state.first().numPartitions == int(chosen or spark.sparkContext.defaultParallelism)
+    assert spark.conf.get(key, None) == chosen
+
+
 def test_metering_works_on_batch_frames_with_a_measured_time(spark):
     messages = frame(spark, MESSAGES, message(0, "abcd"), message(1, None))
     totals = metering.stream_totals(messages)

@@ -51,14 +51,23 @@ def test_upsert_matches_null_keys_and_leaves_other_partitions(spark, table):
     assert not data_files(f"{table.path}/_staging")
 
 
-def test_replace_empties_other_partitions_and_spares_foreign_files(spark, table):
-    foreign = Path(table.path, "_notes.txt")
+def test_replace_empties_other_partitions_and_spares_foreign_files(spark, folder):
+    table = ParquetTable(spark, folder, ITEMS, ["part"])
+    foreign = Path(folder, "_notes.txt")
     foreign.write_text("keep")
+    table.replace(items(spark, ("a", 1, 1), ("c", 3, 2)))
     table.replace(items(spark, ("b", 7, 1), ("d", 8, 3)))
     assert sorted_rows(table.read()) == [("b", 7, 1), ("d", 8, 3)]
     assert foreign.read_text() == "keep"
 
 
+def test_replace_refuses_a_table_that_it_did_not_write(spark, table):
+    before = data_files(table.path)
+    with pytest.raises(FileExistsError):
+        table.replace(items(spark, ("b", 7, 1)))
+    assert data_files(table.path) == before
+
+
 def test_insert_new_skips_stored_rows_and_copies(spark, table):
     table.insert_new(items(spark, (None, 2, 1), ("e", 5, 1), ("e", 5, 1)), ["key"], "amount")
     assert sorted_rows(table.read()) == [(None, 2, 1), ("a", 1, 1), ("c", 3, 2), ("e", 5, 1)]

@@ -16,6 +16,7 @@ from tickloom.sources.folders import Folder, StagingFolder, fresh_attempt
 _STAGING = "_staging"
 _PENDING = "_pending"
 _APPLIED = "_applied"
+_REPLACEABLE = "_replaceable"
 _MARKER = "id-"
 _FEW_PARTITIONS = 4
 
@@ -77,7 +78,15 @@ class ParquetTable:
         writer.mode("overwrite").parquet(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which come from elsewhere, the content of the table."""
+        """Make ``rows``, which come from elsewhere, the content of the table.
+
+        Only the output of an earlier call is replaced, so a mistyped path cannot empty some other
+        table.
+        """
+        if not self._folder.exists(_REPLACEABLE):
+            if self.partitions():
+                raise FileExistsError(f"{self.path} holds a table that is not an earlier output")
+            self._folder.write_note(_REPLACEABLE, "")
         self.rewrite(None, lambda _: rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:

@@ -4,17 +4,20 @@ Spark runs a micro-batch again after a failure, so every sink here gives the sam
 handed the same batch twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.parquet_table import ParquetTable, is_wide
-from tickloom.workspace import cached
+from tickloom.workspace import cached, is_local
 
 BatchSink = Callable[[DataFrame, int], object]
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamApp:
@@ -47,9 +50,11 @@ class StreamApp:
             .foreachBatch(sink)
         )
         if self.follow:
-            query = writer.trigger(processingTime=f"{self.trigger_seconds} seconds").start()
+            writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
         else:
-            query = writer.trigger(availableNow=True).start()
+            writer = writer.trigger(availableNow=True)
+        with _local_state_partitions(stream.sparkSession):
+            query = writer.start()
         try:
             query.awaitTermination(self.run_seconds)
         finally:
@@ -115,3 +120,20 @@ class StreamApp:
 
         self.run(placed, refresh)
         return table.settled().drop("part")
+
+
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a local stream with one state partition per core, unless the session names a number.
+
+    Adaptive execution does not merge state partitions, so Spark's default of 200 would make one
+    machine commit 200 stores for every batch. A stream copies the settings when it starts.
+    """
+    if not is_local(spark) or spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
