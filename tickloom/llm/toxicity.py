@@ -36,11 +36,11 @@ ROWS_PER_SHARD = 5_000
 class Ftrl:
     """The settings of the learner; ``alpha`` and ``beta`` shape each feature's learning rate."""
 
-    alpha: float = 1.0
+    alpha: float = 3.0
     beta: float = 1.0
     l1: float = 4.0
     l2: float = 0.1
-    epochs: int = 5
+    epochs: int = 8
 
     def weights(self, z: np.ndarray, n: np.ndarray, shards: int = 1) -> np.ndarray:
         """The weights for summed gradients ``z`` and squares ``n``; shards share the penalty."""
