@@ -128,9 +128,11 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: its ``licences``, their strictest ``terms``, the sentences.
 
     Licences are listed once each, in order of appearance. Without any, ``terms`` is ``unknown`` if
-    a legal sentence was not recognised and otherwise ``none``, as for a null or empty text. Texts
-    are read whole. Repeated rows and null ids are passed on, other columns are ignored and an empty
-    table gives no rows.
+    there are legal sentences that fit no rule, and otherwise ``none``, as for a null or empty
+    text. Texts are read whole.
+
+    Repeated rows and null ids are passed on, other columns are ignored and an empty table gives
+    no rows.
     """
     marked = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     for name, terms, sequence in RULES:
@@ -138,7 +140,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     found = F.col("marked")
     terms = F.coalesce(
         *(F.when(found.contains(f" {terms}="), terms) for terms in TERMS_BY_STRICTNESS),
-        F.when(found.contains(" UNKNOWN "), "unknown").otherwise("none"),
+        F.when(found.rlike(r" (?!copyright |later )\S"), "unknown").otherwise("none"),
     )
     return (
         docs.select("doc_id", whole_text("text").alias("text"))

@@ -66,7 +66,7 @@ class Place:
     furniture: bool = False
     in_header: bool = False
     in_link: bool = False
-    in_heading: bool = False
+    heading: str = ""
     in_main: bool = False
     article: int = 0
 
@@ -112,7 +112,7 @@ def classify(block: Block, rules: BlockRules, in_article: bool) -> Label:
     words = block.text.lower().split()
     links = block.link_chars / sum(map(len, words))
     if links > (rules.max_links_in_article if in_article else rules.max_links):
-        return Label.NEAR_GOOD if in_article and block.place.in_heading else Label.BAD
+        return Label.NEAR_GOOD if in_article and block.place.heading else Label.BAD
     if len(block.text) < rules.short_below:
         return Label.NEAR_GOOD if in_article and not links else Label.SHORT
     stop_words = sum(word.strip(PUNCTUATION) in rules.stop_words for word in words) / len(words)
@@ -164,19 +164,20 @@ def _declared_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     for block in blocks:
         sizes[block.place.article] += len(block.text) - block.link_chars
     outside = sizes.pop(0, 0)
-    # Beside a long text without such markup, a small article element is a teaser.
-    if sizes and 10 * max(sizes.values()) >= outside - rules.long_from:
-        largest = max(sizes, key=sizes.get)
+    titled = {block.place.article for block in blocks if block.place.heading == "h1"}
+    largest = max(sizes, key=sizes.get, default=0)
+    # Beside a long text without such markup, a small untitled article element is a teaser.
+    if largest and (largest in titled or 10 * sizes[largest] >= outside - rules.long_from):
         chosen = [block for block in blocks if block.place.article == largest]
     else:
         chosen = [block for block in blocks if block.place.in_main and not block.place.article]
-    return [block for block in chosen if block.place.in_heading or not block.place.in_header]
+    return [block for block in chosen if block.place.heading or not block.place.in_header]
 
 
 def _anchor(blocks: list[Block], labels: list[Label]) -> list[Label]:
     """Make the longest block good if none is, and a heading nearly good, to follow its text."""
     labels = [
-        Label.NEAR_GOOD if label is Label.SHORT and block.place.in_heading else label
+        Label.NEAR_GOOD if label is Label.SHORT and block.place.heading else label
         for block, label in zip(blocks, labels)
     ]
     open_blocks = [at for at, label in enumerate(labels) if label is not Label.BAD]
@@ -234,7 +235,8 @@ class _Splitter(HTMLParser):
 
     def _enter(self, tag: str, attrs: dict) -> Place:
         outer = self._places[-1]
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role")).lower()
+        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+        names = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
         # Classes such as "has-sidebar" describe a layout, not the element itself.
         words = set(re.findall("[a-z]+", re.sub(r"\b(?:has|with|no)[-_]\S+", "", names)))
         if tag in ("html", "body", "main"):
@@ -246,7 +248,7 @@ class _Splitter(HTMLParser):
             outer.furniture or hidden or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS),
             outer.in_header or tag == "header" or "header" in words,
             outer.in_link or (tag == "a" and "href" in attrs),
-            outer.in_heading or tag in HEADINGS,
+            tag if tag in HEADINGS else outer.heading,
             outer.in_main or tag == "main" or attrs.get("role") == "main",
             outer.article or (self._articles if tag == "article" else 0),
         )

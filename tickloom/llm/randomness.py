@@ -43,19 +43,32 @@ def infer_encoding(token: str) -> str | None:
 
 
 def p_value(token: str, encoding: str) -> float:
-    """The three tests combined by Simes' rule. A small value says that the token is not random."""
+    """The tests combined by Simes' rule. A small value says that the token is not random.
+
+    Uniformity is tested twice: over runs of neighbouring symbols, and over small letters, digits
+    and the rest, which is what gives a short name away.
+    """
     alphabet = ALPHABETS[encoding]
     values = np.fromiter(map(alphabet.index, token), np.int64, len(token))
-    tests = sorted(test(values, len(alphabet)) for test in (uniformity, runs, serial_correlation))
+    size = len(alphabet)
+    cells = min(size, max(2, len(token) // EXPECTED_PER_CELL))
+    _, kinds = np.unique([2 * s.isdigit() + s.islower() for s in alphabet], return_inverse=True)
+    tests = sorted(
+        [
+            uniformity(values, np.arange(size) * cells // size),
+            uniformity(values, kinds),
+            runs(values, size),
+            serial_correlation(values, size),
+        ]
+    )
     return min(len(tests) * p / rank for rank, p in enumerate(tests, 1))
 
 
-def uniformity(values: np.ndarray, size: int) -> float:
-    """The p-value of the chi-squared test that all ``size`` symbols are equally likely."""
-    cells = min(size, max(2, len(values) // EXPECTED_PER_CELL))
-    expected = np.bincount(np.arange(size) * cells // size) * len(values) / size
-    seen = np.bincount(values * cells // size, minlength=cells)
-    return chi_squared_tail(float(((seen - expected) ** 2 / expected).sum()), cells - 1)
+def uniformity(values: np.ndarray, cells: np.ndarray) -> float:
+    """The p-value of the chi-squared test that all symbols are equally likely, pooled in cells."""
+    expected = np.bincount(cells) * len(values) / len(cells)
+    seen = np.bincount(cells[values], minlength=len(expected))
+    return chi_squared_tail(float(((seen - expected) ** 2 / expected).sum()), len(expected) - 1)
 
 
 def runs(values: np.ndarray, size: int) -> float:
