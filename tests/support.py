@@ -25,6 +25,8 @@ class Stopped(BaseException):
 
 def dataset(scale: str) -> str:
     """The folder of the standard tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 import time
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,11 +15,12 @@ from tests.support import (
     data_files,
     fail_once,
     frame,
+    plan_of,
     query,
     rows_of,
     sorted_rows,
 )
-from tickloom.operators import reports
+from tickloom.operators import joins, reports
 from tickloom.operators.query_log import latency_summary
 from tickloom.plain_sql import statement
 from tickloom.plans import maintenance
@@ -198,7 +200,7 @@ def test_summary_resumes_and_reads_no_merged_week_again(
     fail_once(monkeypatch, ParquetTable, "put", on_call=3, after=True)
     with pytest.raises(Stopped):
         summary.catch_up(stored.read())
-    assert summary.table.applied() == {"week-2025-01-27", "week-2025-03-17"}
+    assert len(summary.table.applied()) == 2
 
     for file in data_files(f"{stored.path}/event_date=2025-03-20"):
         Path(file).write_text("made unreadable for the test")
@@ -207,6 +209,46 @@ def test_summary_resumes_and_reads_no_merged_week_again(
         assert_matches_sql(summary.read(), statement("daily_summary_refresh"), odd_dir)
 
 
+def test_a_week_offered_in_two_parts_equals_one_pass(spark, trades, odd_dir, folder):
+    summary = DailySummary(spark, folder)
+    summary.catch_up(trades.where("event_date <= '2025-03-20'"))
+    summary.catch_up(trades)
+    assert_matches_sql(summary.read(), statement("daily_summary_refresh"), odd_dir)
+
+
+def test_feed_upsert_merges_once_on_the_shuffle_path(spark, stored, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    merge, plans = maintenance._merge, []
+    monkeypatch.setattr(
+        maintenance, "_merge", lambda *frames: plans.append(merged := merge(*frames)) or merged
+    )
+    result = maintenance.upsert_feed_trades(stored, read_table(spark, odd_dir, "messages"))
+    assert_matches_sql(result, statement("feed_trade_upsert"), odd_dir)
+    assert len(plans) == 1 and "_salt" in plan_of(plans[0])
+    assert "TakeOrdered" not in plan_of(plans[0])
+
+
+@pytest.mark.parametrize("stop", [False, True])
+def test_compaction_splits_copies_by_rows_and_spares_other_dates(spark, folder, monkeypatch, stop):
+    table = trades_table(spark, folder)
+    for day, rows, files in [(1, 2_500, 20), (2, 2_500, 6), (3, 30, 3)]:
+        row = frame(spark, TRADES, {"event_date": dt.date(2025, 1, day), "price": 1.0})
+        copies = row.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(rows))))
+        table.append(copies.repartition(files), cluster=False)
+    before, totals = data_files(folder), sorted_rows(maintenance.day_contents(table.read()))
+    if stop:
+        fail_once(monkeypatch, ParquetTable, "put")
+        with pytest.raises(Stopped):
+            maintenance.compact(table, 1_000)
+
+    files_after = [row[-1] for row in sorted_rows(maintenance.compact(table, 1_000))]
+    assert 3 <= files_after[0] <= 6 and files_after[1:] == [6, 1]
+    assert changed_dates(before, after := data_files(folder)) == {"2025-01-01", "2025-01-03"}
+    assert max(pq.read_metadata(file).num_rows for file in after) <= 1_000
+    assert sorted_rows(maintenance.day_contents(table.read())) == totals
+    assert maintenance.compact(table, 1_000).where("rewritten").isEmpty()
+
+
 def test_summary_takes_any_increments_and_each_only_once(spark, trades, odd_dir, folder):
     summary = DailySummary(spark, folder)
     buys = F.col("side").eqNullSafe("buy")

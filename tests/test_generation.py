@@ -7,17 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_matches_sql, fail_once, plan_of, rows_of, sorted_rows
+from tests.support import Stopped, fail_once, plan_of, rows_of, sorted_rows
 from tickloom.functions.draws import Band
 from tickloom.functions.times import NS_PER_DAY
 from tickloom.operators import generation, queries
 from tickloom.operators.generation import Market, generate_trades, generate_trades_range
 from tickloom.operators.lookalike import share_audit
-from tickloom.plain_sql import statement
 from tickloom.plans import fill
+from tickloom.plans.commits import Journal
 from tickloom.schemas import TRADES
 from tickloom.sources import catalog
 from tickloom.sources.dataset import read_table
+from tickloom.sources.folders import Folder
 from tickloom.workspace import unique_name
 
 DAY = dt.date(2025, 1, 20)
@@ -128,7 +129,7 @@ def test_share_audit_passes_a_sound_fill_and_shows_a_damaged_one(spark):
 
 def test_fill_logs_batches_and_a_longer_range_adds_only_its_new_days(spark, table, folder):
     job = fill.fill_days(spark, table, folder, DAY, 1, 10, 4, seed=5)
-    assert sorted_rows(job.log.read().select("batch_idx", "row_count")) == [(0, 4), (1, 4), (2, 2)]
+    assert sorted_rows(job.batches().select("batch_idx", "row_count")) == [(0, 4), (1, 4), (2, 2)]
     (run,) = job.throughput().where("level = 'run'").collect()
     assert (run.batches, run.rows_written) == (3, 10) and run.rows_per_s > 0
 
@@ -139,27 +140,38 @@ def test_fill_logs_batches_and_a_longer_range_adds_only_its_new_days(spark, tabl
     )
 
 
-@pytest.mark.parametrize("stored_share", [0.0, 0.5, 1.0])
-def test_fill_resumes_after_a_stop_inside_an_append(
-    spark, odd_dir, table, folder, monkeypatch, stored_share
-):
-    requests = read_table(spark, odd_dir, "fill_requests")
-    job = fill.Fill(spark, table, folder)
-
-    def append_part(rows, name, cluster=True):
-        catalog.table_append(rows.where(F.col("id") % 2 < 2 * stored_share), name)
-        raise Stopped
-
-    fail_once(monkeypatch, fill, "table_append", on_call=2)
-    with pytest.raises(Stopped):
-        job.run(requests, rows_per_commit=1)
-    monkeypatch.setattr(fill, "table_append", append_part)
+@pytest.mark.parametrize(
+    "owner, step, on_call",
+    [(Journal, "commit", 2), (Journal, "_finish", 2), (Folder, "move", 5), (Journal, "_leave", 2)],
+)
+def test_fill_keeps_finished_days_and_resumes(spark, table, folder, monkeypatch, owner, step, on_call):
+    monkeypatch.setattr(fill, "ROWS_PER_TASK", 40_000)
+    arguments = (spark, table, folder, DAY, 3, 70_000, 20_000)
+    fail_once(monkeypatch, owner, step, on_call)
     with pytest.raises(Stopped):
-        job.run(requests, rows_per_commit=1)
-    monkeypatch.undo()
-
-    for rows in (27, 0):
-        assert job.run(requests).rows == rows
-        assert_matches_sql(job.day_report(), statement("daily_trade_generation"), odd_dir)
-    expected = generation.generated_trades(requests).select(*TRADES.names)
-    assert expected.exceptAll(spark.table(table).select(*TRADES.names)).isEmpty()
+        fill.fill_days(*arguments, concurrency=1)
+    assert spark.table(table).where(F.col("event_date") == DAY).count() == 70_000
+
+    job = fill.fill_days(*arguments)
+    report = job.day_report().select("cnt", "distinct_ids", "batches")
+    assert rows_of(report) == [(70_000, 70_000, 4)] * 3
+    assert len({row.seconds for row in job.throughput().where("level = 'day'").collect()}) == 3
+
+
+@pytest.mark.parametrize("step", [None, "commit", "_finish", "_leave"])
+def test_equal_rows_of_an_earlier_fill_do_not_matter(spark, table, folder, monkeypatch, step):
+    fill.fill_days(spark, table, f"{folder}/first", DAY, 1, 10, 4)
+    second = (spark, table, f"{folder}/second", DAY, 1, 10, 4)
+    if step:
+        fail_once(monkeypatch, Journal, step)
+        with pytest.raises(Stopped):
+            fill.fill_days(*second)
+    assert fill.fill_days(*second).batches().count() == 3 and spark.table(table).count() == 20
+
+
+def test_fill_refuses_changed_settings(spark, table, folder):
+    fill.fill_days(spark, table, folder, DAY, 1, 10, 4)
+    for records, batch_size, seed in [(20, 4, 0), (10, 5, 0), (10, 4, 1)]:
+        with pytest.raises(fill.SettingsChangedError):
+            fill.fill_days(spark, table, folder, DAY, 1, records, batch_size, seed)
+    assert spark.table(table).count() == 10

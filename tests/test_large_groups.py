@@ -50,7 +50,7 @@ def test_salted_join_equals_broadcast_join(spark, monkeypatch, settings, how):
     small = joins.attach(facts, lookup, ["key"], how)
     assert "_salt" not in plan_of(small)
 
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     monkeypatch.setattr(joins, "HOT_KEYS", 1)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     large = joins.attach(facts, lookup, ["key"], how)
@@ -60,8 +60,15 @@ def test_salted_join_equals_broadcast_join(spark, monkeypatch, settings, how):
     assert large.count() == {"left": 400, "left_anti": 400 - matched}.get(how, matched)
 
 
+def test_few_rows_with_long_values_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    facts, long = spark.range(3), F.repeat(F.lit("x"), 20_000)
+    for value in (long, F.struct(long), F.array(long), F.create_map(F.lit(1), long)):
+        assert "_salt" in plan_of(joins.attach(facts, spark.range(1).withColumn("v", value), ["id"]))
+
+
 def test_salted_join_spreads_identical_copies(spark, monkeypatch, settings, many_ranges):
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     copies = spark.range(0, 4000, 1, 40).select(F.lit("hot").alias("key"))
     joined = joins.attach(copies, frame(spark, VALUES, {"key": "hot"}), ["key"])

@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, plan_of
 from tickloom import plain_sql
 from tickloom.registry import named_queries
+from tickloom.streaming import queries as streams
 
 QUERIES = named_queries()
 # Stream jobs that must end with the result of a batch statement.
@@ -50,9 +51,10 @@ def test_query_matches_its_plain_sql(comparisons, name, tables):
 
 
 @pytest.mark.parametrize("name", INEXACT)
-def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert len(result.collect()) == (12 if name == "trade_report_suite" else 0)
+def test_query_without_sql_runs_on_empty_tables(spark, empty_dir, monkeypatch, name):
+    monkeypatch.setattr(streams, "CONSUME_SECONDS", 1)
+    rows = {"trade_report_suite": 12, "stream_parse_cost": 2, "stream_timed_consumption": 1}
+    assert len(QUERIES[name](spark, empty_dir).collect()) == rows.get(name, 0)
 
 
 def test_every_query_says_what_it_does():

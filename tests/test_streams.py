@@ -4,6 +4,8 @@ import collections
 import dataclasses
 import datetime as dt
 import itertools
+import os
+import threading
 import time
 from pathlib import Path
 
@@ -26,7 +28,7 @@ from tickloom.plain_sql import statement
 from tickloom.schemas import FILE_FIELDS, MESSAGES, TRADE_FILES
 from tickloom.sources.dataset import read_table, stream_table
 from tickloom.sources.parquet_table import ParquetTable
-from tickloom.streaming import ingest, live_prices, meters, monitors, queries
+from tickloom.streaming import change_log, consumption, ingest, live_prices, meters, monitors, queries
 from tickloom.streaming.app import StreamApp
 
 ODD = samples.odd_tables()
@@ -110,7 +112,7 @@ def test_waves_stops_and_repeated_batches_do_not_matter(spark, odd_dir, tmp_path
 def test_a_failure_inside_a_sink_is_made_good(odd_dir, feed, app, monkeypatch, name):
     _, job = RESUMABLE[name]
     job(app, feed.add(ODD["messages"][::2]))
-    fail_once(monkeypatch, ParquetTable, "put", error=OSError("lost connection"))
+    fail_once(monkeypatch, ParquetTable, "append", after=True, error=OSError("lost connection"))
     with pytest.raises(StreamingQueryException):
         job(app, feed.add(ODD["messages"][1::2]))
     assert_matches_sql(job(app, feed.stream()), statement(name), odd_dir)
@@ -171,32 +173,86 @@ def test_json_meter_keeps_the_last_value_not_the_greatest(feed, app):
     assert rows_of(meters.meter_json(app, stream, parse=False).select(*columns)) == [(3, 0, 0)]
 
 
-def test_consumption_is_reported_for_every_interval_of_the_run(feed, app):
-    for wave in range(3):
-        stream = feed.add([message(n, "abcd") for n in range(wave + 1)], maxFilesPerTrigger="1")
-    rates = meters.meter_consumption(app, stream, 0.25).orderBy("interval_no").collect()
-    assert [row.interval_no for row in rates] == list(range(len(rates)))
+def test_consumption_is_reported_while_files_arrive(feed, app):
+    stream = feed.add([message(0, "abcd")])
+    following = dataclasses.replace(app, follow=True, run_seconds=8, trigger_seconds=0.2)
+    written_so_far = []
+
+    def arrive():
+        written_so_far.extend(Path(app.folder).glob("*/reports/*.json"))
+        feed.add([message(n, "abcd") for n in range(5)])
+
+    threading.Timer(4, arrive).start()
+    reports, summary = consumption.meter_consumption(following, stream, 1)
+    rates, total = reports.orderBy("interval_no").collect(), summary.first()
+    assert len(written_so_far) >= 2 and [row.interval_no for row in rates] == list(range(len(rates)))
     assert (rates[-1].total_messages, rates[-1].total_mb) == (6, 24 / 2**20)
     assert sum(row.interval_seconds for row in rates) == pytest.approx(rates[-1].elapsed_seconds)
     assert sum(row.msg_per_s * row.interval_seconds for row in rates) == pytest.approx(6)
+    assert total.elapsed_seconds == rates[-1].elapsed_seconds >= 8
+    assert total.msg_per_s == pytest.approx(6 / total.elapsed_seconds)
+
+
+def test_parse_cost_counts_the_same_rows_in_both_runs(feed, app):
+    stream = feed.add([message(0, {"transaction_ts": 1}), message(1, "{cut"), message(2, None)])
+    runs = consumption.parse_cost(app, stream).select("run_name", "bytes", "parsed", "reported_messages")
+    assert sorted_rows(runs) == [("parsing", 25, 1, 3), ("raw", 25, None, 3)]
 
 
-def test_lateness_limit_frees_state_and_counts_dropped_messages(spark, feed, app):
+def test_a_file_a_month_older_than_the_others_is_read(feed, app):
+    meters.meter_totals(app, feed.add([message(0, "a")]))
+    stream, month_ago = feed.add([message(1, "b")]), time.time() - 30 * 86_400
+    os.utime(feed.folder / "messages.parquet" / "1.parquet", (month_ago, month_ago))
+    assert meters.meter_totals(app, stream).first().messages == 2
+
+
+def test_lateness_limit_closes_intervals_and_counts_dropped_messages(feed, app):
     def meter(*seconds):
         stream = feed.add([message(0, "ab", second) for second in seconds])
         return meters.meter_with_lateness_limit(app, stream, lateness_seconds=60)
 
     meter(0, 1, 40, 100)
-    rates = meter(2, 2, 3, 39, 41, 101)
+    meter(2, 2, 3, 39, 41, 101)
+    forget_last_commit(app)
     start = samples.FEED_START.replace(tzinfo=None)
-    assert sorted_rows(rates.select("status", "interval_start", "messages", "bytes")) == [
+    assert sorted_rows(meter().select("status", "interval_start", "messages", "bytes")) == [
         ("closed", start, 2, 4),
         ("open", start + dt.timedelta(seconds=40), 2, 4),
         ("open", start + dt.timedelta(seconds=100), 2, 4),
         ("too_late", None, 4, 8),
     ]
-    # The two open intervals and the topic's count of all deliveries.
-    assert spark.read.format("statestore").load(app.path("checkpoint")).count() == 3
+    assert not Path(app.path("checkpoint"), "state").exists()
+
+
+def test_neither_a_faster_topic_nor_a_wrong_clock_closes_a_topic(feed, app):
+    far_future = 500 * 365 * 86_400
+    first = [message(0, "x", 3_600, topic="a"), message(0, "x", 0), message(1, "x", far_future)]
+    meters.meter_with_lateness_limit(app, feed.add(first))
+    rates = meters.meter_with_lateness_limit(app, feed.add([message(n, "x", n) for n in (2, 3, 4)]))
+    assert sorted_rows(rates.where("status = 'too_late'").select("topic", "messages")) == [
+        ("a", 0),
+        ("t", 0),
+    ]
+
+
+@pytest.mark.parametrize("name", ["stream_last_value", "stream_feed_vwap"])
+def test_folding_the_log_changes_nothing(odd_dir, feed, app, monkeypatch, name):
+    monkeypatch.setattr(change_log, "FOLD_EVERY", 2)
+    _, job = RESUMABLE[name]
+    for wave in range(3):
+        stream = feed.add(ODD["messages"][wave::3], maxFilesPerTrigger="1")
+    job(app, stream)
+    forget_last_commit(app)
+    assert_matches_sql(job(app, stream), statement(name), odd_dir)
+    assert list(Path(app.folder).glob("*/*/part=folded/*.parquet"))
+
+
+def test_a_corrected_amount_leaves_no_rounding_error(feed, app):
+    trades = [trade_payload(n, quantity=q) for n, q in enumerate([0.1, 0.2, 7e11 + 0.3])]
+    live_prices.track_minute_vwap(app, feed.add([message(n, t) for n, t in enumerate(trades)]))
+    zeros = [message(9, trade_payload(n, quantity=0.0), 5, partition=n) for n in range(3)]
+    minutes = live_prices.track_minute_vwap(app, feed.add(zeros))
+    assert rows_of(minutes.select("cnt", "qty", "vwap")) == [(3, 0.0, None)]
 
 
 def test_a_late_message_splits_a_gap(feed, app):

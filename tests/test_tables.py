@@ -43,9 +43,9 @@ def test_a_missing_table_or_partition_reads_as_empty(spark, table, folder):
     assert rows_of(table.read(["2", "9"])) == [("c", 3, 2)]
 
 
-def test_upsert_matches_null_keys_and_leaves_other_partitions(spark, table):
+def test_rewrite_leaves_other_partitions_and_no_staged_files(spark, table):
     untouched = data_files(f"{table.path}/part=2")
-    table.upsert(items(spark, (None, 20, 1), ("d", 4, 3)), ["key"])
+    table.rewrite(["1"], lambda rows: rows.dropna().union(items(spark, (None, 20, 1), ("d", 4, 3))))
     assert sorted_rows(table.read()) == [(None, 20, 1), ("a", 1, 1), ("c", 3, 2), ("d", 4, 3)]
     assert data_files(f"{table.path}/part=2") == untouched
     assert not data_files(f"{table.path}/_staging")
@@ -98,7 +98,7 @@ def test_a_change_cut_short_happens_exactly_once(table, monkeypatch, owner, step
 def test_rows_lost_in_the_middle_of_a_commit_come_back(spark, table, monkeypatch):
     fail_once(monkeypatch, ParquetTable, "put")
     with pytest.raises(Stopped):
-        table.upsert(items(spark, ("b", 9, 1)), ["key"])
+        table.rewrite(["1"], lambda rows: rows.union(items(spark, ("b", 9, 1))))
     for file in data_files(f"{table.path}/part=1"):
         Path(file).unlink()
     table.recover()

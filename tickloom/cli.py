@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.metering import INTERVAL_SECONDS
 from tickloom.operators.query_log import latency_summary
-from tickloom.plans import backfill, fill, report_suite, table_transfer
+from tickloom.plans import backfill, file_loader, fill, maintenance, report_suite, table_transfer
 from tickloom.plans.concurrency_sweep import concurrency_sweep
 from tickloom.plans.labelled_load import labelled_load
+from tickloom.plans.runs import DEFAULT_CONCURRENCY
 from tickloom.registry import named_queries
 from tickloom.schemas import FILE_FIELDS
 from tickloom.session import build_session
 from tickloom.sources.catalog import create_trades_table
 from tickloom.sources.jdbc import DEFAULT_TIMEOUT_SECONDS
 from tickloom.sources.message_streams import message_stream_scan
+from tickloom.sources.parquet_table import trades_table
 from tickloom.sources.text_files import FileFormat, read_trade_file
 from tickloom.streaming import meters
 from tickloom.streaming.app import StreamApp
+from tickloom.streaming.consumption import meter_consumption
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -63,21 +66,23 @@ def _reports(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a delimited file once for each day of a range."""
-    job = backfill.backfill_file(
-        spark, args.file, args.folder, args.start_date, args.days, _format(args), args.label_prefix
-    )
+    job = backfill.Backfill(spark, args.folder, args.label_prefix, args.table)
+    files, lines = read_trade_file(spark, args.file, _format(args), args.start_date, args.days)
+    job.run(files, lines, args.concurrency, args.timeout)
     return job.runs.read().orderBy("run_id")
 
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a delimited file for one day, all or nothing, under a label."""
-    return labelled_load(spark, args.file, args.folder, args.date, args.label, _format(args))
+    return labelled_load(
+        spark, args.file, args.folder, args.date, args.label, _format(args), args.table
+    )
 
 
 def _sweep(spark: SparkSession, args: Arguments) -> DataFrame:
     """Measure the backfill of a file, day by day, at several concurrency levels."""
     files, lines = read_trade_file(spark, args.file, _format(args), args.start_date, args.days)
-    return concurrency_sweep(files, lines, args.folder, args.levels, days_per_load=1)
+    return concurrency_sweep(files, lines, args.folder, args.levels, args.timeout)
 
 
 def _fill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -93,6 +98,7 @@ def _fill(spark: SparkSession, args: Arguments) -> DataFrame:
         args.records_per_day,
         args.batch_size,
         args.seed,
+        args.concurrency,
     )
     return job.throughput().orderBy("run_id", "event_date")
 
@@ -128,9 +134,14 @@ def _json_meter(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _consume(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Measure how fast topics can be read, by the consumer's own clock."""
-    rates = meters.meter_consumption(*_stream(spark, args), args.interval)
-    return rates.orderBy("topic", "interval_no")
+    """Report how fast topics are read, by the consumer's own clock, and sum the run up."""
+    return meter_consumption(*_stream(spark, args), args.interval, args.parse).summary
+
+
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rewrite the dates of a trades table that lie in many small files."""
+    table = trades_table(spark, args.path)
+    return maintenance.compact(table, args.rows_per_file).orderBy("event_date")
 
 
 def _format(args: Arguments) -> FileFormat:
@@ -177,17 +188,18 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--repeat", type=int, default=1)
     reports.add_argument("--warmup", type=int, default=0)
 
-    backfill_days = add("backfill", _backfill, _add_folder, _add_file, _add_dates(100))
+    daily_loads = (_add_folder, _add_file, _add_dates(100), _add_load_timeout)
+    backfill_days = add("backfill", _backfill, *daily_loads, _add_target, _add_concurrency)
     backfill_days.add_argument("--label-prefix", default="backfill")
 
-    load = add("load", _load, _add_folder, _add_file)
+    load = add("load", _load, _add_folder, _add_file, _add_target)
     load.add_argument("--date", type=dt.date.fromisoformat, required=True)
     load.add_argument("--label", required=True)
 
-    sweep = add("sweep", _sweep, _add_folder, _add_file, _add_dates(100))
+    sweep = add("sweep", _sweep, *daily_loads)
     sweep.add_argument("--levels", type=_numbers, default=[1, 2, 4])
 
-    fill_table = add("fill", _fill, _add_folder, _add_table, _add_dates(30))
+    fill_table = add("fill", _fill, _add_folder, _add_table, _add_dates(30), _add_concurrency)
     fill_table.add_argument("--records-per-day", type=int, default=12_300_000)
     fill_table.add_argument("--batch-size", type=int, default=1_000_000)
     fill_table.add_argument("--seed", type=int, default=0)
@@ -202,7 +214,13 @@ def _parser() -> argparse.ArgumentParser:
     meter = add("meter", _meter, *stream, _add_interval)
     meter.add_argument("--lateness", type=int, help="seconds after which an interval closes")
     add("json-meter", _json_meter, *stream).add_argument("--no-parse", action="store_true")
-    add("consume", _consume, *stream, _add_interval).set_defaults(run_seconds=60, trigger_seconds=0)
+    consume = add("consume", _consume, *stream, _add_interval)
+    consume.add_argument("--parse", action="store_true", help="parse every payload too")
+    consume.set_defaults(run_seconds=60, trigger_seconds=0)
+
+    compact = add("compact", _compact)
+    compact.add_argument("--path", required=True, help="a Parquet trades table by event_date")
+    compact.add_argument("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
     return parser
 
 
@@ -218,6 +236,19 @@ def _add_timeout(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--timeout", type=int, default=DEFAULT_TIMEOUT_SECONDS, help="in seconds")
 
 
+def _add_target(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--table", help="load into this catalog table, not into the folder")
+
+
+def _add_concurrency(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY, help="days at once")
+
+
+def _add_load_timeout(sub: argparse.ArgumentParser) -> None:
+    default = file_loader.DEFAULT_TIMEOUT_SECONDS
+    sub.add_argument("--timeout", type=float, default=default, help="seconds for one load")
+
+
 def _add_options(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--option", type=_setting, action="append", default=[], metavar="KEY=VALUE")
 

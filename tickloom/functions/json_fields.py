@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import parse_integer
 
 _JSON_BLANKS = " \t\r\n"
+# A string with the colon that makes it a name, or whatever lies between strings.
+_TOKEN = r'''(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[^"]++|"'''
+_POSITION_DIGITS = 10
 
 
 def parse_sealed(text: Column) -> Column:
@@ -27,6 +30,30 @@ def document(sealed: Column, text: Column) -> Column:
     return F.when(F.try_variant_get(sealed, "$[1]", "string") == _seal(text), sealed)
 
 
+def with_unique_names(text: Column) -> Column:
+    """The text with its position in front of each member name. That keeps it valid or invalid."""
+
+    def numbered(token: Column, position: Column) -> Column:
+        number = F.lpad(position.cast("string"), _POSITION_DIGITS, "0")
+        is_name = token.startswith('"') & token.endswith(":")
+        return F.when(is_name, F.overlay(token, number, 2, 0)).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), numbered), "")
+
+
+def with_plain_names(doc: Column) -> Column:
+    """A document of :func:`with_unique_names` with its own top-level names; the last repeat wins."""
+    entries = F.map_entries(F.try_variant_get(doc, "$[0]", "map<string, variant>"))
+
+    def put(members: Column, entry: Column) -> Column:
+        name = F.substr(entry["key"], F.lit(_POSITION_DIGITS + 1))
+        others = F.map_filter(members, lambda key, _: key != name)
+        return F.map_concat(others, F.create_map(name, entry["value"]))
+
+    members = F.aggregate(entries, F.create_map().cast("map<string, variant>"), put)
+    return F.when(doc.isNotNull(), F.to_variant_object(F.array(members)))
+
+
 def _seal(text: Column) -> Column:
     return F.xxhash64(text).cast("string")
 
@@ -75,6 +102,8 @@ def lenient_long_member(doc: Column, name: str, missing: int = 0) -> Column:
         F.when(kind == "BIGINT", _member(doc, name, "long"))
         .when(kind == "VOID", F.lit(missing).cast("long"))
         .when(kind == "STRING", parse_integer(_member(doc, name, "string")))
+        # Casting would turn the double 2 ** 63 into the greatest long.
+        .when((kind == "DOUBLE") & (_member(doc, name, "double") >= 2.0**63), None)
         .when(kind != "BOOLEAN", _member(doc, name, "long"))
     )
     return F.when(doc.isNotNull(), value)

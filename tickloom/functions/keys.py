@@ -12,8 +12,3 @@ def key_hash(*keys: Column | str) -> Column:
     are.
     """
     return F.xxhash64(*keys)
-
-
-def key_bucket(buckets: int, *keys: str) -> Column:
-    """A stable partition, from 0, for tables that have no time in their key."""
-    return F.pmod(F.xxhash64(*keys), buckets)

@@ -1,33 +1,64 @@
 """Fitting weighted price bands to real trades, as settings for synthetic prices."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.workspace import pin
+from tickloom.workspace import new_folder, pin
+
+CELLS = 2**16
 
 
 def fit_price_bands(trades: DataFrame, bands: int = 5, max_steps: int = 50) -> DataFrame:
     """Rows, weight, range and centre of each band that holds any of the prices above 0.
 
     This is k-means on log10 of the price, started from the midpoints of equal slices of its range,
-    so the result is repeatable. It ends when no price changes band, or after ``max_steps``. Steps
-    read the distinct prices with their counts, not the trades, and collect one row per band.
+    so the result is repeatable. It ends when no price changes band, or after ``max_steps``. The
+    prices are summed into ``CELLS`` fine cells once. A step reads those, and single prices only in
+    the few cells around a boundary between bands; it collects one row per band.
     """
-    x, rows = F.col("x"), F.col("count")
-    prices = pin(
-        trades.where(F.col("price") > 0).groupBy("price").count().withColumn("x", F.log10("price"))
-    )
-    low, high, total = prices.agg(F.min(x), F.max(x), F.sum(rows)).first()
+    spark, x, cell = trades.sparkSession, F.log10("price"), F.col("cell")
+    positive = trades.where(F.col("price") > 0)
+    low, high, total = positive.agg(F.min(x), F.max(x), F.count("*")).first()
     low, high = low or 0.0, high or 0.0
+    width = (high - low) / CELLS or 1.0
+
+    # Stored in order of cell, so that a filter on cells skips nearly all of it.
+    folder = new_folder(spark, "prices")
+    (
+        positive.groupBy("price")
+        .agg(F.count("*").alias("cnt"))
+        .select(F.floor((x - low) / width).alias("cell"), "price", "cnt")
+        .sortWithinPartitions("cell")
+        .write.parquet(folder)
+    )
+    prices = spark.read.parquet(folder).select(
+        cell,
+        "cnt",
+        F.col("price").alias("low_price"),
+        F.col("price").alias("high_price"),
+        (x * F.col("cnt")).alias("sum_x"),
+    )
+    totals = (
+        F.sum("cnt").alias("cnt"),
+        F.min("low_price").alias("low_price"),
+        F.max("high_price").alias("high_price"),
+        F.sum("sum_x").alias("sum_x"),
+    )
+    cells = pin(prices.groupBy(cell).agg(*totals))
 
     def assign(centres: Sequence[float]) -> DataFrame:
-        return prices.groupBy(_nearest(x, centres).alias("band")).agg(
-            F.sum(rows).alias("cnt"),
-            F.min("price").alias("low_price"),
-            F.max("price").alias("high_price"),
-            (F.sum(x * rows) / F.sum(rows)).alias("centre"),
+        ordered = sorted(centres)
+        bounds = (math.floor(((a + b) / 2 - low) / width) for a, b in zip(ordered, ordered[1:]))
+        cut = cell.isin([bound + step for bound in bounds for step in (-1, 0, 1)])
+        return (
+            cells.where(~cut)
+            .union(prices.where(cut))
+            .groupBy(_nearest(F.log10("low_price"), centres).alias("band"))
+            .agg(*totals)
+            .withColumn("centre", F.col("sum_x") / F.col("cnt"))
         )
 
     centres = [low + (high - low) / bands * (band + 0.5) for band in range(bands)]

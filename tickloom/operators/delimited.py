@@ -47,6 +47,7 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return with_column_once(checked, "verdict", _verdict()).select(
         *lines.columns,
         *FILE_FIELDS.names,
+        (F.octet_length("line") + 1).alias("line_bytes"),
         "field_count",
         "verdict",
         F.when(F.col("verdict") == "bad_number", F.col("_malformed")).alias("bad_column"),
@@ -108,12 +109,12 @@ def file_checks(parsed: DataFrame, files: DataFrame) -> DataFrame:
     The bytes are those of all lines in UTF-8, the header too, plus one for each line end.
     """
     return (
-        parsed.select("file_id", "verdict", "line")
+        parsed.select("file_id", "verdict", "line_bytes")
         .unionByName(files.select("file_id"), allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
             F.count_if(F.col("verdict") == GOOD).alias("good_rows"),
             F.count_if(is_bad()).alias("rejected_rows"),
-            sum_or_zero(F.octet_length("line") + 1).alias("load_bytes"),
+            sum_or_zero("line_bytes").alias("load_bytes"),
         )
     )

@@ -95,12 +95,16 @@ def _may_be_trade() -> Column:
     return text.contains(f'"{TRADE}"') | text.contains("\\u")
 
 
+def trade_version() -> Column:
+    """What a message says about its trade, in a form that sorts by the order of sending."""
+    return F.struct("local_ts_ns", *MESSAGE_KEY, "exchange_ts_ns", *TRADE_TERMS)
+
+
 def latest_feed_trades(trades: DataFrame) -> DataFrame:
     """Of the feed trades with one date, exchange, symbol and id, only the one sent last."""
-    version = F.struct("local_ts_ns", *MESSAGE_KEY, "exchange_ts_ns", *TRADE_TERMS)
     return (
         trades.groupBy(key_hash(*TRADE_KEY), *TRADE_KEY)
-        .agg(F.max(version).alias("latest"))
+        .agg(F.max(trade_version()).alias("latest"))
         .select(*TRADE_KEY, "latest.*")
         .select(*FEED_TRADE_COLUMNS)
     )

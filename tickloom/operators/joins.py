@@ -5,10 +5,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-BROADCAST_ROWS = 500_000
+from tickloom.functions.numbers import sum_or_zero
+
+BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1_000
 SALTS = 256
+_WORD_BYTES = 8
+_ROW_BYTES = 32
 
 
 def join_on(
@@ -31,34 +36,61 @@ def attach(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    lookup_rows: int | None = None,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join a large, possibly skewed table with a lookup that has few rows for each key.
 
-    The lookup is counted, unless the caller knows ``lookup_rows``, and broadcast if it has at most
-    ``BROADCAST_ROWS`` rows. A larger one is joined by shuffle, with the busiest keys salted. It is
+    The lookup is measured, unless the caller knows ``lookup_bytes``, and broadcast if it has at
+    most ``BROADCAST_BYTES``. A larger one is joined by shuffle, with the busiest keys salted. It is
     read more than once, so pin it first if it is costly to compute.
     """
-    if lookup_rows is None:
-        lookup_rows = lookup.count()
-    if lookup_rows <= BROADCAST_ROWS:
+    if lookup_bytes is None:
+        lookup_bytes = size_in_bytes(lookup)
+    if lookup_bytes <= BROADCAST_BYTES:
         return join_on(facts, F.broadcast(lookup), keys, how)
     return _salted_join(facts, lookup, keys, how)
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """About what the rows take in a hash table, with every text and list at its real length."""
+    return rows.agg(total_bytes(rows)).first()[0]
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """The aggregate behind :func:`size_in_bytes`, for computing it along with others."""
+    sizes = (_bytes(rows[field.name], field.dataType) for field in rows.schema)
+    return sum_or_zero(sum(sizes, F.lit(_ROW_BYTES).cast("long")))
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        parts = (_bytes(value[field.name], field.dataType) for field in kind)
+        return sum(parts, F.lit(2 * _WORD_BYTES))
+    if isinstance(kind, MapType):
+        return _bytes(F.map_keys(value), ArrayType(kind.keyType)) + _bytes(
+            F.map_values(value), ArrayType(kind.valueType)
+        )
+    if isinstance(kind, ArrayType):
+        start = F.lit(0).cast("long")
+        length = F.aggregate(value, start, lambda total, item: total + _bytes(item, kind.elementType))
+    elif isinstance(kind, (StringType, BinaryType)):
+        length = F.octet_length(value)
+    else:
+        return F.lit(_WORD_BYTES)
+    return F.coalesce(length, F.lit(0)) + 2 * _WORD_BYTES
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Spread each of the ``HOT_KEYS`` busiest keys over ``SALTS`` tasks.
 
-    No other key can hold more than one in ``HOT_KEYS`` of the rows. The salt is the input
-    partition, not a hash of the row, so that identical copies are spread too.
+    A sketch finds them without shuffling the keys; no other can hold much more than one in
+    ``HOT_KEYS`` of the rows. The salt is the input partition, not a hash of the row, so that
+    identical copies are spread too.
     """
-    busiest = facts.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    hot = F.broadcast(busiest.select(*keys, F.lit(SALTS).alias("_salts")))
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        return join_on(rows, hot, keys, "left").withColumn("_salt", salt).drop("_salts")
-
-    spread = with_salt(facts, F.spark_partition_id() % salts)
-    copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
+    busiest = F.call_function("approx_top_k", key, F.lit(HOT_KEYS), F.lit(10 * HOT_KEYS))
+    hot = facts.agg(busiest["item"]).first()[0]
+    salts = F.when(key.isin(hot), SALTS).otherwise(1)
+    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ from tickloom.functions.numbers import BYTES_PER_GB, ratio_if_positive
 from tickloom.functions.times import HOUR, MINUTE, finish_time, period_start, seconds_between
 from tickloom.operators.expand import date_spine
 from tickloom.operators.joins import attach
-from tickloom.operators.parsing import with_json
+from tickloom.operators.parsing import with_lenient_json
 from tickloom.operators.percentiles import interpolated_percentiles
 from tickloom.operators.running import running_sums
 
@@ -30,7 +30,7 @@ def _succeeded() -> Column:
 
 def outcomes(load_log: DataFrame) -> DataFrame:
     """The log with the flag ``ok`` in place of the answer. Copies stay; a stream is accepted."""
-    parsed = with_json(load_log, F.col("body"))
+    parsed = with_lenient_json(load_log, F.col("body"))
     return parsed.withColumn("ok", _succeeded()).drop("doc", "body", "http_status")
 
 
@@ -61,7 +61,7 @@ def load_receipt_parse(load_log: DataFrame) -> DataFrame:
         json_fields.integer_member(doc, "NumberLoadedRows"),
     ).otherwise(json_fields.integer_member(doc, "NumberTotalRows"))
     return (
-        with_json(load_log, F.col("body"))
+        with_lenient_json(load_log, F.col("body"))
         .select(
             *ATTEMPT_KEY,
             _succeeded().alias("ok"),
@@ -89,7 +89,7 @@ def failure_reasons(load_log: DataFrame) -> DataFrame:
     pattern = error_pattern(json_fields.string_member(doc, "Message"))
     reason = ["cause", "http_status", "pattern"]
     return (
-        with_json(load_log, F.col("body"))
+        with_lenient_json(load_log, F.col("body"))
         .where(~_succeeded())
         .withColumns({"cause": cause, "pattern": pattern})
         .select(*ATTEMPT_KEY, *reason, "seconds", "started_at")

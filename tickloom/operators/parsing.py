@@ -22,3 +22,15 @@ def with_json(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
     )
     checked = json_fields.document(F.col("_sealed"), F.col("_text"))
     return with_column_once(parsed, name, checked).drop("_text", "_sealed")
+
+
+def with_lenient_json(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
+    """Like :func:`with_json`, but a member name may be repeated; its last value counts.
+
+    Only a text that the strict parser refuses is parsed a second time.
+    """
+    strict = F.col("_strict")
+    retry = F.when(strict.isNull(), json_fields.with_unique_names(text))
+    both = with_json(with_json(df, text, "_strict"), retry, "_renamed")
+    doc = F.coalesce(strict, json_fields.with_plain_names(F.col("_renamed")))
+    return with_column_once(both, name, doc).drop("_strict", "_renamed")

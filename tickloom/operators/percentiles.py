@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import attach
+from tickloom.operators.joins import attach, total_bytes
 from tickloom.operators.running import running_sums
 from tickloom.workspace import pin
 
@@ -89,12 +89,12 @@ def _values_at(
     number = (F.col(value) if isinstance(value, str) else value).cast("double")
     rows = df.withColumn("_value", number).withColumn("_cell", _cell(F.col("_value")))
     cells = pin(_wanted_cells(rows, ranks, by, measures))
-    cell_count, largest = cells.agg(F.count("*"), F.max("_rows")).first()
+    cell_bytes, largest = cells.agg(total_bytes(cells), F.max("_rows")).first()
 
     cell_key = [*by, "_cell"]
     located = cells.select(*cell_key, "cnt", "_before").where(F.col("_cell").isNotNull())
     values = (
-        attach(rows.select(*cell_key, "_value"), located, cell_key, lookup_rows=cell_count)
+        attach(rows.select(*cell_key, "_value"), located, cell_key, lookup_bytes=cell_bytes)
         .groupBy(*cell_key, "cnt", "_before", "_value")
         .agg(F.count("*").alias("_rows"))
     )

@@ -13,6 +13,7 @@ from tickloom.operators import (
     lookalike,
     quality,
     query_log,
+    quotes,
     reconciliation,
     reports,
     sketches,
@@ -189,6 +190,12 @@ def message_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.message_offset_audit(read_table(spark, data_dir, "messages"))
 
 
+def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade with the quote that stood on its venue, and its cost against the middle."""
+    standing = quotes.feed_quotes(read_table(spark, data_dir, "messages"))
+    return quotes.match_quotes(read_table(spark, data_dir, "trades"), standing)
+
+
 def query_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least, mean, greatest and percentile times of each report on each table."""
     return query_log.latency_summary(read_table(spark, data_dir, "query_runs"))

@@ -55,22 +55,21 @@ def message_offset_audit(messages: DataFrame) -> DataFrame:
     """
     partition = ["topic", "partition_no"]
     offset = F.col("msg_offset")
-    sent = messages.select(*MESSAGE_KEY, "record_ts").distinct()
+    sent = messages.groupBy(*MESSAGE_KEY, "record_ts").agg(F.count("*").alias("deliveries"))
     block = F.shiftright(offset, _OFFSET_BLOCK_BITS)
     lateness = seconds_between("record_ts", "newest_before")
     spanned = F.col("last_offset") - F.col("first_offset") + 1
-    deliveries = messages.groupBy(*partition).agg(F.count("*").alias("deliveries"))
     return (
         max_before(sent, partition, [offset], "newest_before", F.col("record_ts"), block)
         .groupBy(*partition)
         .agg(
+            F.sum("deliveries").alias("deliveries"),
             F.count("*").alias("messages"),
             F.min(offset).alias("first_offset"),
             F.max(offset).alias("last_offset"),
             F.count_if(lateness > 0).alias("late_messages"),
             F.greatest(F.max(lateness), F.lit(0.0)).alias("max_late_seconds"),
         )
-        .join(deliveries, partition)
         .select(
             *partition,
             "deliveries",

@@ -5,34 +5,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import sum_or_zero
 from tickloom.functions.trades import vwap
-from tickloom.operators import delimited
 from tickloom.operators.expand import date_spine
-from tickloom.operators.joins import attach
 from tickloom.operators.load_log import load_summary
-from tickloom.operators.query_log import ERROR_CHARACTERS
-from tickloom.plans.load_target import load_key, loaded_trades_table, quarantine_table, store_loads
-from tickloom.plans.runs import Stopwatch, Wave, commit_waves, new_run_id
-from tickloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
+from tickloom.plans.file_loader import DEFAULT_TIMEOUT_SECONDS, FileLoader, checked_files
+from tickloom.plans.load_target import quarantine_table
+from tickloom.plans.runs import DEFAULT_CONCURRENCY, new_run_id
+from tickloom.schemas import DOUBLE, LONG, schema
 from tickloom.sources.parquet_table import ParquetTable
 from tickloom.sources.text_files import FileFormat, read_trade_file
 from tickloom.workspace import pin
 
-BYTES_PER_COMMIT = 10**12
-
-LOADS = schema(
-    file_id=LONG,
-    event_date=DATE,
-    loaded_rows=LONG,
-    quantity_sum=DOUBLE,
-    rejected_rows=LONG,
-    load_bytes=LONG,
-    label=STRING,
-)
-RECEIPTS = schema(
-    *LOADS, ok=BOOLEAN, error=STRING, started_at=TIMESTAMP, seconds=DOUBLE, run_id=LONG
-)
 RUN_SUMMARIES = schema(
     succeeded=LONG,
     failed=LONG,
@@ -57,77 +40,62 @@ def planned_loads(files: DataFrame, label_prefix: str = "backfill") -> DataFrame
     return date_spine(files).select(*_LOAD, label.alias("label"))
 
 
-class Backfill:
-    """A folder with the tables ``trades``, ``quarantine``, ``receipts`` and ``runs``.
+class Backfill(FileLoader):
+    """A loader that also keeps the tables ``quarantine`` and ``runs`` in its folder.
 
-    A load is done once it has a successful receipt, which is written after its rows. A run skips
-    those loads and writes the others again in place, so a stop at any point neither loses nor
-    repeats a row, provided that the label prefix stays the same.
+    The lines are parsed once. Then each file is loaded and timed for each day by itself, so a stop
+    keeps every finished day, and the next run loads only the others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, label_prefix: str = "backfill"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        label_prefix: str = "backfill",
+        table: str | None = None,
+    ):
+        super().__init__(spark, folder, table)
         self.label_prefix = label_prefix
-        self.trades = loaded_trades_table(spark, folder)
         self.quarantine = quarantine_table(spark, folder)
-        self.receipts = ParquetTable(spark, f"{folder}/receipts", RECEIPTS, ["run_id"])
         self.runs = ParquetTable(spark, f"{folder}/runs", RUN_SUMMARIES, ["run_id"])
 
+    def receipts(self) -> DataFrame:
+        """Every attempt to load a day, failed ones too."""
+        return self.journal.read().drop("submitted_at")
+
     def loaded(self) -> DataFrame:
         """The loads that are done, with the rows and quantity that each stored."""
-        return self.receipts.read().where("ok").select(*LOADS.names)
+        figures = ("loaded_rows", "quantity_sum", "rejected_rows", "load_bytes", "label")
+        return self.receipts().where("ok").select(*_LOAD, *figures)
 
     def run(
-        self, files: DataFrame, lines: DataFrame, bytes_per_commit: int = BYTES_PER_COMMIT
+        self,
+        files: DataFrame,
+        lines: DataFrame,
+        concurrency: int = DEFAULT_CONCURRENCY,
+        timeout: float = DEFAULT_TIMEOUT_SECONDS,
     ) -> int:
         """Load the missing days of ``files``, sum the run up in ``runs`` and return its id.
 
-        The loads of one commit run together, so each receipt gives the time of its commit.
+        At most ``concurrency`` loads run at once. One that takes over ``timeout`` seconds fails.
         """
         run_id = new_run_id()
-        missing = planned_loads(files, self.label_prefix).join(self.loaded(), _LOAD, "left_anti")
-        due_files = pin(files.join(missing, "file_id", "left_semi"))
-        parsed = delimited.parse_lines(lines, due_files)
-        loads = pin(missing.join(delimited.file_checks(parsed, due_files), "file_id"))
-        waves = commit_waves(loads, "load_bytes", bytes_per_commit)
-        if not waves:
+        self.journal.recover()
+        planned = planned_loads(files, self.label_prefix)
+        missing = pin(planned.join(self.loaded(), _LOAD, "left_anti"))
+        if missing.isEmpty():
             return run_id
-
-        self.quarantine.put(delimited.bad_lines(parsed))
-        rows = delimited.good_rows(parsed)
-        errors = [self._load_wave(run_id, wave, rows, loads.where(wave.covers())) for wave in waves]
-
-        attempts = self.receipts.read([str(run_id)]).withColumnRenamed("load_bytes", "file_bytes")
-        self.runs.put(load_summary(attempts, ["run_id"]))
-        if failures := [error for error in errors if error is not None]:
-            raise BackfillError(f"{len(failures)} of {len(waves)} commits failed") from failures[0]
+        with checked_files(pin(files.join(missing, "file_id", "left_semi")), lines) as checked:
+            self.quarantine.put(checked.bad_lines())
+            loads = missing.join(checked.checks, "file_id")
+            errors = self.load_all(run_id, loads, checked, concurrency, timeout)
+
+        attempts = self.receipts().where(F.col("run_id") == run_id)
+        self.runs.put(load_summary(attempts.withColumnRenamed("load_bytes", "file_bytes"), ["run_id"]))
+        if errors:
+            raise BackfillError(f"{len(errors)} loads failed") from errors[0]
         return run_id
 
-    def _load_wave(
-        self, run_id: int, wave: Wave, rows: DataFrame, loads: DataFrame
-    ) -> Exception | None:
-        load_count, clock, failure = loads.count(), Stopwatch(), None
-        try:
-            store_loads(self.trades, rows, loads, load_count)
-        except Exception as error:
-            failure = error
-        outcome = {
-            "ok": F.lit(failure is None),
-            "error": F.lit(failure and str(failure)[:ERROR_CHARACTERS]).cast("string"),
-            "started_at": F.lit(clock.started_at),
-            "seconds": F.lit(clock.seconds),
-            "run_id": F.lit(run_id),
-        }
-        of_dates = self.trades.read([] if failure else [date.isoformat() for date in wave.days])
-        keys = loads.select(load_key().alias("load_key"))
-        stored = (
-            attach(of_dates, keys, ["load_key"], "left_semi", load_count)
-            .groupBy("label")
-            .agg(F.count("*").alias("loaded_rows"), sum_or_zero("quantity").alias("quantity_sum"))
-        )
-        receipts = loads.join(stored, "label", "left").fillna(0, ["loaded_rows", "quantity_sum"])
-        self.receipts.append(receipts.withColumns(outcome))
-        return failure
-
 
 def backfill_file(
     spark: SparkSession,
@@ -137,10 +105,13 @@ def backfill_file(
     days: int = 100,
     file_format: FileFormat = FileFormat(),
     label_prefix: str = "backfill",
+    table: str | None = None,
+    concurrency: int = DEFAULT_CONCURRENCY,
+    timeout: float = DEFAULT_TIMEOUT_SECONDS,
 ) -> Backfill:
-    """Load the file at ``path`` into ``folder`` for each of ``days`` dates from ``start_date``."""
-    job = Backfill(spark, folder, label_prefix)
-    job.run(*read_trade_file(spark, path, file_format, start_date, days))
+    """Load the file at ``path`` for each of ``days`` dates, into ``table`` or else ``folder``."""
+    job = Backfill(spark, folder, label_prefix, table)
+    job.run(*read_trade_file(spark, path, file_format, start_date, days), concurrency, timeout)
     return job
 
 

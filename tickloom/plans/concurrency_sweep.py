@@ -1,37 +1,15 @@
 """Measuring how the backfill scales with the number of loads in flight."""
 
-import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
-from typing import NamedTuple
+from contextlib import suppress
+from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators import delimited
-from tickloom.operators.load_log import load_summary, with_speedup
-from tickloom.plans.backfill import planned_loads
-from tickloom.plans.load_target import loaded_trades_table, store_loads
-from tickloom.plans.runs import Stopwatch
-from tickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, TIMESTAMP, schema
-from tickloom.sources.dataset import records_frame
-from tickloom.sources.parquet_table import ParquetTable
-from tickloom.workspace import pin
-
-_TIMINGS = schema(
-    concurrency=INT, ok=BOOLEAN, file_bytes=LONG, started_at=TIMESTAMP, seconds=DOUBLE
-)
-
-logger = logging.getLogger(__name__)
-
-
-class _Load(NamedTuple):
-    file_id: int
-    part: int
-    days: int
-    bytes: int
+from tickloom.operators.load_log import with_speedup
+from tickloom.plans.backfill import Backfill, BackfillError
+from tickloom.plans.file_loader import DEFAULT_TIMEOUT_SECONDS
 
 
 def concurrency_sweep(
@@ -39,50 +17,22 @@ def concurrency_sweep(
     lines: DataFrame,
     folder: str,
     levels: Sequence[int] = (1, 2, 4),
-    days_per_load: int = 100,
+    timeout: float = DEFAULT_TIMEOUT_SECONDS,
 ) -> DataFrame:
-    """Run the whole backfill once per level, and return the times and throughput of each.
+    """Run the whole daily backfill once per level, and return the times and throughput of each.
 
-    A load is a Spark job that reads one file and writes up to ``days_per_load`` of its days, and
-    a level is how many such jobs run at once. Each level fills a table of its own under
-    ``folder``. ``speedup`` compares a level's throughput with that of the lowest. One day is loaded
-    beforehand, untimed, so that the first level does not pay for compiling the job.
+    A level is how many loads run at once. Each has a backfill of its own under ``folder``, with
+    its receipts. ``speedup`` compares a level's throughput with that of the lowest. The first day
+    is loaded beforehand, untimed, so that the first level does not pay for compiling the job.
     """
-    spark = files.sparkSession
-    parsed = delimited.parse_lines(lines, files)
-    sized = files.join(delimited.file_checks(parsed, files), "file_id")
-    part = F.floor(F.datediff("event_date", "start_date") / days_per_load)
-    plan = pin(planned_loads(files).join(sized, "file_id").withColumn("part", part))
-    # One row for each job to submit.
-    sizes = plan.groupBy("file_id", "part").agg(F.count("*"), F.sum("load_bytes")).collect()
-    loads = sorted((_Load(*size) for size in sizes), key=lambda load: (-load.bytes, load))
-
-    rows, timings = delimited.good_rows(parsed), []
-    if loads:
-        first_day = plan.where(F.col("event_date") == F.col("start_date"))
-        warm_up = loads[0]._replace(part=0, days=1)
-        _timed_load(loaded_trades_table(spark, f"{folder}/warm_up"), rows, first_day, warm_up)
-    for level in levels:
-        table = loaded_trades_table(spark, f"{folder}/concurrency_{level}")
-        timed = inheritable_thread_target(spark)(partial(_timed_load, table, rows, plan))
-        with ThreadPoolExecutor(max_workers=level) as pool:
-            timings += [timing | {"concurrency": level} for timing in pool.map(timed, loads)]
-    summary = load_summary(records_frame(spark, timings, _TIMINGS), ["concurrency"])
-    return with_speedup(summary).orderBy("concurrency")
 
+    def backfill(name: str, files: DataFrame, level: int) -> DataFrame:
+        job = Backfill(files.sparkSession, f"{folder}/{name}")
+        # Failed loads are part of the measurement.
+        with suppress(BackfillError):
+            job.run(files, lines, level, timeout)
+        return job.runs.read().select(F.lit(level).alias("concurrency"), "*").drop("run_id")
 
-def _timed_load(table: ParquetTable, rows: DataFrame, plan: DataFrame, load: _Load) -> dict:
-    of_file = F.col("file_id") == load.file_id
-    clock, ok = Stopwatch(), True
-    try:
-        days = plan.where(of_file & (F.col("part") == load.part))
-        store_loads(table, rows.where(of_file), days, load.days)
-    except Exception:
-        logger.exception("Load of file %s failed", load.file_id)
-        ok = False
-    return {
-        "ok": ok,
-        "file_bytes": load.bytes,
-        "started_at": clock.started_at,
-        "seconds": clock.seconds,
-    }
+    backfill("warm_up", files.withColumn("days", F.least("days", F.lit(1))), max(levels))
+    summaries = [backfill(f"concurrency_{level}", files, level) for level in levels]
+    return with_speedup(reduce(DataFrame.union, summaries)).orderBy("concurrency")

@@ -1,5 +1,6 @@
 """A stored daily summary per symbol that is kept current increment by increment."""
 
+import datetime as dt
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ SUMMARY = schema(
     trade_month=DATE,
 )
 _KEY = ("trade_month", "trade_date", "symbol")
+_DATES = "dates-"
 _SUMS = ("cnt", "qty", "notional", "price_sum", "price_count")
 
 
@@ -43,17 +45,22 @@ class DailySummary:
                 self._add(increment_id, figures, self.table.partitions_of(figures))
 
     def catch_up(self, trades: DataFrame) -> None:
-        """Merge each calendar week of ``event_date`` that is not merged yet, oldest first.
+        """Merge the dates that are not merged yet, a calendar week at a time, oldest first.
 
-        One pass sums up all of those weeks, and the partitions of merged weeks are not read. A
-        week is merged once, so offer only weeks whose loads are complete.
+        Each increment records the dates that it held, so a week may come in parts. One pass sums
+        up all new dates, and the partitions of merged ones are not read. Rows that are loaded for
+        a date after it was merged are an increment of their own, for :meth:`merge`.
         """
-        week = F.concat(F.lit("week-"), F.trunc("last_event_date", "week")).alias("week")
-        is_merged = F.col("week").isin(self.table.applied())
-        weekly = pin(_combine(_as_figures(trades).select("*", week).where(~is_merged), "week"))
-        months = F.collect_set(F.col("trade_month").cast("string"))
-        for name, touched in sorted(weekly.groupBy("week").agg(months).collect()):
-            self._add(name, weekly.where(F.col("week") == name).drop("week"), touched)
+        self.table.recover()
+        increments = (name for name in self.table.applied() if name.startswith(_DATES))
+        merged = [date for name in increments for date in name.removeprefix(_DATES).split("_")]
+        new = trades.where(~F.col("event_date").isin([*map(dt.date.fromisoformat, merged)]))
+        daily = pin(_combine(_as_figures(new).withColumn("day", F.col("last_event_date")), "day"))
+        week = F.trunc("day", "week")
+        texts = (F.collect_set(F.col(name).cast("string")) for name in ("day", "trade_month"))
+        for start, dates, months in sorted(daily.groupBy(week).agg(*texts).collect()):
+            figures = daily.where(week == start).drop("day")
+            self._add(_DATES + "_".join(sorted(dates)), figures, months)
 
     def _add(self, increment_id: str, figures: DataFrame, months: Collection[str]) -> None:
         self.table.rewrite(

@@ -1,47 +1,47 @@
 """Filling a catalog table with synthetic trades."""
 
 import datetime as dt
-import itertools
 import json
 import logging
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import utc_date_of_ns
-from tickloom.operators.expand import CHUNK_START
+from tickloom.functions.times import finish_time, seconds_between, utc_date_of_ns
+from tickloom.operators.expand import CHUNK_ROWS
 from tickloom.operators.generation import Market, batched_ids, draw_trades, generation_batch_plan
-from tickloom.operators.joins import attach
-from tickloom.operators.write_log import write_throughput
-from tickloom.plans.runs import Stopwatch, Wave, commit_waves, new_run_id
-from tickloom.schemas import DATE, DOUBLE, FILL_REQUESTS, LONG, TRADES, schema
-from tickloom.sources.catalog import table_append, table_scan
+from tickloom.plans.commits import CatalogTarget, Journal
+from tickloom.plans.runs import DEFAULT_CONCURRENCY, Stopwatch, new_run_id, side_by_side
+from tickloom.schemas import DATE, FILL_REQUESTS, LONG, schema
+from tickloom.sources.catalog import table_scan
 from tickloom.sources.dataset import records_frame
 from tickloom.sources.folders import Folder
 from tickloom.sources.parquet_table import ParquetTable
-from tickloom.workspace import pin
 
-ROWS_PER_COMMIT = 10**10
 ROWS_PER_TASK = 2_000_000
 
-BATCH_LOG = schema(
+BATCH_PLAN = schema(
     request_id=LONG,
     event_date=DATE,
     batch_idx=LONG,
+    first_id=LONG,
     row_count=LONG,
     planned_rows=LONG,
-    seconds=DOUBLE,
+    batch_size=LONG,
     run_id=LONG,
 )
-_BATCH = ["request_id", "event_date", "batch_idx"]
-_DAY_SPANS = schema(event_date=DATE, day_start=LONG, day_rows=LONG)
-_ATTEMPTED = "attempted_until"
+_DAY_DETAILS = schema(batches=LONG, rows_written=LONG)
+_MARKET = "market"
 
 logger = logging.getLogger(__name__)
 
 
+class SettingsChangedError(ValueError):
+    """A log folder was offered other settings than those of the rows that it records."""
+
+
 class FillTotals(NamedTuple):
     """What one run of a fill wrote, and how fast."""
 
@@ -51,76 +51,93 @@ class FillTotals(NamedTuple):
 
 
 class Fill:
-    """The filling of an existing ``table``, with its batch log in ``log_folder``.
+    """The filling of an existing ``table``, with its logs in ``log_folder``.
 
-    Run it again with the same requests and market after a stop, and it adds only the rest. Logged
-    batches are skipped. A stop between an append and its log entry leaves batches in doubt; as
-    rows are repeatable, those are drawn again and only the rows that the table lacks are added.
+    Each day is committed and timed by itself, and its batches count as logged from then on. After
+    a stop, a run with the same settings adds only the other days. It never looks at the table's
+    rows to tell which, so equal rows of another fill do not matter.
     """
 
     def __init__(self, spark: SparkSession, table: str, log_folder: str, market: Market = Market()):
         self.spark = spark
         self.table = table
         self.market = market
-        self.log = ParquetTable(spark, f"{log_folder}/batches", BATCH_LOG, ["run_id"])
+        self._plans = ParquetTable(spark, f"{log_folder}/batches", BATCH_PLAN, ["run_id"])
+        target = CatalogTarget(spark, table, log_folder)
+        self.days = Journal(spark, f"{log_folder}/days", target, _DAY_DETAILS)
         self._notes = Folder(spark, log_folder)
 
-    def run(self, requests: DataFrame, rows_per_commit: int = ROWS_PER_COMMIT) -> FillTotals:
-        """Append the batches of ``requests`` that are not yet logged, oldest dates first.
+    def batches(self) -> DataFrame:
+        """The batches that are stored, each with the measured ``day_seconds`` of its commit."""
+        days = self.days.read().select("run_id", "event_date", F.col("seconds").alias("day_seconds"))
+        return self._plans.read().join(days, ["run_id", "event_date"])
+
+    def run(self, requests: DataFrame, concurrency: int = DEFAULT_CONCURRENCY) -> FillTotals:
+        """Append the days of ``requests`` that are not yet logged, ``concurrency`` at a time.
 
         The totals of the run are returned, logged, and kept under ``runs`` in the log folder.
         """
         run_id, clock = new_run_id(), Stopwatch()
-        batches = pin(generation_batch_plan(requests).join(self.log.read(), _BATCH, "left_anti"))
-        waves = commit_waves(batches, "row_count", rows_per_commit)
-        attempted = self._notes.read_note(_ATTEMPTED)
-        for wave in waves:
-            self._notes.write_note(_ATTEMPTED, max(attempted, wave.last.isoformat()))
-            in_doubt = wave.first.isoformat() <= attempted
-            self._write_wave(run_id, wave, batches.where(wave.covers()), in_doubt)
-        self._notes.write_note(_ATTEMPTED, "")
-
-        rows, seconds = sum(wave.volume for wave in waves), clock.seconds
+        self.days.recover()
+        self._check_settings(requests)
+        self._plans.append(
+            generation_batch_plan(requests)
+            .join(self.batches(), ["request_id", "event_date"], "left_anti")
+            .join(requests.select("request_id", "batch_size"), "request_id")
+            .withColumn("run_id", F.lit(run_id)),
+            cluster=False,
+        )
+        plan = self._plans.read([str(run_id)])
+        sizes = F.count("*").alias("batches"), F.sum("row_count").alias("rows_written")
+        days = sorted(plan.groupBy("event_date").agg(*sizes).collect())
+        tasks = max(map(self._tasks, days), default=1)
+        trades = draw_trades(batched_ids(plan, lambda chunks: chunks.repartition(tasks)), self.market)
+
+        def write(day: Row) -> None:
+            rows = trades.where(F.col("event_date") == day.event_date).coalesce(self._tasks(day))
+            self.days.commit(f"{run_id}-{day.event_date}", day.event_date, rows, day.asDict)
+
+        self.days.begin(run_id, len(days))
+        side_by_side(self.spark, write, days, concurrency)
+
+        rows, seconds = sum(day.rows_written for day in days), clock.seconds
         totals = FillTotals(rows, seconds, rows / seconds)
-        self._notes.write_note(f"runs/{run_id}.json", json.dumps(totals._asdict()))
+        self._notes.add_note(f"runs/{run_id}.json", json.dumps(totals._asdict()))
         logger.info("Wrote %d rows in %.2f s, %.0f rows/s", *totals)
         return totals
 
-    def _write_wave(self, run_id: int, wave: Wave, batches: DataFrame, in_doubt: bool) -> None:
-        clock = Stopwatch()
-        ids = batched_ids(batches, lambda chunks: self._by_date(chunks, wave))
-        rows = draw_trades(ids, self.market).select(*TRADES.names)
-        stored = table_scan(self.spark, self.table).where(wave.covers()).select(*TRADES.names)
-        if in_doubt and not stored.isEmpty():
-            table_append(rows.exceptAll(stored), self.table)
-        else:
-            table_append(rows, self.table, cluster=False)
-        # The batches of a commit are written together, so they share its time by their rows.
-        seconds = F.col("row_count") * (clock.seconds / wave.volume)
-        self.log.append(batches.withColumns({"seconds": seconds, "run_id": F.lit(run_id)}))
-
-    def _by_date(self, chunks: DataFrame, wave: Wave) -> DataFrame:
-        """Cut the wave's rows, in order of date, into equal tasks before any row is drawn.
-
-        Small dates share a task and a large date gets many, so the rows need no shuffle to end up
-        in few, even files.
-        """
+    def _tasks(self, day: Row) -> int:
+        """All cores if the day has a chunk for each, and more tasks if files would be too large."""
+        chunks = math.ceil(day.rows_written / CHUNK_ROWS)
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(wave.volume / ROWS_PER_TASK))
-        starts = itertools.accumulate(wave.days.values(), initial=0)
-        spans = [
-            {"event_date": date, "day_start": start, "day_rows": rows}
-            for (date, rows), start in zip(wave.days.items(), starts)
-        ]
-        days = records_frame(self.spark, spans, _DAY_SPANS)
-        placed = attach(chunks, days, ["event_date"], lookup_rows=len(spans))
-        within_day = F.pmod(F.xxhash64("request_id", "first_id", CHUNK_START), F.col("day_rows"))
-        task = (F.col("day_start") + within_day) / wave.volume * tasks
-        return placed.repartitionById(tasks, task.cast("int"))
+        return max(min(cores, chunks), math.ceil(day.rows_written / ROWS_PER_TASK))
+
+    def _check_settings(self, requests: DataFrame) -> None:
+        if not self._notes.exists(_MARKET):
+            self._notes.add_note(_MARKET, repr(self.market))
+        elif self._notes.read_note(_MARKET) != repr(self.market):
+            raise SettingsChangedError("The log belongs to another seed or market")
+        logged = self.batches().select("request_id", F.struct("planned_rows", "batch_size").alias("was"))
+        sizes = F.struct(F.col("records_per_day").alias("planned_rows"), "batch_size")
+        changed = requests.join(logged.distinct(), "request_id").where(F.col("was") != sizes)
+        if request := changed.first():
+            raise SettingsChangedError(f"Request {request.request_id} was begun with {request.was}")
 
     def throughput(self) -> DataFrame:
-        """Rows, seconds and rows per second of each run, per day and in total."""
-        return write_throughput(self.log.read())
+        """Batches, rows, measured seconds and rows per second of each ``day`` and each ``run``."""
+        end = finish_time("started_at", F.col("seconds"))
+        is_run = F.grouping("event_date") == 1
+        wall = seconds_between(F.min("started_at"), F.max(end))
+        return (
+            self.days.read()
+            .groupingSets([["run_id", "event_date"], ["run_id"]], "run_id", "event_date")
+            .agg(
+                F.when(is_run, "run").otherwise("day").alias("level"),
+                *(F.sum(name).alias(name) for name in _DAY_DETAILS.names),
+                wall.alias("seconds"),
+            )
+            .withColumn("rows_per_s", F.try_divide("rows_written", "seconds"))
+        )
 
     def day_report(self) -> DataFrame:
         """What the table holds for each date, beside the number of batches logged for it."""
@@ -139,7 +156,7 @@ class Fill:
                 F.count_if(in_day).alias("in_day_rows"),
             )
         )
-        logged = self.log.read().groupBy("event_date").agg(F.count("*").alias("batches"))
+        logged = self.batches().groupBy("event_date").agg(F.count("*").alias("batches"))
         return stored.join(logged, "event_date", "left").fillna(0, ["batches"])
 
 
@@ -152,6 +169,7 @@ def fill_days(
     records_per_day: int,
     batch_size: int,
     seed: int = 0,
+    concurrency: int = DEFAULT_CONCURRENCY,
 ) -> Fill:
     """Append ``records_per_day`` trades to ``table`` for ``days`` dates from ``start_date``."""
     request = {
@@ -162,5 +180,5 @@ def fill_days(
         "batch_size": batch_size,
     }
     job = Fill(spark, table, log_folder, Market(seed=seed))
-    job.run(records_frame(spark, [request], FILL_REQUESTS))
+    job.run(records_frame(spark, [request], FILL_REQUESTS), concurrency)
     return job

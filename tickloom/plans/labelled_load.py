@@ -5,65 +5,62 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators import delimited
 from tickloom.operators.joins import attach
-from tickloom.plans.load_target import load_key, loaded_trades_table, store_loads
-from tickloom.plans.runs import new_run_id
-from tickloom.schemas import LOAD_REQUESTS, LONG, schema
-from tickloom.sources.parquet_table import ParquetTable
+from tickloom.plans.file_loader import DEFAULT_TIMEOUT_SECONDS, FileLoader, checked_files
+from tickloom.plans.runs import DEFAULT_CONCURRENCY, new_run_id
+from tickloom.schemas import LOAD_REQUESTS
 from tickloom.sources.text_files import FileFormat, read_trade_file
 from tickloom.workspace import pin
 
-LABELS = schema(*LOAD_REQUESTS, loaded_rows=LONG, load_bytes=LONG, run_id=LONG)
-
 _REQUEST_ORDER = ("submitted_at", "file_id", "event_date")
+_EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+_CHECKS = ("good_rows", "rejected_rows", "load_bytes")
 
 
-class LabelledLoader:
-    """A folder with the tables ``trades`` and ``labels``.
+class LabelledLoader(FileLoader):
+    """A label loads once: by its earliest request for a listed file without a bad line.
 
-    A label loads once: by its earliest request for a listed file without a bad line. Every line is
-    checked before any row is written, and the label is recorded after its rows.
+    Every line is checked before any row is written. A load that a stop cut short after its rows
+    began to show is finished before any new request is looked at, so its label stays taken.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.trades = loaded_trades_table(spark, folder)
-        self.labels = ParquetTable(spark, f"{folder}/labels", LABELS, ["run_id"])
-
-    def committed(self) -> DataFrame:
-        """The trades of recorded labels, without those of a load that was cut short."""
-        recorded = self.labels.read().select("event_date", load_key().alias("load_key"))
-        return attach(self.trades.read(), recorded, recorded.columns, "left_semi")
-
-    def submit(self, requests: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    def labels(self) -> DataFrame:
+        """The request that loaded each label, and its rows."""
+        return self.journal.read().where("ok").select(*LOAD_REQUESTS.names, "loaded_rows")
+
+    def submit(
+        self,
+        requests: DataFrame,
+        files: DataFrame,
+        lines: DataFrame,
+        concurrency: int = DEFAULT_CONCURRENCY,
+        timeout: float = DEFAULT_TIMEOUT_SECONDS,
+    ) -> DataFrame:
         """Carry out ``requests``, and return each with its ``status`` and ``loaded_rows``.
 
         The request that loaded its label is ``loaded``, also when it is submitted again. Those
         before it that could not load are ``failed``, and all others are ``duplicate``.
         """
-        asked_files = files.join(requests, "file_id", "left_semi")
-        parsed = delimited.parse_lines(lines, asked_files)
-        sound = delimited.file_checks(parsed, asked_files).where(F.col("rejected_rows") == 0)
-        asked = pin(attach(requests.distinct(), pin(sound), ["file_id"], "left"))
-
-        earliest = F.min(
-            F.struct(*_REQUEST_ORDER, F.col("good_rows").alias("loaded_rows"), "load_bytes")
-        )
-        loads = pin(
-            asked.where(F.col("good_rows").isNotNull())
-            .groupBy("label")
-            .agg(earliest.alias("request"))
-            .join(self.labels.read(), "label", "left_anti")
-            .select("label", "request.*")
-        )
-        if load_count := loads.count():
-            store_loads(self.trades, delimited.good_rows(parsed), loads, load_count)
-            self.labels.append(loads.withColumn("run_id", F.lit(new_run_id())))
+        self.journal.recover()
+        with checked_files(pin(files.join(requests, "file_id", "left_semi")), lines) as checked:
+            sound = checked.checks.where(F.col("rejected_rows") == 0)
+            asked = pin(attach(requests.distinct(), sound, ["file_id"], "left"))
+            loads = (
+                asked.where(F.col("good_rows").isNotNull())
+                .groupBy("label")
+                .agg(F.min(F.struct(*_REQUEST_ORDER, *_CHECKS)).alias("request"))
+                .join(self.labels(), "label", "left_anti")
+                .select("label", "request.*")
+                # As text, since Python would shift a timestamp to the machine's time zone.
+                .withColumn("submitted_at", F.date_format("submitted_at", _EXACT_TIME))
+            )
+            if errors := self.load_all(new_run_id(), loads, checked, concurrency, timeout):
+                raise errors[0]
         return self._statuses(asked)
 
     def _statuses(self, asked: DataFrame) -> DataFrame:
         request, loader = F.struct(*_REQUEST_ORDER), F.col("loader")
-        recorded = self.labels.read().select("label", request.alias("loader"), "loaded_rows")
+        recorded = self.labels().select("label", request.alias("loader"), "loaded_rows")
         could_load = F.col("good_rows").isNotNull()
         status = (
             F.when(request == loader, "loaded")
@@ -84,8 +81,9 @@ def labelled_load(
     event_date: dt.date,
     label: str,
     file_format: FileFormat = FileFormat(),
+    table: str | None = None,
 ) -> DataFrame:
-    """Load the file at ``path`` into ``folder`` for one day, unless ``label`` has loaded before."""
+    """Load a file for one day into ``table`` or else ``folder``, unless ``label`` has loaded."""
     files, lines = read_trade_file(spark, path, file_format)
     request = files.select(
         F.lit(label).alias("label"),
@@ -93,4 +91,4 @@ def labelled_load(
         F.lit(event_date).alias("event_date"),
         F.lit(dt.datetime.now(dt.timezone.utc)).alias("submitted_at"),
     )
-    return LabelledLoader(spark, folder).submit(request, files, lines)
+    return LabelledLoader(spark, folder, table).submit(request, files, lines)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.expand import stamp_event_date
-from tickloom.operators.joins import attach
+from tickloom.operators.joins import attach, size_in_bytes
 from tickloom.schemas import INT, LONG, STRING, TRADE_LINES, TRADES, schema
 from tickloom.sources.parquet_table import ParquetTable
 
@@ -30,10 +30,8 @@ def load_key() -> Column:
     return F.md5(F.coalesce("label", F.lit("")))
 
 
-def store_loads(
-    table: ParquetTable, rows: DataFrame, loads: DataFrame, load_count: int | None = None
-) -> None:
-    """Store the typed ``rows`` of each file once for each of its ``loads``.
+def store_loads(table: ParquetTable, rows: DataFrame, loads: DataFrame) -> None:
+    """Store the typed ``rows`` of each file once for each of its ``loads``, all in one job.
 
     A load is a ``file_id``, the ``event_date`` to stamp and a ``label``. Ids and times stay as they
     are in the file, and ``etl_time`` is null.
@@ -43,9 +41,7 @@ def store_loads(
     """
     week = F.trunc("event_date", "week").alias("week")
     stamps = loads.select("file_id", week, "event_date", "label", load_key().alias("load_key"))
-    if load_count is None:
-        load_count = loads.count()
-    piece = ["file_id", "week"]
-    weekly = attach(rows, stamps.select(*piece).distinct(), ["file_id"], lookup_rows=load_count)
-    repeated = attach(weekly.hint("rebalance", *piece), stamps, piece, lookup_rows=load_count)
+    piece, size = ["file_id", "week"], size_in_bytes(stamps)
+    weekly = attach(rows, stamps.select(*piece).distinct(), ["file_id"], lookup_bytes=size)
+    repeated = attach(weekly.hint("rebalance", *piece), stamps, piece, lookup_bytes=size)
     table.put(stamp_event_date(repeated, F.col("event_date")), cluster=False)

@@ -14,6 +14,7 @@ from tickloom.plans.fill import Fill
 from tickloom.plans.labelled_load import LabelledLoader
 from tickloom.plans.load_target import loaded_trades_table, quarantine_table, store_loads
 from tickloom.plans.report_suite import run_report_suite
+from tickloom.plans.table_build import build_table
 from tickloom.sources import csv_report
 from tickloom.sources.catalog import create_trades_table
 from tickloom.sources.dataset import read_table
@@ -86,6 +87,14 @@ def daily_trade_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.day_report()
 
 
+def trade_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new catalog table, load the trade files into it too, and reconcile each day."""
+    folder, table = new_folder(spark, "build"), unique_name("built_trades")
+    create_trades_table(spark, table, f"{folder}/trades")
+    requests = read_table(spark, data_dir, "fill_requests")
+    return build_table(table, folder, requests, *_files_and_lines(spark, data_dir))
+
+
 def trade_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the trades that fail a check, and count each day's failures."""
     trades = read_table(spark, data_dir, "trades")

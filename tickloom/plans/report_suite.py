@@ -1,9 +1,7 @@
 """Running the standard reports over a named table, with a record of every execution."""
 
 import logging
-import threading
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,15 +10,13 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import reports
 from tickloom.operators.query_log import ERROR_CHARACTERS
-from tickloom.plans.runs import Stopwatch, new_run_id
+from tickloom.plans.runs import Stopwatch, new_run_id, time_limit
 from tickloom.schemas import QUERY_RUNS
 from tickloom.sources.catalog import table_scan
 from tickloom.sources.csv_report import report_csv_sink
 from tickloom.sources.dataset import records_frame
-from tickloom.workspace import unique_name
 
 DEFAULT_TIMEOUT_SECONDS = 1800
-_CANCEL_EVERY_SECONDS = 0.1
 
 logger = logging.getLogger(__name__)
 
@@ -104,7 +100,7 @@ def _execute(
     """Run a report once and store its rows at ``path``, or discard them if there is none."""
     clock, rows, error = Stopwatch(), None, None
     try:
-        with _time_limit(spark, timeout):
+        with time_limit(spark, timeout):
             kept = Observation()
             result = report.build(table_scan(spark, table)).limit(report.kept_rows)
             writer = result.observe(kept, F.count("*").alias("rows")).write
@@ -124,32 +120,3 @@ def _execute(
         "error": error,
         "started_at": clock.started_at,
     }
-
-
-@contextmanager
-def _time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
-    """Cancel the Spark jobs that the block starts once ``seconds`` have passed."""
-    context, tag = spark.sparkContext, unique_name("limit")
-    finished, expired = threading.Event(), threading.Event()
-
-    def watch() -> None:
-        # An adaptive query is a series of jobs, so a single cancellation could fall between two.
-        wait = seconds
-        while not finished.wait(wait):
-            expired.set()
-            context.cancelJobsWithTag(tag)
-            wait = _CANCEL_EVERY_SECONDS
-
-    watcher = threading.Thread(target=watch, daemon=True)
-    context.addJobTag(tag)
-    watcher.start()
-    try:
-        yield
-    except Exception as failure:
-        if expired.is_set():
-            raise TimeoutError(f"Timed out after {seconds} seconds") from failure
-        raise
-    finally:
-        finished.set()
-        watcher.join()
-        context.removeJobTag(tag)

@@ -1,13 +1,20 @@
-"""What restartable jobs have in common: run ids, timing, and cutting work into commits."""
+"""What restartable jobs have in common: run ids, timing, time limits and work side by side."""
 
 import datetime as dt
+import threading
 import time
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 from tickloom.functions.times import NS_PER_US
+from tickloom.workspace import unique_name
+
+DEFAULT_CONCURRENCY = 4
+_CANCEL_EVERY_SECONDS = 0.05
 
 
 def new_run_id() -> int:
@@ -28,44 +35,54 @@ class Stopwatch:
         return time.perf_counter() - self._origin
 
 
-@dataclass(frozen=True)
-class Wave:
-    """Consecutive dates that are written in one commit, with the volume of each."""
-
-    days: dict[dt.date, int]
-
-    @property
-    def first(self) -> dt.date:
-        """The earliest date."""
-        return min(self.days)
-
-    @property
-    def last(self) -> dt.date:
-        """The latest date."""
-        return max(self.days)
-
-    @property
-    def volume(self) -> int:
-        """The volume of all the dates."""
-        return sum(self.days.values())
-
-    def covers(self) -> Column:
-        """Whether a row's ``event_date`` belongs to the wave."""
-        return F.col("event_date").between(self.first, self.last)
-
-
-def commit_waves(work: DataFrame, volume: str, limit: int) -> list[Wave]:
-    """Group the dates of ``work``, oldest first, into waves of at most ``limit`` in volume.
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable, concurrency: int) -> list:
+    """The results of ``work`` for the items, begun in order and at most ``concurrency`` at once.
 
-    A commit per day leaves a cluster idle between small days, and a single commit loses everything
-    in a stop. A day is never divided. Only one total per date is collected.
+    After an error no further item is begun; it is raised when those in flight have ended.
     """
-    waves: list[Wave] = []
-    room = 0
-    for date, amount in sorted(work.groupBy("event_date").agg(F.sum(volume)).collect()):
-        if not waves or amount > room:
-            waves.append(Wave({}))
-            room = limit
-        waves[-1].days[date] = amount
-        room -= amount
-    return waves
+    failed = threading.Event()
+
+    def attempt(item):
+        try:
+            return None if failed.is_set() else work(item)
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(concurrency) as pool:
+        # Each item gets its own copy of the caller's job properties, as it may add tags to them.
+        futures = [pool.submit(inheritable_thread_target(spark)(attempt), item) for item in items]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            failed.set()
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark jobs that the block starts once ``seconds`` have passed, and fail it."""
+    context, tag = spark.sparkContext, unique_name("limit")
+    finished, expired = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # An adaptive query is a series of jobs, so a single cancellation could fall between two.
+        wait = seconds
+        while not finished.wait(wait):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+            wait = _CANCEL_EVERY_SECONDS
+
+    watcher = threading.Thread(target=watch, daemon=True)
+    context.addJobTag(tag)
+    watcher.start()
+    try:
+        yield
+    except Exception:
+        if not expired.is_set():
+            raise
+    finally:
+        finished.set()
+        watcher.join()
+        context.removeJobTag(tag)
+    if expired.is_set():
+        raise TimeoutError(f"Timed out after {seconds} seconds")

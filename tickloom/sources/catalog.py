@@ -1,5 +1,7 @@
 """Tables that are addressed by name, in the session catalog or any configured one."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,27 @@ def create_trades_table(
         spark.catalog.recoverPartitions(table)
 
 
+def dated_parquet_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a plain Parquet table that is partitioned by ``event_date``, else none."""
+    facts = _describe(spark, table)
+    keys = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    plain = facts.get("Provider", "").lower() == "parquet" and "Num Buckets" not in facts
+    return facts["Location"] if plain and keys == ["event_date"] else None
+
+
+def add_date_partition(spark: SparkSession, table: str, date: str) -> str:
+    """Make sure that such a table has a partition for an ISO date, and return its folder."""
+    partition = f"PARTITION (event_date = '{dt.date.fromisoformat(date)}')"
+    spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {partition}", {"table": table})
+    return _describe(spark, table, partition)["Location"]
+
+
+def _describe(spark: SparkSession, table: str, partition: str = "") -> dict[str, str]:
+    """The first value under each heading of the description, which is the partition's own."""
+    rows = spark.sql(f"DESCRIBE EXTENDED IDENTIFIER(:table) {partition}", {"table": table}).collect()
+    return {row.col_name: row.data_type for row in reversed(rows)}
+
+
 def table_append(df: DataFrame, table: str, cluster: bool = True) -> None:
     """Append to an existing table, matching columns by name.
 

@@ -2,7 +2,8 @@
 
 import secrets
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.workspace import unique_name
 
@@ -21,6 +22,7 @@ class Folder:
     """A folder in which a job keeps tables and short notes about its progress."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path.rstrip("/")
         self._jvm = spark.sparkContext._jvm
         self._make_path = self._jvm.org.apache.hadoop.fs.Path
@@ -56,6 +58,24 @@ class Folder:
         finally:
             stream.close()
 
+    def add_note(self, name: str, text: str) -> None:
+        """Make a new note that no reader sees half written."""
+        draft = f"_{unique_name('draft')}"
+        self.write_note(draft, text)
+        self.move(draft, f"{self.path}/{name}")
+
+    def read_json_notes(self, schema: StructType) -> DataFrame:
+        """The notes ``*.json`` as a table, with a row for each of their lines."""
+        names = [self.path] if self.exists() else []
+        return self.spark.read.schema(schema).json(names, pathGlobFilter="*.json")
+
+    def move(self, name: str, destination: str) -> None:
+        """Rename the entry ``name``, or else the folder itself, to a path that is still free."""
+        target = self._make_path(destination)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
+            raise OSError(f"Cannot move {self._child(name).toString()} to {destination}")
+
     def _child(self, name: str):
         return self._make_path(f"{self.path}/{name}" if name else self.path)
 

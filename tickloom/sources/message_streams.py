@@ -10,6 +10,8 @@ from tickloom.schemas import MESSAGES
 # many batches, each of which saves progress.
 BYTES_PER_CORE = 256 * 2**20
 RECORDS_PER_CORE = 1_000_000
+# By default Spark silently skips files a week older than the newest, as moved files can well be.
+ANY_FILE_AGE = "36500d"
 
 
 def message_stream_scan(spark: SparkSession, source_format: str, **options: str) -> DataFrame:
@@ -27,8 +29,8 @@ def message_stream_scan(spark: SparkSession, source_format: str, **options: str)
 
 
 def file_stream(spark: SparkSession, source_format: str, **options: str) -> DataStreamReader:
-    """A reader of arriving files, with ``options`` and a limit on the size of a batch."""
-    reader = spark.readStream.format(source_format)
+    """A reader of arriving files of any age, with ``options`` and a limit on the size of a batch."""
+    reader = spark.readStream.format(source_format).option("maxFileAge", ANY_FILE_AGE)
     if "maxfilespertrigger" not in map(str.lower, options):
         reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     return reader.options(**options)

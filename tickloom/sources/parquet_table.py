@@ -34,8 +34,14 @@ class ParquetTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: Sequence[str],
+        rows_per_file: int | None = None,
     ):
+        self.rows_per_file = rows_per_file
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
@@ -54,6 +60,16 @@ class ParquetTable:
         values = rows.select(F.col(self.partition_by[0]).cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
+    def files(self) -> DataFrame:
+        """A row for each data file, with its ``path`` and its partition columns."""
+        reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+        listed = reader.load([self.path] if self._folder.exists() else [])
+        values = (
+            F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).cast(self.schema[name].dataType).alias(name)
+            for name in self.partition_by
+        )
+        return listed.select("path", *values)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only some partitions without listing the files of the others."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -89,46 +105,18 @@ class ParquetTable:
             self._folder.write_note(_REPLACEABLE, "")
         self.rewrite(None, lambda _: rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
-        """Insert ``rows`` in place of stored rows with equal keys, and return their partitions.
-
-        Keys never change partition. ``rows`` is computed only once, as the batch of a stateful
-        stream has to be.
-        """
-        self.recover()
-        if not self.partitions():
-            self.rewrite([], lambda no_rows: no_rows.unionByName(rows))
-            return self.partitions()
-        stage = StagingFolder(self.spark, f"{self.path}/{_STAGING}")
-        try:
-            rows.write.parquet(stage.path)
-            changed = self.spark.read.schema(self.schema).parquet(stage.path)
-            if partitions := self.partitions_of(changed):
-                self.replace_matching(changed.select(*keys), changed, partitions)
-            return partitions
-        finally:
-            stage.discard()
-
-    def replace_matching(
-        self, matching: DataFrame, rows: DataFrame, partitions: Collection[str]
+    def insert_new(
+        self, rows: DataFrame, keys: Sequence[str], time: str, suspects: DataFrame | None = None
     ) -> None:
-        """Within ``partitions``, drop the rows that equal one of ``matching``, and add ``rows``."""
-
-        def merge(stored: DataFrame) -> DataFrame:
-            kept = join_on(stored, matching, matching.columns, "left_anti")
-            return kept.unionByName(rows.select(*self.schema.names))
-
-        self.rewrite(partitions, merge)
-
-    def insert_new(self, rows: DataFrame, keys: Sequence[str], time: str) -> None:
         """Append one copy of each row whose keys the table lacks.
 
-        Copies are equal in every column, so the search reads only the keys, and only in the
-        partitions and the span of the column ``time`` that ``rows`` cover.
+        Only ``suspects``, by default all the rows, can be stored already. Copies are equal in every
+        column, so the search reads only the keys, and only in the partitions and the span of the
+        column ``time`` that the suspects cover.
         """
-        partitions, span = self.extent_of(rows, time)
-        if partitions:
-            stored = self.read(partitions).where(span).select(*keys)
+        if partitions := self.partitions_of(rows):
+            searched, span = self.extent_of(rows if suspects is None else suspects, time)
+            stored = self.read(searched).where(span).select(*keys)
             fresh = join_on(rows.select(*self.schema.names).distinct(), stored, keys, "left_anti")
             self.append(fresh, cluster=is_wide(partitions))
 
@@ -208,14 +196,15 @@ class ParquetTable:
         rows = rows.select(*self.schema.names)
         if cluster:
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.partitionBy(*self.partition_by)
+        limit = {"maxRecordsPerFile": self.rows_per_file} if self.rows_per_file else {}
+        return rows.write.options(**limit).partitionBy(*self.partition_by)
 
     def _no_rows(self) -> DataFrame:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return self.spark.range(1).where(F.lit(False)).select(*nulls)
 
     def _at(self, path: str) -> "ParquetTable":
-        return ParquetTable(self.spark, path, self.schema, self.partition_by)
+        return ParquetTable(self.spark, path, self.schema, self.partition_by, self.rows_per_file)
 
     def _path_of(self, partition: str) -> str:
         return f"{self.path}/{self._prefix}{partition}"

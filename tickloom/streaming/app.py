@@ -4,15 +4,18 @@ Spark runs a micro-batch again after a failure, so every sink here gives the sam
 handed the same batch twice.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.sources.parquet_table import ParquetTable, is_wide
-from tickloom.workspace import cached, is_local
+from tickloom.sources.dataset import records_frame
+from tickloom.sources.parquet_table import ParquetTable
+from tickloom.streaming.change_log import ChangeLog, Merge
+from tickloom.workspace import is_local
 
 BatchSink = Callable[[DataFrame, int], object]
 
@@ -43,11 +46,20 @@ class StreamApp:
         return ParquetTable(like.sparkSession, self.path(name), like.schema, partition_by)
 
     def run(self, stream: DataFrame, sink: BatchSink, mode: str = "append") -> None:
-        """Hand each micro-batch to ``sink``, from the saved progress on, and return on stopping."""
+        """Hand each micro-batch to ``sink``, from the saved progress on, and return on stopping.
+
+        When the time is up, the batch that the sink is working on is finished first.
+        """
+        busy = threading.Lock()
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with busy:
+                sink(batch, batch_id)
+
         writer = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", self.path("checkpoint"))
-            .foreachBatch(sink)
+            .foreachBatch(handle)
         )
         if self.follow:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
@@ -57,6 +69,8 @@ class StreamApp:
             query = writer.start()
         try:
             query.awaitTermination(self.run_seconds)
+            busy.acquire()
+            busy.release()
         finally:
             query.stop()
 
@@ -75,51 +89,24 @@ class StreamApp:
         self.run(aggregate, lambda batch, _: self.save(name, batch), "complete")
         return self.load(name, aggregate)
 
-    def keep_upserted(
-        self, name: str, aggregate: DataFrame, keys: Sequence[str], part: Column
-    ) -> DataFrame:
-        """Run an aggregation, upserting the groups that each batch changes into a table.
-
-        ``part`` partitions the table and must follow from the keys.
-        """
-        rows = aggregate.withColumn("part", part)
-        table = self.table(name, rows, "part")
-        self.run(rows, lambda batch, _: table.upsert(batch, keys), "update")
-        return table.settled().drop("part")
+    def keep_upserted(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Run an aggregation, storing the new value of each group that a batch changes."""
+        return self.keep_merged(name, aggregate, lambda batch: batch, keys, {}, "update")
 
-    def keep_distinct_summary(
+    def keep_merged(
         self,
         name: str,
-        facts: DataFrame,
-        period: str,
-        part: Column,
+        stream: DataFrame,
         summarise: Callable[[DataFrame], DataFrame],
+        keys: Sequence[str],
+        merges: Mapping[str, Merge],
+        mode: str = "append",
     ) -> DataFrame:
-        """Keep figures per ``period`` in which each fact counts once, however late a copy comes.
-
-        Deduplicating in the state store would hold every fact's key for ever. Instead the narrow
-        facts are appended to a table, and a batch sums up again the periods that it spans.
-        ``part`` partitions both tables and must follow from the period.
-        """
-        placed = facts.withColumn("part", part)
-        seen = self.table(f"{name}_facts", placed, "part")
-
-        def figures(rows: DataFrame) -> DataFrame:
-            return summarise(rows.distinct()).withColumn("part", part)
-
-        table = self.table(name, figures(seen.read([])), "part")
-
-        def refresh(batch: DataFrame, _: int) -> None:
-            with cached(batch) as arrived:
-                parts, span = seen.extent_of(arrived, period)
-                if not parts:
-                    return
-                seen.append(arrived, cluster=is_wide(parts))
-            fresh = figures(seen.read(parts).where(span))
-            table.rewrite(parts, lambda stored: stored.where(~span).unionByName(fresh))
-
-        self.run(placed, refresh)
-        return table.settled().drop("part")
+        """Sum up each batch by ``keys``, and keep the result of ``merges`` over all batches."""
+        no_rows = records_frame(stream.sparkSession, [], stream.schema)
+        log = ChangeLog(self.path(name), summarise(no_rows), keys, merges)
+        self.run(stream, lambda batch, batch_id: log.add(summarise(batch), batch_id), mode)
+        return log.read()
 
 
 @contextmanager

@@ -1,8 +1,8 @@
 """Stream jobs that land messages and files in tables, each exactly once.
 
 A redelivery may come at any distance, so no watermark could bound a state store of the keys seen.
-The target table is that memory instead: a batch adds only the rows that it does not yet hold,
-which also makes a repeated batch harmless.
+The target table is that memory instead. Offsets rise with arrival, so only a message at or below
+its partition's greatest offset so far can be in it, and only those are looked up.
 """
 
 from pyspark.sql import DataFrame
@@ -14,15 +14,18 @@ from tickloom.operators import delimited, feed
 from tickloom.operators.joins import attach
 from tickloom.operators.metering import message_size
 from tickloom.plans.load_target import BAD_LINES, loaded_trades_table, store_loads
-from tickloom.schemas import DATE, LONG, MESSAGE_KEY, MESSAGES, STRING, schema
+from tickloom.schemas import DATE, INT, LONG, MESSAGE_KEY, MESSAGES, STRING, schema
 from tickloom.sources import text_files
+from tickloom.sources.dataset import records_frame
 from tickloom.sources.message_streams import file_stream
 from tickloom.sources.parquet_table import ParquetTable
 from tickloom.streaming.app import StreamApp
+from tickloom.streaming.change_log import BatchNotes
 from tickloom.workspace import cached
 
 BAD_PAYLOADS = schema(*MESSAGES, verdict=STRING, record_date=DATE)
 BAD_ARRIVED_LINES = schema(*BAD_LINES, path=STRING, event_date=DATE, batch=LONG)
+_MARKS = schema(topic=STRING, partition_no=INT, mark=LONG)
 
 
 def archive_messages(app: StreamApp, messages: DataFrame) -> DataFrame:
@@ -30,9 +33,10 @@ def archive_messages(app: StreamApp, messages: DataFrame) -> DataFrame:
     dated = messages.withColumn("record_date", utc_date("record_ts"))
     archive = app.table("archive", dated, "record_date")
 
-    def land(batch: DataFrame, _: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
-            archive.insert_new(arrived, MESSAGE_KEY, "record_ts")
+            suspects = _maybe_stored(app, arrived, batch_id)
+            archive.insert_new(arrived, MESSAGE_KEY, "record_ts", suspects)
 
     app.run(dated, land)
     return archive.read()
@@ -68,16 +72,34 @@ def ingest_trades(app: StreamApp, messages: DataFrame) -> DataFrame:
     quarantine = ParquetTable(
         messages.sparkSession, app.path("quarantine"), BAD_PAYLOADS, ["record_date"]
     )
+    targets = ((trades, is_trade, "local_ts_ns"), (quarantine, ~is_trade, "record_ts"))
 
-    def land(batch: DataFrame, _: int) -> None:
+    def land(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as arrived:
-            trades.insert_new(arrived.where(is_trade), MESSAGE_KEY, "local_ts_ns")
-            quarantine.insert_new(arrived.where(~is_trade), MESSAGE_KEY, "record_ts")
+            suspects = _maybe_stored(app, arrived, batch_id)
+            for table, own, time in targets:
+                table.insert_new(arrived.where(own), MESSAGE_KEY, time, suspects.where(own))
 
     app.run(relevant, land)
     return trades.read()
 
 
+def _maybe_stored(app: StreamApp, arrived: DataFrame, batch_id: int) -> DataFrame:
+    """The messages that an earlier batch, or an earlier try of this one, may have stored.
+
+    The greatest offsets are noted before the batch writes anything, one for each partition.
+    """
+    spark, partition = arrived.sparkSession, ["topic", "partition_no"]
+    notes = BatchNotes(spark, app.path("offsets"))
+    tried = notes.read(batch_id)
+    marks = records_frame(spark, tried or notes.read(batch_id - 1) or [], _MARKS)
+    if tried is None:
+        seen = arrived.select(*partition, "msg_offset").union(marks)
+        greatest = seen.groupBy(*partition).agg(F.max("msg_offset").alias("mark")).collect()
+        notes.write(batch_id, [row.asDict() for row in greatest])
+    return attach(arrived, marks, partition).where(F.col("msg_offset") <= F.col("mark"))
+
+
 def load_arriving_files(app: StreamApp, inbox: str, files: DataFrame) -> DataFrame:
     """Load each text file that appears under ``inbox`` once, into ``trades`` and ``quarantine``.
 

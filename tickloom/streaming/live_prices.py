@@ -1,99 +1,99 @@
 """Stream jobs that keep price figures current, and take back what later rows overturn."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.keys import key_bucket
+from tickloom.functions.numbers import ratio_if_positive
 from tickloom.functions.times import MINUTE, period_start_of_ns
-from tickloom.functions.trades import BUY, SELL, side_quantity, vwap
-from tickloom.operators.feed import feed_trades, latest_feed_trades
-from tickloom.operators.joins import attach
+from tickloom.functions.trades import BUY, SELL, notional, side_quantity
+from tickloom.operators.feed import feed_trades, trade_version
+from tickloom.operators.joins import attach, join_on
 from tickloom.operators.reports import flag_anomalies
 from tickloom.schemas import TRADE_KEY
 from tickloom.streaming.app import StreamApp
-from tickloom.workspace import cached
+from tickloom.streaming.change_log import ChangeLog
 
 _MINUTE = ["symbol", "minute_start"]
+_SUMS = ("qty", "notional", "buy_qty", "sell_qty")
+# Amounts below this are summed as decimals, so that taking one back leaves no rounding error.
+_DECIMAL_BELOW = 1e12
+# The daily means are read for every batch, so their log is folded often.
+_FOLD_MEANS_EVERY = 4
 
 
 def track_minute_vwap(app: StreamApp, messages: DataFrame) -> DataFrame:
     """Keep ``minutes``: weighted price and bought and sold quantity per symbol and venue minute.
 
-    Only the last version of a trade counts, and a correction may move it to another minute. So all
-    versions are appended to a table, and each minute that a batch's trades are or were in is
-    summed again from the current versions. A minute that loses all its trades disappears.
+    Only the last version of a trade counts, and a correction may move it to another minute. The
+    state holds each trade's versions. A batch adds the new last version to its minute and takes the
+    earlier one out of its own, reading nothing stored. A minute without trades disappears.
     """
-    arriving = feed_trades(messages)
-    versions = app.table("versions", arriving, "event_date")
-    minutes = app.table("minutes", _minute_figures(versions.read([])), "event_date")
-
-    def refresh(batch: DataFrame, _: int) -> None:
-        with cached(latest_feed_trades(batch)) as arrived:
-            dates = versions.partitions_of(arrived)
-            if not dates:
-                return
-            first_of_their_dates = not dates & versions.partitions()
-            versions.append(arrived)
-            if first_of_their_dates:
-                minutes.rewrite(dates, lambda _: _minute_figures(arrived))
-                return
-            stored = _with_minute(versions.read(dates))
-            with cached(_distinct_where(stored, arrived, TRADE_KEY, _MINUTE)) as changed:
-                involved = _distinct_where(stored, changed, _MINUTE, TRADE_KEY)
-                current = latest_feed_trades(attach(stored, involved, TRADE_KEY, "left_semi"))
-                figures = _minute_figures(current).join(changed, _MINUTE, "left_semi")
-                minutes.replace_matching(changed, figures, dates)
-
-    app.run(arriving, refresh)
-    return minutes.settled().drop("event_date")
-
-
-def _distinct_where(
-    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """The distinct ``columns`` of the rows whose ``keys`` are among those of ``wanted``."""
-    return attach(rows, wanted.select(*keys), keys, "left_semi").select(*columns).distinct()
-
-
-def _with_minute(trades: DataFrame) -> DataFrame:
-    return trades.withColumn("minute_start", period_start_of_ns(F.col("exchange_ts_ns"), MINUTE))
+    now, versions = F.current_timestamp(), F.col("versions")
+    earlier = F.filter(versions, lambda seen: seen["batch_time"] != now)
+    changed = (
+        feed_trades(messages)
+        .select(*TRADE_KEY, F.struct(trade_version().alias("version"), now.alias("batch_time")).alias("seen"))
+        .groupBy(*TRADE_KEY)
+        .agg(F.collect_set("seen").alias("versions"))
+        .select(
+            "symbol",
+            F.array_max(versions["version"]).alias("current"),
+            F.array_max(earlier["version"]).alias("previous"),
+        )
+    )
+    sums = dict.fromkeys(["cnt", *_SUMS, *(f"{name}_rest" for name in _SUMS)], F.sum)
+    minutes = app.keep_merged("minutes", changed, _minute_changes, _MINUTE, sums, "update")
+    totals = {name: F.col(name).cast("double") + F.col(f"{name}_rest") for name in _SUMS}
+    vwap = ratio_if_positive(F.col("notional"), F.col("qty")).alias("vwap")
+    return (
+        minutes.where(F.col("cnt") > 0)
+        .withColumns(totals)
+        .select(*_MINUTE, "cnt", "qty", vwap, "buy_qty", "sell_qty")
+    )
 
 
-def _minute_figures(trades: DataFrame) -> DataFrame:
+def _minute_changes(changed: DataFrame) -> DataFrame:
+    """What replacing each ``previous`` version by the ``current`` one does to the minutes."""
+    signed = (
+        F.struct(F.col(name).alias("version"), F.lit(sign).alias("sign"))
+        for name, sign in (("current", 1), ("previous", -1))
+    )
+    amounts = dict(zip(_SUMS, (F.col("quantity"), notional(), *map(side_quantity, (BUY, SELL)))))
+    parts = (part for name, amount in amounts.items() for part in _exact_sum(name, amount * F.col("sign")))
     return (
-        _with_minute(trades)
-        .groupBy(*_MINUTE, "event_date")
-        .agg(
-            F.count("*").alias("cnt"),
-            F.sum("quantity").alias("qty"),
-            vwap().alias("vwap"),
-            F.sum(side_quantity(BUY)).alias("buy_qty"),
-            F.sum(side_quantity(SELL)).alias("sell_qty"),
-        )
+        changed.where(~F.col("current").eqNullSafe(F.col("previous")))
+        .select("symbol", F.inline(F.array(*signed)))
+        .where(F.col("version").isNotNull())
+        .select("symbol", "sign", "version.*")
+        .groupBy("symbol", period_start_of_ns(F.col("exchange_ts_ns"), MINUTE).alias("minute_start"))
+        .agg(F.sum("sign").alias("cnt"), *parts)
     )
 
 
-def track_price_anomalies(app: StreamApp, trades: DataFrame, symbol_buckets: int = 8) -> DataFrame:
+def _exact_sum(name: str, amount: Column) -> tuple[Column, Column]:
+    """Aggregates: what a decimal can hold of the amounts, and the rest as a double."""
+    decimal = F.when(F.abs(amount) < _DECIMAL_BELOW, amount).otherwise(0).cast("decimal(38, 18)")
+    return F.sum(decimal).alias(name), F.sum(amount - decimal.cast("double")).alias(f"{name}_rest")
+
+
+def track_price_anomalies(app: StreamApp, trades: DataFrame) -> DataFrame:
     """Keep ``alerts``: the symbol-days whose mean price lies far from its moving average.
 
     The state is a mean per symbol and day. A changed mean can raise or overturn alerts on later
-    days too, so both tables are bucketed by symbol, and a batch judges its buckets anew. The number
-    of buckets must stay the same for an application id.
+    days too, so a batch judges its symbols anew from their earliest changed day, and writes a
+    verdict for those days only.
     """
-    day, bucket = ["symbol", "event_date"], key_bucket(symbol_buckets, "symbol")
-    running_means = trades.groupBy(*day).agg(F.avg("price").alias("avg_p"), bucket.alias("bucket"))
-    means = app.table("daily_means", running_means, "bucket")
-
-    def judge(buckets: set[str]) -> DataFrame:
-        return flag_anomalies(means.read(buckets)).withColumn("bucket", bucket)
-
-    alerts = app.table("alerts", judge(set()), "bucket")
-
-    def refresh(batch: DataFrame, _: int) -> None:
-        if buckets := means.upsert(batch, day):
-            alerts.rewrite(buckets, lambda _: judge(buckets))
+    day = ["symbol", "event_date"]
+    running_means = trades.groupBy(*day).agg(F.avg("price").alias("avg_p"))
+    means = ChangeLog(app.path("daily_means"), running_means, day, fold_every=_FOLD_MEANS_EVERY)
+    alerts = ChangeLog(app.path("alerts"), flag_anomalies(means.read()), day)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        means.add(batch, batch_id)
+        changed = means.added_by(batch_id).groupBy("symbol").agg(F.min("event_date").alias("since"))
+        history = attach(means.read(), changed, ["symbol"])
+        judged = history.where(F.col("event_date") >= F.col("since")).select(*day)
+        alerts.add(join_on(judged, flag_anomalies(history), day, "left"), batch_id)
 
     app.run(running_means, refresh, "update")
-    return alerts.settled().drop("bucket")
+    return alerts.read().where(F.col("avg_p").isNotNull())

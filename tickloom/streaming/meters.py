@@ -1,20 +1,23 @@
 """Stream jobs that measure the traffic of raw topics. ``messages`` is a streaming frame."""
 
 import dataclasses
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numbers import BYTES_PER_MB
-from tickloom.functions.times import MINUTE, period_start, utc_date
+from tickloom.functions.times import MINUTE, period_start
 from tickloom.operators import feed, metering
+from tickloom.operators.joins import attach, join_on
 from tickloom.operators.metering import INTERVAL_SECONDS
 from tickloom.plans.runs import Stopwatch
+from tickloom.schemas import LONG, STRING, schema
+from tickloom.sources.dataset import records_frame
 from tickloom.streaming.app import StreamApp
-from tickloom.workspace import cached, unique_name
+from tickloom.streaming.change_log import BatchNotes, ChangeLog
+from tickloom.workspace import unique_name
 
 _INTERVAL = ["topic", "interval_start"]
+_CLOCKS = schema(topic=STRING, clock=LONG)
 
 
 def meter_intervals(
@@ -26,7 +29,7 @@ def meter_intervals(
     end, use :func:`meter_with_lateness_limit`.
     """
     intervals = metering.stream_interval_rates(messages, seconds)
-    return app.keep_upserted("intervals", intervals, _INTERVAL, utc_date("interval_start"))
+    return app.keep_upserted("intervals", intervals, _INTERVAL)
 
 
 def meter_throughput(
@@ -83,13 +86,14 @@ def meter_json(
 ) -> DataFrame:
     """Meter each topic while parsing every payload, and save and return the ``summary``.
 
-    It adds the payloads that parsed, and the ``field`` of the one sent last, or 0. Turning
-    ``parse`` off shows what the parsing costs. Every start takes a new application id, and so
-    replays the stream from the earliest offset.
+    It adds the payloads that parsed, and the ``field`` of the one sent last, or 0. Its rates are
+    by send time; ``consumption`` has them by the consumer's own clock, which ``parse`` affects.
+    Every start takes a new application id, and so replays the stream from the earliest offset.
     """
     app = dataclasses.replace(app, app_id=unique_name(app.app_id))
     unparsed = messages.withColumn(field, F.lit(None).cast("long"))
     parsed = feed.json_long_field(messages, field) if parse else unparsed
+    clock = Stopwatch()
     totals = app.keep_snapshot(
         "totals",
         parsed.groupBy("topic").agg(
@@ -98,6 +102,7 @@ def meter_json(
             feed.last_parsed(field).alias("last"),
         ),
     )
+    app.save("consumption", metering.stream_summary(totals, elapsed_seconds=clock.seconds))
     last_value = F.coalesce(F.col("last")[field], F.lit(0)).alias(f"last_{field}")
     parsing = totals.select("topic", "parsed", last_value)
     summary = metering.stream_summary(totals, ["topic"]).join(parsing, "topic")
@@ -105,85 +110,54 @@ def meter_json(
     return app.load("summary", summary)
 
 
-def meter_consumption(
-    app: StreamApp, messages: DataFrame, seconds: float = INTERVAL_SECONDS
-) -> DataFrame:
-    """How fast this start of the consumer reads each topic, per interval of its own clock.
-
-    A batch counts in the interval in which it was finished, so keep batches short with the source's
-    limit per trigger. Idle intervals have zeros, and the last one ends when the run does.
-    """
-    app = dataclasses.replace(app, app_id=unique_name(app.app_id))
-    clock = Stopwatch()
-
-    def stamped(counts: DataFrame, batch_id: int) -> DataFrame:
-        interval = F.lit(int(clock.seconds // seconds))
-        return counts.withColumns({"interval_no": interval, "batch": F.lit(batch_id).cast("long")})
-
-    batches = app.table("batches", stamped(metering.stream_totals(messages, ["topic"]), 0), "batch")
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        with cached(metering.stream_totals(batch, ["topic"])) as counts:
-            if counts.count():
-                batches.put(stamped(counts, batch_id))
-
-    app.run(messages, record)
-    return _consumption_rates(batches.read(), seconds, clock.seconds)
-
-
-def _consumption_rates(batches: DataFrame, seconds: float, run_seconds: float) -> DataFrame:
-    every_interval = F.sequence(F.lit(0), F.lit(math.ceil(run_seconds / seconds) - 1))
-    idle = batches.select("topic").distinct().withColumn("interval_no", F.explode(every_interval))
-    end = F.least((F.col("interval_no") + 1) * float(seconds), F.lit(run_seconds))
-    so_far = Window.partitionBy("topic").orderBy("interval_no")
-    return (
-        batches.unionByName(idle, allowMissingColumns=True)
-        .fillna(0)
-        .groupBy("topic", "interval_no")
-        .agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))
-        .withColumn("elapsed_seconds", end)
-        .withColumn("interval_seconds", end - F.col("interval_no") * float(seconds))
-        .withColumns(metering.rates(F.col("interval_seconds")))
-        .withColumn("total_messages", F.sum("messages").over(so_far))
-        .withColumn("total_mb", F.sum("bytes").over(so_far) / BYTES_PER_MB)
-    )
-
-
 def meter_with_lateness_limit(
     app: StreamApp,
     messages: DataFrame,
     lateness_seconds: int = 10 * MINUTE,
     seconds: int = INTERVAL_SECONDS,
 ) -> DataFrame:
-    """Meter intervals with bounded state, and account for the messages that came too late.
+    """Meter intervals that close, and account for the messages that came too late.
 
-    An interval is ``open`` until some message is ``lateness_seconds`` past its end. Then it is
-    ``closed``: its state is freed, and messages for it in later batches are dropped. Each topic
-    also has one ``too_late`` row, so its rows add up to all that it delivered.
+    An interval is ``open`` until a message of the same topic is ``lateness_seconds`` past its end.
+    Then it is ``closed``, and its messages in later batches go to the topic's one ``too_late`` row.
+    All the state is one clock per topic. A send time after the message's ``arrived_at``, or without
+    that column after the present, is a producer's error and does not move the clock.
     """
-    delay = lateness_seconds + seconds
-    # Spark counts dropped partial aggregates, not messages. So each message also counts under a
-    # null interval, which no watermark reaches; what the intervals lack of that came too late.
-    both = F.array(period_start("record_ts", seconds), F.lit(None))
-    counts = (
-        messages.withColumn("interval_start", F.explode(both))
-        .withWatermark("interval_start", f"{delay} seconds")
-        .groupBy(*_INTERVAL)
-        .agg(*metering.counters())
-    )
-    part = F.coalesce(utc_date("interval_start").cast("string"), F.lit("delivered"))
-    stored = app.keep_upserted("intervals", counts, _INTERVAL, part)
-
-    start = F.unix_seconds("interval_start")
-    newest = stored.agg(F.max(start)).scalar()
-    status = F.when(start + delay <= newest, "closed").otherwise("open")
-    intervals = stored.where(start.isNotNull()).select(
-        "topic", status.alias("status"), "interval_start", "messages", "bytes"
+    spark, start = messages.sparkSession, F.unix_seconds("interval_start")
+    arrival = F.col("arrived_at") if "arrived_at" in messages.columns else F.current_timestamp()
+    dated = messages.select(
+        "topic",
+        period_start("record_ts", seconds).alias("interval_start"),
+        metering.message_size().alias("bytes"),
+        F.when(F.col("record_ts") <= arrival, F.unix_seconds("record_ts")).alias("sent"),
     )
-    sign = F.when(start.isNull(), 1).otherwise(-1)
-    too_late = stored.groupBy("topic").agg(
-        F.lit("too_late").alias("status"),
-        *(F.sum(sign * F.col(name)).alias(name) for name in ("messages", "bytes")),
+    notes = BatchNotes(spark, app.path("clocks"))
+    closed = F.coalesce(start + seconds + lateness_seconds <= F.col("clock"), F.lit(False))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_INTERVAL).agg(
+            F.count("*").alias("messages"), F.sum("bytes").alias("bytes"), F.max("sent").alias("sent")
+        )
+
+    merges = {"messages": F.sum, "bytes": F.sum, "sent": F.max}
+    log = ChangeLog(app.path("intervals"), counted(dated), _INTERVAL, merges)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        before = records_frame(spark, notes.read(batch_id - 1) or [], _CLOCKS)
+        judged = attach(batch, before, ["topic"], "left")
+        log.add(counted(judged.withColumn("interval_start", F.when(~closed, F.col("interval_start")))), batch_id)
+        seen = log.added_by(batch_id).select("topic", "sent").union(before)
+        after = seen.groupBy("topic").agg(F.max("sent").alias("clock")).collect()
+        notes.write(batch_id, [row.asDict() for row in after])
+
+    app.run(dated, record)
+    stored = log.read()
+    clocks = stored.groupBy("topic").agg(F.max("sent").alias("clock"))
+    late = join_on(clocks, stored.where(start.isNull()), ["topic"], "left")
+    status = F.when(start.isNull(), "too_late").when(closed, "closed").otherwise("open")
+    return (
+        attach(stored.where(start.isNotNull()), clocks, ["topic"])
+        .withColumns(metering.rates(seconds))
+        .unionByName(late.fillna(0, ["messages", "bytes"]), allowMissingColumns=True)
+        .select("topic", status.alias("status"), "interval_start", "messages", "bytes", *metering.rates(1))
     )
-    rated = intervals.withColumns(metering.rates(seconds))
-    return rated.unionByName(too_late, allowMissingColumns=True)

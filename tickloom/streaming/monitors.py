@@ -6,21 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_fields
-from tickloom.functions.keys import key_bucket
 from tickloom.functions.numbers import BYTES_PER_GB
-from tickloom.functions.times import (
-    HOUR,
-    MINUTE,
-    delay_ms,
-    period_number,
-    period_start,
-    to_epoch_ns,
-    utc_date,
-)
+from tickloom.functions.times import HOUR, MINUTE, delay_ms, period_start, to_epoch_ns
 from tickloom.operators import feed, load_log, metering
-from tickloom.operators.joins import attach
+from tickloom.operators.joins import attach, size_in_bytes
 from tickloom.schemas import MESSAGE_KEY
 from tickloom.streaming.app import StreamApp
+from tickloom.streaming.change_log import first_sightings
 
 SLOW_MS = 1_000
 
@@ -31,23 +23,21 @@ _SHARE_MARGIN = 0.9
 
 
 def track_last_values(
-    app: StreamApp, messages: DataFrame, field: str = feed.TIME_MEMBER, buckets: int = 8
+    app: StreamApp, messages: DataFrame, field: str = feed.TIME_MEMBER
 ) -> DataFrame:
     """Keep ``last_values``: per topic and key, the ``field`` of the last message that parsed.
 
-    It is the last value, not the greatest. A null key is a key of its own. The table is cut into
-    ``buckets`` by key, a number that must stay the same for an application id.
+    It is the last value, not the greatest. A null key is a key of its own.
     """
     key = ["topic", "msg_key"]
-    latest = (
-        feed.json_long_field(messages, field)
-        .where(F.col(field).isNotNull())
-        .groupBy(*key)
-        .agg(feed.last_parsed(field).alias("last"))
-        .select(*key, F.col("last")[field].alias(f"last_{field}"), "last.*")
-        .drop(field)
-    )
-    return app.keep_upserted("last_values", latest, key, key_bucket(buckets, *key))
+    parsed = feed.json_long_field(messages, field).where(F.col(field).isNotNull())
+
+    def last_of(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*key).agg(feed.last_parsed(field).alias("last"))
+
+    narrow = parsed.drop("msg_value")
+    stored = app.keep_merged("last_values", narrow, last_of, key, {"last": F.max})
+    return stored.select(*key, F.col("last")[field].alias(f"last_{field}"), "last.*").drop(field)
 
 
 def track_feed_lag(app: StreamApp, messages: DataFrame, slow_ms: float = SLOW_MS) -> DataFrame:
@@ -67,13 +57,17 @@ def track_feed_lag(app: StreamApp, messages: DataFrame, slow_ms: float = SLOW_MS
             F.count("*").alias("messages"),
             F.count("lag_ms").alias("timed"),
             F.min("lag_ms").alias("min_lag_ms"),
-            F.avg("lag_ms").alias("avg_lag_ms"),
+            F.sum("lag_ms").alias("sum_lag_ms"),
             F.max("lag_ms").alias("max_lag_ms"),
             F.count_if(F.col("lag_ms") > slow_ms).alias("slow"),
         )
 
-    hour = period_number("minute_start", HOUR)
-    return app.keep_distinct_summary("lag", lags, "minute_start", hour, per_minute)
+    merges = dict.fromkeys(("messages", "timed", "sum_lag_ms", "slow"), F.sum)
+    merges |= {"min_lag_ms": F.min, "max_lag_ms": F.max}
+    key = ["topic", "minute_start"]
+    stored = app.keep_merged("lag", first_sightings(lags), per_minute, key, merges, "update")
+    mean = F.try_divide("sum_lag_ms", "timed")
+    return stored.withColumn("sum_lag_ms", mean).withColumnRenamed("sum_lag_ms", "avg_lag_ms")
 
 
 def track_idle_gaps(app: StreamApp, messages: DataFrame, seconds: int = MINUTE) -> DataFrame:
@@ -81,16 +75,20 @@ def track_idle_gaps(app: StreamApp, messages: DataFrame, seconds: int = MINUTE)
 
     Gaps are derived from the activity, so a late message splits or closes one by itself.
     """
-    key = ["topic", "msg_key", "period_start"]
-    activity = metering.key_activity(messages, seconds)
-    stored = app.keep_upserted("activity", activity, key, period_number("period_start", HOUR))
+    stored = app.keep_merged(
+        "activity",
+        messages.select("topic", "msg_key", "record_ts"),
+        lambda batch: metering.key_activity(batch, seconds),
+        ["topic", "msg_key", "period_start"],
+        {"first_ts": F.min, "last_ts": F.max},
+    )
     return metering.idle_gaps(stored, seconds)
 
 
 def track_size_quantiles(app: StreamApp, messages: DataFrame) -> DataFrame:
     """Keep ``sizes``: the median and tail of message size per topic and hour."""
     sizes = metering.size_quantiles(messages)
-    return app.keep_upserted("sizes", sizes, ["topic", "hour_start"], utc_date("hour_start"))
+    return app.keep_upserted("sizes", sizes, ["topic", "hour_start"])
 
 
 def track_heavy_keys(app: StreamApp, messages: DataFrame, share: float = 0.01) -> DataFrame:
@@ -135,20 +133,30 @@ def track_loads(app: StreamApp, receipts: DataFrame, load_runs: DataFrame) -> Da
         "seconds",
     )
     targets = load_runs.select("run_id", "table_name")
-    target_count = targets.count()
+    target_bytes = size_in_bytes(targets)
 
     def per_hour(attempts: DataFrame) -> DataFrame:
         return (
-            attach(attempts, targets, ["run_id"], "left", target_count)
+            attach(attempts, targets, ["run_id"], "left", target_bytes)
             .groupBy("table_name", "hour_start")
             .agg(
                 F.count_if(ok).alias("succeeded"),
                 F.count_if(~ok).alias("failed"),
-                (F.sum(load_log.loaded_bytes()) / BYTES_PER_GB).alias("loaded_gb"),
-                F.avg("seconds").alias("avg_seconds"),
+                F.sum(load_log.loaded_bytes()).alias("loaded_bytes"),
+                F.sum("seconds").alias("sum_seconds"),
                 F.max("seconds").alias("max_seconds"),
             )
         )
 
-    week = F.trunc(utc_date("hour_start"), "week")
-    return app.keep_distinct_summary("loads", ended, "hour_start", week, per_hour)
+    merges = dict.fromkeys(("succeeded", "failed", "loaded_bytes", "sum_seconds"), F.sum)
+    merges |= {"max_seconds": F.max}
+    key = ["table_name", "hour_start"]
+    stored = app.keep_merged("loads", first_sightings(ended), per_hour, key, merges, "update")
+    return stored.select(
+        *key,
+        "succeeded",
+        "failed",
+        (F.col("loaded_bytes") / BYTES_PER_GB).alias("loaded_gb"),
+        (F.col("sum_seconds") / (F.col("succeeded") + F.col("failed"))).alias("avg_seconds"),
+        "max_seconds",
+    )

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import metering
 from tickloom.sources.dataset import read_table, stream_table
-from tickloom.streaming import ingest, live_prices, meters, monitors
+from tickloom.streaming import consumption, ingest, live_prices, meters, monitors
 from tickloom.streaming.app import StreamApp
 from tickloom.workspace import new_folder
 
+CONSUME_SECONDS = 60
+# What a core reads well within one interval of the reports.
+_SHORT_BATCH_BYTES_PER_CORE = 32 * 2**20
+
 
 def stream_throughput_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message and byte rates of each topic every five seconds, with running totals."""
@@ -29,10 +33,15 @@ def stream_json_meter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_timed_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each topic is read, every five seconds for a minute or until it is consumed."""
-    app = StreamApp(new_folder(spark, "consumption"), run_seconds=60)
-    messages = stream_table(spark, data_dir, "messages", maxBytesPerTrigger=str(2**28))
-    return meters.meter_consumption(app, messages)
+    """How fast each topic is read, every five seconds for one minute."""
+    folder = new_folder(spark, "consumption")
+    app = StreamApp(folder, follow=True, run_seconds=CONSUME_SECONDS, trigger_seconds=0.5)
+    return consumption.meter_consumption(app, _in_short_batches(spark, data_dir)).reports
+
+
+def stream_parse_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the stream is read with and without parsing, by the consumer's own clock."""
+    return consumption.parse_cost(_app(spark, "parse_cost"), _in_short_batches(spark, data_dir))
 
 
 def stream_peak_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +110,8 @@ def _app(spark: SparkSession, name: str) -> StreamApp:
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "messages")
+
+
+def _in_short_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit = _SHORT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return stream_table(spark, data_dir, "messages", maxBytesPerTrigger=str(limit))
