@@ -144,7 +144,9 @@ def test_fill_logs_batches_and_a_longer_range_adds_only_its_new_days(spark, tabl
     "owner, step, on_call",
     [(Journal, "commit", 2), (Journal, "_finish", 2), (Folder, "move", 5), (Journal, "_leave", 2)],
 )
-def test_fill_keeps_finished_days_and_resumes(spark, table, folder, monkeypatch, owner, step, on_call):
+def test_fill_keeps_finished_days_and_resumes(
+    spark, table, folder, monkeypatch, owner, step, on_call
+):
     monkeypatch.setattr(fill, "ROWS_PER_TASK", 40_000)
     arguments = (spark, table, folder, DAY, 3, 70_000, 20_000)
     fail_once(monkeypatch, owner, step, on_call)

@@ -64,7 +64,9 @@ def test_few_rows_with_long_values_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     facts, long = spark.range(3), F.repeat(F.lit("x"), 20_000)
     for value in (long, F.struct(long), F.array(long), F.create_map(F.lit(1), long)):
-        assert "_salt" in plan_of(joins.attach(facts, spark.range(1).withColumn("v", value), ["id"]))
+        assert "_salt" in plan_of(
+            joins.attach(facts, spark.range(1).withColumn("v", value), ["id"])
+        )
 
 
 def test_salted_join_spreads_identical_copies(spark, monkeypatch, settings, many_ranges):

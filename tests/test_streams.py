@@ -28,7 +28,15 @@ from tickloom.plain_sql import statement
 from tickloom.schemas import FILE_FIELDS, MESSAGES, TRADE_FILES
 from tickloom.sources.dataset import read_table, stream_table
 from tickloom.sources.parquet_table import ParquetTable
-from tickloom.streaming import change_log, consumption, ingest, live_prices, meters, monitors, queries
+from tickloom.streaming import (
+    change_log,
+    consumption,
+    ingest,
+    live_prices,
+    meters,
+    monitors,
+    queries,
+)
 from tickloom.streaming.app import StreamApp
 
 ODD = samples.odd_tables()
@@ -185,7 +193,8 @@ def test_consumption_is_reported_while_files_arrive(feed, app):
     threading.Timer(4, arrive).start()
     reports, summary = consumption.meter_consumption(following, stream, 1)
     rates, total = reports.orderBy("interval_no").collect(), summary.first()
-    assert len(written_so_far) >= 2 and [row.interval_no for row in rates] == list(range(len(rates)))
+    assert len(written_so_far) >= 2
+    assert [row.interval_no for row in rates] == list(range(len(rates)))
     assert (rates[-1].total_messages, rates[-1].total_mb) == (6, 24 / 2**20)
     assert sum(row.interval_seconds for row in rates) == pytest.approx(rates[-1].elapsed_seconds)
     assert sum(row.msg_per_s * row.interval_seconds for row in rates) == pytest.approx(6)
@@ -195,7 +204,9 @@ def test_consumption_is_reported_while_files_arrive(feed, app):
 
 def test_parse_cost_counts_the_same_rows_in_both_runs(feed, app):
     stream = feed.add([message(0, {"transaction_ts": 1}), message(1, "{cut"), message(2, None)])
-    runs = consumption.parse_cost(app, stream).select("run_name", "bytes", "parsed", "reported_messages")
+    runs = consumption.parse_cost(app, stream).select(
+        "run_name", "bytes", "parsed", "reported_messages"
+    )
     assert sorted_rows(runs) == [("parsing", 25, 1, 3), ("raw", 25, None, 3)]
 
 

@@ -121,16 +121,29 @@ def test_trades_meet_the_quote_that_stood(check):
 
     quotes = [quote(0, 1, 1, 3), quote(1, 1, 9, 11), quote(2, 5, 19, 21), quote(3, 3, 7, 6)]
     quotes += [quote(1, 1, 9, 11), quote(4, 2, "1", 2), quote(5, 0, 1, 1, type="depth")]
-    rows = [trade(0, id=0), trade(1, 10.1, id=1), trade(1, 10.1, id=1), trade(4.999, 9.9, id=2, side="sell")]
-    rows += [trade(0, on=9, id=3, side="BUY"), trade(6, id=4, symbol=None), trade(id=5, exchange_ts_ns=None)]
+    rows = [
+        trade(0, id=0),
+        trade(1, 10.1, id=1),
+        trade(1, 10.1, id=1),
+        trade(4.999, 9.9, id=2, side="sell"),
+    ]
+    rows += [
+        trade(0, on=9, id=3, side="BUY"),
+        trade(6, id=4, symbol=None),
+        trade(id=5, exchange_ts_ns=None),
+    ]
     expected = [(0, None, None), (1, 9.0, 100.0), (1, 9.0, 100.0), (2, 9.0, 100.0), (3, 19.0, None)]
     expected += [(4, None, None), (5, None, None)]
     check("trade_quote_match", "id bid cost_bps", expected, trades=rows, messages=quotes)
 
 
 def test_top_symbols_share_the_whole_day(check):
-    rows = [trade(price=1.0, symbol=name) for name in "kjihgfedcba"] + [trade(price=9.0, symbol="z")]
-    expected = [(1, "z", 0.45)] + [(n + 2, name, 0.5 + n / 20) for n, name in enumerate("abcdefghi")]
+    rows = [trade(price=1.0, symbol=name) for name in "kjihgfedcba"] + [
+        trade(price=9.0, symbol="z")
+    ]
+    expected = [(1, "z", 0.45)] + [
+        (n + 2, name, 0.5 + n / 20) for n, name in enumerate("abcdefghi")
+    ]
     check("top_symbols_by_day", "day_rank symbol cumulative_share", expected, trades=rows)
 
 
@@ -158,7 +171,9 @@ def test_capture_delays_keep_negative_ones(check):
 
 def test_exact_symbol_stats(check):
     rows = [trade(), trade(), trade(on=1, quantity=-3.0), trade(id=2, exchange=None, quantity=4.0)]
-    check("symbol_stats_exact", "cnt distinct_ids distinct_trades q99", [(4, 2, 2, 4.0)], trades=rows)
+    check(
+        "symbol_stats_exact", "cnt distinct_ids distinct_trades q99", [(4, 2, 2, 4.0)], trades=rows
+    )
 
 
 def test_generation_profile(check):
@@ -171,7 +186,9 @@ def test_generation_profile(check):
 def test_reconciliation_counts_keys_within_the_span_of_the_feed(check):
     def stored(trade_id: int, second: int, price: float = 10.0) -> dict:
         time = trade_payload(trade_id, second)["transaction_ts"]
-        return trade(price=price, id=trade_id, exchange_ts_ns=time, event_date=samples.FEED_START.date())
+        return trade(
+            price=price, id=trade_id, exchange_ts_ns=time, event_date=samples.FEED_START.date()
+        )
 
     feed = [message(n, trade_payload(n, 10 * n)) for n in (1, 2, 3)]
     rows = [stored(1, 10), stored(1, 10, 5.0), stored(2, 20, 11.0), stored(4, 25), stored(5, 31)]
@@ -180,7 +197,9 @@ def test_reconciliation_counts_keys_within_the_span_of_the_feed(check):
 
 
 def test_offset_audit(check):
-    rows = [message(offset, "x", sent) for offset, sent in [(3, 10), (4, 10), (7, 4), (7, 4), (8, 9)]]
+    rows = [
+        message(offset, "x", sent) for offset, sent in [(3, 10), (4, 10), (7, 4), (7, 4), (8, 9)]
+    ]
     columns = "deliveries messages missing_offsets late_messages max_late_seconds"
     check("message_offset_audit", columns, [(5, 4, 2, 2, 6.0)], messages=rows)
 
@@ -199,7 +218,9 @@ def test_comparison_passes_over_runs_that_only_failed(check):
 
 
 def test_failures_are_grouped_by_pattern(check):
-    runs = [execution(1, n, 2.0, error=f"timeout after {n} s") for n in (10, 25)] + [execution(1, 3, 1.0)]
+    runs = [execution(1, n, 2.0, error=f"timeout after {n} s") for n in (10, 25)] + [
+        execution(1, 3, 1.0)
+    ]
     check("query_failure_reasons", "failures", [(2,)], query_runs=runs)
 
 
@@ -227,16 +248,25 @@ def test_load_summary_times_failures_but_counts_no_bytes_for_them(check):
 
 def test_scaling_is_against_the_lowest_level(check):
     expected = [(2, 0.5, 0.25, 1.0), (4, 0.0, 1.0, 4.0)]
-    check("load_concurrency_scaling", "concurrency failure_rate gb_per_s speedup", expected, load_log=LOADS)
+    check(
+        "load_concurrency_scaling",
+        "concurrency failure_rate gb_per_s speedup",
+        expected,
+        load_log=LOADS,
+    )
 
 
 def test_progress_breaks_ties_by_label(check):
     expected = [("a", 1, 0, 2), ("b", 2, 1, 2), ("c", 1, 1, None)]
-    check("load_progress", "label done succeeded total", expected, load_log=LOADS, load_runs=RUNS[:1])
+    check(
+        "load_progress", "label done succeeded total", expected, load_log=LOADS, load_runs=RUNS[:1]
+    )
 
 
 def test_day_status(check):
-    log = [*LOADS, attempt("d", 0, 1.0, "", event_date=day(1)), attempt("e", 0, 1.0, event_date=day(7))]
+    log = [
+        *LOADS, attempt("d", 0, 1.0, "", event_date=day(1)), attempt("e", 0, 1.0, event_date=day(7))
+    ]
     expected = [(day(0), 2, 3, "duplicated"), (day(1), 2, 1, "failed"), (day(2), 1, 0, "missing")]
     columns = "event_date planned_runs attempts status"
     check("backfill_day_status", columns, expected, load_log=log, load_runs=RUNS)
@@ -246,7 +276,9 @@ def test_a_load_is_not_in_flight_at_its_end(check):
     spans = [(-10, 20.0), (5, 5.0), (10, 1.0), (10, 1.0), (10, 0.0)]
     log = [attempt(str(n), *span) for n, span in enumerate(spans)]
     expected = [(at(-3_600), 1, 1, at(-10)), (at(0), 3, 2, at(5))]
-    check("load_overlap_peaks", "hour_start attempts peak_in_flight peak_at", expected, load_log=log)
+    check(
+        "load_overlap_peaks", "hour_start attempts peak_in_flight peak_at", expected, load_log=log
+    )
 
 
 def test_load_monitor_books_an_attempt_in_the_hour_of_its_end(check):
@@ -260,26 +292,58 @@ def test_write_progress_skips_missing_batches(check):
     common = {"run_id": 1, "event_date": DAY, "row_count": 4, "planned_rows": 16, "seconds": 0.5}
     log = [common | {"batch_idx": index} for index in (0, 2, 2)]
     expected = [(0, 4, 0.5, 0.25), (2, 8, 1.0, 0.5)]
-    check("write_progress", "batch_idx rows_written seconds_so_far share_done", expected, write_log=log)
+    check(
+        "write_progress",
+        "batch_idx rows_written seconds_so_far share_done",
+        expected,
+        write_log=log,
+    )
 
 
 def test_further_days_of_a_backfill_add_rows_but_no_ids(check):
     fields = "exchange,symbol,exchange_ts_ns,local_ts_ns,id,side,price,quantity"
-    file = {"file_id": 1, "csv_columns": fields, "sep": ",", "skip_header": 0, "start_date": DAY, "days": 3}
+    file = {
+        "file_id": 1,
+        "csv_columns": fields,
+        "sep": ",",
+        "skip_header": 0,
+        "start_date": DAY,
+        "days": 3,
+    }
     texts = ["x,AAA,,,1,,10,1", "x,AAA,,,2,,20,3", "x,AAA,,,3,,n/a,1"]
     lines = [{"file_id": 1, "line_no": n, "line": text} for n, text in enumerate(texts, 1)]
     columns = "cnt active_days distinct_ids qty vwap"
-    check("backfill_symbol_report", columns, [(6, 3, 2, 12.0, 17.5)], trade_files=[file], trade_lines=lines)
+    check(
+        "backfill_symbol_report",
+        columns,
+        [(6, 3, 2, 12.0, 17.5)],
+        trade_files=[file],
+        trade_lines=lines,
+    )
 
 
 def test_daily_report_compares_calendar_days_but_averages_rows(check):
     rows = [trade(quantity=2.0), trade(0, 20.0, 4.0, on=1, side="sell"), trade(0, 60.0, 2.0, on=3)]
-    expected = [(day(0), 1.0, None, 2, 10.0), (day(1), 0.0, 2.0, 1, 15.0), (day(3), 1.0, None, 3, 30.0)]
-    check("daily_symbol_report", "event_date buy_share qty_ratio volume_rank ma14", expected, trades=rows)
+    expected = [
+        (day(0), 1.0, None, 2, 10.0), (day(1), 0.0, 2.0, 1, 15.0), (day(3), 1.0, None, 3, 30.0)
+    ]
+    check(
+        "daily_symbol_report",
+        "event_date buy_share qty_ratio volume_rank ma14",
+        expected,
+        trades=rows,
+    )
 
 
 def test_dedup_keeps_the_latest_capture_and_each_keyless_row_once(check):
-    rows = [trade(0, 99.0), trade(1, 5.0), trade(on=1), trade(id=None), trade(id=None), trade(0, 7.0, id=None)]
+    rows = [
+        trade(0, 99.0),
+        trade(1, 5.0),
+        trade(on=1),
+        trade(id=None),
+        trade(id=None),
+        trade(0, 7.0, id=None),
+    ]
     expected = [(1, 5.0), (1, 10.0), (None, 10.0), (None, 7.0)]
     check("trade_dedup_rewrite", "id price", expected, trades=rows)
 
@@ -294,12 +358,16 @@ def test_peak_minutes_overlap_and_ties_go_to_the_earlier(check):
 
 def test_last_value_is_that_of_the_last_message_that_parses(check):
     payloads = [{"transaction_ts": 9}, {"transaction_ts": "3"}, "[]"]
-    rows = [message(n, payload, n) for n, payload in enumerate(payloads)] + [message(5, {}, key=None)]
+    rows = [message(n, payload, n) for n, payload in enumerate(payloads)] + [
+        message(5, {}, key=None)
+    ]
     expected = [(b"k", 3, 1), (None, 0, 5)]
     check("stream_last_value", "msg_key last_transaction_ts msg_offset", expected, messages=rows)
 
 
 def test_lag_counts_a_redelivery_once_and_keeps_negative_lags(check):
-    rows = [message(0, trade_payload(1, 0), 3), message(1, trade_payload(2, 5), 4), message(2, {}, 5)]
+    rows = [
+        message(0, trade_payload(1, 0), 3), message(1, trade_payload(2, 5), 4), message(2, {}, 5)
+    ]
     columns = "messages timed min_lag_ms avg_lag_ms slow"
     check("stream_feed_lag", columns, [(3, 2, -1_000.0, 1_000.0, 1)], messages=rows + rows[:1])

@@ -42,7 +42,7 @@ def with_unique_names(text: Column) -> Column:
 
 
 def with_plain_names(doc: Column) -> Column:
-    """A document of :func:`with_unique_names` with its own top-level names; the last repeat wins."""
+    """A document of :func:`with_unique_names` with plain top-level names; the last repeat wins."""
     entries = F.map_entries(F.try_variant_get(doc, "$[0]", "map<string, variant>"))
 
     def put(members: Column, entry: Column) -> Column:

@@ -72,7 +72,9 @@ def _bytes(value: Column, kind: DataType) -> Column:
         )
     if isinstance(kind, ArrayType):
         start = F.lit(0).cast("long")
-        length = F.aggregate(value, start, lambda total, item: total + _bytes(item, kind.elementType))
+        length = F.aggregate(
+            value, start, lambda total, item: total + _bytes(item, kind.elementType)
+        )
     elif isinstance(kind, (StringType, BinaryType)):
         length = F.octet_length(value)
     else:

@@ -18,6 +18,7 @@ from tickloom.operators.joins import attach
 from tickloom.operators.parsing import with_lenient_json
 from tickloom.operators.percentiles import interpolated_percentiles
 from tickloom.operators.running import running_sums
+from tickloom.workspace import pin
 
 ATTEMPT_KEY = ("run_id", "label")
 
@@ -106,7 +107,7 @@ def load_summary(loads: DataFrame, by: Sequence[str] = ("run_id", "concurrency")
     while the times cover failures too.
     """
     totals = interpolated_percentiles(
-        loads,
+        pin(loads.select(*by, "ok", "file_bytes", "started_at", "seconds")),
         "seconds",
         {"p95_seconds": 95},
         by,

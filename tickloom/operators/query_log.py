@@ -14,6 +14,7 @@ from tickloom.functions.numbers import ratio_if_positive
 from tickloom.functions.times import finish_time, seconds_between
 from tickloom.operators.percentiles import interpolated_percentiles
 from tickloom.operators.running import max_before
+from tickloom.workspace import pin
 
 ERROR_PREFIX = "ERROR: "
 ERROR_CHARACTERS = 200
@@ -41,7 +42,7 @@ def latency_summary(
     if not include_failed:
         executions = executions.where(~F.col("failed"))
     summary = interpolated_percentiles(
-        executions,
+        pin(executions),
         "seconds",
         {f"{name}_seconds": percentile for name, percentile in _LATENCY_PERCENTILES.items()},
         by,

@@ -60,8 +60,8 @@ class Backfill(FileLoader):
         self.runs = ParquetTable(spark, f"{folder}/runs", RUN_SUMMARIES, ["run_id"])
 
     def receipts(self) -> DataFrame:
-        """Every attempt to load a day, failed ones too."""
-        return self.journal.read().drop("submitted_at")
+        """Every attempt to load a day, failed ones too, but no labelled request in the folder."""
+        return self.journal.read().where(F.col("submitted_at").isNull()).drop("submitted_at")
 
     def loaded(self) -> DataFrame:
         """The loads that are done, with the rows and quantity that each stored."""
@@ -90,8 +90,8 @@ class Backfill(FileLoader):
             loads = missing.join(checked.checks, "file_id")
             errors = self.load_all(run_id, loads, checked, concurrency, timeout)
 
-        attempts = self.receipts().where(F.col("run_id") == run_id)
-        self.runs.put(load_summary(attempts.withColumnRenamed("load_bytes", "file_bytes"), ["run_id"]))
+        attempts = self.receipts().withColumnRenamed("load_bytes", "file_bytes")
+        self.runs.put(load_summary(attempts.where(F.col("run_id") == run_id), ["run_id"]))
         if errors:
             raise BackfillError(f"{len(errors)} loads failed") from errors[0]
         return run_id

@@ -48,7 +48,8 @@ class FolderTarget:
     def publish(self, stage: Folder, date: str, name: str) -> None:
         """Move the staged folder into place, unless that has been done."""
         if stage.exists():
-            stage.move("", f"{self.table.path}/event_date={date}/{self.table.partition_by[1]}={name}")
+            by_date, by_commit = self.table.partition_by
+            stage.move("", f"{self.table.path}/{by_date}={date}/{by_commit}={name}")
 
 
 class CatalogTarget:
@@ -76,7 +77,8 @@ class CatalogTarget:
             return
         day = F.lit(dt.date.fromisoformat(date))
         rows = self.spark.read.parquet(stage.path).withColumn("event_date", day)
-        stored = catalog.table_scan(self.spark, self.table).where(F.col("event_date") == day).count()
+        table = catalog.table_scan(self.spark, self.table)
+        stored = table.where(F.col("event_date") == day).count()
         if not stage.exists(_ROWS_BEFORE):
             stage.add_note(_ROWS_BEFORE, str(stored))
         added = stored - int(stage.read_note(_ROWS_BEFORE))

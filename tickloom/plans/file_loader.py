@@ -105,9 +105,12 @@ class FileLoader:
         fields = load.asDict() | {"loaded_rows": 0, "quantity_sum": 0.0}
         written, rows = Observation(), None
         if fields.pop("good_rows"):
-            figures = F.count("*").alias("loaded_rows"), sum_or_zero("quantity").alias("quantity_sum")
             labelled = files.rows_of(load.file_id).withColumn("label", F.lit(load.label))
-            rows = labelled.observe(written, *figures)
+            rows = labelled.observe(
+                written,
+                F.count("*").alias("loaded_rows"),
+                sum_or_zero("quantity").alias("quantity_sum"),
+            )
 
         def details() -> dict:
             return fields if rows is None else fields | written.get
@@ -115,6 +118,7 @@ class FileLoader:
         try:
             self.journal.commit(name, load.event_date, rows, details, timeout)
         except Exception as error:
-            self.journal.record_failure(name, fields | {"error": str(error)[:ERROR_CHARACTERS]}, clock)
+            fields["error"] = str(error)[:ERROR_CHARACTERS]
+            self.journal.record_failure(name, fields, clock)
             return None if self.journal.has(name) else error
         return None

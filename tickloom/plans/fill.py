@@ -69,8 +69,9 @@ class Fill:
 
     def batches(self) -> DataFrame:
         """The batches that are stored, each with the measured ``day_seconds`` of its commit."""
-        days = self.days.read().select("run_id", "event_date", F.col("seconds").alias("day_seconds"))
-        return self._plans.read().join(days, ["run_id", "event_date"])
+        commit = ["run_id", "event_date"]
+        days = self.days.read().select(*commit, F.col("seconds").alias("day_seconds"))
+        return self._plans.read().join(days, commit)
 
     def run(self, requests: DataFrame, concurrency: int = DEFAULT_CONCURRENCY) -> FillTotals:
         """Append the days of ``requests`` that are not yet logged, ``concurrency`` at a time.
@@ -91,7 +92,8 @@ class Fill:
         sizes = F.count("*").alias("batches"), F.sum("row_count").alias("rows_written")
         days = sorted(plan.groupBy("event_date").agg(*sizes).collect())
         tasks = max(map(self._tasks, days), default=1)
-        trades = draw_trades(batched_ids(plan, lambda chunks: chunks.repartition(tasks)), self.market)
+        ids = batched_ids(plan, lambda chunks: chunks.repartition(tasks))
+        trades = draw_trades(ids, self.market)
 
         def write(day: Row) -> None:
             rows = trades.where(F.col("event_date") == day.event_date).coalesce(self._tasks(day))
@@ -117,7 +119,8 @@ class Fill:
             self._notes.add_note(_MARKET, repr(self.market))
         elif self._notes.read_note(_MARKET) != repr(self.market):
             raise SettingsChangedError("The log belongs to another seed or market")
-        logged = self.batches().select("request_id", F.struct("planned_rows", "batch_size").alias("was"))
+        was = F.struct("planned_rows", "batch_size").alias("was")
+        logged = self.batches().select("request_id", was)
         sizes = F.struct(F.col("records_per_day").alias("planned_rows"), "batch_size")
         changed = requests.join(logged.distinct(), "request_id").where(F.col("was") != sizes)
         if request := changed.first():

@@ -29,7 +29,8 @@ def build_table(
     beside what was reported for it.
     """
     spark, clock = files.sparkSession, Stopwatch()
-    fill, backfill = Fill(spark, table, f"{folder}/fill"), Backfill(spark, f"{folder}/loads", table=table)
+    fill = Fill(spark, table, f"{folder}/fill")
+    backfill = Backfill(spark, f"{folder}/loads", table=table)
     generated = fill.run(requests, concurrency).rows
     run_id = backfill.run(files, lines, concurrency, timeout)
     receipts = backfill.receipts().where(F.col("run_id") == run_id)

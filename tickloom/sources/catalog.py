@@ -52,8 +52,8 @@ def add_date_partition(spark: SparkSession, table: str, date: str) -> str:
 
 def _describe(spark: SparkSession, table: str, partition: str = "") -> dict[str, str]:
     """The first value under each heading of the description, which is the partition's own."""
-    rows = spark.sql(f"DESCRIBE EXTENDED IDENTIFIER(:table) {partition}", {"table": table}).collect()
-    return {row.col_name: row.data_type for row in reversed(rows)}
+    described = spark.sql(f"DESCRIBE EXTENDED IDENTIFIER(:table) {partition}", {"table": table})
+    return {row.col_name: row.data_type for row in reversed(described.collect())}
 
 
 def table_append(df: DataFrame, table: str, cluster: bool = True) -> None:

@@ -29,7 +29,7 @@ def message_stream_scan(spark: SparkSession, source_format: str, **options: str)
 
 
 def file_stream(spark: SparkSession, source_format: str, **options: str) -> DataStreamReader:
-    """A reader of arriving files of any age, with ``options`` and a limit on the size of a batch."""
+    """A reader of arriving files of any age, with ``options`` and a limit on a batch's size."""
     reader = spark.readStream.format(source_format).option("maxFileAge", ANY_FILE_AGE)
     if "maxfilespertrigger" not in map(str.lower, options):
         reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)

@@ -64,11 +64,12 @@ class ParquetTable:
         """A row for each data file, with its ``path`` and its partition columns."""
         reader = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
         listed = reader.load([self.path] if self._folder.exists() else [])
-        values = (
-            F.regexp_extract("path", f".*/{name}=([^/]*)/", 1).cast(self.schema[name].dataType).alias(name)
-            for name in self.partition_by
-        )
-        return listed.select("path", *values)
+        values = {
+            field.name: F.regexp_extract("path", f".*/{field.name}=(.*?)/", 1).cast(field.dataType)
+            for field in self.schema
+            if field.name in self.partition_by
+        }
+        return listed.select("path").withColumns(values)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or only some partitions without listing the files of the others."""

@@ -36,7 +36,8 @@ class ChangeLog:
         fold_every: int | None = None,
     ):
         self.keys, self.fold_every = list(keys), fold_every or FOLD_EVERY
-        self._merges = {name: latest for name in like.columns if name not in keys} | dict(merges or {})
+        self._merges = {name: latest for name in like.columns if name not in keys}
+        self._merges.update(merges or {})
         columns = _tagged(like, 0, "recent").schema
         self._table = ParquetTable(like.sparkSession, path, columns, ["part"])
 

@@ -34,6 +34,7 @@ REPORTS = schema(
     total_mb=DOUBLE,
 )
 _TOTALS = schema(messages=LONG, bytes=LONG, parsed=LONG)
+_SUMMARY = ("messages", "bytes", "avg_size", "parsed", "elapsed_seconds", "msg_per_s", "mb_per_s")
 
 logger = logging.getLogger(__name__)
 
@@ -91,7 +92,8 @@ class Reporter:
             new = total - self._reported[topic]
             rates = new["messages"] / seconds, new["bytes"] / BYTES_PER_MB / seconds
             so_far = total["messages"], total["bytes"] / BYTES_PER_MB
-            values = topic, self._intervals, new["messages"], new["bytes"], now, seconds, *rates, *so_far
+            counts = new["messages"], new["bytes"]
+            values = topic, self._intervals, *counts, now, seconds, *rates, *so_far
             lines.append(json.dumps(dict(zip(REPORTS.names, values))))
             logger.info("%s", lines[-1])
         self.folder.add_note(f"{self._intervals:08}.json", "\n".join(lines))
@@ -140,7 +142,7 @@ def parse_cost(app: StreamApp, messages: DataFrame) -> DataFrame:
         reports, summary = meter_consumption(app, messages, parse=parse)
         return summary.select(
             F.lit(name).alias("run_name"),
-            *("messages", "bytes", "avg_size", "parsed", "elapsed_seconds", "msg_per_s", "mb_per_s"),
+            *_SUMMARY,
             reports.agg(sum_or_zero("messages")).scalar().alias("reported_messages"),
         )
 

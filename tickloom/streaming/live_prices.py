@@ -29,10 +29,11 @@ def track_minute_vwap(app: StreamApp, messages: DataFrame) -> DataFrame:
     earlier one out of its own, reading nothing stored. A minute without trades disappears.
     """
     now, versions = F.current_timestamp(), F.col("versions")
+    sighting = F.struct(trade_version().alias("version"), now.alias("batch_time"))
     earlier = F.filter(versions, lambda seen: seen["batch_time"] != now)
     changed = (
         feed_trades(messages)
-        .select(*TRADE_KEY, F.struct(trade_version().alias("version"), now.alias("batch_time")).alias("seen"))
+        .select(*TRADE_KEY, sighting.alias("seen"))
         .groupBy(*TRADE_KEY)
         .agg(F.collect_set("seen").alias("versions"))
         .select(
@@ -59,13 +60,14 @@ def _minute_changes(changed: DataFrame) -> DataFrame:
         for name, sign in (("current", 1), ("previous", -1))
     )
     amounts = dict(zip(_SUMS, (F.col("quantity"), notional(), *map(side_quantity, (BUY, SELL)))))
-    parts = (part for name, amount in amounts.items() for part in _exact_sum(name, amount * F.col("sign")))
+    parts = (part for name in _SUMS for part in _exact_sum(name, amounts[name] * F.col("sign")))
+    minute = period_start_of_ns(F.col("exchange_ts_ns"), MINUTE).alias("minute_start")
     return (
         changed.where(~F.col("current").eqNullSafe(F.col("previous")))
         .select("symbol", F.inline(F.array(*signed)))
         .where(F.col("version").isNotNull())
         .select("symbol", "sign", "version.*")
-        .groupBy("symbol", period_start_of_ns(F.col("exchange_ts_ns"), MINUTE).alias("minute_start"))
+        .groupBy("symbol", minute)
         .agg(F.sum("sign").alias("cnt"), *parts)
     )
 

@@ -136,7 +136,9 @@ def meter_with_lateness_limit(
 
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_INTERVAL).agg(
-            F.count("*").alias("messages"), F.sum("bytes").alias("bytes"), F.max("sent").alias("sent")
+            F.count("*").alias("messages"),
+            F.sum("bytes").alias("bytes"),
+            F.max("sent").alias("sent"),
         )
 
     merges = {"messages": F.sum, "bytes": F.sum, "sent": F.max}
@@ -144,8 +146,9 @@ def meter_with_lateness_limit(
 
     def record(batch: DataFrame, batch_id: int) -> None:
         before = records_frame(spark, notes.read(batch_id - 1) or [], _CLOCKS)
-        judged = attach(batch, before, ["topic"], "left")
-        log.add(counted(judged.withColumn("interval_start", F.when(~closed, F.col("interval_start")))), batch_id)
+        if_open = F.when(~closed, F.col("interval_start"))
+        judged = attach(batch, before, ["topic"], "left").withColumn("interval_start", if_open)
+        log.add(counted(judged), batch_id)
         seen = log.added_by(batch_id).select("topic", "sent").union(before)
         after = seen.groupBy("topic").agg(F.max("sent").alias("clock")).collect()
         notes.write(batch_id, [row.asDict() for row in after])
@@ -159,5 +162,6 @@ def meter_with_lateness_limit(
         attach(stored.where(start.isNotNull()), clocks, ["topic"])
         .withColumns(metering.rates(seconds))
         .unionByName(late.fillna(0, ["messages", "bytes"]), allowMissingColumns=True)
-        .select("topic", status.alias("status"), "interval_start", "messages", "bytes", *metering.rates(1))
+        .withColumn("status", status)
+        .select("topic", "status", "interval_start", "messages", "bytes", "msg_per_s", "mb_per_s")
     )
