@@ -23,7 +23,9 @@ def junk(seed: int) -> str:
 def held_out_rates(spark, query, label: str) -> tuple[float, float]:
     """The shares of held-out ones and zeros that are predicted right."""
     data_dir = dataset("sf0.1")
-    tested = query(spark, data_dir).where("held_out").join(read(spark, data_dir, "labels"), "doc_id")
+    tested = query(spark, data_dir).where("held_out").join(
+        read(spark, data_dir, "labels"), "doc_id"
+    )
     rates = dict(rows_of(tested.groupBy(label).agg(F.avg("predicted"))))
     return rates[1], 1 - rates[0]
 

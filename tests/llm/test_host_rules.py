@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents, odd_rows, prose, split_words
-from tests.support import sorted_rows
+from tests.support import rows_of, sorted_rows
 from tickloom.llm.host_rules import apply_host_rules, beta_prior
 from tickloom.llm.tables import read
 
@@ -31,7 +31,7 @@ def counted(text: str | None) -> tuple:
 
 
 def test_figures_equal_a_plain_count(spark, standard_dir):
-    rows = [tuple(row) for row in read(spark, standard_dir, "documents").select("doc_id", "text").collect()]
+    rows = rows_of(read(spark, standard_dir, "documents").select("doc_id", "text"))
     half_repeated = " ".join([prose(1, 15), prose(2, 30), prose(1, 15)])
     rows += [*odd_rows(), (910, "a a a a"), (911, "a b\r\na b\n \n \na b\r"), (912, half_repeated)]
     actual = apply_host_rules(documents(spark, rows)).select("doc_id", *FIGURES)
@@ -40,7 +40,9 @@ def test_figures_equal_a_plain_count(spark, standard_dir):
 
 def test_verdicts_follow_the_shrunk_rate(spark):
     strewn = prose(0).replace(" ", "## ")
-    hosts = {"https://www.Spam.example/a": (5, 95), "good.example": (400, 1), "tiny.example": (0, 1)}
+    hosts = {
+        "https://www.Spam.example/a": (5, 95), "good.example": (400, 1), "tiny.example": (0, 1)
+    }
     hosts |= {f"plain{n}.example": (16 + n, 4) for n in range(8)} | {None: (1, 1)}
     rows = [
         (source, text)

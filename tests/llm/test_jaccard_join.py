@@ -75,9 +75,10 @@ def test_families_in_one_task_or_split_over_many(spark, monkeypatch, task_sets):
 def test_voronoi_cells_split_a_region_of_separate_clusters_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TASK_SETS", 40)
     sets = clusters(seed=1, count=4)
-    schema = "region long, side int, key long, size long, copies long, shingles array<long>, earlier array<long>"
+    schema = "region long, side int, key long, size long, copies long"
+    schema += ", shingles array<long>, earlier array<long>"
     members = [(0, 0, key, len(own), 1, list(own), []) for key, own in enumerate(sets)]
-    links = jaccard_join._join_regions(spark.createDataFrame(members, schema).coalesce(2), 90)
+    links = jaccard_join.join_regions(spark.createDataFrame(members, schema).coalesce(2), 90)
     counts = dict(rows_of(links.groupBy("key").sum("links")))
     assert [counts.get(key, 0) for key in range(len(sets))] == all_pairs(sets, 90)[1]
 

@@ -28,7 +28,11 @@ CASES = [
     (BINARY + SOURCE, [], "unknown"),
     (MIT, ["MIT"], "permissive"),
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"], "copyleft"),
+    (
+        "This work is licensed under the GNU General Public License, version 3.",
+        ["GPL-3.0"],
+        "copyleft",
+    ),
     ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"], "copyleft"),
     ("LICENCED UNDER THE APACHE LICENCE, V2.0", ["Apache-2.0"], "permissive"),
     ("a | b |\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),

@@ -71,7 +71,12 @@ def test_second_pass():
 @pytest.mark.parametrize("count", [0, 4])
 def test_null_repeated_and_very_long_pages(spark, tmp_path, count):
     long = "\n\n".join(prose(n) for n in range(2_000))
-    rows = [(1, None, None), (None, "u", "<p>a"), (None, "u", "<p>a"), (2, "u", long.replace("\n\n", "<p>"))]
+    rows = [
+        (1, None, None),
+        (None, "u", "<p>a"),
+        (None, "u", "<p>a"),
+        (2, "u", long.replace("\n\n", "<p>")),
+    ]
     table = spark.createDataFrame(rows[:count], "page_id long, url string, html string")
     table.withColumn("text", table.url).write.parquet(f"{tmp_path}/pages.parquet")
     texts = sorted(row.text for row in queries.page_main_text(spark, str(tmp_path)).collect())

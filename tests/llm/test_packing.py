@@ -32,7 +32,9 @@ def test_every_token_comes_back_from_the_sequences(spark, tokenizer, monkeypatch
     rows = [(n, prose(n, 5 + n % 90)) for n in range(500)] + odd_rows() + [(950, "x" * 30_000)]
     docs, costs = documents(spark, rows), training_costs((64, 256, 512), 32, 4_096)
     placements = pack_documents(docs, tokenizer, costs).persist()
-    sequences = {row.sequence_id: row for row in fill_sequences(docs, placements, tokenizer).collect()}
+    sequences = {
+        row.sequence_id: row for row in fill_sequences(docs, placements, tokenizer).collect()
+    }
     pieces = placements.collect()
     placements.unpersist()
 

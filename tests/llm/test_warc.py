@@ -1,4 +1,4 @@
-"""Archives: a round trip, and ranges cut at every kind of place. Damage is made up for the tests."""
+"""Archives: a round trip, and ranges cut anywhere. Damage is made up for the tests."""
 
 import base64
 import gzip

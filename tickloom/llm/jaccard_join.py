@@ -61,11 +61,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
         .where(~F.col("first") | (F.col("count") > 1))
     )
     repeated = filter_by_key(docs, linked.where("first"), "left_semi")
-    return filter_by_key(docs, linked, "left_anti").union(repeated.dropDuplicates(["doc_id", "text"]))
+    once = repeated.dropDuplicates(["doc_id", "text"])
+    return filter_by_key(docs, linked, "left_anti").union(once)
 
 
 def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each row with the size of its set and, if it has links, their number and its group's first."""
+    """Each row with its set's size and, if it has links, their number and its group's first."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive, and percent lie between 1 and 100")
     summary = set_summary("text", width).alias("set")
@@ -81,7 +82,8 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
     )
     total = sets.agg(F.sum("size")).first()[0] or 0
-    links = pin(_join_regions(_elect_regions(shared_shingles(docs, width, total), sets, percent), percent))
+    members = _elect_regions(shared_shingles(docs, width, total), sets, percent)
+    links = pin(join_regions(members, percent))
 
     edges = links.where(F.col("key") != F.col("root")).toDF("node", "parent", "links")
     roots = least_reachable(edges).toDF("key", "root")
@@ -128,7 +130,7 @@ def _elect_regions(shared: DataFrame, sets: DataFrame, percent: int) -> DataFram
     )
 
 
-def _join_regions(members: DataFrame, percent: int) -> DataFrame:
+def join_regions(members: DataFrame, percent: int) -> DataFrame:
     """Split the regions that are too large for a task until none is, and join each."""
     load = F.sum(1 / TASK_SETS + F.size("shingles") / TASK_SHINGLES).alias("load")
     fitting = []
@@ -139,7 +141,8 @@ def _join_regions(members: DataFrame, percent: int) -> DataFrame:
             break
         fitting.append(attach(members, large, ["region"], "left_anti"))
         placed = pin(_in_voronoi_cells(attach(members, large, ["region"]), percent, depth))
-        wide = (F.avg(F.size("windows") / F.col("cells")) >= WIDE_WINDOWS) | F.lit(depth == MAX_DEPTH)
+        in_windows = F.avg(F.size("windows") / F.col("cells"))
+        wide = (in_windows >= WIDE_WINDOWS) | F.lit(depth == MAX_DEPTH)
         judged = attach(placed, pin(placed.groupBy("region").agg(wide.alias("wide"))), ["region"])
         fitting.append(_in_tiles(judged.where("wide")))
         members = _parts(judged.where(~F.col("wide")), F.col("home"), F.col("windows"))

@@ -1,8 +1,8 @@
 """Recognising licences by their sentences, after German, Manabe and Inoue (2010).
 
 A text is cut into sentences. Those with a legal keyword are normalised and mapped to the identifier
-of a known licence sentence, or to ``UNKNOWN``. Ordered rules then match the sequence of identifiers,
-and each rule uses up what it matches. It is one projection of built-in functions, with no shuffle.
+of a known licence sentence, or to ``UNKNOWN``. Ordered rules then match the sequence of those, and
+each rule uses up what it matches. It is one projection of built-in functions, with no shuffle.
 """
 
 from functools import reduce
@@ -34,7 +34,10 @@ NORMAL_FORM = (
     (r"\bshare alike\b", "sharealike"),
 )
 
-_UNDER = r"\b(?:under|subject to|governed by|license(?: is| identifier)?) (?:the terms of )?(?:the |an? )?"
+_UNDER = (
+    r"\b(?:under|subject to|governed by|license(?: is| identifier)?) "
+    r"(?:the terms of )?(?:the |an? )?"
+)
 _GNU = _UNDER + r"(?:gnu )?"
 _CC = r"\b(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = " (?:nc|noncommercial)", " (?:sa|sharealike)", r" (?:nd|no ?deriv\w*)"
@@ -42,10 +45,10 @@ _VERSION = r"\b.{0,80}?\b"
 
 # The known sentences by identifier, as patterns over the normal form. The first match counts.
 SENTENCES = {
-    "denial": r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available) under",
+    "denial": r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|distributed) under",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "above copyright notice and this permission notice shall be included",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
@@ -86,7 +89,11 @@ CC_VERSION = r"\b(?:cc|creative commons)[a-z ]{0,60} ?([1-4]\.[05])\b"
 # The rules in order: a licence, its kind of terms, and the identifiers that must follow each other.
 # "$1" in a name stands for the version that the sentence gives.
 RULES = (
-    ("BSD-4-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement"),
+    (
+        "BSD-4-Clause",
+        "permissive",
+        "bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement",
+    ),
     ("BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorsement"),
     ("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary"),
     ("MIT", "permissive", "mit_grant mit_notice"),
@@ -185,7 +192,9 @@ def _identify(sentence: Column) -> Column:
     def identifier(name: str) -> Column:
         return F.concat_ws("-", F.lit(name), number) if name.startswith("cc_by") else F.lit(name)
 
-    known = (F.when(sentence.rlike(pattern), identifier(name)) for name, pattern in SENTENCES.items())
+    known = (
+        F.when(sentence.rlike(pattern), identifier(name)) for name, pattern in SENTENCES.items()
+    )
     legal = F.when(sentence.rlike(LEGAL), "UNKNOWN")
     return F.array_compact(
         F.array(F.coalesce(*known, legal), F.when(sentence.rlike(OR_LATER), "later"))

@@ -74,7 +74,7 @@ def pack_documents(
 
 
 def fill_sequences(docs: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The sequences of ``placements``: ``input_ids``, padded with end tokens, and the boundaries."""
+    """The sequences of ``placements``: ``input_ids``, padded with end tokens, and boundaries."""
     piece_length = placements.agg(F.max("n_tokens")).first()[0] or 1
     distinct = docs.select(row_key(docs).alias("row_key"), "text").dropDuplicates(["row_key"])
     starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(piece_length))

@@ -82,7 +82,8 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's licences and their strictest terms, with lists joined by commas."""
     found = scan_licences(read(spark, sf_dir, "documents"))
-    return found.withColumns({name: F.array_join(name, ",") for name in ("licences", "sentence_ids")})
+    lists = ("licences", "sentence_ids")
+    return found.withColumns({name: F.array_join(name, ",") for name in lists})
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

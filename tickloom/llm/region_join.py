@@ -106,7 +106,8 @@ class _Region:
         if windows.mean() >= WIDE_WINDOWS:
             yield from self._compare(left, right, alone)
             return
-        homes, on_left, on_right = distances.argmin(axis=1), slice(len(left)), slice(-len(right), None)
+        homes = distances.argmin(axis=1)
+        on_left, on_right = slice(len(left)), slice(-len(right), None)
         for a, b in itertools.product(range(PIVOTS), repeat=2):
             if a <= b or not alone:
                 near_b = left[(homes[on_left] == a) & windows[on_left, b]]

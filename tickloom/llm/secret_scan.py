@@ -132,7 +132,9 @@ def _tested_tokens(text: str) -> Iterator[tuple[re.Match, int, int]]:
             yield match, len(token).bit_length(), level
 
 
-def _where_matching(texts: pa.Array, patterns: list[str], find: Callable[[str], list]) -> list[list]:
+def _where_matching(
+    texts: pa.Array, patterns: list[str], find: Callable[[str], list]
+) -> list[list]:
     """``find`` of each text, skipping those in which a fast search sees none of the patterns."""
     matching = pc.match_substring_regex(texts, "|".join(f"(?:{each})" for each in patterns))
     return [find(text.as_py()) if hit else [] for text, hit in zip(texts, matching.to_pylist())]

@@ -92,8 +92,8 @@ def write_warc(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -> in
     )
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     writer = partial(_write_partition, folder=folder, crawl=uuid.uuid4().hex, date=now)
-    written = attach(hashed, originals, list(parts), "left").drop(*parts).mapInArrow(writer, "n long")
-    return written.agg(F.sum("n")).first()[0] or 0
+    records = attach(hashed, originals, list(parts), "left").drop(*parts)
+    return records.mapInArrow(writer, "n long").agg(F.sum("n")).first()[0] or 0
 
 
 def read_warc(spark: SparkSession, folder: str, range_bytes: int | None = None) -> DataFrame:
@@ -235,7 +235,12 @@ def _write_partition(
 
 
 def _record(
-    crawl: str, date: str, page_id: int | None, url: str | None, payload: bytes, original: int | None
+    crawl: str,
+    date: str,
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    original: int | None,
 ) -> bytes:
     revisit = original not in (None, page_id)
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
