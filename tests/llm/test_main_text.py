@@ -41,6 +41,20 @@ def test_furniture_goes_however_well_it_reads():
     assert extract_main_text(page) == f"Title\n\n{FIRST}\n\nYes.\n\n{SECOND}"
 
 
+def test_a_titled_element_is_the_article_without_any_hint():
+    page = (
+        f"<div><div><h1>Site</h1></div>{MENU}<div><div><h2>Title</h2><span>By us</span></div>"
+        f"<p>{FIRST}<p>AAA | BBB<p>{SECOND}<p>End.</div><div><h3>Views</h3><p>{OTHER}</div></div>"
+    )
+    assert extract_main_text(page) == f"Title\n\nBy us\n\n{FIRST}\n\nAAA | BBB\n\n{SECOND}\n\nEnd."
+
+
+def test_a_lead_beside_the_title_is_not_the_whole_article():
+    lead = prose(4, 40)
+    page = f'<div><h1>T</h1><p>{lead}</div><div class="post sidebar-left"><p>{FIRST}<p>{SECOND}'
+    assert extract_main_text(page) == f"T\n\n{lead}\n\n{FIRST}\n\n{SECOND}"
+
+
 def test_an_article_keeps_odd_blocks_but_not_link_lists():
     page = f"<p>{OTHER}<article><h1>T</h1><p>1 | 2</p>{MENU}<p>x&amp;y&#233;\n <b>z</b>z<br>w"
     assert extract_main_text(page) == "T\n\n1 | 2\n\nx&yé zz w"

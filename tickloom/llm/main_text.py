@@ -2,10 +2,12 @@
 
 The first pass labels each block by its length, its share of link text and its share of stop words.
 Blocks that are too short to tell then inherit a label from the nearest decided blocks. Markup only
-frames this: what it declares to be furniture is left out, and the edges of a declared article
-count as good neighbours.
+frames this: what it declares to be furniture is left out, and if one element is the article, its
+edges count as good neighbours.
 """
 
+import itertools
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass, field
@@ -34,8 +36,12 @@ FURNITURE_WORDS = frozenset(
     "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter "
     "notice popup promo related replies reply share sidebar social sponsor sponsored".split()
 )
+# Classes that mark the article, whatever the element's other classes say about its layout.
+ARTICLE_CLASSES = frozenset("article content entry entry-content post post-content story".split())
 # Elements that the start of another one of their kind closes.
 SELF_ENDING = frozenset("a dd dt li p td th tr".split())
+# The article's own title may come after those of the site and the section.
+TITLES_TRIED = 3
 
 
 class Label(Enum):
@@ -55,12 +61,13 @@ class BlockRules:
     max_links_in_article: float = 0.8
     few_stop_words: float = 0.1
     many_stop_words: float = 0.2
+    min_article_share: float = 1 / 3
     stop_words: frozenset[str] = STOP_WORDS
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class Place:
-    """What the open elements say about the text at some point of a page."""
+    """An element: what it and those around it say about its text, and the blocks that it spans."""
 
     tag: str = ""
     furniture: bool = False
@@ -69,12 +76,16 @@ class Place:
     heading: str = ""
     in_main: bool = False
     article: int = 0
+    outer: "Place | None" = field(default=None, repr=False)
+    first_block: int = 0
+    end_block: float = math.inf
 
 
 @dataclass
 class Block:
     """The text between two block boundaries."""
 
+    number: int
     place: Place
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
@@ -97,18 +108,19 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 def extract_main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks in page order with a blank line between them, each with single spaces."""
     blocks = split_blocks(html)
-    article = _declared_article(blocks, rules)
-    declared = bool(article)
-    blocks = article or [block for block in blocks if not block.place.in_header]
-    labels = [classify(block, rules, declared) for block in blocks]
-    if not declared:
-        labels = _anchor(blocks, labels)
-    labels = inherit(labels, edge=Label.GOOD if declared else Label.BAD)
+    article = _declared_article(blocks, rules) or _titled_element(blocks, rules)
+    if article:
+        blocks = [block for block in article if block.place.heading or not block.place.in_header]
+        labels = inherit([classify(block, rules, True) for block in blocks], edge=Label.GOOD)
+    else:
+        blocks = [block for block in blocks if not block.place.in_header]
+        labels = _anchor(blocks, [classify(block, rules, False) for block in blocks])
+        labels = inherit(labels, edge=Label.BAD)
     return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 
 def classify(block: Block, rules: BlockRules, in_article: bool) -> Label:
-    """The first pass. Within a declared article, a lack of stop words alone condemns nothing."""
+    """The first pass. Within the article's element, a lack of stop words alone condemns nothing."""
     words = block.text.lower().split()
     links = block.link_chars / sum(map(len, words))
     if links > (rules.max_links_in_article if in_article else rules.max_links):
@@ -148,7 +160,7 @@ def split_blocks(html: str) -> list[Block]:
     splitter.close()
     for block in splitter.blocks:
         block.text = " ".join("".join(block.parts).split())
-    return [block for block in splitter.blocks if block.text]
+    return splitter.blocks
 
 
 def _nearest_decided(labels: list[Label], edge: Label) -> list[Label]:
@@ -168,10 +180,38 @@ def _declared_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     largest = max(sizes, key=sizes.get, default=0)
     # Beside a long text without such markup, a small untitled article element is a teaser.
     if largest and (largest in titled or 10 * sizes[largest] >= outside - rules.long_from):
-        chosen = [block for block in blocks if block.place.article == largest]
-    else:
-        chosen = [block for block in blocks if block.place.in_main and not block.place.article]
-    return [block for block in chosen if block.place.heading or not block.place.in_header]
+        return [block for block in blocks if block.place.article == largest]
+    return [block for block in blocks if block.place.in_main and not block.place.article]
+
+
+def _titled_element(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """The blocks of an element that opens with a title and holds much of the prose, else none.
+
+    It is the smallest element around one of the first titles and the text that follows it.
+    """
+    labels = [classify(block, rules, False) for block in blocks]
+    prose = [
+        len(block.text) * (label in (Label.GOOD, Label.NEAR_GOOD) and not block.place.in_header)
+        for block, label in zip(blocks, labels)
+    ]
+    titles = (block for block in blocks if block.place.heading in ("h1", "h2"))
+    for title in itertools.islice(titles, TITLES_TRIED):
+        after = (block for block in blocks[title.number + 1 :] if not block.place.in_header)
+        texts = [*itertools.takewhile(lambda block: labels[block.number] is not Label.BAD, after)]
+        if not texts:
+            continue
+        text = next((block for block in texts if len(block.text) >= rules.short_below), texts[0])
+        element = title.place
+        while element.end_block <= text.number:
+            element = element.outer
+        start, end = element.first_block, min(element.end_block, len(blocks))
+        if (
+            element.tag not in ("", "html", "body")
+            and Label.BAD not in labels[start : title.number]
+            and sum(prose[start:end]) >= rules.min_article_share * (sum(prose) - rules.long_from)
+        ):
+            return blocks[start:end]
+    return []
 
 
 def _anchor(blocks: list[Block], labels: list[Label]) -> list[Label]:
@@ -216,9 +256,10 @@ class _Splitter(HTMLParser):
         if tag in BLOCK_TAGS:
             self._in_block = False
         while self._open[tag]:
-            closed = self._places.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
+            closed = self._places.pop()
+            closed.end_block = len(self.blocks)
+            self._open[closed.tag] -= 1
+            if closed.tag == tag:
                 break
 
     def handle_data(self, data):
@@ -226,7 +267,7 @@ class _Splitter(HTMLParser):
         if place.furniture or (blank and not self._in_block):
             return
         if not self._in_block:
-            self.blocks.append(Block(place))
+            self.blocks.append(Block(len(self.blocks), place))
             self._in_block = True
         self.blocks[-1].parts.append(data)
         self._after_break &= blank
@@ -239,6 +280,9 @@ class _Splitter(HTMLParser):
         names = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
         # Classes such as "has-sidebar" describe a layout, not the element itself.
         words = set(re.findall("[a-z]+", re.sub(r"\b(?:has|with|no)[-_]\S+", "", names)))
+        classes = set(names.split())
+        if classes & ARTICLE_CLASSES:
+            words &= classes
         if tag in ("html", "body", "main"):
             words = set()
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
@@ -251,4 +295,6 @@ class _Splitter(HTMLParser):
             tag if tag in HEADINGS else outer.heading,
             outer.in_main or tag == "main" or attrs.get("role") == "main",
             outer.article or (self._articles if tag == "article" else 0),
+            outer,
+            len(self.blocks),
         )
