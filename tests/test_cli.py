@@ -1,5 +1,6 @@
 """Every command, from its arguments to its stored result."""
 
+import datetime as dt
 import itertools
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from tests import samples
 from tests.support import EMBEDDED_DATABASE
 from tickloom.cli import main
+from tickloom.operators.generation import generate_trades
 from tickloom.registry import named_queries
+from tickloom.sources.catalog import create_trades_table, table_append
 from tickloom.sources.dataset import read_table
 from tickloom.workspace import unique_name
 
@@ -19,7 +22,8 @@ def run(spark, tmp_path):
 
     def run_command(line: str, *paths) -> list:
         output = str(tmp_path / f"result_{next(numbers)}")
-        job_folder = [] if line.startswith("query") else ["--folder", str(tmp_path / "job")]
+        no_folder = line.startswith(("query", "scan", "compact", "dedup"))
+        job_folder = [] if no_folder else ["--folder", str(tmp_path / "job")]
         main([*line.split(), *map(str, paths), *job_folder, "--output", output])
         return spark.read.parquet(output).collect()
 
@@ -45,10 +49,23 @@ def test_fill_then_reports(run, tmp_path):
     assert sorted((row.query_no, row.runs, row.failed) for row in timings) == [(1, 2, 0), (9, 2, 0)]
 
 
+def test_upkeep_commands(spark, run, tmp_path):
+    table, path = unique_name("trades"), tmp_path / "table"
+    create_trades_table(spark, table, str(path))
+    for _ in range(3):
+        table_append(generate_trades(spark, dt.date(2025, 1, 20), 10), table)
+    assert [(row.files_before, row.files_after) for row in run("compact --path", path)] == [(3, 1)]
+    assert run("dedup --dates 2025-01-20 --path", path)[0].cnt == 10
+    spark.catalog.refreshTable(table)
+    for options, rows in [("", 10), ("", 10), ("--increment again", 20)]:
+        assert sum(row.cnt for row in run(f"summarise --table {table} {options}")) == rows
+
+
 def test_file_commands(run, tmp_path):
     file = tmp_path / "trades.psv"
     file.write_text("north|AAA|1|2|3|buy|1.5|2\n")
     options = "--sep | --skip-header 0 --file"
+    assert run(f"scan {options}", file)[0].price == 1.5
     assert run(f"backfill --start-date 2025-01-01 --days 3 {options}", file)[0].succeeded == 3
     assert run(f"load --date 2025-01-01 --label a {options}", file)[0].status == "loaded"
     levels = run(f"sweep --start-date 2025-01-01 --days 2 --levels 1,2 {options}", file)

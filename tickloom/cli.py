@@ -11,16 +11,17 @@ from tickloom.operators.metering import INTERVAL_SECONDS
 from tickloom.operators.query_log import latency_summary
 from tickloom.plans import backfill, file_loader, fill, maintenance, report_suite, table_transfer
 from tickloom.plans.concurrency_sweep import concurrency_sweep
+from tickloom.plans.daily_summary import DailySummary
 from tickloom.plans.labelled_load import labelled_load
 from tickloom.plans.runs import DEFAULT_CONCURRENCY
 from tickloom.registry import named_queries
 from tickloom.schemas import FILE_FIELDS
 from tickloom.session import build_session
-from tickloom.sources.catalog import create_trades_table
+from tickloom.sources.catalog import create_trades_table, table_scan
 from tickloom.sources.jdbc import DEFAULT_TIMEOUT_SECONDS
 from tickloom.sources.message_streams import message_stream_scan
 from tickloom.sources.parquet_table import trades_table
-from tickloom.sources.text_files import FileFormat, read_trade_file
+from tickloom.sources.text_files import FileFormat, csv_scan, read_trade_file
 from tickloom.streaming import meters
 from tickloom.streaming.app import StreamApp
 from tickloom.streaming.consumption import meter_consumption
@@ -144,6 +145,28 @@ def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     return maintenance.compact(table, args.rows_per_file).orderBy("event_date")
 
 
+def _dedup(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Leave only the latest version of each trade in a trades table."""
+    table = trades_table(spark, args.path)
+    maintenance.deduplicate_in_place(table, args.dates)
+    return maintenance.day_contents(table.read(args.dates)).orderBy("event_date")
+
+
+def _summarise(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the new dates of a table, or one named increment, into the daily summary."""
+    summary, trades = DailySummary(spark, args.folder), table_scan(spark, args.table)
+    if args.increment:
+        summary.merge(args.increment, trades)
+    else:
+        summary.catch_up(trades)
+    return summary.read()
+
+
+def _scan(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read the good lines of a delimited file as typed rows, loading nothing."""
+    return csv_scan(spark, args.file, _format(args))
+
+
 def _format(args: Arguments) -> FileFormat:
     sep = "\t" if args.sep == "\\t" else args.sep
     return FileFormat(args.csv_columns.split(","), sep, args.skip_header)
@@ -218,9 +241,12 @@ def _parser() -> argparse.ArgumentParser:
     consume.add_argument("--parse", action="store_true", help="parse every payload too")
     consume.set_defaults(run_seconds=60, trigger_seconds=0)
 
-    compact = add("compact", _compact)
-    compact.add_argument("--path", required=True, help="a Parquet trades table by event_date")
+    add("scan", _scan, _add_file)
+    compact = add("compact", _compact, _add_path)
     compact.add_argument("--rows-per-file", type=int, default=maintenance.ROWS_PER_FILE)
+    add("dedup", _dedup, _add_path).add_argument("--dates", nargs="+", help="by default all")
+    summarise = add("summarise", _summarise, _add_folder, _add_table)
+    summarise.add_argument("--increment", help="merge the whole table once, under this name")
     return parser
 
 
@@ -236,6 +262,10 @@ def _add_timeout(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--timeout", type=int, default=DEFAULT_TIMEOUT_SECONDS, help="in seconds")
 
 
+def _add_path(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--path", required=True, help="a Parquet trades table by event_date")
+
+
 def _add_target(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--table", help="load into this catalog table, not into the folder")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tickloom.functions.numbers import sum_or_zero
+from tickloom.workspace import unique_name
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1_000
@@ -93,6 +94,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     busiest = F.call_function("approx_top_k", key, F.lit(HOT_KEYS), F.lit(10 * HOT_KEYS))
     hot = facts.agg(busiest["item"]).first()[0]
     salts = F.when(key.isin(hot), SALTS).otherwise(1)
-    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    salt = unique_name("_salt")
+    spread = facts.withColumn(salt, F.spark_partition_id() % salts)
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(spread, copied, [*keys, salt], how).drop(salt)
