@@ -1,8 +1,8 @@
 """Sets of word shingles, and which of their members other sets share.
 
 A shingle is a 56-bit hash and a set is named by a 64-bit hash of its members, so copies of a text
-are one set from the start. To find the shared ones, all shingles are shuffled once, packed into
-blocks of about eight bytes a shingle.
+are one set from the start. To find the shared ones, all shingles are shuffled once, and the shared
+ones once more back to their sets, both times packed into blocks.
 """
 
 import math
@@ -35,6 +35,8 @@ SHINGLES_PER_BUCKET = 1_500_000
 COMMON_IN_SLICE = 3
 COMMON_SHINGLES = 2**19
 
+_BLOCK = "bucket int, keys binary, counts binary, shingles binary"
+
 
 class ShingleSets:
     """The shingle sets of some texts. Member ``i`` is ``shingles[i]``, in set ``owner[i]``.
@@ -91,21 +93,18 @@ def shared_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFra
     buckets = max(1, math.ceil(total_shingles / SHINGLES_PER_BUCKET))
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, width))
     blocks = texts.mapInArrow(
-        partial(_deal, width=width, buckets=buckets, common=common),
-        "bucket long, keys binary, counts binary, shingles binary",
+        partial(_deal, width=width, buckets=buckets, common=common), _BLOCK
     )
 
     def count_bucket(bucket: pa.Table) -> pa.Table:
-        return _shared_in_bucket(bucket, common.value)
-
-    parts = F.col("parts")
-    return (
-        blocks.groupBy("bucket")
-        .applyInArrow(count_bucket, "key long, shingles array<long>, pivots array<long>")
-        .repartition("key")
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("shingles", "pivots")).alias("parts"))
-        .select("key", *(F.flatten(parts[name]).alias(name) for name in ("shingles", "pivots")))
+        return _shared_in_bucket(bucket, buckets, common.value)
+
+    def in_buckets(rows: DataFrame):
+        return rows.repartitionById(buckets, "bucket").groupBy("bucket")
+
+    replies = in_buckets(blocks).applyInArrow(count_bucket, f"{_BLOCK}, pivots binary")
+    return in_buckets(replies).applyInArrow(
+        _gather_sets, "key long, shingles array<long>, pivots array<long>"
     )
 
 
@@ -139,30 +138,18 @@ def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
 def _deal(
     batches: Iterator[pa.RecordBatch], width: int, buckets: int, common: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """A block for each slice and bucket: set keys, how many shingles each has there, and those."""
+    """Send each shingle to the bucket that counts it."""
     for part in (part for batch in batches for part in slices(batch["text"])):
         shingles, keys = ShingleSets(part, width).postings()
         salted = pc.is_in(shingles, pa.array(common.value[0])).to_numpy(zero_copy_only=False)
         bucket = np.where(salted, mix(shingles ^ keys.view(np.uint64)), shingles) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        bucket, keys = bucket[order].astype(np.int64), keys[order]
-        packed = shingles[order].view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES]
-        runs = np.flatnonzero(run_starts(bucket, keys))
-        counts = np.diff(runs, append=len(keys)).astype(np.int32)
-        firsts = np.flatnonzero(run_starts(bucket[runs]))
-        if len(firsts):
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[runs[firsts]],
-                    "keys": _blobs(keys[runs], firsts),
-                    "counts": _blobs(counts, firsts),
-                    "shingles": _blobs(packed, runs[firsts]),
-                }
-            )
-
-
-def _shared_in_bucket(bucket: pa.Table, common: tuple[np.ndarray, ...]) -> pa.Table:
-    keys = np.repeat(_joined(bucket["keys"], np.int64), _joined(bucket["counts"], np.int32))
+        packed = shingles.view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES]
+        yield _blocks(bucket.astype(np.min_scalar_type(buckets)), keys, shingles=packed)
+
+
+def _shared_in_bucket(bucket: pa.Table, buckets: int, common: tuple[np.ndarray, ...]) -> pa.Table:
+    """Count a bucket's shingles, and send the shared ones to the buckets of their sets."""
+    keys = _keys_of(bucket)
     padded = np.zeros((len(keys), 8), np.uint8)
     padded[:, :SHINGLE_BYTES] = _joined(bucket["shingles"], np.uint8).reshape(-1, SHINGLE_BYTES)
     shingles = padded.view(np.uint64).ravel()
@@ -189,19 +176,45 @@ def _shared_in_bucket(bucket: pa.Table, common: tuple[np.ndarray, ...]) -> pa.Ta
     ranked = frequency << 8 * SHINGLE_BYTES | shingles.view(np.int64)
     order = np.flatnonzero(counts > 1)
     order = order[np.argsort(keys[order], kind="stable")]
+    keys = keys[order]
+    blocks = _blocks(keys % buckets, keys, shingles=ranked[order], pivots=pivots[order])
+    return pa.Table.from_batches([blocks])
+
+
+def _gather_sets(bucket: pa.Table) -> pa.Table:
+    keys = _keys_of(bucket)
+    order = np.argsort(keys)
     starts = np.flatnonzero(run_starts(keys[order]))
-    offsets = pa.array(np.append(starts, len(order)), pa.int32())
-    return pa.table(
+    offsets = pa.array(np.append(starts, len(keys)), pa.int32())
+    lists = {
+        name: pa.ListArray.from_arrays(offsets, _joined(bucket[name], np.int64)[order])
+        for name in ("shingles", "pivots")
+    }
+    return pa.table({"key": keys[order[starts]], **lists})
+
+
+def _blocks(bucket: np.ndarray, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket: its runs of equal keys, their lengths, and the values, as bytes."""
+    order = np.argsort(bucket, kind="stable")
+    bucket, keys = bucket[order], keys[order]
+    runs = np.flatnonzero(run_starts(bucket, keys))
+    firsts = np.flatnonzero(run_starts(bucket[runs]))
+    return pa.record_batch(
         {
-            "key": keys[order[starts]],
-            "shingles": pa.ListArray.from_arrays(offsets, ranked[order]),
-            "pivots": pa.ListArray.from_arrays(offsets, pivots[order]),
+            "bucket": bucket[runs[firsts]].astype(np.int32),
+            "keys": _blobs(keys[runs], firsts),
+            "counts": _blobs(np.diff(runs, append=len(keys)).astype(np.int32), firsts),
+            **{name: _blobs(column[order], runs[firsts]) for name, column in values.items()},
         }
     )
 
 
+def _keys_of(blocks: pa.Table) -> np.ndarray:
+    return np.repeat(_joined(blocks["keys"], np.int64), _joined(blocks["counts"], np.int32))
+
+
 def _blobs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.array([piece.tobytes() for piece in np.split(values, starts[1:])], pa.binary())
+    return pa.array([piece.tobytes() for piece in np.split(values, starts)[1:]], pa.binary())
 
 
 def _joined(blobs: pa.ChunkedArray, kind: type) -> np.ndarray:
