@@ -9,8 +9,8 @@ from tickloom.workspace import pin
 def least_reachable(edges: DataFrame) -> DataFrame:
     """For edges from ``node`` to a smaller ``parent``: each node with the least that it reaches.
 
-    That least node itself has no row. A round takes only minima by node and joins with them, so
-    the edges of a hub are never gathered in one task. Each round ends in a checkpoint.
+    That least node itself has no row. A pass takes only minima by node and joins with them, so
+    the edges of a hub are never gathered in one task. Each pass ends in a checkpoint.
     """
     edges = pin(edges.select("node", "parent").distinct())
     while not _are_stars(edges):
