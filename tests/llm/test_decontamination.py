@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import by_id, documents, edited, odd_rows, prose
 from tests.support import plan_of, rows_of, sorted_rows
 from tickloom.llm import decontamination
-from tickloom.llm.decontamination import Matching, find_leaks, leak_report, with_simhash
+from tickloom.llm.decontamination import Matching, find_leaks, leak_report
 from tickloom.llm.tables import read
 
 BENCHMARK = "item_id long, text string, words string"
@@ -37,7 +37,9 @@ def test_edited_partial_and_odd_rows(spark):
     short, long, template = prose(1, 5), prose(2, 300), prose(3, 40)
     item = prose(4, 60)
     items = [(1, short), (2, long), (4, item), (4, item), (5, item), (None, prose(5, 20))]
-    items += [(6, None), (7, "one"), *((10 + n, f"{template} {prose(100 + n, 8)}") for n in range(20))]
+    items += [
+        (6, None), (7, "one"), *((10 + n, f"{template} {prose(100 + n, 8)}") for n in range(20))
+    ]
     texts = {
         0: short,
         1: f"{prose(20, 40_000)} {edited(long, 1, 8)}",
@@ -55,22 +57,28 @@ def test_edited_partial_and_odd_rows(spark):
     assert leaks == {0: (1, 1), 1: (1, 2), 2: (2, 4), 3: (2, 4), 4: (2, 4), 7: (1, None)}
 
 
-@pytest.mark.parametrize("lane_bits, longest", [(8, 127), (16, 400)])
-def test_fingerprint_is_the_majority_of_each_bit(spark, lane_bits, longest):
+@pytest.mark.parametrize("lane_bits, start", [(16, 0), (16, 7), (32, 1)])
+def test_fingerprint_is_the_majority_of_each_bit(spark, lane_bits, start):
     draw = random.Random(1)
-    lists = [[draw.getrandbits(64) - 2**63 for _ in range(n)] for n in (1, 2, 9, 50, longest)]
-    lists += [[-1] * longest, [0] * longest]
+    lists = [[draw.getrandbits(64) - 2**63 for _ in range(n)] for n in (8, 9, 50, 400)]
+    lists += [[-1] * 400, [0] * 400]
     rows = spark.createDataFrame([(words,) for words in lists], "words array<long>").coalesce(1)
-    for words, fingerprint in rows_of(with_simhash(rows, lane_bits)):
-        majority = (2 * sum(word >> bit & 1 for word in words) > len(words) for bit in range(64))
-        assert fingerprint % 2**64 == sum(is_set << bit for bit, is_set in enumerate(majority))
+    counted = decontamination.with_bit_counts(rows, lane_bits)
+    end = F.least(F.lit(start + 300), F.size("words"))
+    fingerprint = decontamination.simhash(F.lit(start), end, lane_bits)
+    for words, found in rows_of(counted.select("words", fingerprint)):
+        window = words[start:][:300]
+        majority = (2 * sum(word >> bit & 1 for word in window) > len(window) for bit in range(64))
+        assert found % 2**64 == sum(is_set << bit for bit, is_set in enumerate(majority))
 
 
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=7, blocks=4)])
 def test_index_returns_everything_within_the_radius_once(spark, matching):
     draw = random.Random(2)
     targets = [draw.getrandbits(64) for _ in range(20)]
-    probes = [t ^ sum(1 << b for b in draw.sample(range(64), n)) for t in targets for n in range(20)]
+    probes = [
+        t ^ sum(1 << b for b in draw.sample(range(64), n)) for t in targets for n in range(20)
+    ]
 
     def frame(values, name):
         rows = [(n, value - 2**63) for n, value in enumerate(values)]

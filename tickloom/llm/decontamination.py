@@ -24,6 +24,8 @@ WORD = r"[\p{L}\p{N}]+"
 BITS = 64
 # The bitmap has at most this many rows of 64 bits, whatever the size of the benchmark.
 BITMAP_ROWS = 2**20
+# Windows are fingerprinted from shared running sums, for about this many words at a time.
+STRETCH_WORDS = 256
 # A shingle weighs this much, divided by the number of items that hold it.
 FULL_WEIGHT = 1_024
 
@@ -74,26 +76,34 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = _weighted_items(benchmark, matching)
     # One row for each length of item: fewer than the words of the longest.
     needed = dict(items.groupBy("length").agg(F.min("needed")).collect()) or {width: 1}
-    lane_bits = next(bits for bits in (8, 16, 32) if max(needed) < 2 ** (bits - 1))
+    lane_bits = 16 if STRETCH_WORDS + 2 * max(needed) < 2**15 else 32
 
     texts = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
     hits = pin(_shingle_hits(texts, items, width).where(F.size("hits") >= min(needed.values())))
-    windows = (
+    suspects = (
         attach(texts, hits.select("row_key"), ["row_key"], "left_semi")
         .dropDuplicates(["row_key"])
         .join(hits, "row_key")
-        .select(
-            "doc_id",
-            "row_key",
-            _word_hashes("text").alias("words"),
-            _promising_windows(F.col("hits"), needed, width).alias("windows"),
-        )
+        .select("doc_id", "row_key", "hits", _word_hashes("text").alias("words"))
+    )
+    length = F.col("length")
+
+    # Done within the array: as a column it makes a method that is too long for the JVM to compile.
+    def fingerprinted(window: Column) -> Column:
+        return window.withField("fingerprint", simhash(window["from"], window["to"], lane_bits))
+
+    windows = (
+        with_bit_counts(_stretches(suspects, needed, width), lane_bits)
+        .withColumn("windows", F.transform("windows", fingerprinted))
         .select("doc_id", "row_key", "words", F.inline_outer("windows"))
-        .where(F.col("start").isNotNull())
-        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("length")))
+        .where(length.isNotNull())
+    )
+    indexed = with_bit_counts(items, lane_bits).withColumn(
+        "fingerprint", simhash(F.lit(0), length, lane_bits)
+    )
+    candidates = within_radius(windows, indexed, matching).withColumn(
+        "words", F.slice("words", F.col("from") + 1, length)
     )
-    indexed = with_simhash(items.select("item", "length", "words"), lane_bits)
-    candidates = within_radius(with_simhash(windows, lane_bits), indexed, matching)
 
     def weight_found(total: Column, group: Column) -> Column:
         return total + group["weight"] * F.size(F.array_intersect(group["shingles"], "found"))
@@ -110,7 +120,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     )
 
 
-def leak_report(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+def leak_report(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+) -> DataFrame:
     """One row for each row of ``docs``: whether it is ``contaminated``, and by which item most.
 
     Ties go to the least ``item_id``. Odd rows are treated as by ``find_leaks``.
@@ -141,35 +153,39 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     return filter_by_key(docs, leaks, "left_anti")
 
 
-def with_simhash(rows: DataFrame, lane_bits: int) -> DataFrame:
-    """Add the ``fingerprint`` of the hashes in ``words``: each bit is that of their majority.
+def with_bit_counts(rows: DataFrame, lane_bits: int) -> DataFrame:
+    """Add, for each prefix of the hashes in ``words``, how many have each bit set.
 
-    A 64-bit sum counts several bits at once, in lanes of ``lane_bits``, which must hold twice the
-    number of words.
+    One 64-bit sum counts several bits at once, in lanes of ``lane_bits``, which must hold twice the
+    number of words. So there are as many arrays of sums as a lane has bits.
     """
-    lanes = range(0, BITS, lane_bits)
-    ones = sum(1 << lane for lane in lanes)
-
-    def counts(shift: int) -> Column:
-        return F.aggregate(
-            "words",
-            F.lit(0).cast("long"),
-            lambda total, word: total + F.shiftrightunsigned(word, shift).bitwiseAND(ones),
-        )
 
+    def running(shift: int) -> Column:
+        def extend(sums: Column, word: Column) -> Column:
+            bits = F.shiftrightunsigned(word, shift).bitwiseAND(_lowest_bits(lane_bits))
+            return F.concat(sums, F.array(F.element_at(sums, -1) + bits))
+
+        return F.aggregate("words", F.array(F.lit(0)).cast("array<long>"), extend)
+
+    return rows.withColumns({f"counts_{shift}": running(shift) for shift in range(lane_bits)})
+
+
+def simhash(start: Column, end: Column, lane_bits: int) -> Column:
+    """The fingerprint of a window of counted ``words``: each bit is that of the majority."""
+    ones, flag = _lowest_bits(lane_bits), lane_bits - 2
     # Less a count, a lane of this keeps its flag bit unless the count is over half the words.
-    flag = lane_bits - 2
-    limit = (2**flag + F.shiftright(F.size("words"), 1)).cast("long") * ones
-    names = [f"counts_{shift}" for shift in range(lane_bits)]
-    bits = [
-        F.shiftleft(F.shiftright(F.bitwise_not(limit - F.col(name)), flag).bitwiseAND(ones), shift)
-        for shift, name in enumerate(names)
-    ]
-    return (
-        rows.withColumns({name: counts(shift) for shift, name in enumerate(names)})
-        .withColumn("fingerprint", reduce(lambda a, b: a.bitwiseOR(b), bits))
-        .drop(*names)
-    )
+    limit = (2**flag + F.shiftright(end - start, 1)).cast("long") * ones
+
+    def majority(shift: int) -> Column:
+        counts = F.get(f"counts_{shift}", end) - F.get(f"counts_{shift}", start)
+        flags = F.shiftright(F.bitwise_not(limit - counts), flag).bitwiseAND(ones)
+        return F.shiftleft(flags, shift)
+
+    return reduce(lambda a, b: a.bitwiseOR(b), map(majority, range(lane_bits)))
+
+
+def _lowest_bits(lane_bits: int) -> int:
+    return sum(1 << lane for lane in range(0, BITS, lane_bits))
 
 
 def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
@@ -253,21 +269,42 @@ def _shingle_hits(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _promising_windows(hits: Column, needed: dict[int, int], width: int) -> Column:
-    """The ``start`` and ``length`` of all windows that hold as many hits as their length needs."""
+def _stretches(suspects: DataFrame, needed: dict[int, int], width: int) -> DataFrame:
+    """A row for each part of a text with hits: its ``windows``, and the ``words`` that they span.
+
+    The windows are all that have their first hit in the part and as many as their length needs.
+    Each has its ``start`` in the text, and its place ``from`` and ``to`` in those words.
+    """
+    hits, part, reach = F.col("hits"), F.col("part"), max(needed)
 
     def of_length(length: Column, count: Column) -> Column:
         def with_first_hit(hit: Column, index: Column) -> Column:
             after_previous = F.coalesce(F.get(hits, index - 1) + 1, F.lit(0))
             reaching = F.get(hits, index + count - 1) + width - length
-            earliest = F.greatest(after_previous, reaching)
-            starts = F.when(reaching <= hit, F.sequence(earliest, hit))
+            possible = (reaching <= hit) & (hit - hit % STRETCH_WORDS == part)
+            starts = F.when(possible, F.sequence(F.greatest(after_previous, reaching), hit))
             return F.coalesce(starts, F.array().cast("array<int>"))
 
         starts = F.flatten(F.transform(hits, with_first_hit))
         return F.transform(starts, lambda at: F.struct(at.alias("start"), length.alias("length")))
 
-    return F.flatten(F.zip_with(F.lit(list(needed)), F.lit(list(needed.values())), of_length))
+    def placed(window: Column) -> Column:
+        start = window["start"] - F.col("offset")
+        end = F.least(start + window["length"], F.size("words"))
+        return window.withField("from", start).withField("to", end)
+
+    parts = F.array_distinct(F.transform(hits, lambda hit: hit - hit % STRETCH_WORDS))
+    nearby = F.filter(hits, lambda hit: hit.between(part - reach, part + STRETCH_WORDS + reach))
+    windows = F.flatten(F.zip_with(F.lit(list(needed)), F.lit(list(needed.values())), of_length))
+    end = F.array_max(F.transform("windows", lambda window: window["start"] + window["length"]))
+    return (
+        suspects.withColumn("part", F.explode(parts))
+        .withColumn("hits", nearby)
+        .withColumn("windows", windows)
+        .withColumn("offset", F.array_min("windows.start"))
+        .withColumn("words", F.slice("words", F.col("offset") + 1, end - F.col("offset")))
+        .withColumn("windows", F.transform("windows", placed))
+    )
 
 
 def _words(text: str) -> Column:
