@@ -14,6 +14,7 @@ from tickloom.llm import jaccard_join, region_join, shingles
 from tickloom.llm.components import least_reachable
 from tickloom.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from tickloom.llm.tables import read
+from tickloom.operators import joins
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -72,6 +73,32 @@ def test_families_in_one_task_or_split_over_many(spark, monkeypatch, task_sets):
     assert Counter(rows_of(near_duplicate_groups(documents(spark, rows)))) == expected(rows)
 
 
+def filled_templates() -> list[tuple]:
+    """Twins that link with each other, only with their bare template, or not at all."""
+    tails = {1: 3, 2: 25, 3: 60}
+    texts = [prose(seed) for seed in tails]
+    for seed, length in tails.items():
+        fillings = (" ".join(f"x{seed}y{n}z{at}" for at in range(length)) for n in range(12))
+        texts += [f"{prose(seed)} {filling}" for filling in fillings]
+    texts += texts[3::4] + [edited(prose(1), 0, 1), f"{prose(1)} longer by four words"]
+    return [*enumerate(texts)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_twins_are_joined_once_and_keep_their_links(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    join_regions, joined = jaccard_join.join_regions, []
+
+    def counting(members, percent):
+        joined.append(members.select("key").distinct().count())
+        return join_regions(members, percent)
+
+    monkeypatch.setattr(jaccard_join, "join_regions", counting)
+    rows = filled_templates()
+    assert Counter(rows_of(near_duplicate_groups(documents(spark, rows)))) == expected(rows)
+    assert joined[0] < 10
+
+
 def test_voronoi_cells_split_a_region_of_separate_clusters_across_tasks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "TASK_SETS", 40)
     sets = clusters(seed=1, count=4)

@@ -8,6 +8,10 @@ Unrelated documents are all at distance 1, so no pivot drawn at random could tel
 first pivots are therefore elected: each shingle elects the least of its sets, and a set goes to the
 regions of the pivots of its rarest shingles. It takes so many of them that any two linked sets have
 one in common, and so meet.
+
+Sets of one size that differ only in shingles which no other set holds are twins: they lie at the
+same distance from every other set. One of them is joined for all, so a template that is filled in
+with a new number or name each time costs no more than one text.
 """
 
 from functools import reduce
@@ -82,8 +86,7 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
     )
     total = sets.agg(F.sum("size")).first()[0] or 0
-    members = _elect_regions(shared_shingles(docs, width, total), sets, percent)
-    links = pin(join_regions(members, percent))
+    links = _links(_elect_pivots(shared_shingles(docs, width, total), sets, percent), percent)
 
     edges = links.where(F.col("key") != F.col("root")).toDF("node", "parent", "links")
     roots = least_reachable(edges).toDF("key", "root")
@@ -94,11 +97,9 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .join(roots, "key", "left")
         .select("key", "first", "n_links", F.coalesce("root", "key").alias("root"))
     )
-    firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
+    firsts = pin(grouped.groupBy("root").agg(F.min("first").alias("first")))
     verdicts = pin(
-        grouped.drop("first")
-        .join(firsts, "root")
-        .select(
+        attach(grouped.drop("first"), firsts, ["root"]).select(
             "key",
             "n_links",
             F.col("first.doc_id").alias("first_id"),
@@ -108,26 +109,55 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return attach(rows, verdicts, ["key"], "left")
 
 
-def _elect_regions(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """A row for each set and each first region that it belongs to.
+def _elect_pivots(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each set that can have a link, with the ``pivots`` of the first regions that it belongs to.
 
     A set can lack at most ``100 - percent`` of its shingles in a partner, so its rarest shingles up
     to one more than that include one of the partner's rarest. Those that no other set holds come
-    first; most sets have enough of them, and go nowhere.
+    first; most sets have enough of them, and go nowhere. Twins get the same ``profile``.
     """
     overlap = F.floor((F.col("size") * percent + 99) / 100)
     electors = (F.size("shingles") - overlap + 1).cast("int")
     rarest = F.slice(F.sort_array(F.arrays_zip("shingles", "pivots")), 1, electors)
-    elected = pin(
+    return pin(
         shared.join(sets.drop("first"), "key")
         .where(electors > 0)
         .withColumn("pivots", F.sort_array(F.array_distinct(rarest["pivots"])))
+        .withColumn("profile", F.xxhash64("size", F.sort_array("shingles")))
     )
-    return (
-        elected.select("*", F.posexplode("pivots").alias("at", "region"))
+
+
+def _links(elected: DataFrame, percent: int) -> DataFrame:
+    """Rows of a set's ``key``, a ``root`` that it reaches and ``links``, which add up by key."""
+    key, leader, common = F.col("key"), F.col("leader"), F.size("shingles").cast("long")
+    mutual = 100 * common >= percent * (2 * F.col("size") - common)
+    families = pin(
+        elected.groupBy("profile", mutual.alias("mutual"))
+        .agg(F.min("key").alias("leader"), F.sum("copies").alias("total"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+        .drop("n")
+    )
+    placed = attach(elected, families, ["profile"], "left")
+    members = (
+        placed.where(leader.isNull() | (key == leader))
+        .withColumn("copies", F.coalesce("total", "copies"))
+        .select("*", F.posexplode("pivots").alias("at", "region"))
         .withColumns({"earlier": F.slice("pivots", 1, F.col("at")), "side": F.lit(BOTH_SIDES)})
         .select(*MEMBER)
     )
+    links = pin(join_regions(members, percent))
+
+    of_leaders = pin(
+        links.groupBy(key.alias("leader"))
+        .agg(F.sum("links").alias("outside"))
+        .join(families, "leader", "left_semi")
+    )
+    inside = F.when(F.col("mutual"), F.col("total") - F.col("copies")).otherwise(0)
+    inherited = F.when(key != leader, F.coalesce("outside", F.lit(0))).otherwise(0)
+    twins = attach(placed.where(leader.isNotNull()), of_leaders, ["leader"], "left").select(
+        key, leader.alias("root"), (inside + inherited).alias("links")
+    )
+    return links.unionByName(pin(twins.where(F.col("links") > 0)))
 
 
 def join_regions(members: DataFrame, percent: int) -> DataFrame:
