@@ -110,9 +110,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     share = F.aggregate("by_weight", F.lit(0).cast("long"), weight_found) / F.col("weight")
     best = F.min_by("start", F.struct(-F.col("similarity"), "start"))
+    found = candidates.select("doc_id", "row_key", "start", "item", _shingles(width).alias("found"))
     return (
-        candidates.select("doc_id", "row_key", "start", "item", _shingles(width).alias("found"))
-        .join(items.select("item", "item_id", "weight", "by_weight"), "item")
+        attach(found, items.select("item", "item_id", "weight", "by_weight"), ["item"])
         .withColumn("similarity", share)
         .groupBy("doc_id", "row_key", "item_id")
         .agg(F.max("similarity").alias("similarity"), best.alias("start"))
