@@ -298,6 +298,20 @@ def test_an_alert_is_withdrawn_when_later_rows_overturn_it(spark, tmp_path, app)
     assert live_prices.track_price_anomalies(app, source.add([trade(2, 300.0)])).isEmpty()
 
 
+def test_a_new_day_is_judged_in_its_full_frame_and_written_alone(spark, tmp_path, app):
+    def trade(day: int, price: float | None) -> dict:
+        return {"symbol": "A", "event_date": dt.date(2025, 1, day), "price": price}
+
+    source = Feed(spark, tmp_path, "trades")
+    # The first day has left the frame, and the one without a price still takes a place in it.
+    history = [trade(1, 1e6), trade(3, None), *(trade(day, 100.0) for day in range(5, 17))]
+    live_prices.track_price_anomalies(app, source.add(history))
+    alerts = live_prices.track_price_anomalies(app, source.add([trade(20, 230.0)]))
+    (alert,) = rows_of(alerts)
+    assert alert[1:4] == (dt.date(2025, 1, 20), 230, pytest.approx(110))
+    assert spark.read.parquet(app.path("alerts")).where("batch = 1").count() == 1
+
+
 def test_archive_and_quarantine_keep_the_bytes(spark, odd_dir, feed, app):
     stream = feed.add(ODD["messages"])
     archive = ingest.archive_messages(app, stream).drop("record_date")

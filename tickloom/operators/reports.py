@@ -176,26 +176,26 @@ def price_anomalies(
     trades: DataFrame, frame_rows: int = ANOMALY_FRAME_ROWS, deviations: float = 2.0
 ) -> DataFrame:
     """Symbol-days whose mean price lies far from its moving average."""
-    means = daily_totals(trades).withColumnRenamed("avg_price", "avg_p")
-    return flag_anomalies(means, frame_rows, deviations).orderBy("symbol", "event_date")
+    means = daily_totals(trades).select("symbol", "event_date", F.col("avg_price").alias("avg_p"))
+    flagged = with_moving_band(means, frame_rows).where(outside_band(deviations))
+    return flagged.orderBy("symbol", "event_date")
 
 
-def flag_anomalies(
-    daily_means: DataFrame, frame_rows: int = ANOMALY_FRAME_ROWS, deviations: float = 2.0
-) -> DataFrame:
-    """The days on which ``avg_p`` is more than ``deviations`` sample deviations from the mean.
+def with_moving_band(daily_means: DataFrame, frame_rows: int = ANOMALY_FRAME_ROWS) -> DataFrame:
+    """Add the moving mean ``ma14`` and sample deviation ``sd14`` of each symbol's ``avg_p``.
 
     The frame is the day's own row and the rows before it, so days without trades are skipped.
     """
     frame = trailing_rows(frame_rows)
+    return daily_means.withColumns(
+        {"ma14": F.avg("avg_p").over(frame), "sd14": F.stddev_samp("avg_p").over(frame)}
+    )
+
+
+def outside_band(deviations: float = 2.0) -> Column:
+    """Whether ``avg_p`` is more than ``deviations`` sample deviations from the moving mean."""
     distance = F.abs(F.col("avg_p") - F.col("ma14"))
-    return daily_means.select(
-        "symbol",
-        "event_date",
-        "avg_p",
-        F.avg("avg_p").over(frame).alias("ma14"),
-        F.stddev_samp("avg_p").over(frame).alias("sd14"),
-    ).where((distance > deviations * F.col("sd14")) & (distance > _ROUNDING_NOISE * F.abs("ma14")))
+    return (distance > deviations * F.col("sd14")) & (distance > _ROUNDING_NOISE * F.abs("ma14"))
 
 
 def trade_count(trades: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ class ChangeLog:
     """A table by ``keys`` to which a batch only appends, at most one row for a key.
 
     Reading merges the rows of a key: each column by its aggregate in ``merges``, or else by taking
-    the latest. A batch that is repeated counts once. Every ``fold_every`` batches the merged rows
+    the latest. A batch that is repeated counts once. Every ``FOLD_EVERY`` batches the merged rows
     replace the stored ones, which keeps reading cheap.
     """
 
@@ -33,9 +33,8 @@ class ChangeLog:
         like: DataFrame,
         keys: Sequence[str],
         merges: Mapping[str, Merge] | None = None,
-        fold_every: int | None = None,
     ):
-        self.keys, self.fold_every = list(keys), fold_every or FOLD_EVERY
+        self.keys = list(keys)
         self._merges = {name: latest for name in like.columns if name not in keys}
         self._merges.update(merges or {})
         columns = _tagged(like, 0, "recent").schema
@@ -50,7 +49,7 @@ class ChangeLog:
             return _tagged(merged, batch_id - 1, "folded")
 
         self._table.recover()
-        if batch_id and batch_id % self.fold_every == 0:
+        if batch_id and batch_id % FOLD_EVERY == 0:
             self._table.rewrite(None, fold, cluster=False)
         self._table.append(_tagged(rows, batch_id, "recent"), cluster=False)
 

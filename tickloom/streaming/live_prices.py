@@ -1,24 +1,32 @@
 """Stream jobs that keep price figures current, and take back what later rows overturn."""
 
+import datetime as dt
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from tickloom.functions.numbers import ratio_if_positive
 from tickloom.functions.times import MINUTE, period_start_of_ns
 from tickloom.functions.trades import BUY, SELL, notional, side_quantity
 from tickloom.operators.feed import feed_trades, trade_version
-from tickloom.operators.joins import attach, join_on
-from tickloom.operators.reports import flag_anomalies
+from tickloom.operators.reports import ANOMALY_FRAME_ROWS, outside_band, with_moving_band
 from tickloom.schemas import TRADE_KEY
 from tickloom.streaming.app import StreamApp
-from tickloom.streaming.change_log import ChangeLog
 
 _MINUTE = ["symbol", "minute_start"]
 _SUMS = ("qty", "notional", "buy_qty", "sell_qty")
 # Amounts below this are summed as decimals, so that taking one back leaves no rounding error.
 _DECIMAL_BELOW = 1e12
-# The daily means are read for every batch, so their log is folded often.
-_FOLD_MEANS_EVERY = 4
+
+_DAY = ["symbol", "event_date"]
+_FIGURES = ("avg_p", "ma14", "sd14")
+_DAILY_SUMS = "symbol string, event_date date, total double, n long"
+_HISTORY = "days array<int>, totals array<double>, counts array<long>"
+_TO_JUDGE = f"{_DAILY_SUMS}, changed boolean"
 
 
 def track_minute_vwap(app: StreamApp, messages: DataFrame) -> DataFrame:
@@ -81,21 +89,63 @@ def _exact_sum(name: str, amount: Column) -> tuple[Column, Column]:
 def track_price_anomalies(app: StreamApp, trades: DataFrame) -> DataFrame:
     """Keep ``alerts``: the symbol-days whose mean price lies far from its moving average.
 
-    The state is a mean per symbol and day. A changed mean can raise or overturn alerts on later
-    days too, so a batch judges its symbols anew from their earliest changed day, and writes a
-    verdict for those days only.
+    The state of a symbol is its sum and count of prices for each day. A changed mean can raise or
+    overturn alerts on later days too, so a batch judges its symbols anew from their earliest
+    changed day, and writes a verdict for those days only. It reads no stored table.
     """
-    day = ["symbol", "event_date"]
-    running_means = trades.groupBy(*day).agg(F.avg("price").alias("avg_p"))
-    means = ChangeLog(app.path("daily_means"), running_means, day, fold_every=_FOLD_MEANS_EVERY)
-    alerts = ChangeLog(app.path("alerts"), flag_anomalies(means.read()), day)
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        means.add(batch, batch_id)
-        changed = means.added_by(batch_id).groupBy("symbol").agg(F.min("event_date").alias("since"))
-        history = attach(means.read(), changed, ["symbol"])
-        judged = history.where(F.col("event_date") >= F.col("since")).select(*day)
-        alerts.add(join_on(judged, flag_anomalies(history), day, "left"), batch_id)
-
-    app.run(running_means, refresh, "update")
-    return alerts.read().where(F.col("avg_p").isNotNull())
+    means = (
+        trades.select(*_DAY, "price")
+        .mapInArrow(_daily_sums, _DAILY_SUMS)
+        .groupBy("symbol")
+        .applyInPandasWithState(_days_to_judge, _TO_JUDGE, _HISTORY, "update", "NoTimeout")
+        .withColumn("avg_p", F.try_divide("total", "n"))
+    )
+
+    def verdicts(batch: DataFrame) -> DataFrame:
+        judged = with_moving_band(batch).where("changed")
+        figures = (F.when(outside_band(), F.col(name)).alias(name) for name in _FIGURES)
+        return judged.select(*_DAY, *figures)
+
+    alerts = app.keep_merged("alerts", means, verdicts, _DAY, {}, "update")
+    return alerts.where(F.col("avg_p").isNotNull())
+
+
+def _daily_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up a task's trades by symbol and day, so that a busy symbol shuffles only its days."""
+    sums = None
+    for batch in batches:
+        prices = {"total": batch["price"], "n": batch["price"].is_valid().cast(pa.int64())}
+        rows = pa.table({name: batch[name] for name in _DAY} | prices)
+        grouped = (rows if sums is None else pa.concat_tables([sums, rows])).group_by(_DAY)
+        sums = grouped.aggregate([(name, "sum") for name in prices])
+        sums = sums.select([*_DAY, "total_sum", "n_sum"]).rename_columns(rows.column_names)
+    if sums is not None:
+        yield from sums.to_batches()
+
+
+def _days_to_judge(
+    key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """A symbol's sums from its earliest changed day on, after those that their frames reach."""
+    history = {day: (total, n) for day, total, n in zip(*state.get)} if state.exists else {}
+    since = dt.date.max.toordinal()
+    for frame in frames:
+        days = map(dt.date.toordinal, frame["event_date"])
+        for day, total, n in zip(days, frame["total"].tolist(), frame["n"].tolist()):
+            earlier_total, earlier_n = history.get(day, (0.0, 0))
+            history[day] = earlier_total + (total if n else 0), earlier_n + n
+            since = min(since, day)
+    days = sorted(history)
+    totals, counts = map(list, zip(*map(history.get, days)))
+    state.update((days, totals, counts))
+
+    start = max(0, days.index(since) - ANOMALY_FRAME_ROWS + 1)
+    yield pd.DataFrame(
+        {
+            "symbol": key[0],
+            "event_date": [*map(dt.date.fromordinal, days[start:])],
+            "total": totals[start:],
+            "n": counts[start:],
+            "changed": [day >= since for day in days[start:]],
+        }
+    )
