@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import secret_scan, warc
+from tickloom.llm.collocations import best_collocations, mine_collocations
 from tickloom.llm.decontamination import leak_report
 from tickloom.llm.host_rules import apply_host_rules
 from tickloom.llm.jaccard_join import near_duplicate_groups
 from tickloom.llm.licences import scan_licences
+from tickloom.llm.line_dedup import drop_shared_lines
 from tickloom.llm.main_text import main_text
 from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality_model import fit_quality_model
+from tickloom.llm.spelling import group_spellings, word_occurrences
 from tickloom.llm.tables import QUALITY_THRESHOLD, held_out, read, training_labels, trusted_ids
 from tickloom.llm.tokenizer import Tokenizer
 from tickloom.llm.toxicity import fit_toxicity_model
@@ -103,6 +106,24 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return leak_report(read(spark, sf_dir, "documents"), read(spark, sf_dir, "benchmark"))
 
 
+def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines that each document has and loses to others, and a digest of the text left."""
+    cleaned = drop_shared_lines(read(spark, sf_dir, "documents"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each word of the documents with the commoner spelling that it is a variant of."""
+    return group_spellings(word_occurrences(read(spark, sf_dir, "documents")))
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose parts are bound together most tightly."""
+    best = best_collocations(mine_collocations(read(spark, sf_dir, "documents")))
+    return best.select("lang", "rank", "phrase", *"alrn", "score", "n_left", "n_right")
+
+
 def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

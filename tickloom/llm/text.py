@@ -1,5 +1,6 @@
 """Texts and their words: as columns, and as arrays inside a task."""
 
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,6 +33,13 @@ def whole_text(column: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and every other character as it is."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    by_table = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(text)).otherwise(by_table)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts, each of about ``SLICE_BYTES``."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1)
