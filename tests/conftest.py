@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
+from tests.feeds import Feed
 from tests.support import dataset
+from tickloom.streaming.app import StreamApp
 from tickloom.workspace import unique_name
 
 # With tiny tables the time goes to compiling code, and to the process that Hadoop starts for each
@@ -69,6 +71,24 @@ def folder(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def app(folder):
+    """A stream application that has not run yet."""
+    return StreamApp(f"{folder}/apps")
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """An empty table of messages."""
+    return Feed(spark, tmp_path)
+
+
+@pytest.fixture
+def arrivals(spark, tmp_path):
+    """An empty table of deliveries."""
+    return Feed(spark, tmp_path, "deliveries")
+
+
 @pytest.fixture
 def database_url(spark, tmp_path):
     """An empty SQL database inside the session's own JVM. It opens no port."""

@@ -61,6 +61,17 @@ def message(offset: int, value, second: float = 0, key=b"k", topic="t", partitio
     }
 
 
+def delivery(offset: int, sent: float, arrived: float, **fields) -> dict:
+    """A message of two bytes, sent and received so many seconds after the feed starts."""
+    arrived_at = FEED_START + dt.timedelta(seconds=arrived)
+    return message(offset, "ab", sent, **fields) | {"arrived_at": arrived_at}
+
+
+def at_second(second: float) -> dt.datetime:
+    """A time after the feed starts, as the helpers give it: in UTC, without a zone."""
+    return (FEED_START + dt.timedelta(seconds=second)).replace(tzinfo=None)
+
+
 def trade_payload(trade_id: int, second: float = 0, **changes) -> dict:
     """The payload of a sound trade, made ``second`` seconds after the feed starts."""
     return {
@@ -92,6 +103,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "load_log": _with_copies(rng, log),
         "fill_requests": _fill_requests(),
         "write_log": _with_copies(rng, _write_log(rng)),
+        "deliveries": _with_copies(rng, _deliveries(rng)),
     }
 
 
@@ -169,6 +181,22 @@ def _messages(rng: random.Random) -> tuple[list[dict], list[dict]]:
     return messages, rows
 
 
+def _deliveries(rng: random.Random) -> list[dict]:
+    """Arrivals with many ties, and send times on both sides of every limit."""
+    delays = [0, 0, 0, 1, 30, 60, 64.999999, 65, 70, 300, -5, -5.000001, -90, -172_800]
+    delays += [43_200, 43_200.000001]
+    rows = []
+    for topic, partition, count in [("t", 0, 220), ("t", 1, 60), ("T", 0, 40), ("", -1, 1)]:
+        arrived = 400 + 100 * partition
+        for offset in range(2**33 - 20, 2**33 - 20 + count):
+            arrived += rng.choice([0, 0, 0, 0, 0.25, 2.5, 5] * 6 + [70])
+            for later in rng.choice([[0]] * 8 + [[], [45], [0, 130]]):
+                sent = arrived - rng.choice(delays)
+                row = delivery(offset, sent, arrived + later, topic=topic, partition=partition)
+                rows.append(row | {"msg_value": rng.choice([None, b"", b"\xff", b"four"])})
+    return rows + [delivery(0, 9_000, 500, topic="ahead")]
+
+
 def _files(rng: random.Random) -> tuple[list[dict], list[dict]]:
     usual, other = FILE_FIELDS.names, FILE_FIELDS.names[::-1]
     malformed = ["n/a", "NaN", " 1", "+1", "1.", ".5", "1e999", "1d", "0x1", "١", str(2**63) + "."]

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.schemas import DATASET_TABLES
 from tickloom.sources.dataset import records_frame
 
 UTC = dt.timezone.utc
@@ -36,13 +35,12 @@ def frame(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
-    """A statement's result in DuckDB, with a view for each standard table of the folder."""
+    """A statement's result in DuckDB, with a view for each table of the folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in DATASET_TABLES:
-            path = f"{data_dir}/{name}.parquet"
-            files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -76,7 +76,10 @@ MESSAGES = schema(
     msg_key=BINARY,
     msg_value=BINARY,
 )
-MESSAGE_KEY = ("topic", "partition_no", "msg_offset")
+PARTITION_KEY = ("topic", "partition_no")
+MESSAGE_KEY = (*PARTITION_KEY, "msg_offset")
+# A message as a consumer received it, by that consumer's clock. It may be delivered many times.
+DELIVERIES = schema(*MESSAGES, arrived_at=TIMESTAMP)
 
 QUERY_RUNS = schema(
     run_id=LONG,
@@ -114,6 +117,7 @@ DATASET_TABLES = {
     "trade_lines": TRADE_LINES,
     "load_requests": LOAD_REQUESTS,
     "messages": MESSAGES,
+    "deliveries": DELIVERIES,
     "query_runs": QUERY_RUNS,
     "load_runs": LOAD_RUNS,
     "load_log": LOAD_LOG,

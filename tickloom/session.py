@@ -12,6 +12,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Lets Spark delete the checkpoints of intermediate results that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream's batch can need more than the default of 100 classes, and would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

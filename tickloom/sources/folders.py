@@ -1,11 +1,16 @@
 """Small operations on whichever file system a path belongs to, through Hadoop's client."""
 
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickloom.workspace import unique_name
+from tickloom.workspace import shared_folder, unique_name
+
+# A write option for folders of which nobody asks whether they are complete.
+NO_SUCCESS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def fresh_attempt() -> dict[str, str]:
@@ -30,6 +35,11 @@ class Folder:
             spark.sparkContext._jsc.hadoopConfiguration()
         )
 
+    @property
+    def uri(self) -> str:
+        """The path in its one full spelling: absolute, with its scheme, and without dots."""
+        return self._fs.makeQualified(self._child("")).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the entry ``name``, or else the folder itself, exists."""
         return self._fs.exists(self._child(name))
@@ -76,6 +86,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise OSError(f"Cannot move {self._child(name).toString()} to {destination}")
 
+    def set_time(self, name: str, epoch_ms: int) -> None:
+        """Set when the entry ``name`` was last changed, if the file system allows that."""
+        self._fs.setTimes(self._child(name), epoch_ms, -1)
+
     def _child(self, name: str):
         return self._make_path(f"{self.path}/{name}" if name else self.path)
 
@@ -86,6 +100,26 @@ class StagingFolder(Folder):
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/{unique_name('stage')}")
 
+    def publish(self, destination: str) -> None:
+        """Give the folder, with all its content at once, the path that readers look for."""
+        self.move("", destination)
+        self.path = destination
+
     def discard(self) -> None:
         """Remove the folder with what this run has written to it."""
         self._fs.delete(self._child(""), True)
+
+
+@contextmanager
+def set_aside(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the shared folder for the length of a block.
+
+    Unlike caching, this cuts the lineage, so plans that use the rows many times stay small.
+    """
+    spark = rows.sparkSession
+    stage = StagingFolder(spark, shared_folder(spark))
+    try:
+        rows.write.options(**NO_SUCCESS_MARK).parquet(stage.path)
+        yield spark.read.schema(rows.schema).parquet(stage.path)
+    finally:
+        stage.discard()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tickloom.schemas import MESSAGES
+from tickloom.schemas import DELIVERIES
 
 # What one core reads in a micro-batch unless the caller sets a limit. A long backlog then takes
 # many batches, each of which saves progress.
@@ -19,10 +19,10 @@ def message_stream_scan(spark: SparkSession, source_format: str, **options: str)
 
     ``"kafka"`` needs Spark's Kafka connector on the class path, and the options ``subscribe`` and
     ``kafka.bootstrap.servers``. Any other format is a file source with the columns of
-    ``MESSAGES`` and needs the option ``path``.
+    ``DELIVERIES`` and needs the option ``path``. ``arrived_at`` is null unless the files record it.
     """
     if source_format != "kafka":
-        return file_stream(spark, source_format, **options).schema(MESSAGES).load()
+        return file_stream(spark, source_format, **options).schema(DELIVERIES).load()
     records = RECORDS_PER_CORE * spark.sparkContext.defaultParallelism
     defaults = {"startingOffsets": "earliest", "maxOffsetsPerTrigger": str(records)}
     return from_kafka(spark.readStream.format("kafka").options(**defaults | options).load())
@@ -37,7 +37,7 @@ def file_stream(spark: SparkSession, source_format: str, **options: str) -> Data
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Give the columns of Spark's Kafka source the names of ``MESSAGES``."""
+    """Give the columns of Spark's Kafka source the names of ``DELIVERIES``."""
     return records.select(
         "topic",
         F.col("partition").alias("partition_no"),
@@ -45,4 +45,5 @@ def from_kafka(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("record_ts"),
         F.col("key").alias("msg_key"),
         F.col("value").alias("msg_value"),
+        F.lit(None).cast("timestamp").alias("arrived_at"),
     )

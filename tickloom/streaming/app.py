@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.dataset import records_frame
 from tickloom.sources.parquet_table import ParquetTable
-from tickloom.streaming.change_log import ChangeLog, Merge
+from tickloom.streaming.change_log import ChangeLog, Snapshot
 from tickloom.workspace import is_local
 
 BatchSink = Callable[[DataFrame, int], object]
+Step = Callable[[DataFrame, Snapshot], Iterator[Mapping[str, DataFrame]]]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ class StreamApp:
 
     def keep_upserted(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run an aggregation, storing the new value of each group that a batch changes."""
-        return self.keep_merged(name, aggregate, lambda batch: batch, keys, {}, "update")
+        return self.keep_merged(name, aggregate, lambda batch: batch, keys, {}, "update").rows()
 
     def keep_merged(
         self,
@@ -99,14 +101,33 @@ class StreamApp:
         stream: DataFrame,
         summarise: Callable[[DataFrame], DataFrame],
         keys: Sequence[str],
-        merges: Mapping[str, Merge],
+        merges: Mapping[str, str],
         mode: str = "append",
-    ) -> DataFrame:
+    ) -> Snapshot:
         """Sum up each batch by ``keys``, and keep the result of ``merges`` over all batches."""
-        no_rows = records_frame(stream.sparkSession, [], stream.schema)
-        log = ChangeLog(self.path(name), summarise(no_rows), keys, merges)
-        self.run(stream, lambda batch, batch_id: log.add(summarise(batch), batch_id), mode)
-        return log.read()
+        spark = stream.sparkSession
+        columns = summarise(records_frame(spark, [], stream.schema)).schema
+        log = ChangeLog(spark, self.path(name), columns, keys, merges)
+        self.run(stream, lambda batch, batch_id: log.add(batch_id, summarise(batch)), mode)
+        return log.snapshot()
+
+    def keep_carrying(self, log: ChangeLog, stream: DataFrame, step: Step) -> Snapshot:
+        """Run a stream without state of its own, whose batches hand tables on through ``log``.
+
+        ``step`` gets a batch and the log as it was before. It yields once: the ``changes`` and the
+        carried tables by name. They are stored before it goes on, so it can cache what they share.
+        """
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            # The batch has a session of its own, so this setting goes no further.
+            batch.sparkSession.conf.set(_MERGE_CACHED_PARTITIONS, True)
+            before = log.snapshot(batch.sparkSession)
+            if batch_id != before.batch:
+                with contextmanager(step)(batch, before) as tables:
+                    log.add(batch_id, **tables)
+
+        self.run(stream, sink)
+        return log.snapshot()
 
 
 @contextmanager

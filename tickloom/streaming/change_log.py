@@ -1,73 +1,175 @@
-"""What a stream remembers between batches, at a cost that follows the batch and not the history."""
+"""What a stream remembers between batches, at a cost that follows the batch and not the history.
+
+A batch adds one folder to a log, by one rename, and nothing in it ever changes. So a batch counts
+once and whole, however often it is tried, and any session can read while the stream runs. The
+folder has the batch's changes to a table by key, and whatever it carries over to the next batch.
+
+Keys are dealt into ``BUCKETS`` buckets. Every ``FOLD_EVERY`` batches, the next bucket in turn is
+stored in merged form. No batch rewrites more than that, and a reader needs one cycle of folders.
+"""
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickloom.plans.runs import side_by_side
+from tickloom.sources.folders import NO_SUCCESS_MARK, Folder, StagingFolder
+
+BUCKETS = 16
+FOLD_EVERY = 16
+
+_MERGES = {
+    "latest": lambda name: F.max_by(name, "_batch"),
+    "sum": F.sum,
+    "min": F.min,
+    "max": F.max,
+}
+_LAYOUT = "_layout.json"
+
+
+class LogMismatchError(ValueError):
+    """A log was written with other settings, or under another checkpoint."""
+
+
+class Snapshot:
+    """The log at ``path`` as of its last finished ``batch``, which is -1 before the first.
+
+    It only reads. Its frames stay valid for at least ``FOLD_EVERY`` further batches.
+    """
 
-from tickloom.sources.folders import Folder
-from tickloom.sources.parquet_table import ParquetTable
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        note = Folder(spark, path).read_note(_LAYOUT)
+        if not note:
+            raise FileNotFoundError(f"No stream keeps a table at {path}")
+        self._layout = json.loads(note)
+        self.settings = self._layout["settings"]
+        self.buckets, self.fold_every = self._layout["buckets"], self._layout["fold_every"]
+        cycles = sorted(self._numbered(path, "cycle="), reverse=True)
+        listings = (self._numbered(f"{path}/cycle={cycle}", "batch=") for cycle in cycles)
+        self.batch = max(next(filter(None, listings), [-1]))
+
+    @property
+    def oldest(self) -> int:
+        """The first batch whose folder is still needed."""
+        return max(0, (self.batch // self.fold_every - self.buckets + 1) * self.fold_every)
+
+    def rows(self, bucket: int | None = None) -> DataFrame:
+        """One row for each key, of all buckets or of one."""
+        needed = range(self.oldest, self.batch + 1)
+        folds = {self.bucket_due(batch): batch for batch in needed[:: self.fold_every] if batch}
+        since = F.lit([folds.get(number, 0) for number in range(self.buckets)])
+        recent = self._read("changes", needed).where(F.col("_batch") >= since[F.col("_bucket")])
+        rows = recent.union(self._read("folded", list(folds.values())))
+        if bucket is not None:
+            rows = rows.where(F.col("_bucket") == bucket)
+        merged = (
+            _MERGES[merge](name).cast(rows.schema[name].dataType).alias(name)
+            for name, merge in self._layout["merges"].items()
+        )
+        return rows.groupBy(*self._layout["keys"]).agg(*merged)
 
-FOLD_EVERY = 256
+    def carried(self, name: str) -> DataFrame:
+        """What the last batch carried over under that name; no rows before the first."""
+        return self._read(name, [self.batch], self._layout["carried"][name])
 
-Merge = Callable[[str], Column]
+    def bucket_due(self, batch: int) -> int | None:
+        """The bucket that a batch folds, if any."""
+        turn, rest = divmod(batch, self.fold_every)
+        return turn % self.buckets if turn and not rest else None
 
+    def folder_of(self, batch: int) -> str:
+        """Where a batch is stored."""
+        return f"{self.path}/cycle={batch // (self.buckets * self.fold_every)}/batch={batch}"
 
-def latest(name: str) -> Column:
-    """Aggregate: the value that the last batch gave."""
-    return F.max_by(name, "batch")
+    def _read(self, name: str, batches: Sequence[int], columns: str | None = None) -> DataFrame:
+        columns = columns or f"{self._layout['columns']}, _batch long, _bucket int"
+        paths = (f"{self.folder_of(batch)}/{name}" for batch in batches if batch >= 0)
+        return self.spark.read.schema(columns).parquet(*paths)
+
+    def _numbered(self, path: str, prefix: str) -> list[int]:
+        names = Folder(self.spark, path).names()
+        return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
 
 class ChangeLog:
-    """A table by ``keys`` to which a batch only appends, at most one row for a key.
+    """The writing end of a log, for the one stream that owns it.
 
-    Reading merges the rows of a key: each column by its aggregate in ``merges``, or else by taking
-    the latest. A batch that is repeated counts once. Every ``FOLD_EVERY`` batches the merged rows
-    replace the stored ones, which keeps reading cheap.
+    The rows of a key merge column by column, as ``merges`` says: by ``sum``, ``min``, ``max`` or
+    else the ``latest``. ``carried`` has the columns of the tables that go from batch to batch.
+    A log refuses to be reopened with other columns or ``settings``.
     """
 
     def __init__(
         self,
+        spark: SparkSession,
         path: str,
-        like: DataFrame,
+        columns: StructType,
         keys: Sequence[str],
-        merges: Mapping[str, Merge] | None = None,
+        merges: Mapping[str, str] | None = None,
+        carried: Mapping[str, StructType] | None = None,
+        settings: Mapping[str, float | str] | None = None,
     ):
-        self.keys = list(keys)
-        self._merges = {name: latest for name in like.columns if name not in keys}
-        self._merges.update(merges or {})
-        columns = _tagged(like, 0, "recent").schema
-        self._table = ParquetTable(like.sparkSession, path, columns, ["part"])
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows. They are computed once, as those of a stateful stream must be."""
-
-        def fold(stored: DataFrame) -> DataFrame:
-            # Only earlier batches are beyond being repeated.
-            merged = self._merged(stored.where(F.col("batch") < batch_id))
-            return _tagged(merged, batch_id - 1, "folded")
-
-        self._table.recover()
-        if batch_id and batch_id % FOLD_EVERY == 0:
-            self._table.rewrite(None, fold, cluster=False)
-        self._table.append(_tagged(rows, batch_id, "recent"), cluster=False)
-
-    def added_by(self, batch_id: int) -> DataFrame:
-        """The rows that the current batch has stored."""
-        return self._table.read(["recent"]).where(F.col("batch") == batch_id)
-
-    def read(self) -> DataFrame:
-        """One row for each key."""
-        return self._merged(self._table.settled())
-
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.repartition(*self.keys)
-            .dropDuplicates([*self.keys, "batch"])
-            .groupBy(*self.keys)
-            .agg(*(merge(name).alias(name) for name, merge in self._merges.items()))
-        )
+        self.spark, self.path, self.keys = spark, path, list(keys)
+        self._columns, self._carried = columns, dict(carried or {})
+        self._written: dict[int, StagingFolder] = {}
+        latest = {name: "latest" for name in columns.names if name not in keys}
+        layout = {
+            "columns": _ddl(columns),
+            "keys": self.keys,
+            "merges": latest | dict(merges or {}),
+            "carried": {name: _ddl(fields) for name, fields in self._carried.items()},
+            "settings": dict(settings or {}),
+        }
+        folder = Folder(spark, path)
+        if not folder.exists(_LAYOUT):
+            folding = {"buckets": BUCKETS, "fold_every": FOLD_EVERY}
+            folder.add_note(_LAYOUT, json.dumps(layout | folding))
+        elif (stored := json.loads(folder.read_note(_LAYOUT))) != stored | layout:
+            raise LogMismatchError(f"{path} was begun as {stored}; take a new application id")
+
+    def snapshot(self, spark: SparkSession | None = None) -> Snapshot:
+        """The log as it is now."""
+        return Snapshot(spark or self.spark, self.path)
+
+    def add(self, batch_id: int, changes: DataFrame, **carried: DataFrame) -> None:
+        """Store a batch, with at most one row of ``changes`` for a key, unless that has been done.
+
+        The changes are computed exactly once either way, as those of a stateful stream must be.
+        """
+        before = self.snapshot()
+        if batch_id == before.batch:
+            changes.write.format("noop").mode("append").save()
+            return
+        if batch_id != before.batch + 1:
+            raise LogMismatchError(f"Batch {batch_id} cannot follow {before.batch} in {self.path}")
+        tables = {name: carried[name].select(*_typed(c)) for name, c in self._carried.items()}
+        tables["changes"] = self._tagged(changes, batch_id, before.buckets)
+        if (bucket := before.bucket_due(batch_id)) is not None:
+            tables["folded"] = self._tagged(before.rows(bucket), before.batch, before.buckets)
+
+        stage = StagingFolder(self.spark, f"{self.path}/_staging")
+
+        def write(name: str) -> None:
+            tables[name].write.options(**NO_SUCCESS_MARK).parquet(f"{stage.path}/{name}")
+
+        try:
+            side_by_side(self.spark, write, tables, len(tables))
+        except Exception:
+            stage.discard()
+            raise
+        stage.publish(before.folder_of(batch_id))
+        self._written[batch_id] = stage
+        for batch in [n for n in self._written if n < before.oldest - before.fold_every]:
+            self._written.pop(batch).discard()
+
+    def _tagged(self, rows: DataFrame, batch_id: int, buckets: int) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self.keys), buckets).cast("int")
+        tags = {"_batch": F.lit(batch_id).cast("long"), "_bucket": bucket}
+        return rows.select(*_typed(self._columns)).withColumns(tags)
 
 
 class BatchNotes:
@@ -104,5 +206,9 @@ def first_sightings(facts: DataFrame) -> DataFrame:
     )
 
 
-def _tagged(rows: DataFrame, batch_id: int, part: str) -> DataFrame:
-    return rows.withColumns({"batch": F.lit(batch_id).cast("long"), "part": F.lit(part)})
+def _typed(columns: StructType) -> list[Column]:
+    return [F.col(field.name).cast(field.dataType) for field in columns.toNullable()]
+
+
+def _ddl(columns: StructType) -> str:
+    return columns.toNullable().toDDL()

@@ -30,7 +30,7 @@ _MARKS = schema(topic=STRING, partition_no=INT, mark=LONG)
 
 def archive_messages(app: StreamApp, messages: DataFrame) -> DataFrame:
     """Keep ``archive``: every message once, bytes unchanged, by the date of its send time."""
-    dated = messages.withColumn("record_date", utc_date("record_ts"))
+    dated = messages.select(*MESSAGES.names, utc_date("record_ts").alias("record_date"))
     archive = app.table("archive", dated, "record_date")
 
     def land(batch: DataFrame, batch_id: int) -> None:

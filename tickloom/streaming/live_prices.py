@@ -16,6 +16,7 @@ from tickloom.operators.feed import feed_trades, trade_version
 from tickloom.operators.reports import ANOMALY_FRAME_ROWS, outside_band, with_moving_band
 from tickloom.schemas import TRADE_KEY
 from tickloom.streaming.app import StreamApp
+from tickloom.streaming.change_log import Snapshot
 
 _MINUTE = ["symbol", "minute_start"]
 _SUMS = ("qty", "notional", "buy_qty", "sell_qty")
@@ -50,12 +51,18 @@ def track_minute_vwap(app: StreamApp, messages: DataFrame) -> DataFrame:
             F.array_max(earlier["version"]).alias("previous"),
         )
     )
-    sums = dict.fromkeys(["cnt", *_SUMS, *(f"{name}_rest" for name in _SUMS)], F.sum)
-    minutes = app.keep_merged("minutes", changed, _minute_changes, _MINUTE, sums, "update")
+    sums = dict.fromkeys(["cnt", *_SUMS, *(f"{name}_rest" for name in _SUMS)], "sum")
+    kept = app.keep_merged("minutes", changed, _minute_changes, _MINUTE, sums, "update")
+    return minute_vwap(kept)
+
+
+def minute_vwap(minutes: Snapshot) -> DataFrame:
+    """The table of :func:`track_minute_vwap`."""
     totals = {name: F.col(name).cast("double") + F.col(f"{name}_rest") for name in _SUMS}
     vwap = ratio_if_positive(F.col("notional"), F.col("qty")).alias("vwap")
     return (
-        minutes.where(F.col("cnt") > 0)
+        minutes.rows()
+        .where(F.col("cnt") > 0)
         .withColumns(totals)
         .select(*_MINUTE, "cnt", "qty", vwap, "buy_qty", "sell_qty")
     )
@@ -106,8 +113,12 @@ def track_price_anomalies(app: StreamApp, trades: DataFrame) -> DataFrame:
         figures = (F.when(outside_band(), F.col(name)).alias(name) for name in _FIGURES)
         return judged.select(*_DAY, *figures)
 
-    alerts = app.keep_merged("alerts", means, verdicts, _DAY, {}, "update")
-    return alerts.where(F.col("avg_p").isNotNull())
+    return price_alerts(app.keep_merged("alerts", means, verdicts, _DAY, {}, "update"))
+
+
+def price_alerts(alerts: Snapshot) -> DataFrame:
+    """The table of :func:`track_price_anomalies`."""
+    return alerts.rows().where(F.col("avg_p").isNotNull())
 
 
 def _daily_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
