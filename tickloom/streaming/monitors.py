@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tickloom.functions import json_fields
 from tickloom.functions.numbers import BYTES_PER_GB
 from tickloom.functions.times import HOUR, MINUTE, delay_ms, period_start, to_epoch_ns
-from tickloom.operators import feed, load_log, metering
+from tickloom.operators import feed, load_log, metering, offset_ranges
 from tickloom.operators.joins import attach, size_in_bytes
 from tickloom.schemas import MESSAGE_KEY
+from tickloom.sources.folders import set_aside
 from tickloom.streaming.app import StreamApp
-from tickloom.streaming.change_log import first_sightings
+from tickloom.streaming.change_log import ChangeLog, Snapshot, first_sightings
+from tickloom.workspace import cached
 
 SLOW_MS = 1_000
 
@@ -36,14 +38,22 @@ def track_last_values(
         return batch.groupBy(*key).agg(feed.last_parsed(field).alias("last"))
 
     narrow = parsed.drop("msg_value")
-    stored = app.keep_merged("last_values", narrow, last_of, key, {"last": F.max})
-    return stored.select(*key, F.col("last")[field].alias(f"last_{field}"), "last.*").drop(field)
+    return last_values(app.keep_merged("last_values", narrow, last_of, key, {"last": "max"}))
+
+
+def last_values(stored: Snapshot) -> DataFrame:
+    """The table of :func:`track_last_values`."""
+    rows, last = stored.rows(), F.col("last")
+    *place, field = rows.schema["last"].dataType.names
+    message = (last[name].alias(name) for name in place)
+    return rows.select("topic", "msg_key", last[field].alias(f"last_{field}"), *message)
 
 
 def track_feed_lag(app: StreamApp, messages: DataFrame, slow_ms: float = SLOW_MS) -> DataFrame:
     """Keep ``lag``: per topic and minute, how far send time lags behind the payload's venue time.
 
-    A redelivered message counts once. It is timed if its venue time is an unquoted integer above 0.
+    A message is timed if its venue time is an unquoted integer above 0. A redelivered one counts
+    once, at any distance: the job carries the offsets seen as ranges, which grow only with gaps.
     """
     venue_ns = json_fields.integer_member(F.col("doc"), feed.TIME_MEMBER)
     lags = feed.with_payload(messages).select(
@@ -62,12 +72,30 @@ def track_feed_lag(app: StreamApp, messages: DataFrame, slow_ms: float = SLOW_MS
             F.count_if(F.col("lag_ms") > slow_ms).alias("slow"),
         )
 
-    merges = dict.fromkeys(("messages", "timed", "sum_lag_ms", "slow"), F.sum)
-    merges |= {"min_lag_ms": F.min, "max_lag_ms": F.max}
-    key = ["topic", "minute_start"]
-    stored = app.keep_merged("lag", first_sightings(lags), per_minute, key, merges, "update")
-    mean = F.try_divide("sum_lag_ms", "timed")
-    return stored.withColumn("sum_lag_ms", mean).withColumnRenamed("sum_lag_ms", "avg_lag_ms")
+    def step(batch: DataFrame, before: Snapshot):
+        seen = before.carried("seen")
+        with cached(batch.distinct()) as rows, set_aside(offset_ranges.unseen(rows, seen)) as new:
+            ranges = offset_ranges.single_ranges(new)
+            merged = offset_ranges.merge_ranges(seen, ranges, disjoint=True)
+            yield {"changes": per_minute(new), "seen": merged}
+
+    sums = dict.fromkeys(("messages", "timed", "sum_lag_ms", "slow"), "sum")
+    log = ChangeLog(
+        messages.sparkSession,
+        app.path("lag"),
+        per_minute(lags).schema,
+        ["topic", "minute_start"],
+        sums | {"min_lag_ms": "min", "max_lag_ms": "max"},
+        carried={"seen": offset_ranges.RANGES},
+        settings={"slow_ms": slow_ms},
+    )
+    return feed_lag(app.keep_carrying(log, lags, step))
+
+
+def feed_lag(stored: Snapshot) -> DataFrame:
+    """The table of :func:`track_feed_lag`."""
+    means = stored.rows().withColumn("sum_lag_ms", F.try_divide("sum_lag_ms", "timed"))
+    return means.withColumnRenamed("sum_lag_ms", "avg_lag_ms")
 
 
 def track_idle_gaps(app: StreamApp, messages: DataFrame, seconds: int = MINUTE) -> DataFrame:
@@ -80,9 +108,9 @@ def track_idle_gaps(app: StreamApp, messages: DataFrame, seconds: int = MINUTE)
         messages.select("topic", "msg_key", "record_ts"),
         lambda batch: metering.key_activity(batch, seconds),
         ["topic", "msg_key", "period_start"],
-        {"first_ts": F.min, "last_ts": F.max},
+        {"first_ts": "min", "last_ts": "max"},
     )
-    return metering.idle_gaps(stored, seconds)
+    return metering.idle_gaps(stored.rows(), seconds)
 
 
 def track_size_quantiles(app: StreamApp, messages: DataFrame) -> DataFrame:
@@ -148,11 +176,11 @@ def track_loads(app: StreamApp, receipts: DataFrame, load_runs: DataFrame) -> Da
             )
         )
 
-    merges = dict.fromkeys(("succeeded", "failed", "loaded_bytes", "sum_seconds"), F.sum)
-    merges |= {"max_seconds": F.max}
+    merges = dict.fromkeys(("succeeded", "failed", "loaded_bytes", "sum_seconds"), "sum")
+    merges |= {"max_seconds": "max"}
     key = ["table_name", "hour_start"]
     stored = app.keep_merged("loads", first_sightings(ended), per_hour, key, merges, "update")
-    return stored.select(
+    return stored.rows().select(
         *key,
         "succeeded",
         "failed",
