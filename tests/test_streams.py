@@ -3,7 +3,6 @@
 import collections
 import dataclasses
 import datetime as dt
-import itertools
 import os
 import threading
 import time
@@ -13,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import samples
+from tests.feeds import Feed, forget_last_commit, stored_changes
 from tests.samples import message, trade_payload
 from tests.support import (
     assert_matches_sql,
@@ -26,8 +26,8 @@ from tests.support import (
 from tickloom.operators import metering
 from tickloom.plain_sql import statement
 from tickloom.schemas import FILE_FIELDS, MESSAGES, TRADE_FILES
-from tickloom.sources.dataset import read_table, stream_table
-from tickloom.sources.parquet_table import ParquetTable
+from tickloom.sources.dataset import read_table
+from tickloom.sources.folders import StagingFolder
 from tickloom.streaming import (
     change_log,
     consumption,
@@ -37,46 +37,12 @@ from tickloom.streaming import (
     monitors,
     queries,
 )
-from tickloom.streaming.app import StreamApp
+from tickloom.streaming.change_log import Snapshot
+from tickloom.streaming.views import live_table
 
 ODD = samples.odd_tables()
 
 
-class Feed:
-    """A table that grows by one file at a time."""
-
-    def __init__(self, spark, folder: Path, table: str = "messages"):
-        self.spark, self.folder, self.table = spark, folder, table
-        self.numbers = itertools.count()
-
-    def add(self, rows: list[dict], **options):
-        """Let the rows arrive, and return the whole table as a stream."""
-        file = self.folder / f"{self.table}.parquet" / f"{next(self.numbers)}.parquet"
-        samples.write_table(file, self.table, rows)
-        return self.stream(**options)
-
-    def stream(self, **options):
-        return stream_table(self.spark, str(self.folder), self.table, **options)
-
-
-@pytest.fixture
-def app(folder):
-    return StreamApp(f"{folder}/apps")
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path)
-
-
-def forget_last_commit(app: StreamApp) -> None:
-    """Leave the checkpoint as if the job had died right after its sink wrote the last batch."""
-    commits = Path(app.path("checkpoint"), "commits")
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    for file in [*commits.glob(f"{last}"), *commits.glob(f".{last}.crc")]:
-        file.unlink()
-
-
 def peaks(app, messages):
     return metering.peak_rates(meters.meter_intervals(app, messages))
 
@@ -117,10 +83,11 @@ def test_waves_stops_and_repeated_batches_do_not_matter(spark, odd_dir, tmp_path
 
 
 @pytest.mark.parametrize("name", ["stream_throughput_meter", "stream_feed_lag", "stream_feed_vwap"])
-def test_a_failure_inside_a_sink_is_made_good(odd_dir, feed, app, monkeypatch, name):
+@pytest.mark.parametrize("after", [False, True])
+def test_a_failure_inside_a_sink_is_made_good(odd_dir, feed, app, monkeypatch, name, after):
     _, job = RESUMABLE[name]
     job(app, feed.add(ODD["messages"][::2]))
-    fail_once(monkeypatch, ParquetTable, "append", after=True, error=OSError("lost connection"))
+    fail_once(monkeypatch, StagingFolder, "publish", after=after, error=OSError("lost connection"))
     with pytest.raises(StreamingQueryException):
         job(app, feed.add(ODD["messages"][1::2]))
     assert_matches_sql(job(app, feed.stream()), statement(name), odd_dir)
@@ -217,33 +184,34 @@ def test_a_file_a_month_older_than_the_others_is_read(feed, app):
     assert meters.meter_totals(app, stream).first().messages == 2
 
 
-def test_lateness_limit_closes_intervals_and_counts_dropped_messages(feed, app):
-    def meter(*seconds):
-        stream = feed.add([message(0, "ab", second) for second in seconds])
-        return meters.meter_with_lateness_limit(app, stream, lateness_seconds=60)
+def test_running_totals_are_stored_as_the_meter_goes(spark, feed, app):
+    def totals(*seconds):
+        lines = meters.meter_throughput(app, feed.add([message(0, "ab", s) for s in seconds]))
+        return sorted_rows(lines.select("elapsed_seconds", "messages", "total_messages"))
 
-    meter(0, 1, 40, 100)
-    meter(2, 2, 3, 39, 41, 101)
-    forget_last_commit(app)
-    start = samples.FEED_START.replace(tzinfo=None)
-    assert sorted_rows(meter().select("status", "interval_start", "messages", "bytes")) == [
-        ("closed", start, 2, 4),
-        ("open", start + dt.timedelta(seconds=40), 2, 4),
-        ("open", start + dt.timedelta(seconds=100), 2, 4),
-        ("too_late", None, 4, 8),
-    ]
-    assert not Path(app.path("checkpoint"), "state").exists()
+    assert totals(10, 11, 16) == [(5, 2, 2), (10, 1, 3)]
+    assert totals(31) == [(5, 2, 2), (10, 1, 3), (15, 0, 3), (20, 0, 3), (25, 1, 4)]
+    assert totals(27)[-3:] == [(15, 0, 3), (20, 1, 4), (25, 1, 5)]
+    assert [line[2] for line in totals(0, 35)] == [1, 1, 3, 4, 4, 5, 6, 7]
+    written = stored_changes(spark, app, "throughput").groupBy("_batch").count()
+    assert sorted_rows(written) == [(0, 2), (1, 3), (2, 2), (3, 8)]
+    assert Snapshot(spark, app.path("throughput")).carried("topics").count() == 1
 
+    everything = metering.stream_interval_rates(read_table(spark, str(feed.folder), "messages"))
+    in_one_go = sorted_rows(metering.stream_running_totals(everything))
+    assert sorted_rows(live_table(spark, app, "throughput")) == in_one_go
 
-def test_neither_a_faster_topic_nor_a_wrong_clock_closes_a_topic(feed, app):
-    far_future = 500 * 365 * 86_400
-    first = [message(0, "x", 3_600, topic="a"), message(0, "x", 0), message(1, "x", far_future)]
-    meters.meter_with_lateness_limit(app, feed.add(first))
-    rates = meters.meter_with_lateness_limit(app, feed.add([message(n, "x", n) for n in (2, 3, 4)]))
-    assert sorted_rows(rates.where("status = 'too_late'").select("topic", "messages")) == [
-        ("a", 0),
-        ("t", 0),
-    ]
+
+def test_the_lag_monitor_remembers_gaps_and_not_messages(spark, feed, app):
+    def after(*offsets):
+        lag = monitors.track_feed_lag(app, feed.add([message(n, None) for n in offsets]))
+        seen = Snapshot(spark, app.path("lag")).carried("seen")
+        return lag.first().messages, [row[2:] for row in sorted_rows(seen)]
+
+    assert after(*range(5_000, 9_000), 10) == (4_001, [(10, 10), (5_000, 8_999)])
+    assert after(*range(12, 7_000), 10, 10) == (8_989, [(10, 10), (12, 8_999)])
+    assert after(11, 8_999, 9_000) == (8_991, [(10, 9_000)])
+    assert not Path(app.path("checkpoint"), "state").exists()
 
 
 @pytest.mark.parametrize("name", ["stream_last_value", "stream_feed_vwap"])
@@ -255,7 +223,7 @@ def test_folding_the_log_changes_nothing(odd_dir, feed, app, monkeypatch, name):
     job(app, stream)
     forget_last_commit(app)
     assert_matches_sql(job(app, stream), statement(name), odd_dir)
-    assert list(Path(app.folder).glob("*/*/part=folded/*.parquet"))
+    assert list(Path(app.folder).glob("*/*/cycle=0/batch=2/folded/*.parquet"))
 
 
 def test_a_corrected_amount_leaves_no_rounding_error(feed, app):
@@ -309,7 +277,7 @@ def test_a_new_day_is_judged_in_its_full_frame_and_written_alone(spark, tmp_path
     alerts = live_prices.track_price_anomalies(app, source.add([trade(20, 230.0)]))
     (alert,) = rows_of(alerts)
     assert alert[1:4] == (dt.date(2025, 1, 20), 230, pytest.approx(110))
-    assert spark.read.parquet(app.path("alerts")).where("batch = 1").count() == 1
+    assert stored_changes(spark, app, "alerts").where("_batch = 1").count() == 1
 
 
 def test_archive_and_quarantine_keep_the_bytes(spark, odd_dir, feed, app):

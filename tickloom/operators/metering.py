@@ -5,7 +5,7 @@ stored results. Every delivery counts. A message's size is that of its value, 0
 is the producer's ``record_ts``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.numbers import BYTES_PER_MB, sum_or_zero, whole_div
 from tickloom.functions.times import DAY, HOUR, MINUTE, period_number, period_start, seconds_between
 from tickloom.operators.expand import expand
+from tickloom.operators.joins import attach
 from tickloom.operators.running import max_before, running_sums
 
 INTERVAL_SECONDS = 5
+TOTALS = {"messages": "total_messages", "bytes": "total_bytes"}
 
 
 def message_size() -> Column:
@@ -23,6 +25,12 @@ def message_size() -> Column:
     return F.coalesce(F.octet_length("msg_value"), F.lit(0)).cast("long")
 
 
+def recorded_arrival(messages: DataFrame) -> Column:
+    """When a row was received; null unless its source records that."""
+    known = "arrived_at" in messages.columns
+    return F.col("arrived_at") if known else F.lit(None).cast("timestamp")
+
+
 def counters() -> list[Column]:
     """Aggregates: ``messages`` and ``bytes``, and the first and last time seen."""
     return [
@@ -77,29 +85,63 @@ def stream_summary(
 
 def stream_running_totals(intervals: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFrame:
     """Every interval from a topic's first to its last, idle ones too, with the totals so far."""
-    start = F.unix_seconds("interval_start")
-    spans = intervals.groupBy("topic").agg(F.min(start).alias("origin"), F.max(start).alias("end"))
-    offset = F.col("step") * seconds
-    timeline = expand(spans, whole_div(F.col("end") - F.col("origin"), seconds) + 1, "step").select(
-        "topic",
-        F.timestamp_seconds(F.col("origin") + offset).alias("interval_start"),
-        (offset + seconds).alias("elapsed_seconds"),
-    )
-    counts = intervals.select("topic", "interval_start", "messages", "bytes")
-    filled = timeline.join(counts, ["topic", "interval_start"], "left").fillna(0)
-    sums = {"total_messages": F.col("messages"), "total_bytes": F.col("bytes")}
-    day = period_number("interval_start", DAY)
-    return (
-        running_sums(filled, ["topic"], ["interval_start"], sums, day)
-        .withColumns(rates(seconds))
+    return throughput_lines(running_lines(intervals, TOTALS, seconds), intervals, seconds)
+
+
+def running_lines(
+    counts: DataFrame, totals: Mapping[str, str], seconds: int, ends: DataFrame | None = None
+) -> DataFrame:
+    """A line for every interval of a topic, idle ones too, with its counts and their running sums.
+
+    ``counts`` has any number of rows for a topic and ``interval_start``. ``totals`` names, for each
+    of its figures, the column of the running sum.
+
+    With ``ends``, each topic's last line so far, the result is what the counts add to the earlier
+    lines: corrections from the earliest interval that they touch, and new lines that go on from
+    the totals of the last. Summed by interval, all portions give the lines of the whole.
+    """
+    start, end, at = F.unix_seconds("interval_start"), F.col("end"), F.col("at")
+    spans = counts.groupBy("topic").agg(F.min(start).alias("first"), F.max(start).alias("last"))
+    if ends is None:
+        nothing = F.lit(None).cast("long")
+        spans = spans.withColumns(dict.fromkeys(["end", *totals.values()], nothing))
+    else:
+        ends = ends.select("topic", start.alias("end"), *totals.values())
+        spans = spans.join(ends, "topic", "left")
+    first, last = F.least("first", end + seconds), F.greatest("last", end)
+    timeline = (
+        expand(spans, whole_div(last - first, seconds) + 1, "step")
+        .withColumn("at", first + F.col("step") * seconds)
         .select(
-            *filled.columns,
-            "msg_per_s",
-            "mb_per_s",
-            "total_messages",
-            (F.col("total_bytes") / BYTES_PER_MB).alias("total_mb"),
+            "topic",
+            F.timestamp_seconds(at).alias("interval_start"),
+            *(F.when(at == end + seconds, F.col(name)).alias(name) for name in totals.values()),
         )
     )
+    filled = (
+        timeline.unionByName(counts, allowMissingColumns=True)
+        .groupBy("topic", "interval_start")
+        .agg(*(sum_or_zero(name).alias(name) for name in [*totals, *totals.values()]))
+    )
+    sums = {total: F.col(figure) + F.col(total) for figure, total in totals.items()}
+    day = period_number("interval_start", DAY)
+    return running_sums(filled, ["topic"], ["interval_start"], sums, day)
+
+
+def throughput_lines(lines: DataFrame, counted: DataFrame, seconds: int) -> DataFrame:
+    """Lines of ``TOTALS`` with rates and elapsed time. ``counted`` has the topics' counters."""
+    origin = F.min(period_number("first_ts", seconds)).alias("origin")
+    elapsed = (period_number("interval_start", seconds) - F.col("origin") + 1) * seconds
+    return attach(lines, counted.groupBy("topic").agg(origin), ["topic"]).select(
+        "topic",
+        "interval_start",
+        elapsed.alias("elapsed_seconds"),
+        "messages",
+        "bytes",
+        *(rate.alias(name) for name, rate in rates(seconds).items()),
+        "total_messages",
+        (F.col("total_bytes") / BYTES_PER_MB).alias("total_mb"),
+    )
 
 
 def peak_rates(

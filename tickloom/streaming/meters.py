@@ -5,19 +5,25 @@ import dataclasses
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import MINUTE, period_start
 from tickloom.operators import feed, metering
-from tickloom.operators.joins import attach, join_on
-from tickloom.operators.metering import INTERVAL_SECONDS
+from tickloom.operators.metering import INTERVAL_SECONDS, TOTALS
 from tickloom.plans.runs import Stopwatch
-from tickloom.schemas import LONG, STRING, schema
-from tickloom.sources.dataset import records_frame
+from tickloom.schemas import LONG, STRING, TIMESTAMP, schema
 from tickloom.streaming.app import StreamApp
-from tickloom.streaming.change_log import BatchNotes, ChangeLog
-from tickloom.workspace import unique_name
+from tickloom.streaming.change_log import ChangeLog, Snapshot
+from tickloom.workspace import cached, unique_name
 
 _INTERVAL = ["topic", "interval_start"]
-_CLOCKS = schema(topic=STRING, clock=LONG)
+_FIGURES = [*TOTALS, *TOTALS.values()]
+_LINES = schema(topic=STRING, interval_start=TIMESTAMP, **dict.fromkeys(_FIGURES, LONG))
+_TOPICS = schema(
+    topic=STRING,
+    interval_start=TIMESTAMP,
+    messages=LONG,
+    bytes=LONG,
+    first_ts=TIMESTAMP,
+    last_ts=TIMESTAMP,
+)
 
 
 def meter_intervals(
@@ -26,7 +32,7 @@ def meter_intervals(
     """Keep the table ``intervals``: counters and rates per topic and interval.
 
     No message is too late, so the state has a row for every interval seen. For a topic without
-    end, use :func:`meter_with_lateness_limit`.
+    end, use ``bounded_meter.meter_with_lateness_limit``.
     """
     intervals = metering.stream_interval_rates(messages, seconds)
     return app.keep_upserted("intervals", intervals, _INTERVAL)
@@ -35,10 +41,42 @@ def meter_intervals(
 def meter_throughput(
     app: StreamApp, messages: DataFrame, seconds: int = INTERVAL_SECONDS
 ) -> DataFrame:
-    """Meter the intervals, save a ``summary`` per topic, and return them with running totals."""
-    intervals = meter_intervals(app, messages, seconds)
-    app.save("summary", metering.stream_summary(intervals, ["topic"]))
-    return metering.stream_running_totals(intervals, seconds)
+    """Keep ``throughput``: every interval of a topic, idle ones too, with rates and totals so far.
+
+    Each batch stores its lines as it ends, and all that goes on to the next is a row per topic. A
+    late message counts in its own interval and corrects the totals of the lines after it, without
+    reading them. On stopping, the job saves a ``summary`` per topic.
+    """
+
+    def step(batch: DataFrame, before: Snapshot):
+        earlier = before.carried("topics")
+        with cached(metering.stream_interval_rates(batch, seconds).select(*_TOPICS.names)) as new:
+            topics = new.union(earlier).groupBy("topic").agg(
+                *(F.sum(name).alias(name) for name in TOTALS),
+                *(F.max(name).alias(name) for name in ("interval_start", "last_ts")),
+                F.min("first_ts").alias("first_ts"),
+            )
+            ends = earlier.withColumnsRenamed(TOTALS)
+            yield {"changes": metering.running_lines(new, TOTALS, seconds, ends), "topics": topics}
+
+    log = ChangeLog(
+        messages.sparkSession,
+        app.path("throughput"),
+        _LINES,
+        _INTERVAL,
+        dict.fromkeys(_FIGURES, "sum"),
+        carried={"topics": _TOPICS},
+        settings={"seconds": seconds},
+    )
+    stored = app.keep_carrying(log, messages.select("topic", "record_ts", "msg_value"), step)
+    app.save("summary", metering.stream_summary(stored.carried("topics"), ["topic"]))
+    return throughput(stored)
+
+
+def throughput(stored: Snapshot) -> DataFrame:
+    """The table of :func:`meter_throughput`."""
+    seconds = stored.settings["seconds"]
+    return metering.throughput_lines(stored.rows(), stored.carried("topics"), seconds)
 
 
 def meter_totals(app: StreamApp, messages: DataFrame) -> DataFrame:
@@ -108,60 +146,3 @@ def meter_json(
     summary = metering.stream_summary(totals, ["topic"]).join(parsing, "topic")
     app.save("summary", summary)
     return app.load("summary", summary)
-
-
-def meter_with_lateness_limit(
-    app: StreamApp,
-    messages: DataFrame,
-    lateness_seconds: int = 10 * MINUTE,
-    seconds: int = INTERVAL_SECONDS,
-) -> DataFrame:
-    """Meter intervals that close, and account for the messages that came too late.
-
-    An interval is ``open`` until a message of the same topic is ``lateness_seconds`` past its end.
-    Then it is ``closed``, and its messages in later batches go to the topic's one ``too_late`` row.
-    All the state is one clock per topic. A send time after the message's ``arrived_at``, or without
-    that column after the present, is a producer's error and does not move the clock.
-    """
-    spark, start = messages.sparkSession, F.unix_seconds("interval_start")
-    arrival = F.col("arrived_at") if "arrived_at" in messages.columns else F.current_timestamp()
-    dated = messages.select(
-        "topic",
-        period_start("record_ts", seconds).alias("interval_start"),
-        metering.message_size().alias("bytes"),
-        F.when(F.col("record_ts") <= arrival, F.unix_seconds("record_ts")).alias("sent"),
-    )
-    notes = BatchNotes(spark, app.path("clocks"))
-    closed = F.coalesce(start + seconds + lateness_seconds <= F.col("clock"), F.lit(False))
-
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_INTERVAL).agg(
-            F.count("*").alias("messages"),
-            F.sum("bytes").alias("bytes"),
-            F.max("sent").alias("sent"),
-        )
-
-    merges = {"messages": F.sum, "bytes": F.sum, "sent": F.max}
-    log = ChangeLog(app.path("intervals"), counted(dated), _INTERVAL, merges)
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        before = records_frame(spark, notes.read(batch_id - 1) or [], _CLOCKS)
-        if_open = F.when(~closed, F.col("interval_start"))
-        judged = attach(batch, before, ["topic"], "left").withColumn("interval_start", if_open)
-        log.add(counted(judged), batch_id)
-        seen = log.added_by(batch_id).select("topic", "sent").union(before)
-        after = seen.groupBy("topic").agg(F.max("sent").alias("clock")).collect()
-        notes.write(batch_id, [row.asDict() for row in after])
-
-    app.run(dated, record)
-    stored = log.read()
-    clocks = stored.groupBy("topic").agg(F.max("sent").alias("clock"))
-    late = join_on(clocks, stored.where(start.isNull()), ["topic"], "left")
-    status = F.when(start.isNull(), "too_late").when(closed, "closed").otherwise("open")
-    return (
-        attach(stored.where(start.isNotNull()), clocks, ["topic"])
-        .withColumns(metering.rates(seconds))
-        .unionByName(late.fillna(0, ["messages", "bytes"]), allowMissingColumns=True)
-        .withColumn("status", status)
-        .select("topic", "status", "interval_start", "messages", "bytes", "msg_per_s", "mb_per_s")
-    )
