@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import metering
 from tickloom.sources.dataset import read_table, stream_table
-from tickloom.streaming import consumption, ingest, live_prices, meters, monitors
+from tickloom.sources.replay import Replay
+from tickloom.streaming import bounded_meter, consumption, ingest, live_prices, meters, monitors
 from tickloom.streaming.app import StreamApp
 from tickloom.workspace import new_folder
 
 CONSUME_SECONDS = 60
+REPLAY_BATCHES = 3
 # What a core reads well within one interval of the reports.
 _SHORT_BATCH_BYTES_PER_CORE = 32 * 2**20
 
@@ -22,6 +24,13 @@ def stream_throughput_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     return meters.meter_throughput(_app(spark, "meter"), _messages(spark, data_dir))
 
 
+def stream_bounded_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates of each partition in intervals that close after a minute, and the rows too late."""
+    app, deliveries = _app(spark, "bounded_meter"), read_table(spark, data_dir, "deliveries")
+    replayed = Replay(spark, f"{app.folder}/topic").release(deliveries, REPLAY_BATCHES)
+    return bounded_meter.meter_with_lateness_limit(app, replayed)
+
+
 def stream_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, bytes, mean size, elapsed time and rates of the whole stream."""
     return meters.meter_totals(_app(spark, "totals"), _messages(spark, data_dir))
