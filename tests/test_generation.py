@@ -1,19 +1,22 @@
 """Synthetic trades: their distribution, their repeatability, and filling a table with stops."""
 
 import datetime as dt
+import logging
 import math
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, fail_once, plan_of, rows_of, sorted_rows
+from tests.support import Stopped, data_files, fail_once, plan_of, rows_of, sorted_rows
 from tickloom.functions.draws import Band
 from tickloom.functions.times import NS_PER_DAY
 from tickloom.operators import generation, queries
 from tickloom.operators.generation import Market, generate_trades, generate_trades_range
 from tickloom.operators.lookalike import share_audit
+from tickloom.operators.write_log import write_progress
 from tickloom.plans import fill
+from tickloom.plans.batch_progress import BatchProgress, measure
 from tickloom.plans.commits import Journal
 from tickloom.schemas import TRADES
 from tickloom.sources import catalog
@@ -142,7 +145,7 @@ def test_fill_logs_batches_and_a_longer_range_adds_only_its_new_days(spark, tabl
 
 @pytest.mark.parametrize(
     "owner, step, on_call",
-    [(Journal, "commit", 2), (Journal, "_finish", 2), (Folder, "move", 5), (Journal, "_leave", 2)],
+    [(Journal, "commit", 2), (Journal, "_finish", 2), (Folder, "move", 8), (Journal, "_leave", 2)],
 )
 def test_fill_keeps_finished_days_and_resumes(
     spark, table, folder, monkeypatch, owner, step, on_call
@@ -171,6 +174,57 @@ def test_equal_rows_of_an_earlier_fill_do_not_matter(spark, table, folder, monke
     assert fill.fill_days(*second).batches().count() == 3 and spark.table(table).count() == 20
 
 
+def test_every_batch_is_timed_and_reported_before_its_day_ends(
+    spark, table, folder, monkeypatch, caplog
+):
+    caplog.set_level(logging.INFO, "tickloom")
+    monkeypatch.setattr(fill, "BATCHES_PER_WAVE", 2)
+    job, report, so_far = fill.Fill(spark, table, folder), BatchProgress.report, []
+
+    def watched(*arguments):
+        report(*arguments)
+        so_far.append((job.progress().count(), job.batches().count(), spark.table(table).count()))
+
+    monkeypatch.setattr(BatchProgress, "report", watched)
+    fill.fill_days(spark, table, folder, DAY, 1, 600_001, 200_000)
+    assert so_far == [(2, 0, 0), (4, 0, 0)] and spark.table(table).count() == 600_001
+    batches = job.batches().orderBy("done").collect()
+    assert [(b.batch_idx, b.row_count, b.done, b.planned, b.rows_done) for b in batches] == [
+        (0, 200_000, 1, 4, 200_000),
+        (1, 200_000, 2, 4, 400_000),
+        (2, 200_000, 3, 4, 600_000),
+        (3, 1, 4, 4, 600_001),
+    ]
+    *full, single = (batch.seconds for batch in batches)
+    assert len(set(full)) == 3 and 0 < single < min(full) / 2
+    assert "batch 3: 1 rows in" in caplog.text and "4 of 4 batches done" in caplog.text
+    assert write_progress(job.write_log()).agg(F.max("share_done")).first()[0] == 1
+
+
+def test_a_thousand_batches_take_no_more_jobs_or_files_than_one(spark, table, folder):
+    def jobs_and_files(batch_size: int) -> tuple[int, int]:
+        group, files = unique_name("fill"), len(data_files(folder))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job = fill.fill_days(spark, table, f"{folder}/{group}", DAY, 1, 3_000, batch_size)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        sizes = job.batches().where("seconds > 0").groupBy("row_count").count()
+        assert rows_of(sizes) == [(batch_size, 3_000 // batch_size)]
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+        return len(jobs), len(data_files(folder)) - files
+
+    assert jobs_and_files(3) == jobs_and_files(3_000)
+
+
+def test_marks_are_charged_to_their_batch_within_each_task():
+    first, second = (7, 0, 9, 5), (7, 1, 9, 5)
+    marks = [(0, 10**9, 0, *first), (2, 3 * 10**9, 0, *first), (6, 4 * 10**9, 0, *second)]
+    marks += [(101, 2 * 10**9, 1, *first), (100, 0, 1, *first)]
+    figures = [(batch["row_count"], round(batch["seconds"])) for batch in measure(marks)]
+    assert figures == [(5, 4), (4, 1)]
+
+
 def test_fill_refuses_changed_settings(spark, table, folder):
     fill.fill_days(spark, table, folder, DAY, 1, 10, 4)
     for records, batch_size, seed in [(20, 4, 0), (10, 5, 0), (10, 4, 1)]:

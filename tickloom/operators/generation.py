@@ -52,8 +52,8 @@ def requested_days(requests: DataFrame) -> DataFrame:
     return date_spine(requests.where((F.col("records_per_day") > 0) & (F.col("batch_size") > 0)))
 
 
-def generation_batch_plan(requests: DataFrame) -> DataFrame:
-    """Cut each requested day's ids into batches; the last batch takes what remains."""
+def generation_batch_plan(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Cut each requested day's ids into batches, the last taking the rest; ``keep`` stays."""
     records, size = F.col("records_per_day"), F.col("batch_size")
     days = requested_days(requests).withColumn("batches", whole_div(records - 1, size) + 1)
     first_id = F.col("batch_idx") * size
@@ -65,6 +65,7 @@ def generation_batch_plan(requests: DataFrame) -> DataFrame:
         F.least(size, records - first_id).alias("row_count"),
         "batches",
         records.alias("planned_rows"),
+        *keep,
     )
 
 
@@ -81,10 +82,11 @@ def row_identity(market: Market) -> Column:
     return F.xxhash64(F.lit(market.seed).cast("long"), "request_id", "event_date", "id")
 
 
-def draw_trades(ids: DataFrame, market: Market = Market()) -> DataFrame:
+def draw_trades(ids: DataFrame, market: Market = Market(), keep: Sequence[str] = ()) -> DataFrame:
     """Fill in a trade for each ``request_id``, ``event_date`` and ``id``, without a shuffle.
 
-    All draws are independent, so capture time precedes venue time in half of the rows.
+    All draws are independent, so capture time precedes venue time in half of the rows. The columns
+    ``keep`` are passed on.
     """
     row = F.col("_identity")
 
@@ -103,7 +105,7 @@ def draw_trades(ids: DataFrame, market: Market = Market()) -> DataFrame:
         }
     )
     stamped = stamp_event_date(drawn, F.col("event_date"), etl_time=True)
-    return stamped.select("request_id", *TRADES.names)
+    return stamped.select("request_id", *TRADES.names, *keep)
 
 
 def generated_trades(requests: DataFrame, market: Market = Market()) -> DataFrame:

@@ -1,38 +1,40 @@
 """Filling a catalog table with synthetic trades."""
 
 import datetime as dt
+import functools
 import json
 import logging
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import finish_time, seconds_between, utc_date_of_ns
 from tickloom.operators.expand import CHUNK_ROWS
 from tickloom.operators.generation import Market, batched_ids, draw_trades, generation_batch_plan
+from tickloom.plans.batch_progress import (
+    BATCH_REPORTS,
+    PLAN_COLUMNS,
+    BatchProgress,
+    BatchTimer,
+    measure,
+)
 from tickloom.plans.commits import CatalogTarget, Journal
 from tickloom.plans.runs import DEFAULT_CONCURRENCY, Stopwatch, new_run_id, side_by_side
-from tickloom.schemas import DATE, FILL_REQUESTS, LONG, schema
+from tickloom.schemas import FILL_REQUESTS, LONG, WRITE_LOG, schema
 from tickloom.sources.catalog import table_scan
 from tickloom.sources.dataset import records_frame
 from tickloom.sources.folders import Folder
-from tickloom.sources.parquet_table import ParquetTable
+from tickloom.workspace import pin
 
 ROWS_PER_TASK = 2_000_000
+# The reports of a wave pass through the driver.
+BATCHES_PER_WAVE = 20_000
 
-BATCH_PLAN = schema(
-    request_id=LONG,
-    event_date=DATE,
-    batch_idx=LONG,
-    first_id=LONG,
-    row_count=LONG,
-    planned_rows=LONG,
-    batch_size=LONG,
-    run_id=LONG,
-)
 _DAY_DETAILS = schema(batches=LONG, rows_written=LONG)
+_COMMIT = ["run_id", "event_date"]
 _MARKET = "market"
 
 logger = logging.getLogger(__name__)
@@ -53,25 +55,37 @@ class FillTotals(NamedTuple):
 class Fill:
     """The filling of an existing ``table``, with its logs in ``log_folder``.
 
-    Each day is committed and timed by itself, and its batches count as logged from then on. After
-    a stop, a run with the same settings adds only the other days. It never looks at the table's
-    rows to tell which, so equal rows of another fill do not matter.
+    A day is written in waves of about one task for each core. Every batch is timed inside its wave
+    and reported under ``progress`` as soon as that ends, so reports come every few seconds however
+    large the day is.
+
+    Each day is committed by itself, and its batches count as stored from then on. After a stop, a
+    run with the same settings adds only the other days. It never looks at the table's rows to tell
+    which, so equal rows of another fill do not matter.
     """
 
     def __init__(self, spark: SparkSession, table: str, log_folder: str, market: Market = Market()):
         self.spark = spark
         self.table = table
         self.market = market
-        self._plans = ParquetTable(spark, f"{log_folder}/batches", BATCH_PLAN, ["run_id"])
+        self._progress = Folder(spark, f"{log_folder}/progress")
         target = CatalogTarget(spark, table, log_folder)
         self.days = Journal(spark, f"{log_folder}/days", target, _DAY_DETAILS)
         self._notes = Folder(spark, log_folder)
 
+    def progress(self) -> DataFrame:
+        """The reports of all batches so far, also of days that are not committed, or never were."""
+        return self._progress.read_json_notes(BATCH_REPORTS)
+
     def batches(self) -> DataFrame:
-        """The batches that are stored, each with the measured ``day_seconds`` of its commit."""
-        commit = ["run_id", "event_date"]
-        days = self.days.read().select(*commit, F.col("seconds").alias("day_seconds"))
-        return self._plans.read().join(days, commit)
+        """The reports of the batches that are stored."""
+        return self.progress().join(self.days.read(), _COMMIT, "left_semi")
+
+    def write_log(self) -> DataFrame:
+        """The stored batches as a ``WRITE_LOG``, numbered in the order of their run."""
+        day_rows = self.days.read().select(*_COMMIT, F.col("rows_written").alias("planned_rows"))
+        numbered = self.progress().withColumn("batch_idx", (F.col("done") - 1).cast("int"))
+        return numbered.drop("planned_rows").join(day_rows, _COMMIT).select(*WRITE_LOG.names)
 
     def run(self, requests: DataFrame, concurrency: int = DEFAULT_CONCURRENCY) -> FillTotals:
         """Append the days of ``requests`` that are not yet logged, ``concurrency`` at a time.
@@ -81,23 +95,29 @@ class Fill:
         run_id, clock = new_run_id(), Stopwatch()
         self.days.recover()
         self._check_settings(requests)
-        self._plans.append(
-            generation_batch_plan(requests)
-            .join(self.batches(), ["request_id", "event_date"], "left_anti")
-            .join(requests.select("request_id", "batch_size"), "request_id")
-            .withColumn("run_id", F.lit(run_id)),
-            cluster=False,
-        )
-        plan = self._plans.read([str(run_id)])
-        sizes = F.count("*").alias("batches"), F.sum("row_count").alias("rows_written")
-        days = sorted(plan.groupBy("event_date").agg(*sizes).collect())
-        tasks = max(map(self._tasks, days), default=1)
-        ids = batched_ids(plan, lambda chunks: chunks.repartition(tasks))
-        trades = draw_trades(ids, self.market)
+        plan = generation_batch_plan(requests, keep=["batch_size"])
+        if self._progress.exists():
+            plan = plan.join(self.batches(), ["request_id", "event_date"], "left_anti")
+        plan = pin(plan.hint("rebalance"))
+        days = sorted(plan.groupBy("event_date").agg(*_sizes()).collect())
+        progress = BatchProgress(self._progress, run_id, sum(day.batches for day in days))
+        timer = BatchTimer()
+
+        @functools.cache
+        def trades_in(tasks: int) -> DataFrame:
+            def spread(chunks: DataFrame) -> DataFrame:
+                return chunks.coalesce(1) if tasks == 1 else chunks.repartition(tasks)
+
+            return draw_trades(batched_ids(plan, spread), self.market, [*PLAN_COLUMNS, "batches"])
+
+        def waves(day: Row) -> Iterator[DataFrame]:
+            for chosen, rows in self._waves(plan, day):
+                trades, observation = timer.observe(trades_in(self._tasks(rows)).where(chosen))
+                yield trades
+                progress.report(day.event_date, measure(observation.get["marks"]))
 
         def write(day: Row) -> None:
-            rows = trades.where(F.col("event_date") == day.event_date).coalesce(self._tasks(day))
-            self.days.commit(f"{run_id}-{day.event_date}", day.event_date, rows, day.asDict)
+            self.days.commit(f"{run_id}-{day.event_date}", day.event_date, waves(day), day.asDict)
 
         self.days.begin(run_id, len(days))
         side_by_side(self.spark, write, days, concurrency)
@@ -108,17 +128,31 @@ class Fill:
         logger.info("Wrote %d rows in %.2f s, %.0f rows/s", *totals)
         return totals
 
-    def _tasks(self, day: Row) -> int:
-        """All cores if the day has a chunk for each, and more tasks if files would be too large."""
-        chunks = math.ceil(day.rows_written / CHUNK_ROWS)
+    def _waves(self, plan: DataFrame, day: Row) -> list[tuple[Column, int]]:
+        """For each wave of a day, the filter for its batches and the number of their rows."""
+        in_day = F.col("event_date") == day.event_date
+        capacity = self.spark.sparkContext.defaultParallelism * ROWS_PER_TASK
+        count = math.ceil(max(day.rows_written / capacity, day.batches / BATCHES_PER_WAVE))
+        if count == 1:
+            return [(in_day, day.rows_written)]
+        # A large request goes through the waves in order, and small ones are scattered over them.
+        turn = F.col("batch_idx") * count + F.pmod(F.xxhash64("request_id"), count)
+        wave = F.floor(turn / F.col("batches"))
+        sizes = sorted(plan.where(in_day).groupBy(wave).agg(*_sizes()).collect())
+        return [(in_day & (wave == number), rows) for number, _, rows in sizes]
+
+    def _tasks(self, rows: int) -> int:
+        """All cores if there is a chunk for each, and more tasks if files would be too large."""
         cores = self.spark.sparkContext.defaultParallelism
-        return max(min(cores, chunks), math.ceil(day.rows_written / ROWS_PER_TASK))
+        return max(min(cores, math.ceil(rows / CHUNK_ROWS)), math.ceil(rows / ROWS_PER_TASK))
 
     def _check_settings(self, requests: DataFrame) -> None:
         if not self._notes.exists(_MARKET):
             self._notes.add_note(_MARKET, repr(self.market))
         elif self._notes.read_note(_MARKET) != repr(self.market):
             raise SettingsChangedError("The log belongs to another seed or market")
+        if not self._progress.exists():
+            return
         was = F.struct("planned_rows", "batch_size").alias("was")
         logged = self.batches().select("request_id", was)
         sizes = F.struct(F.col("records_per_day").alias("planned_rows"), "batch_size")
@@ -163,6 +197,10 @@ class Fill:
         return stored.join(logged, "event_date", "left").fillna(0, ["batches"])
 
 
+def _sizes() -> tuple[Column, Column]:
+    return F.count("*").alias("batches"), F.sum("row_count").alias("rows_written")
+
+
 def fill_days(
     spark: SparkSession,
     table: str,
