@@ -88,7 +88,23 @@ def integer_member(doc: Column, name: str) -> Column:
 
 def number_member(doc: Column, name: str) -> Column:
     """The member as a double if it is an unquoted number, else null."""
-    return F.when(~_kind(doc, name).isin("STRING", "BOOLEAN"), _member(doc, name, "double"))
+    return as_number(_member(doc, name, "variant"))
+
+
+def array_member(doc: Column, name: str) -> Column:
+    """The items of the member, as variants, if it is an array, else null."""
+    return _member(doc, name, "array<variant>")
+
+
+def as_number(item: Column) -> Column:
+    """A variant as a double if it is an unquoted number, else null."""
+    is_number = ~F.schema_of_variant(item).isin("STRING", "BOOLEAN")
+    return F.when(is_number, F.try_variant_get(item, "$", "double"))
+
+
+def as_array(item: Column) -> Column:
+    """The items of a variant if it is an array, else null."""
+    return F.try_variant_get(item, "$", "array<variant>")
 
 
 def lenient_long_member(doc: Column, name: str, missing: int = 0) -> Column:

@@ -83,16 +83,16 @@ def classify_payloads(messages: DataFrame) -> DataFrame:
 def feed_trades(messages: DataFrame) -> DataFrame:
     """A typed row for each message that is a complete trade."""
     return (
-        classify_payloads(messages.where(_may_be_trade()))
+        classify_payloads(messages.where(may_have_type(TRADE)))
         .where(F.col("verdict") == TRADE)
         .select(*FEED_TRADE_COLUMNS)
     )
 
 
-def _may_be_trade() -> Column:
-    """Spares the parser most of the feed: a trade spells out its type, unless it escapes it."""
+def may_have_type(name: str) -> Column:
+    """Spares the parser most of the feed: a payload spells out its type, unless it escapes it."""
     text = F.col("msg_value").cast("string")
-    return text.contains(f'"{TRADE}"') | text.contains("\\u")
+    return text.contains(f'"{name}"') | text.contains("\\u")
 
 
 def trade_version() -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import (
+    backlog,
     clipping,
     daily,
     delimited,
@@ -11,6 +12,8 @@ from tickloom.operators import (
     intraday,
     load_log,
     lookalike,
+    offset_ranges,
+    order_books,
     quality,
     query_log,
     quotes,
@@ -22,6 +25,7 @@ from tickloom.operators import (
 )
 from tickloom.schemas import MESSAGE_KEY
 from tickloom.sources.dataset import read_table
+from tickloom.workspace import pin
 
 
 def vwap_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +194,22 @@ def message_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.message_offset_audit(read_table(spark, data_dir, "messages"))
 
 
+def missing_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of offsets that the consumer never received, to be fetched again."""
+    received = offset_ranges.single_ranges(read_table(spark, data_dir, "deliveries"))
+    return offset_ranges.gaps(pin(offset_ranges.merge_ranges(received)))
+
+
+def consumer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partition and minute, the messages sent but not yet received and the oldest one's age."""
+    return backlog.consumer_backlog(read_table(spark, data_dir, "deliveries"))
+
+
+def order_book_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best prices, value on offer and a market order's mean price for each order-book snapshot."""
+    return order_books.order_book_liquidity(read_table(spark, data_dir, "messages"))
+
+
 def trade_quote_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the quote that stood on its venue, and its cost against the middle."""
     standing = quotes.feed_quotes(read_table(spark, data_dir, "messages"))
