@@ -9,7 +9,7 @@ import datetime as dt
 import json
 import logging
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from tickloom.plans.runs import Stopwatch, time_limit
 from tickloom.schemas import BOOLEAN, DATE, DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tickloom.sources import catalog
-from tickloom.sources.folders import Folder, StagingFolder
+from tickloom.sources.folders import NO_SUCCESS_MARK, Folder, StagingFolder
 from tickloom.sources.parquet_table import ParquetTable
 
 RECEIPT = schema(
@@ -40,6 +40,8 @@ logger = logging.getLogger(__name__)
 class FolderTarget:
     """A Parquet table by date and then by commit, in which a commit appears with one rename."""
 
+    file_by_file = False
+
     def __init__(self, table: ParquetTable):
         self.table = table
         self.staging = f"{table.path}/_staging"
@@ -55,26 +57,51 @@ class FolderTarget:
 class CatalogTarget:
     """An existing catalog table with an ``event_date``, which other jobs may have filled before.
 
-    Into a Parquet table that is partitioned by date the staged files are moved. Any other table is
+    In a Parquet table by load, a commit becomes a partition, and shows when the catalog lists it.
+    Into a Parquet table by date the staged files are moved, ``file_by_file``. Any other table is
     appended to through its catalog, and the date's row count tells whether that has happened.
     """
 
     def __init__(self, spark: SparkSession, table: str, folder: str):
         self.spark, self.table = spark, table
+        location = catalog.parquet_location(spark, table)
+        keys = catalog.partition_columns(spark, table) if location else ()
+        self.by_load = keys == catalog.LAYOUTS["by_load"]
+        self.file_by_file = keys == catalog.LAYOUTS["by_date"]
+        self.location = location if self.by_load or self.file_by_file else folder
+        self.staging = f"{self.location}/_staging"
+        stamped = keys if self.by_load else ["event_date"]
         fields = catalog.table_scan(spark, table).schema
-        self.columns = [F.col(f.name).cast(f.dataType) for f in fields if f.name != "event_date"]
-        self.location = catalog.dated_parquet_location(spark, table)
-        self.staging = f"{self.location or folder}/_staging"
+        self.columns = [F.col(f.name).cast(f.dataType) for f in fields if f.name not in stamped]
+        self._older_dates = catalog.partition_names(spark, table) if self.file_by_file else set()
 
     def publish(self, stage: Folder, date: str, name: str) -> None:
         """Add what the staged folder still holds to the table."""
-        if self.location:
-            partition = catalog.add_date_partition(self.spark, self.table, date)
-            for file in stage.names():
-                if file.endswith(".parquet"):
-                    stage.move(file, f"{partition}/{file}")
-            self.spark.catalog.refreshTable(self.table)
-            return
+        if self.by_load:
+            self._add_partition(stage, date, name)
+        elif self.file_by_file:
+            self._move_files(stage, date)
+        else:
+            self._append(stage, date)
+
+    def _add_partition(self, stage: Folder, date: str, name: str) -> None:
+        # Another job may use the same name for this table, but not the same staging folder.
+        key = f"{name}_{stage.path.rpartition('_')[2]}"
+        if stage.exists():
+            stage.move("", f"{self.location}/event_date={date}/load_key={key}")
+        catalog.add_partition(self.spark, self.table, event_date=date, load_key=key)
+
+    def _move_files(self, stage: Folder, date: str) -> None:
+        partition = f"{self.location}/event_date={date}"
+        if f"event_date={date}" in self._older_dates:
+            partition = catalog.partition_location(self.spark, self.table, event_date=date)
+        for file in stage.names():
+            if file.endswith(".parquet"):
+                stage.move(file, f"{partition}/{file}")
+        # This also makes the session list the table's files anew.
+        catalog.add_partition(self.spark, self.table, event_date=date)
+
+    def _append(self, stage: Folder, date: str) -> None:
         day = F.lit(dt.date.fromisoformat(date))
         rows = self.spark.read.parquet(stage.path).withColumn("event_date", day)
         table = catalog.table_scan(self.spark, self.table)
@@ -124,20 +151,21 @@ class Journal:
         self,
         name: str,
         date: dt.date,
-        rows: DataFrame | None,
+        parts: Iterable[DataFrame],
         details: Callable[[], Mapping],
         timeout: float | None = None,
     ) -> None:
-        """Store ``rows``, if any, on ``date``. ``details`` is called once they are written.
+        """Store the rows of ``parts``, one after another, on ``date``. Then ``details`` is called.
 
         ``name`` is a file name that no earlier commit has. A commit whose rows take longer than
         ``timeout`` seconds to write fails and stores nothing.
         """
         clock, stage = Stopwatch(), StagingFolder(self.spark, self.target.staging)
         try:
-            if rows is not None:
-                with time_limit(self.spark, timeout):
-                    rows.select(*self.target.columns).write.parquet(stage.path)
+            with time_limit(self.spark, timeout):
+                for rows in parts:
+                    writer = rows.select(*self.target.columns).write.options(**NO_SUCCESS_MARK)
+                    writer.parquet(stage.path, "append")
             fields = {**details(), "event_date": date, "ok": True}
         except Exception:
             stage.discard()
@@ -145,7 +173,7 @@ class Journal:
         with self._turn:
             self.recover()
             receipt = self._stamped(fields, clock)
-            staged = None if rows is None else stage.path
+            staged = stage.path if stage.exists() else None
             pending = json.dumps({"name": name, "stage": staged, "receipt": receipt}, default=str)
             self._folder.write_note(_PENDING, pending)
             self._finish(**json.loads(pending), clock=clock)

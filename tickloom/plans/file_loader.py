@@ -18,6 +18,7 @@ from tickloom.schemas import DOUBLE, LONG, STRING, TIMESTAMP, schema
 from tickloom.sources.catalog import table_scan
 from tickloom.sources.folders import StagingFolder
 from tickloom.sources.parquet_table import ParquetTable
+from tickloom.sources.text_files import number_lines
 from tickloom.workspace import pin, shared_folder
 
 DEFAULT_TIMEOUT_SECONDS = 1_800
@@ -43,7 +44,8 @@ class CheckedFiles:
 
     def bad_lines(self) -> DataFrame:
         """The lines for the quarantine."""
-        return delimited.bad_lines(self._table.read())
+        parsed = self._table.read()
+        return delimited.bad_lines(number_lines(parsed) if "position" in parsed.columns else parsed)
 
     def rows_of(self, file_id: int) -> DataFrame:
         """The good rows of one file, with a null ``etl_time``."""
@@ -100,23 +102,22 @@ class FileLoader:
         )
         return [error for error in errors if error is not None]
 
+    def _rows(self, load: Row, files: CheckedFiles) -> DataFrame:
+        return files.rows_of(load.file_id).withColumn("label", F.lit(load.label))
+
     def _load(self, load: Row, files: CheckedFiles, timeout: float) -> Exception | None:
         clock, name = Stopwatch(), hashlib.md5((load.label or "").encode()).hexdigest()
         fields = load.asDict() | {"loaded_rows": 0, "quantity_sum": 0.0}
-        written, rows = Observation(), None
-        if fields.pop("good_rows"):
-            labelled = files.rows_of(load.file_id).withColumn("label", F.lit(load.label))
-            rows = labelled.observe(
-                written,
-                F.count("*").alias("loaded_rows"),
-                sum_or_zero("quantity").alias("quantity_sum"),
-            )
+        written, parts = Observation(), []
+        totals = F.count("*").alias("loaded_rows"), sum_or_zero("quantity").alias("quantity_sum")
 
         def details() -> dict:
-            return fields if rows is None else fields | written.get
+            return fields | written.get if parts else fields
 
         try:
-            self.journal.commit(name, load.event_date, rows, details, timeout)
+            if fields.pop("good_rows"):
+                parts.append(self._rows(load, files).observe(written, *totals))
+            self.journal.commit(name, load.event_date, parts, details, timeout)
         except Exception as error:
             fields["error"] = str(error)[:ERROR_CHARACTERS]
             self.journal.record_failure(name, fields, clock)

@@ -2,26 +2,42 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import attach
-from tickloom.plans.file_loader import DEFAULT_TIMEOUT_SECONDS, FileLoader, checked_files
+from tickloom.plans.file_loader import (
+    DEFAULT_TIMEOUT_SECONDS,
+    CheckedFiles,
+    FileLoader,
+    checked_files,
+)
 from tickloom.plans.runs import DEFAULT_CONCURRENCY, new_run_id
 from tickloom.schemas import LOAD_REQUESTS
 from tickloom.sources.text_files import FileFormat, read_trade_file
 from tickloom.workspace import pin
 
+# The most text whose typed rows one task writes as a single file.
+ONE_FILE_BYTES = 2**31
+
 _REQUEST_ORDER = ("submitted_at", "file_id", "event_date")
 _EXACT_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 _CHECKS = ("good_rows", "rejected_rows", "load_bytes")
 
 
+class LoadTooLargeError(ValueError):
+    """A load could not appear in its table at once."""
+
+
 class LabelledLoader(FileLoader):
     """A label loads once: by its earliest request for a listed file without a bad line.
 
     Every line is checked before any row is written. A load that a stop cut short after its rows
     began to show is finished before any new request is looked at, so its label stays taken.
+
+    A reader sees all of a load or none. In the job's folder and in a table by load, that holds at
+    any size. A Parquet table by date can only gain one file at once, so there a load is one file,
+    and one of more than ``ONE_FILE_BYTES`` fails.
     """
 
     def labels(self) -> DataFrame:
@@ -58,6 +74,14 @@ class LabelledLoader(FileLoader):
                 raise errors[0]
         return self._statuses(asked)
 
+    def _rows(self, load: Row, files: CheckedFiles) -> DataFrame:
+        rows = super()._rows(load, files)
+        if not self.journal.target.file_by_file:
+            return rows
+        if load.load_bytes > ONE_FILE_BYTES:
+            raise LoadTooLargeError(f"{load.load_bytes} bytes need a table in the layout by_load")
+        return rows.coalesce(1)
+
     def _statuses(self, asked: DataFrame) -> DataFrame:
         request, loader = F.struct(*_REQUEST_ORDER), F.col("loader")
         recorded = self.labels().select("label", request.alias("loader"), "loaded_rows")
@@ -82,6 +106,7 @@ def labelled_load(
     label: str,
     file_format: FileFormat = FileFormat(),
     table: str | None = None,
+    timeout: float = DEFAULT_TIMEOUT_SECONDS,
 ) -> DataFrame:
     """Load a file for one day into ``table`` or else ``folder``, unless ``label`` has loaded."""
     files, lines = read_trade_file(spark, path, file_format)
@@ -91,4 +116,4 @@ def labelled_load(
         F.lit(event_date).alias("event_date"),
         F.lit(dt.datetime.now(dt.timezone.utc)).alias("submitted_at"),
     )
-    return LabelledLoader(spark, folder, table).submit(request, files, lines)
+    return LabelledLoader(spark, folder, table).submit(request, files, lines, timeout=timeout)

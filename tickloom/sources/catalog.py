@@ -1,53 +1,89 @@
 """Tables that are addressed by name, in the session catalog or any configured one."""
 
-import datetime as dt
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.schemas import TRADES
+from tickloom.schemas import STRING, TRADES, schema
 from tickloom.sources.folders import Folder, fresh_attempt
 
+# The partition columns of a trades table. With a partition for each load, named in an eleventh
+# column, a load of any size appears in one step.
+LAYOUTS = {"by_date": ("event_date",), "by_load": ("event_date", "load_key"), "flat": ()}
+
 
 class ColumnMismatchError(ValueError):
     """A batch does not have exactly the columns of the table it was offered to."""
 
 
+def quoted(name: str) -> str:
+    """The name of a table or column in the form that may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def table_scan(spark: SparkSession, table: str) -> DataFrame:
     """The whole of a named table or view."""
     return spark.read.table(table)
 
 
 def create_trades_table(
-    spark: SparkSession, table: str, location: str | None = None, provider: str = "parquet"
+    spark: SparkSession,
+    table: str,
+    location: str | None = None,
+    provider: str = "parquet",
+    layout: str = "by_date",
 ) -> None:
-    """Create a trades table organised by ``event_date``, unless it exists.
+    """Create a trades table in one of the ``LAYOUTS``, unless it exists.
 
-    Dates that are already stored as Parquet at ``location`` become part of it.
+    Partitions that are already stored as Parquet at ``location`` become part of it.
     """
+    keys = LAYOUTS[layout]
+    columns = schema(*TRADES, **{key: STRING for key in keys if key not in TRADES.names})
+    partitioned = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
     at_location = "LOCATION :location" if location else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({TRADES.toDDL()}) "
-        f"USING {provider} PARTITIONED BY (event_date) {at_location}",
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) ({columns.toDDL()}) "
+        f"USING {provider} {partitioned} {at_location}",
         args={"table": table, "location": location},
     )
-    if provider == "parquet" and location and Folder(spark, location).exists():
+    if provider == "parquet" and keys and location and Folder(spark, location).exists():
         spark.catalog.recoverPartitions(table)
 
 
-def dated_parquet_location(spark: SparkSession, table: str) -> str | None:
-    """The folder of a plain Parquet table that is partitioned by ``event_date``, else none."""
+def partition_columns(spark: SparkSession, table: str) -> tuple[str, ...]:
+    """The columns by which a table is organised."""
+    described = spark.sql("DESCRIBE IDENTIFIER(:table)", {"table": table}).collect()
+    from_heading = dropwhile(lambda row: row.col_name != "# col_name", described)
+    return tuple(row.col_name for row in from_heading)[1:]
+
+
+def parquet_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a plain Parquet table without buckets; none for any other table."""
     facts = _describe(spark, table)
-    keys = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
     plain = facts.get("Provider", "").lower() == "parquet" and "Num Buckets" not in facts
-    return facts["Location"] if plain and keys == ["event_date"] else None
+    return facts["Location"] if plain else None
+
+
+def add_partition(spark: SparkSession, table: str, **values: str) -> None:
+    """Make sure that a table has the partition with these values: dates or plain words."""
+    statement = f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {_partition(values)}"
+    spark.sql(statement, {"table": table})
+
+
+def partition_names(spark: SparkSession, table: str) -> set[str]:
+    """The partitions that the catalog lists for a table, as in ``event_date=2025-01-20``."""
+    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table})
+    return {name for (name,) in listed.collect()}
+
+
+def partition_location(spark: SparkSession, table: str, **values: str) -> str:
+    """The folder of a partition, which need not lie in that of its table."""
+    return _describe(spark, table, _partition(values))["Location"]
 
 
-def add_date_partition(spark: SparkSession, table: str, date: str) -> str:
-    """Make sure that such a table has a partition for an ISO date, and return its folder."""
-    partition = f"PARTITION (event_date = '{dt.date.fromisoformat(date)}')"
-    spark.sql(f"ALTER TABLE IDENTIFIER(:table) ADD IF NOT EXISTS {partition}", {"table": table})
-    return _describe(spark, table, partition)["Location"]
+def _partition(values: dict[str, str]) -> str:
+    return "PARTITION (" + ", ".join(f"{key} = '{value}'" for key, value in values.items()) + ")"
 
 
 def _describe(spark: SparkSession, table: str, partition: str = "") -> dict[str, str]:
@@ -69,7 +105,7 @@ def table_append(df: DataFrame, table: str, cluster: bool = True) -> None:
             f"Batch for {table} lacks {sorted(wanted - offered)} "
             f"and has unknown columns {sorted(offered - wanted)}"
         )
-    rows = df.select(*columns)
+    rows = df.select(*map(quoted, columns))
     if cluster and "event_date" in wanted:
         rows = rows.hint("rebalance", F.col("event_date"))
     options = ", ".join(f"'{key}' = '{value}'" for key, value in fresh_attempt().items())
