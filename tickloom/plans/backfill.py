@@ -1,6 +1,7 @@
 """Loading delimited trade files once for each day of a date range."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tickloom.plans.file_loader import DEFAULT_TIMEOUT_SECONDS, FileLoader, chec
 from tickloom.plans.load_target import quarantine_table
 from tickloom.plans.runs import DEFAULT_CONCURRENCY, new_run_id
 from tickloom.schemas import DOUBLE, LONG, schema
+from tickloom.sources.folders import Folder
 from tickloom.sources.parquet_table import ParquetTable
 from tickloom.sources.text_files import FileFormat, read_trade_file
 from tickloom.workspace import pin
@@ -34,6 +36,10 @@ class BackfillError(RuntimeError):
     """Some days failed. The others are loaded, and another run tries only the failed ones."""
 
 
+class FileChangedError(ValueError):
+    """A path from which days have been loaded now holds something else."""
+
+
 def planned_loads(files: DataFrame, label_prefix: str = "backfill") -> DataFrame:
     """A labelled load for each file and each date of its range."""
     label = F.concat_ws("_", F.lit(label_prefix), "file_id", "event_date")
@@ -58,6 +64,23 @@ class Backfill(FileLoader):
         self.label_prefix = label_prefix
         self.quarantine = quarantine_table(spark, folder)
         self.runs = ParquetTable(spark, f"{folder}/runs", RUN_SUMMARIES, ["run_id"])
+        self._paths = f"{folder}/paths"
+
+    def admit(self, path: str, file_id: int, accept_change: bool = False) -> None:
+        """Note the fingerprint of what ``path`` holds, unless days of another came from there.
+
+        Loading would put the new rows beside the old ones, so that takes ``accept_change``.
+        """
+        uri = Folder(self.spark, path).uri
+        held = Folder(self.spark, f"{self._paths}/{hashlib.md5(uri.encode()).hexdigest()}")
+        if held.exists(str(file_id)):
+            return
+        earlier = [int(name) for name in held.names() if name.isdigit()]
+        if earlier and not accept_change:
+            self.journal.recover()
+            if days := self.loaded().where(F.col("file_id").isin(earlier)).count():
+                raise FileChangedError(f"{uri} has changed since {days} days were loaded from it")
+        held.add_note(str(file_id), uri)
 
     def receipts(self) -> DataFrame:
         """Every attempt to load a day, failed ones too, but no labelled request in the folder."""
@@ -108,10 +131,16 @@ def backfill_file(
     table: str | None = None,
     concurrency: int = DEFAULT_CONCURRENCY,
     timeout: float = DEFAULT_TIMEOUT_SECONDS,
+    accept_change: bool = False,
 ) -> Backfill:
-    """Load the file at ``path`` for each of ``days`` dates, into ``table`` or else ``folder``."""
+    """Load the file at ``path`` for each of ``days`` dates, into ``table`` or else ``folder``.
+
+    A file is known by its content, so under any other name or spelling it adds only missing days.
+    """
     job = Backfill(spark, folder, label_prefix, table)
-    job.run(*read_trade_file(spark, path, file_format, start_date, days), concurrency, timeout)
+    files, lines = read_trade_file(spark, path, file_format, start_date, days)
+    job.admit(path, files.first().file_id, accept_change)
+    job.run(files, lines, concurrency, timeout)
     return job
 
 

@@ -1,18 +1,23 @@
-"""Reading delimited trade files as numbered lines."""
+"""Reading delimited trade files in place, and telling them apart by their content.
+
+A line is named by its file, the byte at which its split starts and its position in that split. A
+task knows all three from its own bytes, so one pass is enough and no copy of the text is needed.
+"""
 
 import datetime as dt
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.delimited import good_rows, parse_lines
 from tickloom.operators.joins import attach
 from tickloom.schemas import FILE_FIELDS, TRADE_FILES
 from tickloom.sources.dataset import records_frame
-from tickloom.workspace import pin
 
 
 @dataclass(frozen=True)
@@ -48,7 +53,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Give each line its ``line_no`` in its file, from 1, without shuffling the lines.
 
     ``lines`` has origins and scan positions. It is read twice and must be cut into the same
-    partitions both times, as a pinned frame or a micro-batch is.
+    partitions both times, as a stored table or a micro-batch is.
     """
     split = ["path", "split_start"]
     through = F.sum("lines").over(Window.partitionBy("path").orderBy("split_start"))
@@ -58,7 +63,35 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .select(*split, (through - F.col("last")).alias("shift"))
     )
     line_no = F.col("position") + F.col("shift")
-    return attach(lines, shifts, split).select("path", line_no.alias("line_no"), "line")
+    numbered = attach(lines, shifts, split).withColumn("line_no", line_no)
+    return numbered.drop("split_start", "position", "shift")
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file, folder or pattern, with their origin and ``position`` in its split.
+
+    ``line_no`` is known in a file's first split, which has its header, and null in the others.
+    :func:`number_lines` fills it in once the lines are stored.
+    """
+    split_start, position = F.col("split_start"), F.col("position")
+    return (
+        with_origin(spark.read.text(path))
+        .withColumn("position", _position_in_run(F.xxhash64("path", split_start)))
+        .withColumn("line_no", F.when(split_start == 0, position))
+    )
+
+
+def fingerprint(lines: DataFrame) -> int:
+    """A 63-bit id for the content that :func:`read_lines` gives.
+
+    It follows which lines there are, how often, and which of them open a file: all that decides
+    what a load stores. Names, line ends, compression and the size of splits do not change it.
+    """
+    opens_file = F.col("line_no").eqNullSafe(1)
+    hashes = (F.xxhash64(F.lit(seed), "line", opens_file) for seed in range(2))
+    sums = lines.agg(F.count("*"), *(F.sum(value.cast("decimal(28, 0)")) for value in hashes))
+    digest = hashlib.sha256(" ".join(map(str, sums.first())).encode()).digest()
+    return int.from_bytes(digest[:8], "big") >> 1
 
 
 def read_trade_file(
@@ -67,15 +100,16 @@ def read_trade_file(
     file_format: FileFormat = FileFormat(),
     start_date: dt.date | None = None,
     days: int = 0,
+    file_id: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The settings and the lines of a file, shaped as ``TRADE_FILES`` and ``TRADE_LINES``.
+    """A file's settings and lines, with the columns of ``TRADE_FILES`` and ``TRADE_LINES``.
 
-    ``path`` may also be a folder or a pattern; each file then has its own header. The file id is
-    a hash of the path, so a later run on the same path recognises its earlier loads.
+    ``path`` may also be a folder or a pattern; each file then has its own header. Unless an id is
+    given, the file is read now for its :func:`fingerprint`.
     """
-    file_id = int.from_bytes(hashlib.sha256(path.encode()).digest()[:7], "big")
+    lines = read_lines(spark, path)
     settings = {
-        "file_id": file_id,
+        "file_id": fingerprint(lines) if file_id is None else file_id,
         "file_name": path,
         "csv_columns": ",".join(file_format.columns),
         "sep": file_format.sep,
@@ -83,14 +117,32 @@ def read_trade_file(
         "start_date": start_date,
         "days": days,
     }
-    lines = number_lines(pin(with_scan_position(with_origin(spark.read.text(path)))))
-    return (
-        records_frame(spark, [settings], TRADE_FILES),
-        lines.select(F.lit(file_id).cast("long").alias("file_id"), "line_no", "line"),
-    )
+    named = lines.withColumn("file_id", F.lit(settings["file_id"]).cast("long"))
+    return records_frame(spark, [settings], TRADE_FILES), named
 
 
 def csv_scan(spark: SparkSession, path: str, file_format: FileFormat = FileFormat()) -> DataFrame:
-    """The good lines of a delimited file as typed rows. Fields are bound by position."""
-    files, lines = read_trade_file(spark, path, file_format)
+    """The good lines of a delimited file as typed rows, bound by position and read only once."""
+    files, lines = read_trade_file(spark, path, file_format, file_id=0)
     return good_rows(parse_lines(lines, files)).drop("file_id")
+
+
+def _position_in_run(value: Column) -> Column:
+    """Each row's place, from 1, among the consecutive rows of its task that have the same value.
+
+    A task may read many small files, and no built-in function starts counting anew without a
+    shuffle. Only the value goes through Python, not the lines.
+    """
+
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_value, last_place = None, 0
+        for batch in batches:
+            values, rows = batch.to_numpy(), np.arange(len(batch))
+            starts = np.maximum.accumulate(np.where(values != np.roll(values, 1), rows, 0))
+            places = rows - starts + 1 + last_place * ((starts == 0) & (values == last_value))
+            if len(batch):
+                last_value, last_place = values[-1], places[-1]
+            yield pa.array(places)
+
+    return count.asNondeterministic()(value)
