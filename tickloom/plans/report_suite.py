@@ -1,7 +1,9 @@
 """Running the standard reports over a named table, with a record of every execution."""
 
+import hashlib
+import json
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +16,7 @@ from tickloom.plans.runs import Stopwatch, new_run_id, time_limit
 from tickloom.schemas import QUERY_RUNS
 from tickloom.sources.catalog import table_scan
 from tickloom.sources.csv_report import report_csv_sink
-from tickloom.sources.dataset import records_frame
+from tickloom.sources.folders import Folder
 
 DEFAULT_TIMEOUT_SECONDS = 1800
 
@@ -58,6 +60,57 @@ class SuiteRun:
     executions: DataFrame
 
 
+class ExecutionLog:
+    """Timed executions of reports, with a line in ``folder`` for each as soon as it has ended."""
+
+    def __init__(self, spark: SparkSession, folder: str, run_id: int):
+        self.spark, self.run_id = spark, run_id
+        self._folder = Folder(spark, folder)
+
+    def read(self) -> DataFrame:
+        """The executions of this and all earlier starts, in the form of ``QUERY_RUNS``."""
+        return self._folder.read_json_notes(QUERY_RUNS)
+
+    def run_missing(
+        self,
+        table: str,
+        suite: Sequence[Report],
+        repeats: int,
+        warmups: int,
+        timeout: float,
+        results: str | None = None,
+    ) -> Iterator[dict]:
+        """Carry out the executions that the log lacks, yielding each record once it is stored.
+
+        The reports that have any are warmed up first. Kept rows are written under ``results``, or
+        else fetched. A report that fails or exceeds ``timeout`` seconds is stored with its error.
+        """
+        prefix = hashlib.md5(table.encode()).hexdigest()
+        missing = [
+            (report, repeat, name)
+            for report in suite
+            for repeat in range(1, repeats + 1)
+            if not self._folder.exists(name := f"{prefix}-{report.number}-{repeat}.json")
+        ]
+        for report in dict.fromkeys(report for report, _, _ in missing):
+            for _ in range(warmups):
+                _execute(self.spark, table, report, None, timeout)
+        for report, repeat, name in missing:
+            path = results and f"{results}/{report.name}/repeat={repeat}"
+            record = {"run_id": self.run_id, "table_name": table, "repeat_no": repeat}
+            record |= _execute(self.spark, table, report, path, timeout)
+            self._folder.add_note(name, line := json.dumps(record))
+            logger.info("%s", line)
+            yield record
+
+
+def chosen_reports(numbers: Collection[int], suite: Sequence[Report]) -> list[Report]:
+    """The reports with these numbers, or all if there are none, in the order of the suite."""
+    if unknown := set(numbers) - {report.number for report in suite}:
+        raise ValueError(f"Unknown report numbers: {sorted(unknown)}")
+    return [report for report in suite if not numbers or report.number in numbers]
+
+
 def run_report_suite(
     spark: SparkSession,
     table: str,
@@ -70,26 +123,16 @@ def run_report_suite(
 ) -> SuiteRun:
     """Run the reports with the given ``numbers``, or all, one after another over ``table``.
 
-    Each run gets a new subfolder of ``folder``, with the kept rows under ``results`` and the CSV
-    report under ``executions`` and ``totals``. Warm-ups come first and are not recorded. A report
-    that fails or exceeds ``timeout`` seconds is recorded with its error, and the rest still run.
+    Each run gets a new subfolder of ``folder``. Every execution leaves its line under ``log`` and
+    its kept rows under ``results`` as it ends; the CSV report under ``executions`` and ``totals``
+    comes last. Warm-ups come first and are not recorded. A report that fails or exceeds ``timeout``
+    seconds is recorded with its error, and the rest still run.
     """
-    if unknown := set(numbers) - {report.number for report in suite}:
-        raise ValueError(f"Unknown report numbers: {sorted(unknown)}")
-    selected = [report for report in suite if not numbers or report.number in numbers]
-    run_id = new_run_id()
+    selected, run_id = chosen_reports(numbers, suite), new_run_id()
     run_folder = f"{folder}/run_{run_id}"
-
-    for report in selected:
-        for _ in range(warmups):
-            _execute(spark, table, report, None, timeout)
-    records = [
-        _execute(spark, table, report, f"{run_folder}/results/{report.name}/repeat={n}", timeout)
-        | {"run_id": run_id, "table_name": table, "repeat_no": n}
-        for report in selected
-        for n in range(1, repeats + 1)
-    ]
-    executions = records_frame(spark, records, QUERY_RUNS)
+    log = ExecutionLog(spark, f"{run_folder}/log", run_id)
+    list(log.run_missing(table, selected, repeats, warmups, timeout, f"{run_folder}/results"))
+    executions = log.read().orderBy("started_at")
     report_csv_sink(executions, run_folder)
     return SuiteRun(run_folder, executions)
 
@@ -97,18 +140,13 @@ def run_report_suite(
 def _execute(
     spark: SparkSession, table: str, report: Report, path: str | None, timeout: float
 ) -> dict:
-    """Run a report once and store its rows at ``path``, or discard them if there is none."""
+    """Run a report once and store its kept rows at ``path``, or fetch them if there is none."""
     clock, rows, error = Stopwatch(), None, None
     try:
         with time_limit(spark, timeout):
-            kept = Observation()
             result = report.build(table_scan(spark, table)).limit(report.kept_rows)
-            writer = result.observe(kept, F.count("*").alias("rows")).write
-            if path is None:
-                writer.format("noop").mode("append").save()
-            else:
-                writer.parquet(path)
-        rows = kept.get["rows"]
+            kept = _store(result, path) if path else len(result.collect())
+        rows = kept
     except Exception as failure:
         error = str(failure)[:ERROR_CHARACTERS]
         logger.warning("Report %s failed: %s", report.name, error)
@@ -118,5 +156,11 @@ def _execute(
         "seconds": clock.seconds,
         "result_rows": rows,
         "error": error,
-        "started_at": clock.started_at,
+        "started_at": clock.started_at.isoformat(),
     }
+
+
+def _store(result: DataFrame, path: str) -> int:
+    written = Observation()
+    result.observe(written, F.count("*").alias("rows")).write.parquet(path)
+    return written.get["rows"]
