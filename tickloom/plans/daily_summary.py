@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import ratio_if_positive
+from tickloom.functions.times import utc_date
 from tickloom.functions.trades import notional, trade_date
 from tickloom.schemas import DATE, DOUBLE, LONG, STRING, schema
 from tickloom.sources.parquet_table import ParquetTable
@@ -44,14 +45,16 @@ class DailySummary:
             with cached(_combine(_as_figures(trades))) as figures:
                 self._add(increment_id, figures, self.table.partitions_of(figures))
 
-    def catch_up(self, trades: DataFrame) -> None:
+    def catch_up(self, trades: DataFrame, before: dt.date | None = None) -> None:
         """Merge the dates that are not merged yet, a calendar week at a time, oldest first.
 
         Each increment records the dates that it held, so a week may come in parts. One pass sums
         up all new dates, and the partitions of merged ones are not read. Rows that are loaded for
-        a date after it was merged are an increment of their own, for :meth:`merge`.
+        a date after it was merged are an increment of their own, for :meth:`merge`. So dates that
+        are still being loaded wait for a later call: those from ``before`` on, by default today.
         """
         self.table.recover()
+        trades = trades.where(F.col("event_date") < (before or utc_date(F.current_timestamp())))
         increments = (name for name in self.table.applied() if name.startswith(_DATES))
         merged = [date for name in increments for date in name.removeprefix(_DATES).split("_")]
         new = trades.where(~F.col("event_date").isin([*map(dt.date.fromisoformat, merged)]))
