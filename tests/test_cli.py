@@ -22,7 +22,7 @@ def run(spark, tmp_path):
 
     def run_command(line: str, *paths) -> list:
         output = str(tmp_path / f"result_{next(numbers)}")
-        no_folder = line.startswith(("query", "scan", "compact", "dedup"))
+        no_folder = line.startswith(("query", "scan", "compact", "dedup", "migrate"))
         job_folder = [] if no_folder else ["--folder", str(tmp_path / "job")]
         main([*line.split(), *map(str, paths), *job_folder, "--output", output])
         return spark.read.parquet(output).collect()
@@ -47,6 +47,19 @@ def test_fill_then_reports(run, tmp_path):
     assert [(row.batches, row.rows_written) for row in written if row.level == "run"] == [(6, 100)]
     timings = run(f"reports --table {table} --only 1,9 --repeat 2")
     assert sorted((row.query_no, row.runs, row.failed) for row in timings) == [(1, 2, 0), (9, 2, 0)]
+    tables = f"--tables {table} parquet.`{tmp_path}/table` --only 9"
+    assert sorted(row.runs for row in run(f"benchmark {tables} --stop-after 3")) == [1, 2]
+    assert sorted(row.runs for row in run(f"benchmark {tables}")) == [2, 2]
+
+
+def test_load_into_a_new_table_then_migrate(spark, run, tmp_path):
+    source, target, file = unique_name("source"), unique_name("target"), tmp_path / "trades.csv"
+    file.write_text("header\nnorth,AAA,1,2,3,buy,1.5,2\n")
+    spark.sql(f"CREATE DATABASE {source}")
+    table = f"--table {source}.trades --layout by_load --create-at {tmp_path}/table"
+    run(f"load --date 2025-01-01 --label a --timeout 600 {table} --file", file)
+    columns = run(f"migrate --source {source} --target {target} --script", tmp_path / "schema.sql")
+    assert len(columns) == 11 and spark.table(f"{target}.trades").first().price == 1.5
 
 
 def test_upkeep_commands(spark, run, tmp_path):
@@ -57,7 +70,7 @@ def test_upkeep_commands(spark, run, tmp_path):
     assert [(row.files_before, row.files_after) for row in run("compact --path", path)] == [(3, 1)]
     assert run("dedup --dates 2025-01-20 --path", path)[0].cnt == 10
     spark.catalog.refreshTable(table)
-    for options, rows in [("", 10), ("", 10), ("--increment again", 20)]:
+    for options, rows in [("--before 2025-01-20", 0), ("", 10), ("", 10), ("--increment again", 20)]:
         assert sum(row.cnt for row in run(f"summarise --table {table} {options}")) == rows
 
 
@@ -93,3 +106,10 @@ def test_stream_commands(run, tmp_path, command):
     samples.write_table(tmp_path / "topic" / "0.parquet", "messages", rows)
     result = run(f"{command} --format parquet --option", f"path={tmp_path}/topic")
     assert sum(row.messages for row in result) == 5
+
+
+def test_monitor_then_show(run, tmp_path):
+    rows = [samples.delivery(offset, 0, 5 * offset) for offset in (0, 2)]
+    samples.write_table(tmp_path / "topic" / "0.parquet", "deliveries", rows)
+    lines = sorted(run("monitor --format parquet --option", f"path={tmp_path}/topic"))
+    assert [line.open_gaps for line in lines] == [0, 0, 1] and sorted(run("show consumer")) == lines

@@ -13,6 +13,8 @@ from tickloom.plans import backfill, file_loader, fill, maintenance, report_suit
 from tickloom.plans.concurrency_sweep import concurrency_sweep
 from tickloom.plans.daily_summary import DailySummary
 from tickloom.plans.labelled_load import labelled_load
+from tickloom.plans.layout_benchmark import benchmark_tables
+from tickloom.plans.migration import migrate
 from tickloom.plans.runs import DEFAULT_CONCURRENCY
 from tickloom.registry import named_queries
 from tickloom.schemas import FILE_FIELDS
@@ -22,8 +24,10 @@ from tickloom.sources.jdbc import DEFAULT_TIMEOUT_SECONDS
 from tickloom.sources.message_streams import message_stream_scan
 from tickloom.sources.parquet_table import trades_table
 from tickloom.sources.text_files import FileFormat, csv_scan, read_trade_file
-from tickloom.streaming import meters
+from tickloom.streaming import meters, views
 from tickloom.streaming.app import StreamApp
+from tickloom.streaming.bounded_meter import Lateness, meter_with_lateness_limit
+from tickloom.streaming.consumer_monitor import monitor_consumer
 from tickloom.streaming.consumption import meter_consumption
 
 Arguments = argparse.Namespace
@@ -65,19 +69,43 @@ def _reports(spark: SparkSession, args: Arguments) -> DataFrame:
     return latency_summary(run.executions).drop("table_name").orderBy("query_no")
 
 
+def _benchmark(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Time the standard reports on several tables. After a stop, run it again."""
+    settings = args.only, args.repeat, args.warmup, args.timeout, args.stop_after
+    executions = benchmark_tables(spark, args.tables, args.folder, *settings)
+    return latency_summary(executions).orderBy("query_no", "table_name")
+
+
+def _migrate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Export a database's tables as a script, rebuild them in another, copy and verify the rows."""
+    profiles = migrate(spark, args.source, args.target, args.script, args.concurrency)
+    return profiles.orderBy("table_name", "column_no")
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a delimited file once for each day of a range."""
-    job = backfill.Backfill(spark, args.folder, args.label_prefix, args.table)
-    files, lines = read_trade_file(spark, args.file, _format(args), args.start_date, args.days)
-    job.run(files, lines, args.concurrency, args.timeout)
+    _create_table(spark, args)
+    job = backfill.backfill_file(
+        spark,
+        args.file,
+        args.folder,
+        args.start_date,
+        args.days,
+        _format(args),
+        args.label_prefix,
+        args.table,
+        args.concurrency,
+        args.timeout,
+        args.accept_change,
+    )
     return job.runs.read().orderBy("run_id")
 
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load a delimited file for one day, all or nothing, under a label."""
-    return labelled_load(
-        spark, args.file, args.folder, args.date, args.label, _format(args), args.table
-    )
+    _create_table(spark, args)
+    request = args.date, args.label, _format(args)
+    return labelled_load(spark, args.file, args.folder, *request, args.table, args.timeout)
 
 
 def _sweep(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -88,8 +116,7 @@ def _sweep(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _fill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fill a catalog table with synthetic trades."""
-    if args.create_at:
-        create_trades_table(spark, args.table, args.create_at)
+    _create_table(spark, args)
     job = fill.fill_days(
         spark,
         args.table,
@@ -125,10 +152,21 @@ def _meter(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.lateness is None:
         rates = meters.meter_throughput(app, messages, args.interval)
     else:
-        rates = meters.meter_with_lateness_limit(app, messages, args.lateness, args.interval)
+        rates = meter_with_lateness_limit(app, messages, Lateness(args.interval, args.lateness))
     return rates.orderBy("topic", "interval_start")
 
 
+def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Follow topics by arrival time with running totals and offset gaps, resuming after a stop."""
+    lines = monitor_consumer(*_stream(spark, args), args.interval)
+    return lines.orderBy("topic", "interval_start")
+
+
+def _show(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read the table of a stream job, also while that job runs elsewhere."""
+    return views.live_table(spark, StreamApp(args.folder, args.app_id), args.name)
+
+
 def _json_meter(spark: SparkSession, args: Arguments) -> DataFrame:
     """Meter topics from the earliest offset while parsing every payload."""
     return meters.meter_json(*_stream(spark, args), parse=not args.no_parse)
@@ -158,7 +196,7 @@ def _summarise(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.increment:
         summary.merge(args.increment, trades)
     else:
-        summary.catch_up(trades)
+        summary.catch_up(trades, args.before)
     return summary.read()
 
 
@@ -167,6 +205,13 @@ def _scan(spark: SparkSession, args: Arguments) -> DataFrame:
     return csv_scan(spark, args.file, _format(args))
 
 
+def _create_table(spark: SparkSession, args: Arguments) -> None:
+    if args.create_at:
+        if not args.table:
+            raise SystemExit("--create-at needs --table")
+        create_trades_table(spark, args.table, args.create_at, layout=args.layout)
+
+
 def _format(args: Arguments) -> FileFormat:
     sep = "\t" if args.sep == "\\t" else args.sep
     return FileFormat(args.csv_columns.split(","), sep, args.skip_header)
@@ -206,16 +251,26 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("--data", required=True, help="folder with the standard tables")
 
-    reports = add("reports", _reports, _add_folder, _add_table, _add_timeout)
-    reports.add_argument("--only", type=_numbers, default=[], help="report numbers, as in 1,3,5")
-    reports.add_argument("--repeat", type=int, default=1)
-    reports.add_argument("--warmup", type=int, default=0)
+    add("reports", _reports, _add_folder, _add_table, _add_executions)
+    benchmark = add("benchmark", _benchmark, _add_folder, _add_executions)
+    benchmark.add_argument("--tables", nargs="+", required=True)
+    benchmark.add_argument("--stop-after", type=int, help="executions of this start")
+    benchmark.set_defaults(repeat=2, warmup=1)
+
+    migration = add("migrate", _migrate)
+    for database in ("--source", "--target"):
+        migration.add_argument(database, required=True, help="a catalog database")
+    migration.add_argument("--script", required=True, help="the file for the create statements")
+    migration.add_argument("--concurrency", type=int, default=DEFAULT_CONCURRENCY)
 
     daily_loads = (_add_folder, _add_file, _add_dates(100), _add_load_timeout)
     backfill_days = add("backfill", _backfill, *daily_loads, _add_target, _add_concurrency)
     backfill_days.add_argument("--label-prefix", default="backfill")
+    backfill_days.add_argument(
+        "--accept-change", action="store_true", help="load a changed file beside its earlier rows"
+    )
 
-    load = add("load", _load, _add_folder, _add_file, _add_target)
+    load = add("load", _load, _add_folder, _add_file, _add_target, _add_load_timeout)
     load.add_argument("--date", type=dt.date.fromisoformat, required=True)
     load.add_argument("--label", required=True)
 
@@ -226,7 +281,7 @@ def _parser() -> argparse.ArgumentParser:
     fill_table.add_argument("--records-per-day", type=int, default=12_300_000)
     fill_table.add_argument("--batch-size", type=int, default=1_000_000)
     fill_table.add_argument("--seed", type=int, default=0)
-    fill_table.add_argument("--create-at", help="create a missing table as Parquet at this path")
+    _add_creation(fill_table)
 
     copy = add("copy-sql", _copy_sql, _add_folder, _add_table, _add_timeout, _add_options)
     copy.add_argument("--url", required=True, help="JDBC URL")
@@ -236,6 +291,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = (_add_folder, _add_stream, _add_options)
     meter = add("meter", _meter, *stream, _add_interval)
     meter.add_argument("--lateness", type=int, help="seconds after which an interval closes")
+    add("monitor", _monitor, *stream, _add_interval)
+    show = add("show", _show, _add_folder)
+    show.add_argument("name", choices=views.VIEWS)
+    show.add_argument("--app-id", default="main")
     add("json-meter", _json_meter, *stream).add_argument("--no-parse", action="store_true")
     consume = add("consume", _consume, *stream, _add_interval)
     consume.add_argument("--parse", action="store_true", help="parse every payload too")
@@ -247,6 +306,7 @@ def _parser() -> argparse.ArgumentParser:
     add("dedup", _dedup, _add_path).add_argument("--dates", nargs="+", help="by default all")
     summarise = add("summarise", _summarise, _add_folder, _add_table)
     summarise.add_argument("--increment", help="merge the whole table once, under this name")
+    summarise.add_argument("--before", type=dt.date.fromisoformat, help="first date to leave out")
     return parser
 
 
@@ -268,6 +328,19 @@ def _add_path(sub: argparse.ArgumentParser) -> None:
 
 def _add_target(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--table", help="load into this catalog table, not into the folder")
+    _add_creation(sub)
+
+
+def _add_creation(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--create-at", help="create a missing table as Parquet at this path")
+    sub.add_argument("--layout", choices=("by_date", "by_load"), default="by_date")
+
+
+def _add_executions(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--only", type=_numbers, default=[], help="report numbers, as in 1,3,5")
+    sub.add_argument("--repeat", type=int, default=1)
+    sub.add_argument("--warmup", type=int, default=0)
+    _add_timeout(sub)
 
 
 def _add_concurrency(sub: argparse.ArgumentParser) -> None:
