@@ -1,5 +1,6 @@
 """Packing: the rule for one shard, and a round trip of the tokens."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ import tiktoken
 from tests.llm.support import documents, odd_rows, prose
 from tickloom.llm import packing
 from tickloom.llm.packing import best_fit, fill_sequences, pack_documents, training_costs
-from tickloom.llm.tokenizer import SPLIT_PATTERN, Tokenizer
+from tickloom.llm.tokenizer import SPLIT_PATTERN, Tokenizer, encoder
 
 
 @pytest.fixture(scope="module")
@@ -16,6 +17,17 @@ def tokenizer(spark):
     return Tokenizer(spark)
 
 
+def test_ids_equal_those_of_the_plain_tokenizer(tokenizer):
+    plain = tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
+    )
+    minified = json.dumps({f"member{n}": [n, "value"] for n in range(900)}, separators=",:")
+    blank, encode = "\n\n \xa0" * 30_000, encoder(tokenizer.ranks)
+    for text in [minified, "x" * 300_000, blank, f"a.{blank} b{blank}\n\nc{blank}\x1c{blank}"]:
+        assert encode(text) == plain.encode_ordinary(text)
+    assert plain.decode(encode(f"a{blank * 10}b")) == f"a{blank * 10}b"
+
+
 def test_a_piece_goes_to_the_tightest_bin():
     assert best_fit([7, 5, 4, 3, 1], {10: 1.0}) == ([0, 1, 1, 0, 1], [0, 0, 5, 7, 9], [10, 10])
 

@@ -1,7 +1,10 @@
 """A byte-level BPE tokenizer from a file of ranks, for use in columns."""
 
 import base64
+import functools
+import itertools
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -15,9 +18,10 @@ from tickloom.llm.text import slices, whole_text
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How text is cut into the pieces within which the ranks merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Merging is quadratic in the length of a piece, so a longer run of white space or of anything
-# else is encoded in parts. No character is lost.
-LONGEST_RUN = 1_000
+# The matcher's stack overflows on about a million white-space characters in a row. So a run of
+# this many is encoded apart, as the one piece that the pattern makes of it.
+LONG_BLANK = 100_000
+_BLANK = r"[^\S\x1c-\x1f]"
 
 
 class Tokenizer:
@@ -49,21 +53,27 @@ class Tokenizer:
 
         @F.arrow_udf(returns)
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoding = tiktoken.Encoding(
-                "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={}
-            )
+            ids_of = encoder(shared.value)
             for batch in batches:
                 for texts in slices(batch):
-                    yield pa.array([finish(_encode(encoding, t)) for t in texts.to_pylist()], kind)
+                    yield pa.array([finish(ids_of(text)) for text in texts.to_pylist()], kind)
 
         return encode(whole_text(text))
 
 
-def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    ids, done = [], 0
-    for start in range(0, len(text) - LONGEST_RUN, LONGEST_RUN):
-        stretch = text[start : start + LONGEST_RUN]
-        if stretch.isspace() or stretch.split(maxsplit=1) == [stretch]:
-            ids += encoding.encode_ordinary(text[done : start + LONGEST_RUN])
-            done = start + LONGEST_RUN
-    return ids + encoding.encode_ordinary(text[done:])
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """The function from a text of any length to exactly the ids that pattern and ranks give."""
+    # Before other text, a run leaves its last character to the next piece.
+    long_blank = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{LONG_BLANK},}})(?={_BLANK}|\Z)")
+
+    @functools.cache
+    def cutting_by(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        parts, ids = long_blank.split(text) if len(text) >= LONG_BLANK else [text], []
+        for part, pattern in zip(parts, itertools.cycle((SPLIT_PATTERN, r"\s+"))):
+            ids += cutting_by(pattern).encode_ordinary(part)
+        return ids
+
+    return encode
