@@ -1,12 +1,14 @@
 """Leaks of made-up benchmark items, and each step against a plain computation."""
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import by_id, documents, edited, odd_rows, prose
+from tests.llm.support import by_id, documents, edited, odd_rows, prose, words
 from tests.support import plan_of, rows_of, sorted_rows
 from tickloom.llm import decontamination
 from tickloom.llm.decontamination import Matching, find_leaks, leak_report
@@ -54,9 +56,54 @@ def test_edited_partial_and_odd_rows(spark):
     report = leak_report(documents(spark, rows), benchmark(spark, items))
     assert report.count() == len(rows)
     leaks = {n: (r.n_items, r.closest_item) for n, r in by_id(report).items() if r.contaminated}
+    assert leaks.pop(903) == (1, 7)
     assert leaks == {0: (1, 1), 1: (1, 2), 2: (2, 4), 3: (2, 4), 4: (2, 4), 7: (1, None)}
 
 
+def test_short_items_unspaced_scripts_and_a_very_long_item(spark):
+    # The Chinese item is a run of characters made up for the test.
+    han = "".join(map(chr, range(0x4E00, 0x4E28)))
+    four, long = "Who wrote the Iliad", prose(9, 5_000)
+    texts = [han, f"前言{han[:20]}，{han[20:]}后记", four, f"{prose(1)} {four}? {prose(2)}"]
+    texts += ["who wrote the Odyssey", han[:20], f"{prose(3)} {edited(long, 1, 100)} {four}"]
+    items = benchmark(spark, [(1, han), (2, four), (3, long), (4, "?!")])
+    found = find_leaks(documents(spark, enumerate(texts)), items)
+    assert sorted_rows(found.select("doc_id", "item_id", "start")) == [
+        (0, 1, 0),
+        (1, 1, 2),
+        (2, 2, 0),
+        (3, 2, 120),
+        (6, 2, 5_120),
+        (6, 3, 120),
+    ]
+
+
+def test_recall_against_the_weighted_similarity_of_all_windows(spark):
+    def shingles(part: list[str]) -> set[tuple]:
+        return set(zip(*(part[n:] for n in range(5))))
+
+    items = [words(0, 6) + words(1 + n, 14 + n % 40) for n in range(300)]
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    texts, expected = [], {}
+    for n, item in enumerate(items):
+        kept, other = 4 + math.ceil(0.75 * (len(item) - 4)), words(1_000 + n, 80)
+        places = [item[-kept:] + other, other + item[-kept:] + other, other + item[: kept + 1]]
+        texts.append(text := places[n % 3])
+        weights = {shingle: math.ceil(1_024 / holders[shingle]) for shingle in shingles(item)}
+        windows = (shingles(text[at : at + len(item)]) for at in range(len(text)))
+        best = max(sum(weights.get(shingle, 0) for shingle in window) for window in windows)
+        if best >= 0.75 * sum(weights.values()):
+            expected[n, n] = best / sum(weights.values())
+
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    found = {(row.doc_id, row.item_id): row.similarity for row in leaks.collect()}
+    assert all(0.75 <= similarity <= expected[pair] for pair, similarity in found.items())
+    for place in range(3):
+        wanted = [pair for pair in expected if pair[0] % 3 == place]
+        assert len(wanted) > 80 and sum(pair in found for pair in wanted) >= 0.95 * len(wanted)
+
+
 @pytest.mark.parametrize("lane_bits, start", [(16, 0), (16, 7), (32, 1)])
 def test_fingerprint_is_the_majority_of_each_bit(spark, lane_bits, start):
     draw = random.Random(1)

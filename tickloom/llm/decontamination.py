@@ -17,15 +17,24 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.keys import filter_by_key, row_key
 from tickloom.llm.text import whole_text
+from tickloom.operators.expand import spread_evenly
 from tickloom.operators.joins import attach
 from tickloom.workspace import pin
 
-WORD = r"[\p{L}\p{N}]+"
+# Thai and Lao, Myanmar, Khmer, kana and the Han blocks: written without spaces, so that each of
+# their letters counts as a word.
+UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF"
+    r"\x{20000}-\x{3FFFF}"
+)
+WORD = rf"[a-z[\p{{L}}\p{{N}}&&[^{UNSPACED}]]]+|[\p{{L}}\p{{N}}]"
 BITS = 64
 # The bitmap has at most this many rows of 64 bits, whatever the size of the benchmark.
 BITMAP_ROWS = 2**20
 # Windows are fingerprinted from shared running sums, for about this many words at a time.
 STRETCH_WORDS = 256
+# An array grows only by being copied, so running sums are built in chunks of this many words.
+CHUNK_WORDS = 32
 # A shingle weighs this much, divided by the number of items that hold it.
 FULL_WEIGHT = 1_024
 
@@ -58,66 +67,79 @@ class Matching:
         shifted = F.shiftrightunsigned(fingerprint, number * self.block_bits)
         return shifted.bitwiseAND(2**self.block_bits - 1)
 
-    def cut(self, fingerprint: Column) -> Column:
-        """A row for each ``block`` of a fingerprint, with its ``bits``."""
-        blocks = (self.block(fingerprint, number) for number in range(self.blocks))
-        return F.posexplode(F.array(*blocks)).alias("block", "bits")
+    def cells(self, length: Column, fingerprint: Column) -> Column:
+        """A row for each ``block`` of a fingerprint, with a ``cell`` that ends in its bits."""
+        first = length.cast("long") * self.blocks
+        cells = (
+            F.shiftleft(first + number, self.block_bits).bitwiseOR(self.block(fingerprint, number))
+            for number in range(self.blocks)
+        )
+        return F.posexplode(F.array(*cells)).alias("block", "cell")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and item in it, with the best ``similarity`` and its first word.
 
     A document is named by ``doc_id`` and ``row_key``, an item by ``item_id``. Case and punctuation
-    are ignored, and texts of any length are searched whole. Null and empty texts match nothing, nor
-    do items shorter than a shingle, which chance alone would find. Repeated rows count once, null
-    ids are passed on, other columns are ignored and either table being empty gives no rows.
+    are ignored, texts and items of any length are searched whole, and a window may reach over
+    either end of its text. An item that is shorter than a shingle must occur whole; even one of a
+    single word is found wherever it does. Texts and items without words, null ones too, match
+    nothing. Repeated rows count once, null ids are passed on, other columns are ignored and either
+    table being empty gives no rows.
     """
-    width = matching.shingle_words
+    width, length = matching.shingle_words, F.col("length")
     items = _weighted_items(benchmark, matching)
     # One row for each length of item: fewer than the words of the longest.
     needed = dict(items.groupBy("length").agg(F.min("needed")).collect()) or {width: 1}
     lane_bits = 16 if STRETCH_WORDS + 2 * max(needed) < 2**15 else 32
 
     texts = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
-    hits = pin(_shingle_hits(texts, items, width).where(F.size("hits") >= min(needed.values())))
-    suspects = (
-        attach(texts, hits.select("row_key"), ["row_key"], "left_semi")
-        .dropDuplicates(["row_key"])
-        .join(hits, "row_key")
-        .select("doc_id", "row_key", "hits", _word_hashes("text").alias("words"))
-    )
-    length = F.col("length")
+    hits = pin(_shingle_hits(texts, items, needed, width))
+    suspects = attach(texts, hits.select("row_key"), ["row_key"], "left_semi")
+    suspects = spread_evenly(suspects.dropDuplicates(["row_key"]).join(hits, "row_key"))
 
     # Done within the array: as a column it makes a method that is too long for the JVM to compile.
     def fingerprinted(window: Column) -> Column:
         return window.withField("fingerprint", simhash(window["from"], window["to"], lane_bits))
 
-    windows = (
-        with_bit_counts(_stretches(suspects, needed, width), lane_bits)
-        .withColumn("windows", F.transform("windows", fingerprinted))
-        .select("doc_id", "row_key", "words", F.inline_outer("windows"))
-        .where(length.isNotNull())
+    stretches = _stretches(suspects.withColumn("words", _word_hashes("text")), needed, width)
+    stretches = pin(
+        with_bit_counts(stretches, lane_bits).select(
+            *("doc_id", "row_key", "offset", "width"),
+            F.xxhash64("row_key", "width", "part").alias("stretch"),
+            F.transform("windows", fingerprinted).alias("windows"),
+            _shingles(F.col("width"), width).alias("shingles"),
+        )
     )
-    indexed = with_bit_counts(items, lane_bits).withColumn(
-        "fingerprint", simhash(F.lit(0), length, lane_bits)
+    indexed = with_bit_counts(spread_evenly(items.select("item", "length", "words")), lane_bits)
+    indexed = indexed.withColumn("fingerprint", simhash(F.lit(0), length, lane_bits))
+    candidates = pin(
+        within_radius(stretches.select("stretch", F.inline("windows")), indexed, matching)
+        .groupBy("stretch", "item")
+        .agg(F.collect_list(F.struct("from", "to")).alias("windows"))
     )
-    candidates = within_radius(windows, indexed, matching).withColumn(
-        "words", F.slice("words", F.col("from") + 1, length)
+    paired = attach(stretches.drop("windows"), candidates, ["stretch"])
+    best = F.min(F.array_min(F.transform("windows", _judged))).alias("best")
+    return (
+        attach(paired, items.select("item", "item_id", "weight", "by_weight"), ["item"])
+        .groupBy("doc_id", "row_key", "item_id")
+        .agg(best)
+        .withColumn("similarity", -F.col("best.rank"))
+        .where(F.col("similarity") >= matching.similarity)
+        .select("doc_id", "row_key", "item_id", "similarity", "best.start")
     )
 
+
+def _judged(window: Column) -> Column:
+    """A window's ``start`` in its text, and as its ``rank`` the item's share in it, negated."""
+    count = F.greatest(window["to"] - window["from"] - F.col("width") + 1, F.lit(0))
+    found = F.slice("shingles", window["from"] + 1, count)
+
     def weight_found(total: Column, group: Column) -> Column:
-        return total + group["weight"] * F.size(F.array_intersect(group["shingles"], "found"))
+        return total + group["weight"] * F.size(F.array_intersect(group["shingles"], found))
 
     share = F.aggregate("by_weight", F.lit(0).cast("long"), weight_found) / F.col("weight")
-    best = F.min_by("start", F.struct(-F.col("similarity"), "start"))
-    found = candidates.select("doc_id", "row_key", "start", "item", _shingles(width).alias("found"))
-    return (
-        attach(found, items.select("item", "item_id", "weight", "by_weight"), ["item"])
-        .withColumn("similarity", share)
-        .groupBy("doc_id", "row_key", "item_id")
-        .agg(F.max("similarity").alias("similarity"), best.alias("start"))
-        .where(F.col("similarity") >= matching.similarity)
-    )
+    return F.struct((-share).alias("rank"), (F.col("offset") + window["from"]).alias("start"))
 
 
 def leak_report(
@@ -165,7 +187,14 @@ def with_bit_counts(rows: DataFrame, lane_bits: int) -> DataFrame:
             bits = F.shiftrightunsigned(word, shift).bitwiseAND(_lowest_bits(lane_bits))
             return F.concat(sums, F.array(F.element_at(sums, -1) + bits))
 
-        return F.aggregate("words", F.array(F.lit(0)).cast("array<long>"), extend)
+        def extend_by_chunk(chunks: Column, at: Column) -> Column:
+            so_far = F.slice(F.element_at(chunks, -1), -1, 1)
+            sums = F.aggregate(F.slice("words", at + 1, CHUNK_WORDS), so_far, extend)
+            return F.concat(chunks, F.array(F.slice(sums, 2, CHUNK_WORDS)))
+
+        starts = F.sequence(F.lit(0), F.size("words"), F.lit(CHUNK_WORDS))
+        nothing = F.array(F.array(F.lit(0))).cast("array<array<long>>")
+        return F.flatten(F.aggregate(starts, nothing, extend_by_chunk))
 
     return rows.withColumns({f"counts_{shift}": running(shift) for shift in range(lane_bits)})
 
@@ -195,13 +224,10 @@ def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> D
         for count in range(matching.flips + 1)
         for flipped in itertools.combinations(range(matching.block_bits), count)
     ]
-    index = pin(
-        items.select("item", "length", F.col("fingerprint").alias("target"))
-        .select("*", matching.cut(F.col("target")))
-        .withColumn("flipped", F.explode(F.lit(variants)))
-        .withColumn("bits", F.col("bits").bitwiseXOR(F.col("flipped")))
-        .drop("flipped")
-    )
+    cells = matching.cells(F.col("length"), F.col("fingerprint"))
+    index = pin(items.select("item", F.col("fingerprint").alias("target"), cells).drop("block"))
+    # A key that cannot be null lets Spark take its fast table for plain numbers.
+    index = index.fillna(0, ["cell"])
     difference = F.col("fingerprint").bitwiseXOR(F.col("target"))
     first_close_block = F.coalesce(
         *(
@@ -209,9 +235,13 @@ def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> D
             for number in range(matching.blocks)
         )
     )
-    probes = windows.select("*", matching.cut(F.col("fingerprint")))
+    probes = (
+        windows.select("*", cells)
+        .withColumn("flipped", F.explode(F.lit(variants)))
+        .withColumn("cell", F.col("cell").bitwiseXOR(F.col("flipped")))
+    )
     return (
-        attach(probes, index, ["length", "block", "bits"])
+        attach(probes, index, ["cell"])
         .where((F.bit_count(difference) <= matching.radius) & (F.col("block") == first_close_block))
         .select(*windows.columns, "item")
     )
@@ -221,11 +251,13 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each item's words, its shingles by weight, and the fewest that a window has ``needed``."""
     items = pin(
         benchmark.select("item_id", _word_hashes("text").alias("words"))
-        .where(F.size("words") >= matching.shingle_words)
+        .where(F.size("words") > 0)
         .distinct()
         .withColumns({"item": F.xxhash64("item_id", "words"), "length": F.size("words")})
     )
-    held = items.select("item", F.explode(_shingles(matching.shingle_words)).alias("shingle"))
+    width = F.least("length", F.lit(matching.shingle_words))
+    shingles = F.array_distinct(_shingles(width, matching.shingle_words))
+    held = items.select("item", F.explode(shingles).alias("shingle"))
     weights = held.groupBy("shingle").agg(F.ceil(FULL_WEIGHT / F.count("*")).alias("weight"))
     total = F.sum(F.col("weight") * F.size("shingles"))
     weighted = (
@@ -242,8 +274,10 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return pin(items.join(weighted, "item"))
 
 
-def _shingle_hits(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """For each text, the ascending positions whose shingle may be one of the benchmark."""
+def _shingle_hits(
+    texts: DataFrame, items: DataFrame, needed: dict[int, int], full_width: int
+) -> DataFrame:
+    """For each text and ``width`` of shingle, the ascending positions that may be an item's."""
 
     def cell(shingle: Column) -> list[Column]:
         row = F.shiftrightunsigned(shingle, 6).bitwiseAND(BITMAP_ROWS - 1)
@@ -255,53 +289,63 @@ def _shingle_hits(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
         .groupBy("row")
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
     )
-    positions = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
-    words = (F.xxhash64(F.get("words", F.col("at") + step)) for step in range(width))
+    widths = sorted({min(length, full_width) for length in needed})
+    words = [F.xxhash64(F.get("words", F.col("at") + step)) for step in range(max(widths))]
+    shingles = (
+        F.struct(F.lit(width).alias("width"), F.xxhash64(*words[:width]).alias("shingle"))
+        for width in widths
+    )
+    fewest = min((count for length, count in needed.items() if length >= full_width), default=1)
+    positions = F.sequence(F.lit(0), F.greatest(F.size("words") - min(widths), F.lit(0)))
     return (
         texts.select("row_key", _words("text").alias("words"))
         .withColumn("at", F.explode(positions))
-        .select("row_key", "at", F.xxhash64(*words).alias("shingle"))
-        .select("row_key", "at", *cell(F.col("shingle")))
+        .select("row_key", "at", F.inline(F.array(*shingles)))
+        .select("row_key", "width", "at", *cell(F.col("shingle")))
         .join(F.broadcast(bitmap), "row")
         .where(F.bit_get("mask", "bit") == 1)
-        .groupBy("row_key")
+        .groupBy("row_key", "width")
         .agg(F.sort_array(F.collect_set("at")).alias("hits"))
+        .where((F.col("width") < full_width) | (F.size("hits") >= fewest))
     )
 
 
-def _stretches(suspects: DataFrame, needed: dict[int, int], width: int) -> DataFrame:
+def _stretches(suspects: DataFrame, needed: dict[int, int], full_width: int) -> DataFrame:
     """A row for each part of a text with hits: its ``windows``, and the ``words`` that they span.
 
     The windows are all that have their first hit in the part and as many as their length needs.
-    Each has its ``start`` in the text, and its place ``from`` and ``to`` in those words.
+    Each has its ``length``, and its place ``from`` and ``to`` in those words.
     """
-    hits, part, reach = F.col("hits"), F.col("part"), max(needed)
+    hits, part, width, reach = F.col("hits"), F.col("part"), F.col("width"), max(needed)
 
     def of_length(length: Column, count: Column) -> Column:
-        def with_first_hit(hit: Column, index: Column) -> Column:
-            after_previous = F.coalesce(F.get(hits, index - 1) + 1, F.lit(0))
+        def with_first_hit(index: Column) -> Column:
+            hit = F.get(hits, index)
+            after_previous = F.get(hits, index - 1) + 1
             reaching = F.get(hits, index + count - 1) + width - length
-            possible = (reaching <= hit) & (hit - hit % STRETCH_WORDS == part)
+            possible = (reaching <= hit) & (F.least(length, F.lit(full_width)) == width)
             starts = F.when(possible, F.sequence(F.greatest(after_previous, reaching), hit))
             return F.coalesce(starts, F.array().cast("array<int>"))
 
-        starts = F.flatten(F.transform(hits, with_first_hit))
+        starts = F.flatten(F.transform("own", with_first_hit))
         return F.transform(starts, lambda at: F.struct(at.alias("start"), length.alias("length")))
 
     def placed(window: Column) -> Column:
-        start = window["start"] - F.col("offset")
-        end = F.least(start + window["length"], F.size("words"))
-        return window.withField("from", start).withField("to", end)
+        start, length = window["start"] - F.col("offset"), window["length"]
+        ends = F.greatest(start, F.lit(0)), F.least(start + length, F.size("words"))
+        return F.struct(length.alias("length"), ends[0].alias("from"), ends[1].alias("to"))
 
     parts = F.array_distinct(F.transform(hits, lambda hit: hit - hit % STRETCH_WORDS))
     nearby = F.filter(hits, lambda hit: hit.between(part - reach, part + STRETCH_WORDS + reach))
+    in_part = F.transform(hits, lambda hit, index: F.when(hit - hit % STRETCH_WORDS == part, index))
     windows = F.flatten(F.zip_with(F.lit(list(needed)), F.lit(list(needed.values())), of_length))
     end = F.array_max(F.transform("windows", lambda window: window["start"] + window["length"]))
     return (
         suspects.withColumn("part", F.explode(parts))
         .withColumn("hits", nearby)
+        .withColumn("own", F.explode(F.array(F.array_compact(in_part))))
         .withColumn("windows", windows)
-        .withColumn("offset", F.array_min("windows.start"))
+        .withColumn("offset", F.greatest(F.array_min("windows.start"), F.lit(0)))
         .withColumn("words", F.slice("words", F.col("offset") + 1, end - F.col("offset")))
         .withColumn("windows", F.transform("windows", placed))
     )
@@ -315,9 +359,10 @@ def _word_hashes(text: str) -> Column:
     return F.transform(_words(text), lambda word: F.xxhash64(word))
 
 
-def _shingles(width: int) -> Column:
-    """The distinct shingles of the hashes in ``words``."""
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
-    return F.array_distinct(
-        F.transform(starts, lambda at: F.xxhash64(*(F.get("words", at + n) for n in range(width))))
-    )
+def _shingles(width: Column, full_width: int) -> Column:
+    """The shingle at each position of the hashes in ``words``. Spark's hash passes over nulls."""
+
+    def shingle(at: Column) -> Column:
+        return F.xxhash64(*(F.when(width > n, F.get("words", at + n)) for n in range(full_width)))
+
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0))), shingle)
