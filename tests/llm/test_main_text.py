@@ -6,8 +6,8 @@ import re
 import pytest
 
 from tests.llm.support import by_id, prose
-from tickloom.llm import queries
-from tickloom.llm.main_text import Label, extract_main_text, inherit
+from tickloom.llm import main_text, queries
+from tickloom.llm.main_text import BlockRules, Label, extract_main_text, inherit
 from tickloom.llm.tables import read
 
 FIRST, SECOND, OTHER = prose(1), prose(2), prose(3)
@@ -23,6 +23,59 @@ def test_standard_pages_give_exactly_their_article(spark, standard_dir):
         assert found[page.page_id][1:] == (page.url, text, len(text))
 
 
+def test_the_rules_alone_find_the_articles_of_pages_without_any_hint(
+    spark, standard_dir, monkeypatch
+):
+    pages = [page.html for page in read(spark, standard_dir, "pages").collect()]
+    articles = [set(extract_main_text(page).split("\n\n")) for page in pages]
+    hints = "</?article>|<footer>.*</footer>|<div class=.*?</div>"
+    bare = [re.sub(hints, "", page).replace("nav>", "div>") + MENU for page in pages]
+
+    def kept_and_stray(pages: list[str], rules: BlockRules = BlockRules()) -> tuple[float, int]:
+        """The share of the articles' characters that is found, and the other blocks found."""
+        found = [set(extract_main_text(page, rules).split("\n\n")) for page in pages]
+        kept = sum(len(block) for a, b in zip(articles, found) for block in a & b)
+        total = sum(len(block) for article in articles for block in article)
+        return kept / total, sum(len(b - a) for a, b in zip(articles, found))
+
+    kept, stray = kept_and_stray(bare)
+    assert kept > 0.95 and stray == 0
+    for blunt in (BlockRules(short_below=10**6), BlockRules(stop_words=frozenset())):
+        assert kept_and_stray(bare, blunt)[0] < 0.5
+    monkeypatch.setattr(main_text, "classify", lambda *_: Label.GOOD)
+    assert min(kept_and_stray(pages)[1], kept_and_stray(bare)[1]) > len(pages)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post-12 type-post category-social-media">{}</article>',
+        '<div class="content-sidebar-wrap"><article>{}</article><div id="sidebar">{}</div></div>',
+        '<div class="site menu-closed"><div>{}</div><div class="comments"><p>{}</div></div>',
+        '<form><div class="menu-closed"><div>{}</div></div><div class="ad-slot">{}</div></form>',
+        "<nav>left open<article>{}</article>",
+    ],
+)
+def test_a_wrapper_that_is_named_like_furniture_keeps_its_article(layout):
+    page = MENU + layout.format(f"<h1>Title</h1><p>{FIRST}<p>{SECOND}", OTHER * 9)
+    assert extract_main_text(page) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_an_article_keeps_its_lead_and_sections():
+    page = f"""<article><header><h1>T</h1><p>By us, 2 May<p>{FIRST}</header>
+        <section id="related-work"><h2>Related work</h2><p>{SECOND}</section>
+        <div class="related-posts"><p>{OTHER}</div></article>"""
+    assert extract_main_text(page) == f"T\n\n{FIRST}\n\nRelated work\n\n{SECOND}"
+    assert extract_main_text("<article>one</article><article>two</article>") == "one"
+
+
+@pytest.mark.parametrize("headings", [3, 10, 5_000])
+def test_any_number_of_headings_may_precede_the_title(headings):
+    page = f"<div><h2>Box</h2>{MENU}</div>" * headings
+    page += f"<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><div><h3>Views</h3><p>{OTHER}</div>"
+    assert extract_main_text(page) == f"Title\n\n{FIRST}\n\n{SECOND}"
+
+
 def test_short_blocks_inherit_on_a_page_without_helpful_markup():
     page = (
         f"<div>Site name</div>{MENU}<h1>A title</h1><div>{FIRST}</div><div>So short.</div>"

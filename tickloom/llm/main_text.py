@@ -1,47 +1,33 @@
 """The main text of a web page, by two passes over its blocks, after Pomikálek (2011).
 
-The first pass labels each block by its length, its share of link text and its share of stop words.
-Blocks that are too short to tell then inherit a label from the nearest decided blocks. Markup only
-frames this: what it declares to be furniture is left out, and if one element is the article, its
-edges count as good neighbours.
+The first pass labels every block by its length, its share of link text and its share of stop words.
+Blocks that are too short to tell then inherit a label from the nearest decided blocks. Markup is
+evidence for the first pass: it puts each block in a zone, which says how much the rules ask of it.
 """
 
 import itertools
-import math
-import re
+from bisect import bisect_left
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from enum import Enum
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column
 
+from tickloom.llm.page_blocks import Block, Suspect, split_blocks
 from tickloom.llm.text import PUNCTUATION, STOP_WORDS, per_text
 
-BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details div dl dt fieldset figcaption "
-    "figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary "
-    "table tbody td tfoot th thead tr ul".split()
-)
-EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements, and words in a class, id or role, that mark something other than the article.
-FURNITURE_TAGS = frozenset(
-    "aside button dialog footer form iframe menu nav noscript object script select style svg "
-    "template textarea title".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter "
-    "notice popup promo related replies reply share sidebar social sponsor sponsored".split()
-)
-# Classes that mark the article, whatever the element's other classes say about its layout.
-ARTICLE_CLASSES = frozenset("article content entry entry-content post post-content story".split())
-# Elements that the start of another one of their kind closes.
-SELF_ENDING = frozenset("a dd dt li p td th tr".split())
-# The article's own title may come after those of the site and the section.
-TITLES_TRIED = 3
+# In telling a wrapper of the page from its furniture, the text of an element counts so many times
+# more if it has the title or an article, and that outside any suspect element so many times more.
+TITLED_WEIGHT = 10
+UNSUSPECTED_WEIGHT = 4
+
+
+class Zone(Enum):
+    UNKNOWN = "on a page that does not show where its article is"
+    ARTICLE = "in the article's element"
+    OUTSIDE = "outside the article's element"
+    FURNITURE = "in an element that is marked as something else"
 
 
 class Label(Enum):
@@ -49,6 +35,8 @@ class Label(Enum):
     NEAR_GOOD = "near good"
     SHORT = "short"
     BAD = "bad"
+    # Bad, but no neighbour to others: an advert says nothing about the paragraph beside it.
+    INSERT = "insert"
 
 
 @dataclass(frozen=True)
@@ -65,38 +53,11 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-@dataclass(eq=False)
-class Place:
-    """An element: what it and those around it say about its text, and the blocks that it spans."""
-
-    tag: str = ""
-    furniture: bool = False
-    in_header: bool = False
-    in_link: bool = False
-    heading: str = ""
-    in_main: bool = False
-    article: int = 0
-    outer: "Place | None" = field(default=None, repr=False)
-    first_block: int = 0
-    end_block: float = math.inf
-
-
-@dataclass
-class Block:
-    """The text between two block boundaries."""
-
-    number: int
-    place: Place
-    parts: list[str] = field(default_factory=list)
-    link_chars: int = 0
-    text: str = ""
-
-
 def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
     """The column of ``extract_main_text``. Null and empty pages give the empty string.
 
     Each page is read whole, however long or ill-formed, and by itself: nothing depends on other
-    rows or columns.
+    rows or columns, and an empty table gives no rows. Of equally long articles the first counts.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -107,26 +68,32 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 def extract_main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks in page order with a blank line between them, each with single spaces."""
-    blocks = split_blocks(html)
-    article = _declared_article(blocks, rules) or _titled_element(blocks, rules)
-    if article:
-        blocks = [block for block in article if block.place.heading or not block.place.in_header]
-        labels = inherit([classify(block, rules, True) for block in blocks], edge=Label.GOOD)
-    else:
-        blocks = [block for block in blocks if not block.place.in_header]
-        labels = _anchor(blocks, [classify(block, rules, False) for block in blocks])
-        labels = inherit(labels, edge=Label.BAD)
-    return "\n\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
-
-
-def classify(block: Block, rules: BlockRules, in_article: bool) -> Label:
-    """The first pass. Within the article's element, a lack of stop words alone condemns nothing."""
-    words = block.text.lower().split()
+    blocks, labels = split_blocks(html), []
+    zones = find_zones(blocks, rules)
+    first_pass = ((block, zone, classify(block, rules, zone)) for block, zone in zip(blocks, zones))
+    judged = [entry for entry in first_pass if entry[2] is not Label.INSERT]
+    # The edges of the article's element count as good neighbours, and those of the page as bad.
+    for inside, run in itertools.groupby(judged, lambda entry: entry[1] is Zone.ARTICLE):
+        labels += inherit([label for *_, label in run], Label.GOOD if inside else Label.BAD)
+    return "\n\n".join(entry[0].text for entry, label in zip(judged, labels) if label is Label.GOOD)
+
+
+def classify(block: Block, rules: BlockRules, zone: Zone = Zone.UNKNOWN) -> Label:
+    """The first pass.
+
+    In the article, more links are allowed, and a block without any, such as a formula or a row of a
+    table, needs a good neighbour on one side only. Outside it, no block is good by itself.
+    """
+    words, place, in_article = block.text.lower().split(), block.place, zone is Zone.ARTICLE
+    is_short = len(block.text) < rules.short_below
+    is_byline = in_article and is_short and place.in_header and not place.heading
+    if zone is Zone.FURNITURE or is_byline:
+        return Label.INSERT
     links = block.link_chars / sum(map(len, words))
     if links > (rules.max_links_in_article if in_article else rules.max_links):
-        return Label.NEAR_GOOD if in_article and block.place.heading else Label.BAD
-    if len(block.text) < rules.short_below:
-        return Label.NEAR_GOOD if in_article and not links else Label.SHORT
+        return Label.NEAR_GOOD if in_article and place.heading else Label.BAD
+    if is_short or zone is Zone.OUTSIDE:
+        return Label.NEAR_GOOD if place.heading or (in_article and not links) else Label.SHORT
     stop_words = sum(word.strip(PUNCTUATION) in rules.stop_words for word in words) / len(words)
     if stop_words >= rules.many_stop_words and len(block.text) >= rules.long_from:
         return Label.GOOD
@@ -152,15 +119,16 @@ def inherit(labels: list[Label], edge: Label) -> list[Label]:
     return labels
 
 
-def split_blocks(html: str) -> list[Block]:
-    """The blocks of a page that hold text and are not furniture, with references decoded."""
-    splitter = _Splitter()
-    # The parser gives up on marked sections that it does not know; browsers skip them.
-    splitter.feed(re.sub(r"<!\[[^<>]*>?", "", html))
-    splitter.close()
-    for block in splitter.blocks:
-        block.text = " ".join("".join(block.parts).split())
-    return splitter.blocks
+def find_zones(blocks: list[Block], rules: BlockRules) -> list[Zone]:
+    """The zone of each block of a page."""
+    wrappers = _wrappers(blocks)
+    open_blocks = [block for block in blocks if block.place.suspect in wrappers]
+    article = _declared_article(open_blocks, rules) or _titled_element(open_blocks, rules)
+    rest = Zone.OUTSIDE if article else Zone.UNKNOWN
+    open_blocks = [block for block in open_blocks if not block.place.in_header]
+    zones = {block.number: rest for block in open_blocks}
+    zones |= {block.number: Zone.ARTICLE for block in article or _anchor(open_blocks, rules)}
+    return [zones.get(block.number, Zone.FURNITURE) for block in blocks]
 
 
 def _nearest_decided(labels: list[Label], edge: Label) -> list[Label]:
@@ -170,6 +138,30 @@ def _nearest_decided(labels: list[Label], edge: Label) -> list[Label]:
     return nearest
 
 
+def _wrappers(blocks: list[Block]) -> set[Suspect | None]:
+    """The suspect elements that are no furniture, since the page's main text lies in them."""
+    sizes = Counter({None: 0})
+    for block in blocks:
+        sizes[block.place.suspect] += len(block.text) - block.link_chars
+    titled = {block.place.suspect for block in blocks if block.place.heading == "h1"}
+    declared = {}
+    for block in blocks:
+        if block.place.article and not (block.place.suspect and block.place.suspect.plainly):
+            declared.setdefault(block.place.article, block.place.suspect)
+    favoured = titled | set(declared.values())
+
+    def weight(suspect: Suspect | None) -> int:
+        if suspect and suspect.plainly and (suspect not in titled or None in favoured):
+            return 0
+        factor = TITLED_WEIGHT if suspect in favoured else 1
+        return sizes[suspect] * factor * (1 if suspect else UNSUSPECTED_WEIGHT)
+
+    chain = [max(sizes, key=weight)]
+    while chain[-1]:
+        chain.append(chain[-1].outer)
+    return set(chain)
+
+
 def _declared_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
     """The blocks of the article element with most text, else of the main element, else none."""
     sizes = Counter()
@@ -185,116 +177,41 @@ def _declared_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
 
 
 def _titled_element(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """The blocks of an element that opens with a title and holds much of the prose, else none.
+    """The blocks of the first element that opens with a title and holds much of the prose.
 
-    It is the smallest element around one of the first titles and the text that follows it.
+    For each title, that is the smallest element around it and the text that follows it.
     """
-    labels = [classify(block, rules, False) for block in blocks]
-    prose = [
-        len(block.text) * (label in (Label.GOOD, Label.NEAR_GOOD) and not block.place.in_header)
-        for block, label in zip(blocks, labels)
-    ]
-    titles = (block for block in blocks if block.place.heading in ("h1", "h2"))
-    for title in itertools.islice(titles, TITLES_TRIED):
-        after = (block for block in blocks[title.number + 1 :] if not block.place.in_header)
-        texts = [*itertools.takewhile(lambda block: labels[block.number] is not Label.BAD, after)]
-        if not texts:
-            continue
-        text = next((block for block in texts if len(block.text) >= rules.short_below), texts[0])
-        element = title.place
-        while element.end_block <= text.number:
-            element = element.outer
-        start, end = element.first_block, min(element.end_block, len(blocks))
-        if (
-            element.tag not in ("", "html", "body")
-            and Label.BAD not in labels[start : title.number]
-            and sum(prose[start:end]) >= rules.min_article_share * (sum(prose) - rules.long_from)
-        ):
-            return blocks[start:end]
-    return []
-
-
-def _anchor(blocks: list[Block], labels: list[Label]) -> list[Label]:
-    """Make the longest block good if none is, and a heading nearly good, to follow its text."""
-    labels = [
-        Label.NEAR_GOOD if label is Label.SHORT and block.place.heading else label
-        for block, label in zip(blocks, labels)
-    ]
-    open_blocks = [at for at, label in enumerate(labels) if label is not Label.BAD]
-    if open_blocks and Label.GOOD not in labels:
-        labels[max(open_blocks, key=lambda at: len(blocks[at].text))] = Label.GOOD
-    return labels
-
-
-class _Splitter(HTMLParser):
-    """Cuts a page into blocks. An end tag also closes what was left open inside its element."""
-
-    def __init__(self):
-        super().__init__()
-        self.blocks: list[Block] = []
-        self._places = [Place()]
-        self._open = Counter()
-        self._articles = 0
-        self._in_block = False
-        self._after_break = False
-
-    def handle_starttag(self, tag, attrs):
-        if tag in BLOCK_TAGS or (tag == "br" and self._after_break):
-            self._in_block = False
-        if tag == "br":
-            self.handle_data(" ")
-            self._after_break = True
-        if tag in BLOCK_TAGS and self._open["p"]:
-            self.handle_endtag("p")
-        if tag in SELF_ENDING and self._places[-1].tag == tag:
-            self.handle_endtag(tag)
-        if tag not in EMPTY_TAGS:
-            self._places.append(self._enter(tag, dict(attrs)))
-            self._open[tag] += 1
-
-    def handle_endtag(self, tag):
-        if tag in BLOCK_TAGS:
-            self._in_block = False
-        while self._open[tag]:
-            closed = self._places.pop()
-            closed.end_block = len(self.blocks)
-            self._open[closed.tag] -= 1
-            if closed.tag == tag:
-                break
-
-    def handle_data(self, data):
-        place, blank = self._places[-1], not data.strip()
-        if place.furniture or (blank and not self._in_block):
-            return
-        if not self._in_block:
-            self.blocks.append(Block(len(self.blocks), place))
-            self._in_block = True
-        self.blocks[-1].parts.append(data)
-        self._after_break &= blank
-        if place.in_link:
-            self.blocks[-1].link_chars += sum(map(len, data.split()))
-
-    def _enter(self, tag: str, attrs: dict) -> Place:
-        outer = self._places[-1]
-        names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        names = re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
-        # Classes such as "has-sidebar" describe a layout, not the element itself.
-        words = set(re.findall("[a-z]+", re.sub(r"\b(?:has|with|no)[-_]\S+", "", names)))
-        classes = set(names.split())
-        if classes & ARTICLE_CLASSES:
-            words &= classes
-        if tag in ("html", "body", "main"):
-            words = set()
-        hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        self._articles += tag == "article"
-        return Place(
-            tag,
-            outer.furniture or hidden or tag in FURNITURE_TAGS or bool(words & FURNITURE_WORDS),
-            outer.in_header or tag == "header" or "header" in words,
-            outer.in_link or (tag == "a" and "href" in attrs),
-            tag if tag in HEADINGS else outer.heading,
-            outer.in_main or tag == "main" or attrs.get("role") == "main",
-            outer.article or (self._articles if tag == "article" else 0),
-            outer,
-            len(self.blocks),
-        )
+    labels = [classify(block, rules) for block in blocks]
+    numbers, prose, bad = [block.number for block in blocks], [0], [0]
+    for block, label in zip(blocks, labels):
+        is_prose = label in (Label.GOOD, Label.NEAR_GOOD) and not block.place.in_header
+        prose.append(prose[-1] + len(block.text) * (is_prose and not block.place.heading))
+        bad.append(bad[-1] + (label is Label.BAD))
+
+    span, text = slice(0), None
+    for at, block in reversed([*enumerate(blocks)]):
+        if text and block.place.heading in ("h1", "h2"):
+            element = block.place
+            while element.end_block <= text.number:
+                element = element.outer
+            start, end = (bisect_left(numbers, n) for n in (element.first_block, element.end_block))
+            enough = rules.min_article_share * (prose[-1] - rules.long_from)
+            is_part = element.tag not in ("", "html", "body")
+            if is_part and bad[start] == bad[at] and prose[end] - prose[start] >= enough:
+                span = slice(start, end)
+        if not block.place.in_header:
+            # A title's text is the first long block before any bad one, or else the first at all.
+            if labels[at] is Label.BAD:
+                text = None
+            elif not (text and len(block.text) < rules.short_below <= len(text.text)):
+                text = block
+    return blocks[span]
+
+
+def _anchor(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """If no block of a page is good by itself, the longest that is not bad, to inherit from."""
+    labels = [classify(block, rules) for block in blocks]
+    undecided = [block for block, label in zip(blocks, labels) if label is not Label.BAD]
+    if Label.GOOD in labels or not undecided:
+        return []
+    return [max(undecided, key=lambda block: len(block.text))]
