@@ -1,8 +1,14 @@
 """Licence notices, whole, wrapped, reordered and denied. The holders are made up."""
 
+import time
+
+import regex
+
 from tests.llm.support import documents, odd_rows, prose
-from tests.support import plan_of, rows_of
+from tests.support import dataset, plan_of, rows_of
+from tickloom.llm import licences
 from tickloom.llm.licences import scan_licences
+from tickloom.llm.tables import read
 
 GRANT = """Copyright (c) 2020 Example Ltd. All rights reserved.
  * Redistribution and use in source and binary forms, with or without
@@ -42,6 +48,22 @@ CASES = [
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Use needs a licence from us.", [], "unknown"),
     ("She studied at MIT and had permission to do so.", [], "none"),
+    ("SPDX-License-Identifier: MIT AND GPL-3.0-only", ["MIT", "GPL-3.0"], "copyleft"),
+    (
+        "The code is under the MIT License and the data under CC BY-NC 4.0.",
+        ["MIT", "CC-BY-NC-4.0"],
+        "restricted",
+    ),
+    ("This work is not available under CC BY 4.0.", [], "unknown"),
+    ("It is not under MIT or ISC but under the AGPL.", ["AGPL-3.0"], "copyleft"),
+    ("You may not use it except under GPL-2.0+.", ["GPL-2.0-or-later"], "copyleft"),
+    ("Released under the GPLv3.", ["GPL-3.0"], "copyleft"),
+    ("Released under MIT.", ["MIT"], "permissive"),
+    ("We spoke about the GPL.", [], "unknown"),
+    ("Under the GNU General Public License version 2, see section 3.", ["GPL-2.0"], "copyleft"),
+    (GPL.replace("Foundation,", "Foundation;"), ["GPL-2.0-or-later"], "copyleft"),
+    ("Subject to the terms of the Mozilla Public\n * License, v. 2.0.", ["MPL-2.0"], "copyleft"),
+    ("MIT licensed, for non-commercial use only.", ["MIT", "Noncommercial-Only"], "restricted"),
     (f"{prose(1, 50_000)}\nReleased under the MIT License.", ["MIT"], "permissive"),
 ]
 
@@ -51,6 +73,39 @@ def test_notices(spark):
     assert rows_of(found.select("licences", "terms")) == [tuple(case[1:]) for case in CASES]
 
 
+def plain_licences(text: str) -> list[str]:
+    """The same tables, applied by a loop to every sentence, with or without a keyword."""
+
+    def rewritten(text: str, rewrites) -> str:
+        for pattern, replacement in rewrites:
+            text = regex.sub(pattern, replacement.replace("$", "\\"), text)
+        return text
+
+    ids = []
+    for sentence in regex.split(licences.SENTENCE_END, text):
+        marked = rewritten(sentence.lower(), (*licences.NORMAL_FORM, *licences.MARKS))
+        opening = "[<{]" if regex.search(licences.APPLIES, marked) else "<"
+        unknown = ["UNKNOWN"] * bool(regex.search(licences.LEGAL, marked))
+        ids += regex.findall(opening + "([^>}]+)", marked) or unknown
+    rules = ((f"(?<= ){ids}(?= )", f"{terms}={name}") for name, terms, ids in licences.RULES)
+    return [*dict.fromkeys(regex.findall(r"=(\S+)", rewritten(f" {' '.join(ids)} ", rules)))]
+
+
+def test_documents_and_notices_equal_a_plain_loop_without_keywords(spark):
+    standard = rows_of(read(spark, dataset("sf0.001"), "documents").select("text"))
+    texts = [text for text, *_ in standard + CASES]
+    found = rows_of(scan_licences(documents(spark, enumerate(texts))).select("licences"))
+    assert found == [(plain_licences(text),) for text in texts]
+
+
+def test_a_sentence_of_a_megabyte_takes_linear_time(spark):
+    phrases = ["provided as is", "in no event", "not licensed under the", "gpl"]
+    docs = documents(spark, [(1, f"{words} " * (2**20 // len(words))) for words in phrases])
+    began = time.monotonic()
+    assert len(scan_licences(docs).select("terms").collect()) == 4
+    assert time.monotonic() - began < 60
+
+
 def test_odd_rows_have_no_licence_and_need_no_python_or_shuffle(spark):
     found = scan_licences(documents(spark, odd_rows()))
     assert rows_of(found) == [(doc_id, [], "none", []) for doc_id, _ in odd_rows()]

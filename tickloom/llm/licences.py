@@ -1,8 +1,9 @@
 """Recognising licences by their sentences, after German, Manabe and Inoue (2010).
 
-A text is cut into sentences. Those with a legal keyword are normalised and mapped to the identifier
-of a known licence sentence, or to ``UNKNOWN``. Ordered rules then match the sequence of those, and
-each rule uses up what it matches. It is one projection of built-in functions, with no shuffle.
+A text is cut into sentences. Those with a legal keyword are normalised and mapped to the
+identifiers of all known licence sentences and names in them, or else to ``UNKNOWN``. Ordered rules
+then match the sequence of those, and each rule uses up what it matches. It is one projection of
+built-in functions, with no shuffle, and its time is linear in the text.
 """
 
 from functools import reduce
@@ -12,40 +13,38 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.text import whole_text
 
-# A sentence without any of these cannot be about a licence.
+# Every pattern below needs one of these, so a sentence without any is passed over.
 KEYWORDS = (
-    "licen", "copyright", "©", "rights reserved", "public domain", "creative commons", "cc by",
-    "cc-by", "cc0", "warrant", "redistribut", "permission", "liable", "advertising material",
+    "licen", "copyright", "©", "reserved", "domain", "commons", "cc by", "cc0", "warrant", "gpl",
+    "redistribut", "permission", "liable", "advertising", "endorse", "provided", "commercial",
+    "apache", "bsd", "mpl 2", "under mit", "under isc", "subject", "governed",
 )
 # Sentences end at punctuation, at a blank line, or where a line opens like a notice. A single line
-# break does not end one, as licence texts are wrapped.
+# break does not end one, as licence texts are wrapped; nor does what stands before a version.
 SENTENCE_END = (
-    r"(?<=[.!?;])[\"')]?\s+|\n\s*\n"
-    r"|\n(?=[^\p{L}\n]{0,8}(?:Licen[cs]ed|Released|This|Copyright|SPDX|All [Rr]ights)\b)"
+    r"(?<=[.!?;])(?<!\b[Vv]\.|\b[Vv]er\.)[\"')]?\s++(?![^\p{L}]{0,8}(?:either|version)\b)"
+    r"|\n\s*\n|\n(?=[^\p{L}\n]{0,8}(?:Licen[cs]ed|Released|This|Copyright|SPDX|All [Rr]ights)\b)"
 )
 # Rewrites that bring a sentence, in lower case, to its normal form.
 NORMAL_FORM = (
     ("©", " copyright "),
+    (r"(?<=\d)\+", " or later "),
     (r"(?<!\d)\.|\.(?!\d)|[^\p{L}\p{N}.]+", " "),
     ("licence", "license"),
-    (r"(?<=gpl|\s)v(?:ersion)?\s*(?=\d)", " "),
+    (r"(?<=gpl|\s)(?:v|ver|version)\s{0,3}(?=\d)|(?<=gpl)(?=\d)", " "),
     (r"\s+", " "),
     (r"\bnon commercial\b", "noncommercial"),
     (r"\bshare alike\b", "sharealike"),
 )
 
-_UNDER = (
-    r"\b(?:under|subject to|governed by|license(?: is| identifier)?) "
-    r"(?:the terms of )?(?:the |an? )?"
-)
-_GNU = _UNDER + r"(?:gnu )?"
-_CC = r"\b(?:cc by|creative commons attribution)"
+_CC = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = " (?:nc|noncommercial)", " (?:sa|sharealike)", r" (?:nd|no ?deriv\w*)"
-_VERSION = r"\b.{0,80}?\b"
+_GPL, _LGPL = "(?:general public license|gpl)", "(?:(?:lesser|library) general public license|lgpl)"
+# All that may stand between the name of such a licence and its version.
+_VERSION = "(?: [al]?gpl)?(?: as published by the free software foundation)?(?: either)? "
 
-# The known sentences by identifier, as patterns over the normal form. The first match counts.
+# The known sentences by identifier, as patterns over the normal form. Each uses up its words.
 SENTENCES = {
-    "denial": r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|distributed) under",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "above copyright notice and this permission notice shall be included",
     "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
@@ -55,36 +54,57 @@ SENTENCES = {
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "unlicense": "free and unencumbered software released into the public domain",
-    "apache_2": _UNDER + r"apache (?:software )?(?:license )?2(?:\.0)?\b",
-    "mpl_2": _UNDER + r"(?:mozilla public license|mpl) (?:v )?2\.0\b",
-    "agpl_3": _GNU + "(?:affero general public license|agpl)" + _VERSION + r"3\b",
-    "lgpl_3": _GNU + "(?:lesser general public license|lgpl)" + _VERSION + r"3\b",
-    "lgpl_2_1": _GNU + "(?:lesser general public license|lgpl)" + _VERSION + r"2\.1\b",
-    "gpl_3": _GNU + "(?:general public license|gpl)" + _VERSION + r"3\b",
-    "gpl_2": _GNU + "(?:general public license|gpl)" + _VERSION + r"2\b",
-    "gpl": _GNU + r"(?:general public license|gpl)\b",
-    "mit": _UNDER + r"mit\b|\bmit licensed\b",
-    "isc": _UNDER + r"isc\b",
-    "bsd_3": _UNDER + r"(?:bsd 3 clause|3 clause bsd|new bsd)\b",
-    "bsd_2": _UNDER + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)\b",
-    "cc_zero": r"\b(?:cc0|creative commons zero)\b",
-    "cc_by_nc_sa": _CC + _NC + _SA + r"\b",
-    "cc_by_nc_nd": _CC + _NC + _ND + r"\b",
-    "cc_by_nc": _CC + _NC + r"\b",
-    "cc_by_sa": _CC + _SA + r"\b",
-    "cc_by_nd": _CC + _ND + r"\b",
-    "cc_by": _CC + r" (?:\d|licen|international)|" + _UNDER + _CC + r"\b",
-    "public_domain": r"\b(?:is in|placed in|released into|dedicated to) the public domain\b",
-    "reserved": r"\ball rights reserved\b",
-    "as_is": r"\bas is\b.*\bwarrant|\bwithout (?:any )?warrant",
-    "liability": r"\bin no event\b.*\bliable\b",
-    "copyright": r"\bcopyright (?:c |copyright )?\d{4}\b",
+    "cc_zero": "cc0|creative commons zero",
+    "cc_by_nc_sa": _CC + _NC + _SA,
+    "cc_by_nc_nd": _CC + _NC + _ND,
+    "cc_by_nc": _CC + _NC,
+    "cc_by_sa": _CC + _SA,
+    "cc_by_nd": _CC + _ND,
+    "cc_by": _CC + r"(?= \d| licen| international)|(?<=under |license )(?:the |a )?" + _CC,
+    "noncommercial": "noncommercial (?:use|purposes) only|not for commercial use",
+    "public_domain": "(?:is in|placed in|released into|dedicated to) the public domain",
+    "reserved": "all rights reserved",
+    "as_is": r"provided (?:\w+ ){0,8}?as is|without (?:any )?warrant\w*",
+    "liability": r"in no event (?:\w+ ){0,40}?liable",
+    "copyright": r"copyright (?:c |copyright )?\d{4}",
+}
+# Names that also mean other things. They count only in a sentence that ``APPLIES`` one of them.
+NAMES = {
+    "apache_2": r"apache (?:software )?(?:license )?2(?:\.0)?",
+    "mpl_2": r"(?:mozilla public license|mpl) 2\.0",
+    "agpl_3": f"(?:affero general public license|agpl)(?:{_VERSION}3(?:[.]0)?)?",
+    "lgpl_3": _LGPL + _VERSION + r"3(?:\.0)?",
+    "lgpl_2_1": _LGPL + _VERSION + r"2\.1",
+    "lgpl": _LGPL,
+    "gpl_3": _GPL + _VERSION + r"3(?:\.0)?",
+    "gpl_2": _GPL + _VERSION + r"2(?:\.0)?",
+    "gpl": _GPL,
+    "mit": "mit",
+    "isc": "isc",
+    "bsd_3": "bsd 3 clause|3 clause bsd|new bsd",
+    "bsd_2": "bsd 2 clause|2 clause bsd|simplified bsd",
 }
-# What makes a sentence legal even if it is none of those.
-LEGAL = r"\b(?:licens(?:e[ds]?|ing)|copyright(?:ed)?|warrant(?:y|ies)|redistribut\w+)\b"
-# Sentences that end in this way allow later versions; their identifier is followed by "later".
-OR_LATER = r"\b(?:any later|or later)\b"
-CC_VERSION = r"\b(?:cc|creative commons)[a-z ]{0,60} ?([1-4]\.[05])\b"
+_ARTICLES = "(?:(?:the|an?|terms|of|either|both|gnu) ){0,6}"
+_MARK = r"[<{][^ ]+"
+# Rewrites that put each identifier in the place of its words: <sentence> or {name}. A negation
+# shortly before "under" denies the licences that follow, unless it makes them the one exception.
+MARKS = (
+    *((rf"\b(?:{pattern})\b(?![>}}])", f"<{name}>") for name, pattern in SENTENCES.items()),
+    *((rf"\b(?:{pattern})\b(?![>}}])", f"{{{name}}}") for name, pattern in NAMES.items()),
+    (r"(<cc_by\w*)> (?:license )?([1-4]\.[05])\b", "$1-$2>"),
+    (r"(?<=\d\} )(?:of the license )?or (?:at your option )?(?:any )?later\b", "{later}"),
+    (
+        r"\b(?:not|never|no longer|isn t) (?:(?!except|unless|only|but|other)\w+ ){0,3}under "
+        rf"{_ARTICLES}{_MARK}(?: (?:license )?n?or {_ARTICLES}{_MARK}){{0,9}}",
+        "<denial>",
+    ),
+)
+_UNDER = r"\b(?:under|subject to|governed by|licensed?(?: is| identifier)?) "
+APPLIES = _UNDER + _ARTICLES + r"[<{]|\} license"
+# What makes a sentence legal even if it has no identifier.
+LEGAL = (
+    r"\b(?:licens(?:e[ds]?|ing)|copyright(?:ed)?|warrant(?:y|ies)|redistribut\w+)\b|\{[al]?gpl"
+)
 
 # The rules in order: a licence, its kind of terms, and the identifiers that must follow each other.
 # "$1" in a name stands for the version that the sentence gives.
@@ -107,6 +127,7 @@ RULES = (
     ("AGPL-3.0", "copyleft", "agpl_3"),
     ("LGPL-3.0", "copyleft", "lgpl_3"),
     ("LGPL-2.1", "copyleft", "lgpl_2_1"),
+    ("LGPL", "copyleft", "lgpl"),
     ("GPL-3.0", "copyleft", "gpl_3"),
     ("GPL-2.0", "copyleft", "gpl_2"),
     ("GPL", "copyleft", "gpl"),
@@ -122,6 +143,7 @@ RULES = (
     ("CC-BY-ND$1", "restricted", r"cc_by_nd(-\S+)?"),
     ("CC-BY-SA$1", "copyleft", r"cc_by_sa(-\S+)?"),
     ("CC-BY$1", "permissive", r"cc_by(-\S+)?"),
+    ("Noncommercial-Only", "restricted", "noncommercial"),
     ("CC0-1.0", "permissive", "cc_zero"),
     ("Unlicense", "permissive", "unlicense"),
     ("Public-Domain", "permissive", "public_domain"),
@@ -134,9 +156,10 @@ TERMS_BY_STRICTNESS = ("restricted", "copyleft", "permissive")
 def scan_licences(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs``: its ``licences``, their strictest ``terms``, the sentences.
 
-    Licences are listed once each, in order of appearance. Without any, ``terms`` is ``unknown`` if
-    there are legal sentences that fit no rule, and otherwise ``none``, as for a null or empty
-    text. Texts are read whole.
+    Licences are listed once each, in order of appearance. Several in one sentence all count, even
+    if it offers a choice. Without any, ``terms`` is ``unknown`` if there are legal sentences that
+    fit no rule, and otherwise ``none``, as for a null or empty text. Texts and sentences of any
+    length are read whole.
 
     Repeated rows and null ids are passed on, other columns are ignored and an empty table gives
     no rows.
@@ -165,8 +188,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
 
 def _sentence_ids(text: Column, lower_text: Column) -> Column:
     sentences = F.transform(F.split(text, SENTENCE_END), lambda sentence: F.lower(sentence))
-    normal = F.transform(F.filter(sentences, _has_keyword), _normalise)
-    ids = F.flatten(F.transform(normal, _identify))
+    marked = F.transform(F.filter(sentences, _has_keyword), _marked)
+    ids = F.flatten(F.transform(marked, _identifiers))
     return F.when(_has_keyword(lower_text), ids).otherwise(F.array().cast("array<string>"))
 
 
@@ -179,23 +202,15 @@ def _has_keyword(lower_text: Column) -> Column:
     return reduce(lambda a, b: a | b, tests)
 
 
-def _normalise(sentence: Column) -> Column:
-    for pattern, replacement in NORMAL_FORM:
+def _marked(sentence: Column) -> Column:
+    for pattern, replacement in (*NORMAL_FORM, *MARKS):
         sentence = F.regexp_replace(sentence, pattern, replacement)
-    return F.trim(sentence)
-
-
-def _identify(sentence: Column) -> Column:
-    """The identifiers of one sentence: its own, and ``later`` if it allows later versions."""
-    number = F.nullif(F.regexp_extract(sentence, CC_VERSION, 1), F.lit(""))
+    return sentence
 
-    def identifier(name: str) -> Column:
-        return F.concat_ws("-", F.lit(name), number) if name.startswith("cc_by") else F.lit(name)
 
-    known = (
-        F.when(sentence.rlike(pattern), identifier(name)) for name, pattern in SENTENCES.items()
-    )
-    legal = F.when(sentence.rlike(LEGAL), "UNKNOWN")
-    return F.array_compact(
-        F.array(F.coalesce(*known, legal), F.when(sentence.rlike(OR_LATER), "later"))
-    )
+def _identifiers(marked: Column) -> Column:
+    """The identifiers of one sentence, in order."""
+    counted = F.when(marked.rlike(APPLIES), r"[<{]([^>}]+)").otherwise(r"<([^>]+)")
+    unknown = F.array_compact(F.array(F.when(marked.rlike(LEGAL), "UNKNOWN")))
+    known = F.regexp_extract_all(marked, counted)
+    return F.when(F.rlike(marked, counted), known).otherwise(unknown)
