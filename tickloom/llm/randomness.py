@@ -1,6 +1,7 @@
 """Tests of whether a token could have been drawn at random from the alphabet of its encoding."""
 
 import math
+import re
 import string
 from collections.abc import Mapping
 
@@ -19,6 +20,10 @@ ALPHABETS = {
     "base64": _BASE62 + "+/",
     "base64url": _BASE62 + "-_",
 }
+# Words in camel case, a number or the like of "x86", standing alone between separators.
+NAME_PART = re.compile(
+    r"(?<![^\W_])(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*\d*|[A-Z]+\d*|[a-z]?\d+[a-z]?)(?![^\W_])"
+)
 # Neighbouring symbols are pooled until a chi-squared cell expects about this many.
 EXPECTED_PER_CELL = 4
 # p-values are counted on a logarithmic scale with this many levels to a power of ten.
@@ -27,7 +32,7 @@ LAST_LEVEL = 20 * LEVELS_PER_DECADE
 
 
 def infer_encoding(token: str) -> str | None:
-    """The narrowest encoding that can have made the token; none for a plain number.
+    """The narrowest encoding that can have made the token; none for a number or a name in parts.
 
     Letters of one case are no sign of a one-case encoding, as words look the same. Such an
     encoding is inferred only if digits make up a tenth of the token.
@@ -35,6 +40,9 @@ def infer_encoding(token: str) -> str | None:
     symbols = set(token)
     if symbols.isdisjoint(string.ascii_letters):
         return None
+    parts = NAME_PART.findall(token)
+    if len(parts) > 2 and 4 * sum(map(len, parts)) >= 3 * sum(map(str.isalnum, token)):
+        return None
     with_digits = 10 * sum(map(str.isdigit, token)) >= len(token)
     for name, alphabet in ALPHABETS.items():
         if symbols.issubset(alphabet) and (with_digits or len(alphabet) >= len(_BASE62)):

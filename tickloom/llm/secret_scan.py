@@ -6,6 +6,7 @@ needed to clear one is set for each band of lengths from all distinct tokens of
 the expected share of truly random tokens among the cleared stays below a chosen rate.
 """
 
+import itertools
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -31,6 +32,8 @@ FORMS = {
     "hex": (r"([0-9a-f]{32,})", 32),
 }
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+# A key may be only a part of such a token: behind a path, a prefix or both.
+TOKEN_PARTS = (r"[A-Za-z0-9+/]{20,}", r"[A-Za-z0-9_-]{20,}", r"[A-Za-z0-9]{20,}")
 RANDOM_KIND = "random"
 KINDS = (*FORMS, RANDOM_KIND)
 MASK = "[SECRET]"
@@ -49,7 +52,8 @@ class SecretScanner:
         """The secrets of a text as ``kind``, ``start`` and ``end``, by start and then kind.
 
         Positions are code points from 0, the end excluded. Spans of different forms may overlap;
-        a random token is added unless a form covers it. A null or empty text has none.
+        a random token is added unless other spans cover it. A null or empty text has none, and one
+        of any length is searched whole.
         """
         element = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
         return per_text(
@@ -87,8 +91,10 @@ class SecretScanner:
         strictest = randomness.rejection_level({}, self.rate)
         for match, band, level in _tested_tokens(text):
             if level < self.clearing_levels.get(band, strictest):
-                if covered.find(0, *match.span()) >= 0:
-                    spans.append((RANDOM_KIND, *match.span()))
+                start, end = match.span()
+                if covered.find(0, start, end) >= 0:
+                    spans.append((RANDOM_KIND, start, end))
+                    covered[start:end] = b"\1" * (end - start)
         return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
@@ -124,12 +130,14 @@ def calibrate_scanner(docs: DataFrame, false_discovery_rate: float = 0.01) -> Se
 
 
 def _tested_tokens(text: str) -> Iterator[tuple[re.Match, int, int]]:
-    """Each token with its band of lengths, one for each power of two, and its level of evidence."""
-    for match in re.finditer(TOKEN, text):
-        token = match[0]
-        if encoding := randomness.infer_encoding(token):
-            level = randomness.level_of(randomness.p_value(token, encoding))
-            yield match, len(token).bit_length(), level
+    """Each token, then its parts: with a band of lengths by powers of two, and the evidence."""
+    for whole in re.finditer(TOKEN, text):
+        parts = (re.compile(part).finditer(text, *whole.span()) for part in TOKEN_PARTS)
+        for match in {match.span(): match for match in itertools.chain([whole], *parts)}.values():
+            token = match[0]
+            if encoding := randomness.infer_encoding(token):
+                level = randomness.level_of(randomness.p_value(token, encoding))
+                yield match, len(token).bit_length(), level
 
 
 def _where_matching(
