@@ -36,6 +36,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 STORED_BLOCK_BYTES = 2**16
 READ_BYTES = 2**13
 BATCH_BYTES = 2**23
+RANGES_PER_CORE = 8
+MIN_RANGE_BYTES = 2**16
 RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -99,13 +101,17 @@ def write_warc(pages: DataFrame, folder: str, revisit_from_bytes: int = 0) -> in
 def read_warc(spark: SparkSession, folder: str, range_bytes: int | None = None) -> DataFrame:
     """The records of all ``*.warc.gz`` files in a folder, with the columns of ``RECORDS``.
 
-    A task reads ``range_bytes``, by default Spark's partition size for files. ``payload`` is the
-    HTTP body, or the whole block of a record without one. A revisit has none; its digest and size
-    are those that it declares. A damaged archive raises an error, so that no record is lost unseen.
+    A task reads ``range_bytes``. By default that gives each core ``RANGES_PER_CORE`` tasks, and is
+    at most Spark's partition size for files. ``payload`` is the HTTP body, or the whole block of a
+    record without one, however long. A revisit has none; its digest and size are those that it
+    declares. A damaged archive raises an error, so that no record is lost unseen.
     """
-    if range_bytes is None:
-        range_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
+    if range_bytes is None:
+        tasks = RANGES_PER_CORE * spark.sparkContext.defaultParallelism
+        share = max(MIN_RANGE_BYTES, (files.agg(F.sum("length")).first()[0] or 0) // tasks)
+        most = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        range_bytes = min(share, most)
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
     ranges = pin(files.where(F.col("length") > 0).select("path", "length", starts.alias("start")))
     schema = spark.createDataFrame(RECORDS.empty_table()).schema
