@@ -1,6 +1,7 @@
 """Packing: the rule for one shard, and a round trip of the tokens."""
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -8,8 +9,8 @@ import tiktoken
 
 from tests.llm.support import documents, odd_rows, prose
 from tickloom.llm import packing
-from tickloom.llm.packing import best_fit, fill_sequences, pack_documents, training_costs
-from tickloom.llm.tokenizer import SPLIT_PATTERN, Tokenizer, encoder
+from tickloom.llm.packing import best_fit, pack_documents, training_costs
+from tickloom.llm.tokenizer import SPLIT_PATTERN, Tokenizer
 
 
 @pytest.fixture(scope="module")
@@ -22,10 +23,10 @@ def test_ids_equal_those_of_the_plain_tokenizer(tokenizer):
         "test", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
     )
     minified = json.dumps({f"member{n}": [n, "value"] for n in range(900)}, separators=",:")
-    blank, encode = "\n\n \xa0" * 30_000, encoder(tokenizer.ranks)
+    blank, encode = "\n\n \xa0" * 30_000, tokenizer.encoder()
     for text in [minified, "x" * 300_000, blank, f"a.{blank} b{blank}\n\nc{blank}\x1c{blank}"]:
-        assert encode(text) == plain.encode_ordinary(text)
-    assert plain.decode(encode(f"a{blank * 10}b")) == f"a{blank * 10}b"
+        assert encode(text) == [*plain.encode_ordinary(text), tokenizer.end_of_text]
+    assert plain.decode(encode(f"a{blank * 10}b")[:-1]) == f"a{blank * 10}b"
 
 
 def test_a_piece_goes_to_the_tightest_bin():
@@ -39,41 +40,63 @@ def test_the_cheapest_length_is_opened_and_the_last_bin_shrinks():
     assert best_fit([9, 8], {10: 9.0, 16: 10.0})[2] == [10, 10]
 
 
+def plain_best_fit(sizes: list[int], costs: dict[int, float]) -> tuple[list, list, list]:
+    """The same rule, looking at every open bin for every piece."""
+    bins, offsets, opened, used = [], [], [], []
+    for at, size in enumerate(sizes):
+        rooms = [length - filled for length, filled in zip(opened, used)]
+        if max(rooms, default=0) < size:
+            expected = max(size, sum(sizes[at:]) - sum(rooms))
+            opened.append(min((costs[n] / min(n, expected), n) for n in costs if n >= size)[1])
+            used.append(0)
+            rooms.append(opened[-1])
+        bins.append(rooms.index(min(room for room in rooms if room >= size)))
+        offsets.append(used[bins[-1]])
+        used[bins[-1]] += size
+    return bins, offsets, [min(n for n in costs if n >= filled) for filled in used]
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_the_rule_equals_a_plain_search_of_all_bins(seed):
+    sizes = sorted(random.Random(seed).choices(range(1, 30 + 25 * seed), k=200), reverse=True)
+    costs = training_costs((32, 64, 128, 256), 4 * seed, 512)
+    assert best_fit(sizes, costs) == plain_best_fit(sizes, costs)
+
+
 def test_every_token_comes_back_from_the_sequences(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(packing, "PIECES_PER_SHARD", 300)
     rows = [(n, prose(n, 5 + n % 90)) for n in range(500)] + odd_rows() + [(950, "x" * 30_000)]
     docs, costs = documents(spark, rows), training_costs((64, 256, 512), 32, 4_096)
-    placements = pack_documents(docs, tokenizer, costs).persist()
-    sequences = {
-        row.sequence_id: row for row in fill_sequences(docs, placements, tokenizer).collect()
-    }
-    pieces = placements.collect()
-    placements.unpersist()
+    packed = pack_documents(docs, tokenizer, costs).collect()
+    sequences = {row.sequence_id: row for row in packed}
 
+    assert len(sequences) == len(packed)
     assert all(len(s.input_ids) == s.capacity for s in sequences.values())
     assert all(s.capacity == min(n for n in costs if n >= s.n_tokens) for s in sequences.values())
     assert sum(s.n_tokens for s in sequences.values()) > 0.98 * sum(
         s.capacity for s in sequences.values()
     )
-    tokens = {}
-    for piece in pieces:
-        ids = sequences[piece.sequence_id].input_ids[piece.offset :][: piece.n_tokens]
-        tokens.setdefault((piece.doc_id, piece.row_key), {})[piece.piece] = ids
+    found = Counter(
+        (doc_id, start, *s.input_ids[offset:end])
+        for s in packed
+        for doc_id, start, offset, end in zip(
+            s.doc_ids, s.token_starts, s.offsets, [*s.offsets[1:], s.n_tokens]
+        )
+    )
     encoding = tiktoken.Encoding(
         "test",
         pat_str=SPLIT_PATTERN,
         mergeable_ranks=tokenizer.ranks,
         special_tokens={"<end>": tokenizer.end_of_text},
     )
-    texts = {
-        (doc_id, encoding.decode([id_ for _, ids in sorted(parts.items()) for id_ in ids]))
-        for (doc_id, _), parts in tokens.items()
-    }
-    assert texts == {(doc_id, (text or "") + "<end>") for doc_id, text in rows}
-    firsts = Counter(piece.doc_id for piece in pieces if piece.piece == 0)
-    assert firsts == Counter(doc_id for doc_id, _ in rows)
+    whole = [(n, encoding.encode(f"{text or ''}<end>", allowed_special="all")) for n, text in rows]
+    assert found == Counter(
+        (doc_id, start, *ids[start : start + 512])
+        for doc_id, ids in whole
+        for start in range(0, len(ids), 512)
+    )
 
 
 def test_empty_table(spark, tokenizer):
     docs = documents(spark, [])
-    assert fill_sequences(docs, pack_documents(docs, tokenizer), tokenizer).collect() == []
+    assert pack_documents(docs, tokenizer).collect() == []

@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import documents, edited, odd_rows, prose
 from tests.support import rows_of
+from tickloom.llm.quality_model import QualityModel
 from tickloom.llm.tables import SCHEMAS
 
 ITEM = prose(7_000, 30)
@@ -43,7 +45,8 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tables, folder
     assert gone["decontamination"] == {LEAK} and gone["secrets"] == {SECRET}
     masked = docs.where("doc_id = 403").first()
     assert masked.text.endswith("password = [SECRET]") and masked.n_chars == len(masked.text)
-    packed = pack(spark, docs, tables).where("piece = 0").select("doc_id")
+    pieces = pack(spark, docs, tables).selectExpr("inline(arrays_zip(doc_ids, token_starts))")
+    packed = pieces.where("token_starts = 0").select("doc_ids")
     assert Counter(rows_of(packed)) == Counter(rows_of(docs.select("doc_id")))
 
 
@@ -53,5 +56,11 @@ def test_later_stages_keep_odd_rows(spark, tables, name):
     assert Counter(rows_of(kept.select("doc_id", "text"))) == Counter(odd_rows())
 
 
+@pytest.mark.parametrize("score, kept", [(0.3, 1), (0.29999, 0)])
+def test_a_score_at_the_threshold_stays(spark, tables, monkeypatch, score, kept):
+    monkeypatch.setattr(QualityModel, "score", lambda *_: F.lit(score))
+    assert corpus_pipeline.keep_good(spark, documents(spark, [LEAK]), tables).count() == kept
+
+
 def test_empty_corpus(spark, tables):
     assert corpus_pipeline.run(spark, tables).collect() == []

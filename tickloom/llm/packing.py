@@ -2,30 +2,39 @@
 
 Best-fit decreasing puts each piece into the open sequence that it fills best. If none has room,
 the length that is cheapest for the tokens it can expect is opened; in the end every sequence is
-cut down to the least length that holds its contents. Pieces are dealt into shards of bounded
-size, which are packed independently.
+cut down to the least length that holds its contents. Each task packs the texts that it reads, in
+shards of bounded size, so a text is encoded once and no token is shuffled.
 """
 
 import bisect
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.keys import row_key
+from tickloom.llm.text import whole_text
 from tickloom.llm.tokenizer import Tokenizer
-from tickloom.workspace import pin
 
 PIECES_PER_SHARD = 10_000
-PLACEMENT = (
-    "doc_id {}, row_key long, piece long, token_start long, n_tokens long, "
-    "sequence_id long, capacity long, offset long"
+TOKENS_PER_SHARD = 2**22
+SEQUENCES = (
+    "sequence_id long, capacity long, n_tokens long, doc_ids array<long>, "
+    "token_starts array<long>, offsets array<long>, input_ids array<int>"
 )
 
 
+class Piece(NamedTuple):
+    """The tokens of a document from its ``token_start`` on."""
+
+    doc_id: int | None
+    token_start: int
+    ids: np.ndarray
+
+
 def training_costs(
     lengths: Sequence[int] = (512, 1024, 2048, 4096, 8192),
     overhead: float = 256,
@@ -41,68 +50,26 @@ def training_costs(
 def pack_documents(
     docs: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float] | None = None
 ) -> DataFrame:
-    """One row for each piece of each document, with the sequence and ``offset`` that it gets.
-
-    ``costs`` gives the permitted lengths and the cost of each. Only a document longer than the
-    greatest is cut, into full pieces and a rest, and no token is dropped. A null or empty text is
-    one end token. Repeated rows are all packed, null ids are passed on, equally long pieces go in
-    order of id, other columns are ignored and an empty table gives no rows.
+    """One row for each sequence: its ``input_ids``, padded with end tokens to its ``capacity``.
+
+    ``doc_ids`` names its pieces in order; ``token_starts`` has where each begins in its document,
+    and ``offsets`` where in the sequence. ``costs`` gives the permitted lengths and the cost of
+    each. Only a document longer than the greatest is cut, into full pieces and a rest, and no token
+    is dropped. A null or empty text is one end token. Repeated rows are all packed, null ids are
+    passed on, equally long pieces go in the order read, other columns are ignored and an empty
+    table gives no rows.
     """
     costs = dict(costs or training_costs())
-    longest = max(costs)
-    start = F.col("token_start")
-    pieces = pin(
-        docs.select("doc_id", row_key(docs).alias("row_key"), tokenizer.length("text").alias("n"))
-        .withColumn("token_start", F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(longest))))
-        .select(
-            "doc_id",
-            "row_key",
-            (start / longest).cast("long").alias("piece"),
-            start,
-            F.least(F.col("n") - start, F.lit(longest)).alias("n_tokens"),
-            # Dealing by position, not by content, spreads any number of copies evenly.
-            F.xxhash64(F.monotonically_increasing_id()).alias("lot"),
-        )
-    )
-    shards = max(1, math.ceil(pieces.count() / PIECES_PER_SHARD))
-    schema = PLACEMENT.format(docs.schema["doc_id"].dataType.simpleString())
-
-    def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, costs)
 
-    return pieces.withColumn("lot", F.pmod("lot", shards)).groupBy("lot").applyInArrow(pack, schema)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        next_id = TaskContext.get().partitionId() << 32
+        for shard in _shards(_pieces(batches, tokenizer.encoder(), max(costs))):
+            sequences = _pack_shard(shard, costs, tokenizer.end_of_text, next_id)
+            next_id += len(sequences)
+            yield sequences
 
-
-def fill_sequences(docs: DataFrame, placements: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """The sequences of ``placements``: ``input_ids``, padded with end tokens, and boundaries."""
-    piece_length = placements.agg(F.max("n_tokens")).first()[0] or 1
-    distinct = docs.select(row_key(docs).alias("row_key"), "text").dropDuplicates(["row_key"])
-    starts = F.sequence(F.lit(0), F.size("ids") - 1, F.lit(piece_length))
-    pieces = (
-        distinct.select("row_key", tokenizer.ids("text").alias("ids"))
-        .withColumn("token_start", F.explode(starts))
-        .withColumn("ids", F.slice("ids", F.col("token_start") + 1, piece_length))
-    )
-    parts = F.col("parts")
-    padding = F.array_repeat(
-        F.lit(tokenizer.end_of_text), (F.col("capacity") - F.col("n_tokens")).cast("int")
-    )
-    return (
-        placements.join(pieces, ["row_key", "token_start"])
-        .groupBy("sequence_id", "capacity")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
-        )
-        .select(
-            "sequence_id",
-            "capacity",
-            "n_tokens",
-            parts["doc_id"].alias("doc_ids"),
-            parts["offset"].alias("offsets"),
-            F.concat(F.flatten(parts["ids"]), padding).alias("input_ids"),
-        )
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
+    return texts.mapInArrow(pack, SEQUENCES)
 
 
 def best_fit(
@@ -135,13 +102,54 @@ def best_fit(
     return bins, offsets, capacities
 
 
-def _pack_shard(pieces: pa.Table, costs: Mapping[int, float]) -> pa.Table:
-    ascending = [(name, "ascending") for name in ("doc_id", "row_key", "piece")]
-    pieces = pieces.sort_by([("n_tokens", "descending"), *ascending])
-    bins, offsets, capacities = map(np.array, best_fit(pieces["n_tokens"].to_pylist(), costs))
-    return (
-        pieces.drop_columns("lot")
-        .append_column("sequence_id", pa.array(pieces["lot"].to_numpy() << 32 | bins))
-        .append_column("capacity", pa.array(capacities[bins]))
-        .append_column("offset", pa.array(offsets))
+def _pieces(
+    batches: Iterable[pa.RecordBatch], encode: Callable[[str], list[int]], longest: int
+) -> Iterator[Piece]:
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            ids = np.array(encode(text.as_py()), np.int32)
+            for start in range(0, len(ids), longest):
+                yield Piece(doc_id, start, ids[start : start + longest])
+
+
+def _shards(pieces: Iterable[Piece]) -> Iterator[list[Piece]]:
+    shard, tokens = [], 0
+    for piece in pieces:
+        shard.append(piece)
+        tokens += len(piece.ids)
+        if len(shard) == PIECES_PER_SHARD or tokens >= TOKENS_PER_SHARD:
+            yield shard
+            shard, tokens = [], 0
+    if shard:
+        yield shard
+
+
+def _pack_shard(
+    pieces: list[Piece], costs: Mapping[int, float], padding: int, first_id: int
+) -> pa.RecordBatch:
+    doc_ids, token_starts, contents = zip(*sorted(pieces, key=lambda piece: -len(piece.ids)))
+    sizes = list(map(len, contents))
+    bins, offsets, capacities = map(np.array, best_fit(sizes, costs))
+    tokens = np.full(capacities.sum(), padding, np.int32)
+    for start, ids in zip((np.cumsum(capacities) - capacities)[bins] + offsets, contents):
+        tokens[start : start + len(ids)] = ids
+
+    def by_sequence(values: Sequence) -> pa.Array:
+        in_order = pa.array(values, pa.int64()).take(np.argsort(bins, kind="stable"))
+        return _lists(in_order, np.bincount(bins))
+
+    return pa.record_batch(
+        {
+            "sequence_id": first_id + np.arange(len(capacities)),
+            "capacity": capacities,
+            "n_tokens": np.bincount(bins, sizes).astype(np.int64),
+            "doc_ids": by_sequence(doc_ids),
+            "token_starts": by_sequence(token_starts),
+            "offsets": by_sequence(offsets),
+            "input_ids": _lists(pa.array(tokens), capacities),
+        }
     )
+
+
+def _lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)

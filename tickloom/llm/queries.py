@@ -59,7 +59,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 512 to 8192 tokens."""
+    """All documents as sequences of 512 to 8192 token ids, with the places of their pieces."""
     return pack_documents(read(spark, sf_dir, "documents"), Tokenizer(spark))
 
 

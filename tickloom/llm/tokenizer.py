@@ -1,19 +1,15 @@
-"""A byte-level BPE tokenizer from a file of ranks, for use in columns."""
+"""A byte-level BPE tokenizer from a file of ranks, for use in tasks."""
 
 import base64
 import functools
 import itertools
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from pathlib import Path
 
-import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
-
-from tickloom.llm.text import slices, whole_text
+from pyspark.sql import SparkSession
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How text is cut into the pieces within which the ranks merge bytes.
@@ -25,7 +21,7 @@ _BLANK = r"[^\S\x1c-\x1f]"
 
 
 class Tokenizer:
-    """Encodes whole texts, each closed by ``end_of_text``. A null text is that token alone.
+    """Encodes whole texts, each closed by ``end_of_text``.
 
     ``path`` defaults to ``DEFAULT_FILE`` in the folder ``TOKENIZER_DIR``. The file is read here
     and broadcast, a vocabulary being of fixed size, so executors need not see it.
@@ -35,45 +31,31 @@ class Tokenizer:
         if path is None:
             path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-        self.end_of_text = max(self.ranks.values()) + 1
-        self._shared = spark.sparkContext.broadcast(self.ranks)
-
-    def ids(self, text: Column | str) -> Column:
-        """The token ids of a text."""
-        end = [self.end_of_text]
-        return self._column(text, lambda ids: ids + end, "array<int>", pa.list_(pa.int32()))
-
-    def length(self, text: Column | str) -> Column:
-        """The number of token ids of a text."""
-        return self._column(text, lambda ids: len(ids) + 1, "long", pa.int64())
-
-    def _column(self, text: Column | str, finish: Callable, returns: str, kind: pa.DataType):
-        shared = self._shared
-
-        @F.arrow_udf(returns)
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ids_of = encoder(shared.value)
-            for batch in batches:
-                for texts in slices(batch):
-                    yield pa.array([finish(ids_of(text)) for text in texts.to_pylist()], kind)
-
-        return encode(whole_text(text))
-
-
-def encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
-    """The function from a text of any length to exactly the ids that pattern and ranks give."""
-    # Before other text, a run leaves its last character to the next piece.
-    long_blank = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{LONG_BLANK},}})(?={_BLANK}|\Z)")
-
-    @functools.cache
-    def cutting_by(pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(text: str) -> list[int]:
-        parts, ids = long_blank.split(text) if len(text) >= LONG_BLANK else [text], []
-        for part, pattern in zip(parts, itertools.cycle((SPLIT_PATTERN, r"\s+"))):
-            ids += cutting_by(pattern).encode_ordinary(part)
-        return ids
-
-    return encode
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.end_of_text = max(ranks.values()) + 1
+        self._shared = spark.sparkContext.broadcast(ranks)
+
+    @property
+    def ranks(self) -> dict[bytes, int]:
+        """The vocabulary, on the driver or in a task."""
+        return self._shared.value
+
+    def encoder(self) -> Callable[[str], list[int]]:
+        """The function from a text of any length to exactly the ids that pattern and ranks give."""
+        # Before other text, a run leaves its last character to the next piece.
+        long_blank = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{LONG_BLANK},}})(?={_BLANK}|\Z)")
+
+        @functools.cache
+        def cutting_by(pattern: str) -> tiktoken.Encoding:
+            return tiktoken.Encoding(
+                "ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
+            )
+
+        def encode(text: str) -> list[int]:
+            parts, ids = long_blank.split(text) if len(text) >= LONG_BLANK else [text], []
+            for part, pattern in zip(parts, itertools.cycle((SPLIT_PATTERN, r"\s+"))):
+                ids += cutting_by(pattern).encode_ordinary(part)
+            ids.append(self.end_of_text)
+            return ids
+
+        return encode
