@@ -6,8 +6,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import dataset, rows_of, sorted_rows
-from tickloom.llm import queries, toxicity
-from tickloom.llm.quality_model import best_bin_prior, fit_quality_model
+from tickloom.llm import quality_model, queries, toxicity
+from tickloom.llm.quality_model import (
+    RIDGE,
+    WIDTH,
+    best_bin_prior,
+    fit_quality_model,
+    minimise_risk,
+)
 from tickloom.llm.tables import read, training_labels
 from tickloom.llm.toxicity import Ftrl, fit_toxicity_model
 
@@ -45,7 +51,9 @@ def test_held_out_labels_are_not_offered_for_training(spark, standard_dir):
     assert sorted_rows(folds.distinct()) == [(1,), (2,), (3,), (4,)]
 
 
-def test_quality_is_learnt_without_bad_examples(spark):
+@pytest.mark.parametrize("rows_per_shard", [20_000, 200])
+def test_quality_is_learnt_without_bad_examples(spark, monkeypatch, rows_per_shard):
+    monkeypatch.setattr(quality_model, "ROWS_PER_SHARD", rows_per_shard)
     rows = [(n, prose(n)) for n in range(600)] + [(n, junk(n)) for n in range(600, 900)]
     trusted = spark.createDataFrame([(n,) for n in [*range(200), 0, None, -1]], "doc_id long")
     docs = documents(spark, rows + odd_rows())
@@ -59,6 +67,55 @@ def test_quality_is_learnt_without_bad_examples(spark):
     assert odd[:3] == [(0.0,)] * 3 and odd[6] == odd[7] and all(0 <= s <= 1 for (s,) in odd)
 
 
+def test_poor_texts_are_told_by_their_words_alone(spark):
+    def advert(seed: int) -> str:
+        words = prose(seed).split()
+        return " ".join("casino" if len(w) > 3 and n % 3 == 0 else w for n, w in enumerate(words))
+
+    docs = documents(spark, [(n, prose(n) if n < 600 else advert(n)) for n in range(900)])
+    model = fit_quality_model(docs, spark.range(300).toDF("doc_id"))
+    unseen = documents(spark, [(0, prose(5_000)), (1, advert(5_001))]).select(model.score("text"))
+    (good,), (poor,) = rows_of(unseen)
+    assert good > 0.7 and poor < 0.3
+
+
+def test_no_nearby_weights_have_a_lower_risk_by_its_plain_definition():
+    draw = np.random.default_rng(1)
+    rows = draw.normal(size=(900, WIDTH))
+    rows[:, 0] += np.repeat([3, -3], [660, 240])
+    positive, unlabelled = rows[:300], rows[300:]
+
+    def risk(weights: np.ndarray) -> float:
+        def loss(rows: np.ndarray, label: int) -> float:
+            return np.mean([1 / (1 + np.exp(label * row @ weights)) for row in rows])
+
+        negatives = max(0, loss(unlabelled, -1) - 0.6 * loss(positive, -1))
+        return 0.6 * loss(positive, 1) + negatives + RIDGE @ weights**2 / 2
+
+    best = minimise_risk(0.6, positive, unlabelled, np.zeros(WIDTH))
+    others = (best + draw.normal(scale=0.2, size=WIDTH) for _ in range(50))
+    assert risk(best) < 0.01 and risk(best) < min(map(risk, others))
+
+
+def test_the_learner_equals_a_plain_loop_over_coordinates():
+    draw, settings = np.random.default_rng(2), Ftrl(l1=0.5)
+    state, z, n = np.zeros((2, 30)), [0.0] * 30, [0.0] * 30
+
+    def weight(i: int) -> float:
+        rate = (settings.beta + n[i] ** 0.5) / settings.alpha + settings.l2
+        return 0 if abs(z[i]) <= settings.l1 else -(z[i] - np.sign(z[i]) * settings.l1) / rate
+
+    for _ in range(200):
+        slots = draw.choice(30, 6, replace=False)
+        label, weights = int(0 in slots), {i: weight(i) for i in slots}
+        error = 1 / (1 + np.exp(-sum(weights.values()))) - label
+        for i in slots:
+            z[i] += error - ((n[i] + error**2) ** 0.5 - n[i] ** 0.5) / settings.alpha * weights[i]
+            n[i] += error**2
+        settings.learn(state, slots, label, shards=1)
+    assert settings.weights(*state) == pytest.approx([*map(weight, range(30))]) and weight(0) > 3
+
+
 def test_best_bin_finds_the_share_of_positives():
     positive, negative = np.array([5, 3, 2, 0, 0]), np.array([0, 0, 1, 4, 5])
     prior = best_bin_prior(-np.arange(5.0), 1e5 * positive, 1e5 * (3 * positive + 7 * negative))

@@ -1,13 +1,15 @@
 """A quality classifier learnt from trusted documents and unlabelled text, without bad examples.
 
 It minimises the non-negative unbiased risk of Kiryo et al. (2017), with the share of good
-documents found by the best-bin estimator of Garg et al. (2021). Spark sums the features of the
-whole corpus into a fixed grid, so every document counts while the fit sees a bounded summary.
+documents found by the best-bin estimator of Garg et al. (2021). The features of all documents are
+dealt into shards. In each pass, every shard descends on the risk of its own documents against the
+trusted ones, and the weights are averaged (McDonald et al., 2010).
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.text import STOP_WORDS, Words, line_counts, per_text, run_starts
+from tickloom.llm.text import STOP_WORDS, Words, hash_strings, line_counts, per_text, run_starts
+from tickloom.workspace import pin
 
 # Shares of a text's words, by the pattern that a word matches.
 WORD_SHAPES = {
@@ -26,17 +29,22 @@ WORD_SHAPES = {
     "digits": r"\d",
 }
 FEATURES = (*WORD_SHAPES, "stop_words", "stutter", "repeated_phrases", "repeated_lines", "brevity")
-# Each feature is a share, cut at these values: the grid has at most 3 ** 10 cells.
-GRID_CUTS = (0.08, 0.3)
-STEPS = 1_500
+# Then come the shares of all words, hashed with a sign into this many slots, and a constant.
+WORD_SLOTS = 32
+WIDTH = len(FEATURES) + WORD_SLOTS + 1
+ROWS_PER_SHARD = 20_000
+PASSES = 2
+STEPS = 750
 LEARNING_RATE = 0.1
-RIDGE = 2e-5
+# Words say more about a text's subject than its quality, so their weights are held closer to 0.
+RIDGE = np.repeat([2e-5, 2e-3, 2e-5], [len(FEATURES), WORD_SLOTS, 1])
+SCORE_BINS = 1_000
 PRIOR_CONFIDENCE = 0.9
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """One weight for each of ``FEATURES`` and a bias, and the estimated share of good documents."""
+    """The ``WIDTH`` weights, and the estimated share of good documents."""
 
     weights: np.ndarray
     prior: float
@@ -46,27 +54,34 @@ class QualityModel:
 
         def scores(texts: pa.Array) -> pa.Array:
             words = Words(texts)
-            likely = _sigmoid(_design(_features(texts, words)) @ self.weights)
+            likely = _sigmoid(_features(texts, words) @ self.weights)
             return pa.array(np.where(words.counts > 0, likely, 0.0))
 
         return per_text(scores, "double", text)
 
 
-def fit_quality_model(docs: DataFrame, trusted: DataFrame) -> QualityModel:
+def fit_quality_model(
+    docs: DataFrame, trusted: DataFrame, max_trusted: int = 10_000
+) -> QualityModel:
     """Fit on all of ``docs`` as unlabelled text; ``trusted`` has the ``doc_id`` of good ones.
 
+    At most ``max_trusted`` of those are used, drawn by a hash of the id. A ranker is fitted on half
+    of the texts, and the prior estimated on the other half.
+
     Repeated documents all count and repeated trusted ids once; null or unknown ids trust nothing.
-    Texts without words, null included, take no part, and other columns are ignored. Without any
-    trusted text, as on empty tables, there is nothing to tell apart: every text scores 0.5.
+    Texts of any length are read whole. Those without words, null included, take no part, and other
+    columns are ignored. Without any trusted text, as on empty tables, there is nothing to tell
+    apart: every text scores 0.5.
     """
-    cells = _grid(docs, trusted).toArrow()
-    unlabelled, positive = (cells[name].to_numpy() for name in ("documents", "trusted"))
-    if not positive.sum():
-        return QualityModel(np.zeros(len(FEATURES) + 1), 1.0)
-    centres = _design(np.column_stack([cells[name].to_numpy() for name in FEATURES]))
-    start = _fit_trusted_against_all(centres, positive, unlabelled)
-    prior = best_bin_prior(centres @ start, positive, unlabelled)
-    return QualityModel(minimise_risk(centres, positive, unlabelled, prior, start), prior)
+    rows, unseen = _described(docs), F.col("unseen")
+    sample = rows.join(trusted.select("doc_id").distinct(), "doc_id", "left_semi").distinct()
+    sample = sample.orderBy(F.xxhash64("doc_id"), "features").limit(max_trusted).toArrow()
+    if not len(sample):
+        return QualityModel(np.zeros(WIDTH), 1.0)
+    positive, held_back = _matrix(sample), sample["unseen"].to_numpy()
+    ranker = _in_shards(rows.where(~unseen), positive[~held_back], _rank, np.zeros(WIDTH))
+    prior = _prior(rows.where(unseen), positive[held_back], ranker)
+    return QualityModel(_in_shards(rows, positive, partial(minimise_risk, prior), ranker), prior)
 
 
 def best_bin_prior(scores: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray) -> float:
@@ -85,33 +100,71 @@ def best_bin_prior(scores: np.ndarray, positive: np.ndarray, unlabelled: np.ndar
 
 
 def minimise_risk(
-    rows: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float, start: np.ndarray
+    prior: float, positive: np.ndarray, unlabelled: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Weights that minimise the non-negative risk under the sigmoid loss.
+    """Weights that minimise the non-negative risk of these rows under the sigmoid loss.
 
     The risk of the unseen negatives is that of the unlabelled less that of the positives among
     them. Below zero it could only be fitting noise, so there it is clipped.
     """
-    positive_mass = prior * positive / positive.sum()
-    negative_mass = unlabelled / unlabelled.sum() - positive_mass
+
+    def accepted(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        likely = _sigmoid(rows @ weights.astype(rows.dtype))
+        return likely.mean(), (likely * (1 - likely)) @ rows / len(rows)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        likely = _sigmoid(rows @ weights)
-        counted = negative_mass if negative_mass @ likely > 0 else 0
-        return rows.T @ ((counted - positive_mass) * likely * (1 - likely))
+        share, slope = accepted(positive, weights)
+        all_share, all_slope = accepted(unlabelled, weights)
+        negatives = all_slope - prior * slope if all_share > prior * share else 0
+        return negatives - prior * slope
 
     return _descend(gradient, start)
 
 
-def _fit_trusted_against_all(
-    rows: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray
-) -> np.ndarray:
+def _rank(positive: np.ndarray, unlabelled: np.ndarray, start: np.ndarray) -> np.ndarray:
     """A balanced logistic regression. It ranks like the final model, but knows no prior."""
-    ones, zeros = positive / positive.sum(), unlabelled / unlabelled.sum()
-    return _descend(
-        lambda weights: rows.T @ ((ones + zeros) * _sigmoid(rows @ weights) - ones),
-        np.zeros(rows.shape[1]),
-    )
+
+    def slope(rows: np.ndarray, label: int, weights: np.ndarray) -> np.ndarray:
+        return (_sigmoid(rows @ weights.astype(rows.dtype)) - label) @ rows / max(1, len(rows))
+
+    return _descend(lambda at: slope(positive, 1, at) + slope(unlabelled, 0, at), start)
+
+
+def _in_shards(
+    rows: DataFrame, positive: np.ndarray, fit: Callable, weights: np.ndarray
+) -> np.ndarray:
+    """Let each shard of the unlabelled ``rows`` improve the weights, and average them."""
+    shards = math.ceil(rows.count() / ROWS_PER_SHARD)
+    shared = rows.sparkSession.sparkContext.broadcast(positive)
+
+    def improve(shard: pa.Table) -> pa.Table:
+        fitted = fit(shared.value, _matrix(shard), weights)
+        return pa.table({"slot": np.arange(WIDTH), "weight": fitted, "rows": [len(shard)] * WIDTH})
+
+    mean = F.sum(F.col("weight") * F.col("rows")) / F.sum("rows")
+    for _ in range(PASSES if shards else 0):
+        dealt = rows.select("features", F.pmod("lot", shards).alias("shard")).groupBy("shard")
+        fits = dealt.applyInArrow(improve, "slot long, weight double, rows long")
+        weights = np.array([value for _, value in sorted(fits.groupBy("slot").agg(mean).collect())])
+    shared.destroy()
+    return weights
+
+
+def _prior(rows: DataFrame, positive: np.ndarray, ranker: np.ndarray) -> float:
+    """The best-bin estimate from rows that the ranker has not seen; 1 if none is trusted."""
+
+    def histogram(features: np.ndarray) -> np.ndarray:
+        return np.histogram(_sigmoid(features @ ranker), SCORE_BINS, (0, 1))[0]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"bin": np.arange(SCORE_BINS), "n": histogram(_matrix(batch))})
+
+    if not len(positive):
+        return 1.0
+    counts = rows.select("features").mapInArrow(count, "bin long, n long").groupBy("bin").sum("n")
+    bins, unlabelled = np.array(sorted(counts.collect())).T
+    return best_bin_prior(bins, histogram(positive), unlabelled)
 
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
@@ -125,39 +178,33 @@ def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray)
     return weights
 
 
-def _grid(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """For each cell: its documents, the trusted ones among them, and their mean features."""
+def _described(docs: DataFrame) -> DataFrame:
+    """The ``features`` of each text with words, a random ``lot``, and whether it is ``unseen``."""
 
-    def vectors(texts: pa.Array) -> pa.Array:
+    def packed(texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        return pa.StructArray.from_arrays(
-            list(_features(texts, words).T), FEATURES, mask=pa.array(words.counts == 0)
-        )
-
-    fields = ", ".join(f"{name} double" for name in FEATURES)
-    described = docs.select("doc_id", per_text(vectors, fields, "text").alias("features"))
-    marks = trusted.select("doc_id").distinct().withColumn("mark", F.lit(1))
-    cell = F.lit(0)
-    for name in FEATURES:
-        level = sum((F.col("features")[name] >= cut).cast("int") for cut in GRID_CUTS)
-        cell = cell * (len(GRID_CUTS) + 1) + level
-    return (
-        described.join(marks, "doc_id", "left")
-        .groupBy(cell.alias("cell"))
-        .agg(
-            F.count("features").alias("documents"),
-            F.count("mark").alias("trusted"),
-            *(F.avg(F.col("features")[name]).alias(name) for name in FEATURES),
-        )
-        .where(F.col("documents") > 0)
-        .orderBy("cell")
+        rows = [row.tobytes() for row in _features(texts, words)]
+        return pa.array(rows, pa.binary(), mask=words.counts == 0)
+
+    described = docs.select(
+        "doc_id",
+        per_text(packed, "binary", "text").alias("features"),
+        (F.xxhash64("text") % 2 == 0).alias("unseen"),
+        # Dealing by position, not by content, spreads any number of copies evenly.
+        F.xxhash64(F.monotonically_increasing_id()).alias("lot"),
     )
+    return pin(described).where(F.col("features").isNotNull())
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["features"].to_pylist()), "<f4").reshape(-1, WIDTH)
 
 
 def _features(texts: pa.Array, words: Words) -> np.ndarray:
-    """A row of ``FEATURES`` for each text."""
+    """A row of ``WIDTH`` numbers for each text."""
+    bare = words.bare()
     shapes = [pc.match_substring_regex(words.vocabulary, shape) for shape in WORD_SHAPES.values()]
-    stop_words = pc.is_in(words.bare(), pa.array(sorted(STOP_WORDS)))
+    stop_words = pc.is_in(bare, pa.array(sorted(STOP_WORDS)))
     stutter = words.owner[~run_starts(words.owner, words.ids)]
     counts = [
         *map(words.total, (*shapes, stop_words)),
@@ -167,11 +214,11 @@ def _features(texts: pa.Array, words: Words) -> np.ndarray:
     lines, repeated_lines = line_counts(texts)
     size = np.maximum(words.counts, 1)
     shares = [count / size for count in counts]
-    return np.column_stack([*shares, repeated_lines / np.maximum(lines, 1), size**-0.5])
-
-
-def _design(features: np.ndarray) -> np.ndarray:
-    return np.column_stack([3 * features, np.ones(len(features))])
+    shares += [repeated_lines / np.maximum(lines, 1), size**-0.5]
+    signed = (hash_strings(bare) % np.uint64(2 * WORD_SLOTS)).astype(np.int64)[words.ids]
+    slots = np.bincount(words.owner * 2 * WORD_SLOTS + signed, minlength=size.size * 2 * WORD_SLOTS)
+    hashed = np.diff(slots.reshape(len(texts), WORD_SLOTS, 2))[..., 0] / size[:, None]
+    return np.column_stack([3 * np.column_stack([*shares, hashed]), size > 0]).astype("<f4")
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
