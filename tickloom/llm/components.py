@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import attach
 from tickloom.workspace import pin
 
 
 def least_reachable(edges: DataFrame) -> DataFrame:
     """For edges from ``node`` to a smaller ``parent``: each node with the least that it reaches.
 
-    That least node itself has no row. A pass takes only minima by node and joins with them, so
-    the edges of a hub are never gathered in one task. Each pass ends in a checkpoint.
+    That least node itself has no row. A pass takes only minima by node, and broadcasts them or
+    salts the hubs, so no task gathers the edges of one. Each pass ends in a checkpoint.
     """
     edges = pin(edges.select("node", "parent").distinct())
     while not _are_stars(edges):
@@ -34,8 +35,8 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on the least of its neighbourhood."""
-    least = edges.groupBy(F.col("node").alias("centre")).agg(F.min("parent").alias("least"))
-    moved = edges.join(least, F.col("parent") == F.col("centre"), "left")
+    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+    moved = attach(edges, least.withColumnRenamed("node", "parent"), ["parent"], "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
@@ -43,4 +44,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its other parents on the least of its parents."""
     least = edges.groupBy("node").agg(F.min("parent").alias("least"))
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return edges.join(least, "node").select(child.alias("node"), F.col("least").alias("parent"))
+    moved = attach(edges, least, ["node"])
+    return moved.select(child.alias("node"), F.col("least").alias("parent"))

@@ -202,7 +202,7 @@ def _in_voronoi_cells(members: DataFrame, percent: int, depth: int) -> DataFrame
     reach = F.array_min(distances) + region_join.window_width(percent)
     cells = F.sequence(F.lit(0), F.size(distances) - 1)
     return (
-        members.join(pivots, "region")
+        attach(members, pin(pivots), ["region"])
         .withColumn("distances", F.transform("pivots", distance))
         .select(
             *members.columns,
