@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import by_id, documents, odd_rows, prose, split_words
 from tests.support import rows_of, sorted_rows
-from tickloom.llm.host_rules import apply_host_rules, beta_prior
+from tickloom.llm.host_rules import Rules, apply_host_rules, beta_prior
 from tickloom.llm.tables import read
 
 FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -62,6 +62,18 @@ def test_verdicts_follow_the_shrunk_rate(spark):
     } <= outcomes
     assert 0.3 < by_id(result, "host")["tiny.example"].host_failure_rate < 0.6
 
+    counts = np.array([tally for source, tally in hosts.items() if source])
+    sizes, rates = counts.sum(axis=1), counts[:, 1] / counts.sum(axis=1)
+    mean, noise = rates.mean(), (1 / sizes).mean()
+    strength = max(2, (1 - noise) / (rates.var(ddof=1) / (mean * (1 - mean)) - noise) - 1)
+    shrunk = [row.host_failure_rate for host, row in by_id(result, "host").items() if host]
+    plain = (counts[:, 1] + strength * mean) / (sizes + strength)
+    assert sorted(shrunk) == pytest.approx(sorted(plain))
+
+    on_the_limits = Rules(trust_below=min(shrunk), block_above=max(shrunk))
+    verdicts = apply_host_rules(docs, rules=on_the_limits).select("host_verdict").distinct()
+    assert rows_of(verdicts) == [("ordinary",)]
+
 
 def test_prior_recovers_the_distribution_of_rates(spark):
     draw = np.random.default_rng(1)
