@@ -224,5 +224,13 @@ def _marker(change_id: str) -> str:
 
 
 def trades_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The ten-column trades table at ``path``, organised by ``event_date``."""
-    return ParquetTable(spark, path, TRADES, ["event_date"])
+    """The ten-column trades table at ``path``, organised by ``event_date``.
+
+    A table by load is refused, as rewriting its dates would remove partitions that a catalog lists.
+    """
+    table = ParquetTable(spark, path, TRADES, ["event_date"])
+    if dates := table.partitions():
+        inner = Folder(spark, f"{table.path}/event_date={min(dates)}").names()
+        if any(name.startswith("load_key=") for name in inner):
+            raise ValueError(f"{path} has a partition for each load, and not just for each date")
+    return table
