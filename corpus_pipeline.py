@@ -2,6 +2,7 @@
 
 Every stage takes the documents that the one before it kept. All but the last return them with the
 columns that they came with, extra ones included, and an empty table passes through every stage.
+Every stage reads texts of any length whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every token of every row its place in a sequence. A null text is one end token."""
+    """Pack every token of every row into padded sequences. A null text is one end token."""
     return pack_documents(docs, Tokenizer(spark))
 
 

@@ -70,7 +70,8 @@ def test_upkeep_commands(spark, run, tmp_path):
     assert [(row.files_before, row.files_after) for row in run("compact --path", path)] == [(3, 1)]
     assert run("dedup --dates 2025-01-20 --path", path)[0].cnt == 10
     spark.catalog.refreshTable(table)
-    for options, rows in [("--before 2025-01-20", 0), ("", 10), ("", 10), ("--increment again", 20)]:
+    assert run(f"summarise --table {table} --before 2025-01-20") == []
+    for options, rows in [("", 10), ("", 10), ("--increment again", 20)]:
         assert sum(row.cnt for row in run(f"summarise --table {table} {options}")) == rows
 
 

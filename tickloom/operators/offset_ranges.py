@@ -74,7 +74,7 @@ def gaps(seen: DataFrame) -> DataFrame:
 
 
 def gap_changes(new: DataFrame, seen: DataFrame, time: str) -> DataFrame:
-    """Per topic and ``time``: the ``gaps`` that the :func:`unseen` messages open, less those closed.
+    """Per topic and ``time``: the ``gaps`` that :func:`unseen` messages open, less those closed.
 
     Every message adds a range, and every pair of neighbours joins two once its later one has come.
     A partition has one gap fewer than it has ranges.

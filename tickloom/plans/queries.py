@@ -4,6 +4,8 @@ The dataset is never changed. Each call writes to a new folder inside the shared
 returns what it reads back from there.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import daily, delimited, sketches
@@ -121,7 +123,7 @@ def feed_trade_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily summary of each symbol by merging the trades in week by week."""
     summary = DailySummary(spark, new_folder(spark, "daily_summary"))
-    summary.catch_up(read_table(spark, data_dir, "trades"))
+    summary.catch_up(read_table(spark, data_dir, "trades"), before=dt.date.max)
     return summary.read()
 
 
