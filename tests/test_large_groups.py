@@ -52,6 +52,7 @@ def test_salted_join_equals_broadcast_join(spark, monkeypatch, settings, how):
 
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
     monkeypatch.setattr(joins, "HOT_KEYS", 1)
+    monkeypatch.setattr(joins, "SALTS", 16)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     large = joins.attach(facts, lookup, ["key"], how)
     assert "_salt" in plan_of(large)

@@ -92,7 +92,8 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """
     key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
     busiest = F.call_function("approx_top_k", key, F.lit(HOT_KEYS), F.lit(10 * HOT_KEYS))
-    hot = facts.agg(busiest["item"]).first()[0]
+    # Copying the lookup's rows for a key with fewer facts than salts would only add work.
+    hot = [key_hash for key_hash, rows in facts.agg(busiest).first()[0] if rows >= SALTS]
     salts = F.when(key.isin(hot), SALTS).otherwise(1)
     salt = unique_name("_salt")
     spread = facts.withColumn(salt, F.spark_partition_id() % salts)
