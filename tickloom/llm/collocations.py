@@ -1,17 +1,16 @@
 """Finding the phrases whose words occur together far more often than chance would have it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import whole_div
 from tickloom.llm.phrase_counts import frequent_phrases
 from tickloom.operators.joins import attach
+from tickloom.operators.running import running_sums
 from tickloom.workspace import pin
 
 # The score of a phrase whose parts meet just as often as chance has it.
 CHANCE_SCORE = 1_000
-# A language's phrases are first ranked in this many parts.
-RANKING_PARTS = 256
 
 
 def mine_collocations(
@@ -68,12 +67,9 @@ def mine_collocations(
 def best_collocations(collocations: DataFrame, top: int = 2_000) -> DataFrame:
     """Each language's first ``top``, with a ``rank`` from 1, by falling score.
 
-    Ties go to the commoner phrase, and then to the first in the order of UTF-8 bytes.
+    Ties go to the commoner phrase, and then to the first in the order of UTF-8 bytes. Phrases are
+    ranked in ranges of that order, so no task gets a whole language.
     """
-
-    def first(rows: DataFrame, *within: Column) -> DataFrame:
-        order = Window.partitionBy("lang", *within).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-
-    ranked = first(first(collocations, F.pmod(F.xxhash64("phrase"), RANKING_PARTS)))
-    return ranked.withColumn("rank", F.col("rank").cast("long"))
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    ranked = running_sums(collocations, ["lang"], order, {"rank": F.lit(1)})
+    return ranked.where(F.col("rank") <= top)
