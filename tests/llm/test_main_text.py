@@ -53,6 +53,7 @@ def test_the_rules_alone_find_the_articles_of_pages_without_any_hint(
         '<div class="content-sidebar-wrap"><article>{}</article><div id="sidebar">{}</div></div>',
         '<div class="site menu-closed"><div>{}</div><div class="comments"><p>{}</div></div>',
         '<form><div class="menu-closed"><div>{}</div></div><div class="ad-slot">{}</div></form>',
+        f'<h1>Site</h1><div class="menu-closed"><article>{{}}</article></div><div>{OTHER}</div>',
         "<nav>left open<article>{}</article>",
     ],
 )
@@ -119,11 +120,12 @@ def test_an_article_keeps_odd_blocks_but_not_link_lists():
         ("", ""),
         (MENU, ""),
         ("just words", "just words"),
+        (f"<p>{prose(1, 20)}<p>Yes.<p>{prose(2, 20)}", f"{prose(1, 20)}\n\nYes.\n\n{prose(2, 20)}"),
         ("<main>a<br> <br>b</main>", "a\n\nb"),
         ("<![if x]></b></p><p>a < b<![endif]>", "a < b"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_ill_formed_and_bare_pages(page, text):
     assert extract_main_text(page) == text

@@ -17,10 +17,8 @@ from pyspark.sql import Column
 from tickloom.llm.page_blocks import Block, Suspect, split_blocks
 from tickloom.llm.text import PUNCTUATION, STOP_WORDS, per_text
 
-# In telling a wrapper of the page from its furniture, the text of an element counts so many times
-# more if it has the title or an article, and that outside any suspect element so many times more.
-TITLED_WEIGHT = 10
-UNSUSPECTED_WEIGHT = 4
+# A suspect element wraps the page if it has this many times the text that is not suspect.
+WRAPPER_RATIO = 4
 
 
 class Zone(Enum):
@@ -68,14 +66,20 @@ def main_text(html: Column | str, rules: BlockRules = BlockRules()) -> Column:
 
 def extract_main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks in page order with a blank line between them, each with single spaces."""
-    blocks, labels = split_blocks(html), []
+    blocks = split_blocks(html)
     zones = find_zones(blocks, rules)
-    first_pass = ((block, zone, classify(block, rules, zone)) for block, zone in zip(blocks, zones))
-    judged = [entry for entry in first_pass if entry[2] is not Label.INSERT]
+    labels = [classify(block, rules, zone) for block, zone in zip(blocks, zones)]
+    judged = [at for at, label in enumerate(labels) if label is not Label.INSERT]
+    undecided = [at for at in judged if labels[at] is not Label.BAD]
+    if undecided and Label.GOOD not in labels and Zone.ARTICLE not in zones:
+        # A page of short blocks needs one to inherit from.
+        labels[max(undecided, key=lambda at: len(blocks[at].text))] = Label.GOOD
+
     # The edges of the article's element count as good neighbours, and those of the page as bad.
-    for inside, run in itertools.groupby(judged, lambda entry: entry[1] is Zone.ARTICLE):
-        labels += inherit([label for *_, label in run], Label.GOOD if inside else Label.BAD)
-    return "\n\n".join(entry[0].text for entry, label in zip(judged, labels) if label is Label.GOOD)
+    final = []
+    for inside, run in itertools.groupby(judged, lambda at: zones[at] is Zone.ARTICLE):
+        final += inherit([labels[at] for at in run], Label.GOOD if inside else Label.BAD)
+    return "\n\n".join(blocks[at].text for at, label in zip(judged, final) if label is Label.GOOD)
 
 
 def classify(block: Block, rules: BlockRules, zone: Zone = Zone.UNKNOWN) -> Label:
@@ -125,9 +129,8 @@ def find_zones(blocks: list[Block], rules: BlockRules) -> list[Zone]:
     open_blocks = [block for block in blocks if block.place.suspect in wrappers]
     article = _declared_article(open_blocks, rules) or _titled_element(open_blocks, rules)
     rest = Zone.OUTSIDE if article else Zone.UNKNOWN
-    open_blocks = [block for block in open_blocks if not block.place.in_header]
-    zones = {block.number: rest for block in open_blocks}
-    zones |= {block.number: Zone.ARTICLE for block in article or _anchor(open_blocks, rules)}
+    zones = {block.number: rest for block in open_blocks if not block.place.in_header}
+    zones |= {block.number: Zone.ARTICLE for block in article}
     return [zones.get(block.number, Zone.FURNITURE) for block in blocks]
 
 
@@ -139,27 +142,32 @@ def _nearest_decided(labels: list[Label], edge: Label) -> list[Label]:
 
 
 def _wrappers(blocks: list[Block]) -> set[Suspect | None]:
-    """The suspect elements that are no furniture, since the page's main text lies in them."""
-    sizes = Counter({None: 0})
-    for block in blocks:
-        sizes[block.place.suspect] += len(block.text) - block.link_chars
-    titled = {block.place.suspect for block in blocks if block.place.heading == "h1"}
-    declared = {}
-    for block in blocks:
-        if block.place.article and not (block.place.suspect and block.place.suspect.plainly):
-            declared.setdefault(block.place.article, block.place.suspect)
-    favoured = titled | set(declared.values())
+    """The suspect elements that are no furniture, since the page's main text may lie in them.
 
-    def weight(suspect: Suspect | None) -> int:
-        if suspect and suspect.plainly and (suspect not in titled or None in favoured):
-            return 0
-        factor = TITLED_WEIGHT if suspect in favoured else 1
-        return sizes[suspect] * factor * (1 if suspect else UNSUSPECTED_WEIGHT)
-
-    chain = [max(sizes, key=weight)]
-    while chain[-1]:
-        chain.append(chain[-1].outer)
-    return set(chain)
+    An element that is loosely marked needs a title, an article or most of the text for that. One
+    that is plainly marked needs both a title and most of the text.
+    """
+    sizes, titled, with_article = Counter(), set(), set()
+    for block in blocks:
+        place = block.place
+        sizes[place.suspect] += len(block.text) - block.link_chars
+        if place.heading == "h1":
+            titled.add(place.suspect)
+        if place.article and not (place.suspect and place.suspect.in_article):
+            with_article.add(place.suspect)
+
+    loose = {suspect for suspect in sizes if not (suspect and suspect.plainly)}
+    holders = loose & (titled | with_article)
+    eligible = [suspect for suspect in sizes if suspect in loose or suspect in titled]
+    largest = max(eligible, key=sizes.get, default=None)
+    if sizes[largest] > WRAPPER_RATIO * sum(sizes[other] for other in holders | {None}):
+        holders.add(largest)
+    wrappers = {None}
+    for suspect in holders:
+        while suspect not in wrappers:
+            wrappers.add(suspect)
+            suspect = suspect.outer
+    return wrappers
 
 
 def _declared_article(blocks: list[Block], rules: BlockRules) -> list[Block]:
@@ -206,12 +214,3 @@ def _titled_element(blocks: list[Block], rules: BlockRules) -> list[Block]:
             elif not (text and len(block.text) < rules.short_below <= len(text.text)):
                 text = block
     return blocks[span]
-
-
-def _anchor(blocks: list[Block], rules: BlockRules) -> list[Block]:
-    """If no block of a page is good by itself, the longest that is not bad, to inherit from."""
-    labels = [classify(block, rules) for block in blocks]
-    undecided = [block for block, label in zip(blocks, labels) if label is not Label.BAD]
-    if Label.GOOD in labels or not undecided:
-        return []
-    return [max(undecided, key=lambda block: len(block.text))]

@@ -18,12 +18,13 @@ UNSHOWN_TAGS = frozenset(
 )
 # Elements, and words in a class, id or role, that suggest something other than the article.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-COMMENT_WORDS = frozenset("comment comments replies reply".split())
-FURNITURE_WORDS = COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs complementary consent contentinfo "
-    "cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo share "
-    "sidebar social sponsor sponsored".split()
+FURNITURE_WORDS = frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter "
+    "notice popup promo replies reply share sidebar social sponsor sponsored".split()
 )
+# Those of them that mark an element plainly even at the start of a longer name.
+PLAIN_PREFIX = re.compile(r"(?:ads?|advert\w*|comments?|cookies?|newsletter|repl(?:y|ies))[-_]")
 RELATED_PAGES = re.compile(r"related(?:[-_](?:articles|content|links|posts|stories))?")
 # Classes that describe a layout or a subject, and not the element itself.
 DESCRIPTIVE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+")
@@ -38,6 +39,7 @@ class Suspect:
     """An element that is marked as furniture: ``plainly``, or in a way that a wrapper is too."""
 
     plainly: bool
+    in_article: bool
     outer: "Suspect | None"
 
 
@@ -133,17 +135,18 @@ class _Splitter(HTMLParser):
         names = _names(attrs) if attrs and tag not in ("html", "body", "main") else {}
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
         plainly = tag in FURNITURE_TAGS or any(
-            words <= FURNITURE_WORDS or words & COMMENT_WORDS or RELATED_PAGES.fullmatch(name)
+            words <= FURNITURE_WORDS or PLAIN_PREFIX.match(name) or RELATED_PAGES.fullmatch(name)
             for name, words in names.items()
         )
         words = set().union(*names.values())
         is_suspect = plainly or tag == "form" or not words.isdisjoint(FURNITURE_WORDS)
+        plainly = plainly or bool(outer.suspect and outer.suspect.plainly)
         self._articles += tag == "article"
         return Place(
             tag,
             # Furniture in the middle of a block is left out without cutting the block in two.
             outer.unshown or hidden or tag in UNSHOWN_TAGS or (is_suspect and self._in_block),
-            Suspect(plainly, outer.suspect) if is_suspect else outer.suspect,
+            Suspect(plainly, bool(outer.article), outer.suspect) if is_suspect else outer.suspect,
             outer.in_header or tag == "header" or "header" in words,
             outer.in_link or (tag == "a" and "href" in attrs),
             tag if tag in HEADINGS else outer.heading,
