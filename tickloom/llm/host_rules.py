@@ -57,9 +57,10 @@ def apply_host_rules(docs: DataFrame, source: str = "source", rules: Rules = Rul
     ``source`` names the column with the URL or domain. A ``blocked`` host loses all its documents,
     an ``ordinary`` one those that fail any rule, a ``trusted`` one those that fail a base rule.
 
-    A null text is empty and fails. Rows without a source belong to no host: they are ordinary and
-    do not shape the prior. Repeated rows all count, null ids are passed on, a rate equal to a limit
-    is ordinary, other columns are ignored and an empty table gives no rows.
+    A null text is empty and fails, and one of any length is read whole. Rows without a source
+    belong to no host: they are ordinary and do not shape the prior. Repeated rows all count, null
+    ids are passed on, a rate equal to a limit is ordinary, other columns are ignored and an empty
+    table gives no rows.
     """
     fields = ", ".join(f"{name} long" for name in FIGURES)
     figures = per_text(_figures, fields, "text").alias("figures")

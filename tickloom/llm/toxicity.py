@@ -85,7 +85,8 @@ def fit_toxicity_model(
 
     The sample is drawn by a hash of the id. Labels with a null in either column are left out, an
     id with several labels is toxic if any says so, and one with several texts gives the greatest.
-    Null texts are empty and other columns are ignored. Without examples every text scores 0.5.
+    Null texts are empty, long ones are read whole and other columns are ignored. Without examples
+    every text scores 0.5.
     """
     sample = pin(
         labels.select("doc_id", "toxic")
