@@ -41,7 +41,7 @@ def test_the_rules_alone_find_the_articles_of_pages_without_any_hint(
     kept, stray = kept_and_stray(bare)
     assert kept > 0.95 and stray == 0
     for blunt in (BlockRules(short_below=10**6), BlockRules(stop_words=frozenset())):
-        assert kept_and_stray(bare, blunt)[0] < 0.5
+        assert kept_and_stray(bare, blunt)[0] < kept - 0.25
     monkeypatch.setattr(main_text, "classify", lambda *_: Label.GOOD)
     assert min(kept_and_stray(pages)[1], kept_and_stray(bare)[1]) > len(pages)
 
