@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.workspace import unique_name
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """As many buckets as a shuffle of this session has partitions, and one for every core."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(spark: SparkSession, wanted: int | None = None) -> int:
+    """``wanted``, or else the partitions of a shuffle; at least one for each core, and allowed."""
+    if wanted is None:
+        wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
     most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    return min(most, max(spark.sparkContext.defaultParallelism, partitions))
+    return min(most, max(spark.sparkContext.defaultParallelism, wanted))
 
 
 @dataclass(frozen=True)

@@ -3,18 +3,18 @@
 The hashes of all lines seen are kept in sorted runs. A batch is merge-anti-joined with every run:
 what is left is new, and becomes a run of its own. All other lines of the batch are repeats. Runs
 are compacted into levels of growing size (O'Neil et al., 1996), so their number grows only with
-the logarithm of the batches. They are bucketed alike, and a batch never shuffles them.
+the logarithm of the batches. They are bucketed alike, so the joins never shuffle them.
 """
 
 import json
+import math
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.bucketed import Bucketing, default_buckets
+from tickloom.llm.bucketed import Bucketing, bucket_count
 from tickloom.llm.keys import row_key
 from tickloom.llm.text import ascii_lower, whole_text
 from tickloom.operators.joins import attach
@@ -26,6 +26,7 @@ MIN_CHARS = 20
 MIN_DOCS = 3
 FANOUT = 4
 BATCHES = 6
+LINES_PER_BUCKET = 2_000_000
 
 _RUN = "line_hash binary, doc_id long"
 _LINES = f"{_RUN}, row_key long, line_no int"
@@ -48,7 +49,7 @@ def line_hashes(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)).alias("doc_id")
     return (
         docs.select(doc_id, row_key(docs).alias("row_key"), _lines().alias("lines"))
-        .select("doc_id", "row_key", F.posexplode("lines").alias("line_no", "line"))
+        .select("doc_id", "row_key", F.posexplode_outer("lines").alias("line_no", "line"))
         .withColumn("line", F.btrim("line", F.lit(BLANKS)))
         .where(F.length("line") >= min_chars)
         .withColumn("line_hash", F.unhex(F.md5(ascii_lower(F.col("line")))))
@@ -77,7 +78,7 @@ class LineIndex:
         self._batches = [json.loads(self._notes.read_note(name)) for name in names]
         last = self._batches[-1] if names else {"buckets": buckets, "runs": []}
         self.runs = [Run(*run) for run in last["runs"]]
-        self._layout = Bucketing(_RUN, "line_hash", last["buckets"] or default_buckets(spark))
+        self._layout = Bucketing(_RUN, "line_hash", last["buckets"] or bucket_count(spark))
 
     def add(self, name: str, lines: DataFrame) -> None:
         """Take in the :func:`line_hashes` of a batch, unless one of that name has been added.
@@ -101,8 +102,8 @@ class LineIndex:
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """Each hash of ``lines`` that no run holds, with the greatest id that has it."""
-        new = lines.groupBy("line_hash").agg(F.max("doc_id").alias("doc_id"))
-        new = new.repartition(self._layout.buckets, "line_hash")
+        # Stored first, or Spark would join before grouping, with all copies of a line in one task.
+        new = pin(lines.groupBy("line_hash").agg(F.max("doc_id").alias("doc_id")))
         for run in self.runs:
             new = new.join(self.read_run(run).hint("merge"), "line_hash", "left_anti")
         return new
@@ -146,7 +147,7 @@ class LineIndex:
             merged = [run for run in runs if run.level <= level]
         if level == 0:
             return list(runs)
-        rows = reduce(DataFrame.union, map(self.read_run, merged))
+        rows = self.spark.read.schema(_RUN).parquet(*(run.path for run in merged))
         return [*(run for run in runs if run.level > level), self._write_run(rows, level, batches)]
 
     def _write_run(self, rows: DataFrame, level: int, batches: int) -> Run:
@@ -180,10 +181,12 @@ def drop_shared_lines(
     line_hashes(docs, min_chars).withColumn("batch", batch).write.parquet(
         hashed.path, partitionBy="batch"
     )
-    index = LineIndex(spark, folder)
+    reader = spark.read.schema(_LINES)
+    buckets = math.ceil(reader.parquet(hashed.path).count() / LINES_PER_BUCKET)
+    index = LineIndex(spark, folder, bucket_count(spark, buckets))
     for name in (f"batch={number}" for number in range(batches)):
         if hashed.exists(name):
-            index.add(name, spark.read.schema(_LINES).parquet(f"{hashed.path}/{name}"))
+            index.add(name, reader.parquet(f"{hashed.path}/{name}"))
     hashed.discard()
     return index.clean(docs, min_docs)
 

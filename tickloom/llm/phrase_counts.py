@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.llm.bucketed import Bucketing, default_buckets
+from tickloom.llm.bucketed import Bucketing, bucket_count
 from tickloom.llm.fm_index import BREAK, FmIndex, Intervals, transform
 from tickloom.llm.text import Words, hash_sequences, hash_strings, run_starts, whole_text
 from tickloom.operators.joins import attach
@@ -112,7 +112,7 @@ def _build_indexes(docs: DataFrame, max_words: int) -> DataFrame:
     spark = docs.sparkSession
     lang = whole_text(F.coalesce("lang", F.lit(UNKNOWN_LANG))).alias("lang")
     texts = docs.select(lang, whole_text("text").cast("binary").alias("text"))
-    layout, path = Bucketing(_SHARDS, "shard", default_buckets(spark)), new_folder(spark, "shards")
+    layout, path = Bucketing(_SHARDS, "shard", bucket_count(spark)), new_folder(spark, "shards")
     layout.write(texts.mapInArrow(build, _SHARDS), path, **_LARGE_VALUES)
     return layout.read(spark, path)
 
