@@ -24,9 +24,11 @@ def test_ids_equal_those_of_the_plain_tokenizer(tokenizer):
     )
     minified = json.dumps({f"member{n}": [n, "value"] for n in range(900)}, separators=",:")
     blank, encode = "\n\n \xa0" * 30_000, tokenizer.encoder()
-    for text in [minified, "x" * 300_000, blank, f"a.{blank} b{blank}\n\nc{blank}\x1c{blank}"]:
-        assert encode(text) == [*plain.encode_ordinary(text), tokenizer.end_of_text]
-    assert plain.decode(encode(f"a{blank * 10}b")[:-1]) == f"a{blank * 10}b"
+    awkward = [*" \t\n\r\x1c\x85\xa0\u180e\u2028\u3000a1.'", "s", "𝒳", "<|endoftext|>"]
+    texts = ["".join(random.Random(n).choices(awkward, k=n % 30)) for n in range(3_000)]
+    for text in [*texts, minified, "x" * 300_000, f"a.{blank} b{blank}"]:
+        assert encode(text).tolist() == [*plain.encode_ordinary(text), tokenizer.end_of_text]
+    assert plain.decode(encode(f"a{blank * 10}b")[:-1].tolist()) == f"a{blank * 10}b"
 
 
 def test_a_piece_goes_to_the_tightest_bin():

@@ -103,11 +103,11 @@ def best_fit(
 
 
 def _pieces(
-    batches: Iterable[pa.RecordBatch], encode: Callable[[str], list[int]], longest: int
+    batches: Iterable[pa.RecordBatch], encode: Callable[[str], np.ndarray], longest: int
 ) -> Iterator[Piece]:
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            ids = np.array(encode(text.as_py()), np.int32)
+            ids = encode(text.as_py())
             for start in range(0, len(ids), longest):
                 yield Piece(doc_id, start, ids[start : start + longest])
 

@@ -1,23 +1,23 @@
 """A byte-level BPE tokenizer from a file of ranks, for use in tasks."""
 
 import base64
-import functools
 import itertools
 import os
 import re
 from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 from pyspark.sql import SparkSession
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How text is cut into the pieces within which the ranks merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The matcher's stack overflows on about a million white-space characters in a row. So a run of
-# this many is encoded apart, as the one piece that the pattern makes of it.
-LONG_BLANK = 100_000
-_BLANK = r"[^\S\x1c-\x1f]"
+# Its lookahead lets a run of white space leave its last character to the next piece. That needs a
+# backtracking matcher, which is slow and overflows on long runs, so those cuts are made beforehand.
+_WITHOUT_LOOKAHEAD = SPLIT_PATTERN.replace(r"\s+(?!\S)|", "")
+_BLANK_RUN = re.compile(r"[^\S\x1c-\x1f]{2,}")
 
 
 class Tokenizer:
@@ -40,22 +40,19 @@ class Tokenizer:
         """The vocabulary, on the driver or in a task."""
         return self._shared.value
 
-    def encoder(self) -> Callable[[str], list[int]]:
+    def encoder(self) -> Callable[[str], np.ndarray]:
         """The function from a text of any length to exactly the ids that pattern and ranks give."""
-        # Before other text, a run leaves its last character to the next piece.
-        long_blank = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{LONG_BLANK},}})(?={_BLANK}|\Z)")
-
-        @functools.cache
-        def cutting_by(pattern: str) -> tiktoken.Encoding:
-            return tiktoken.Encoding(
-                "ranks", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={}
-            )
-
-        def encode(text: str) -> list[int]:
-            parts, ids = long_blank.split(text) if len(text) >= LONG_BLANK else [text], []
-            for part, pattern in zip(parts, itertools.cycle((SPLIT_PATTERN, r"\s+"))):
-                ids += cutting_by(pattern).encode_ordinary(part)
-            ids.append(self.end_of_text)
-            return ids
+        encoding = tiktoken.Encoding(
+            "ranks",
+            pat_str=_WITHOUT_LOOKAHEAD,
+            mergeable_ranks=self.ranks,
+            special_tokens={"<|endoftext|>": self.end_of_text},
+        )
+
+        def encode(text: str) -> np.ndarray:
+            cuts = (run.end() - 1 for run in _BLANK_RUN.finditer(text) if run.end() < len(text))
+            parts = (text[start:end] for start, end in itertools.pairwise([0, *cuts, len(text)]))
+            ids = [encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+            return np.concatenate([*ids, [self.end_of_text]], dtype=np.int32)
 
         return encode
