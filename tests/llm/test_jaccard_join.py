@@ -68,6 +68,7 @@ def test_standard_documents(spark, standard_dir):
 def test_families_in_one_task_or_split_over_many(spark, monkeypatch, task_sets):
     monkeypatch.setattr(jaccard_join, "TASK_SETS", task_sets)
     monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 10_000)
+    monkeypatch.setattr(shingles.Aliases, "bits_for", int.bit_length)
     monkeypatch.setattr(shingles, "COMMON_SHINGLES", 50)
     rows = families()
     assert Counter(rows_of(near_duplicate_groups(documents(spark, rows)))) == expected(rows)

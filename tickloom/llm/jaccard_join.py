@@ -85,8 +85,8 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         .groupBy("key", "size")
         .agg(F.count("*").alias("copies"), F.min(rank).alias("first"))
     )
-    total = sets.agg(F.sum("size")).first()[0] or 0
-    links = _links(_elect_pivots(shared_shingles(docs, width, total), sets, percent), percent)
+    shared = shared_shingles(docs, width, sets.drop("first"))
+    links = _links(_elect_pivots(shared, percent), percent)
 
     edges = links.where(F.col("key") != F.col("root")).toDF("node", "parent", "links")
     roots = least_reachable(edges).toDF("key", "root")
@@ -109,7 +109,7 @@ def _grouped_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return attach(rows, verdicts, ["key"], "left")
 
 
-def _elect_pivots(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _elect_pivots(shared: DataFrame, percent: int) -> DataFrame:
     """Each set that can have a link, with the ``pivots`` of the first regions that it belongs to.
 
     A set can lack at most ``100 - percent`` of its shingles in a partner, so its rarest shingles up
@@ -120,8 +120,7 @@ def _elect_pivots(shared: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     electors = (F.size("shingles") - overlap + 1).cast("int")
     rarest = F.slice(F.sort_array(F.arrays_zip("shingles", "pivots")), 1, electors)
     return pin(
-        shared.join(sets.drop("first"), "key")
-        .where(electors > 0)
+        shared.where(electors > 0)
         .withColumn("pivots", F.sort_array(F.array_distinct(rarest["pivots"])))
         .withColumn("profile", F.xxhash64("size", F.sort_array("shingles")))
     )

@@ -3,11 +3,15 @@
 A shingle is a 56-bit hash and a set is named by a 64-bit hash of its members, so copies of a text
 are one set from the start. To find the shared ones, all shingles are shuffled once, and the shared
 ones once more back to their sets, both times packed into blocks.
+
+In a large corpus a set has about one shingle in a block, so naming the set could cost as much as
+the shingle. It therefore travels under a short alias, as the difference from the one before.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,7 @@ from tickloom.llm.text import (
     struct_of,
     whole_text,
 )
+from tickloom.workspace import pin
 
 SHINGLE_BYTES = 7
 SHINGLES_PER_BUCKET = 1_500_000
@@ -34,6 +39,8 @@ SHINGLES_PER_BUCKET = 1_500_000
 # them, a bounded number, are broadcast and spread over all buckets, so that none fills a task.
 COMMON_IN_SLICE = 3
 COMMON_SHINGLES = 2**19
+# Aliases are so long that the hashes of keys leave at most about 2 ** this many ambiguous.
+CLASH_BITS = 18
 
 _BLOCK = "bucket int, keys binary, counts binary, shingles binary"
 
@@ -65,12 +72,29 @@ class ShingleSets:
         np.add.at(sums, self.owner, mix(self.shingles))
         self.keys = mix(sums).view(np.int64)
 
-    def postings(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each shingle of each distinct set, and the key of that set."""
+    def postings(self, aliases: "Aliases") -> tuple[np.ndarray, np.ndarray]:
+        """Each shingle of each distinct set, and the alias of that set."""
         first = np.zeros(len(self.keys), bool)
         first[np.unique(self.keys, return_index=True)[1]] = True
         chosen = first[self.owner]
-        return self.shingles[chosen], self.keys[self.owner[chosen]]
+        return self.shingles[chosen], aliases.of(self.keys)[self.owner[chosen]]
+
+
+class Aliases(NamedTuple):
+    """A set's alias is the lowest ``bits`` of its key, or if those are ``clashing`` the key."""
+
+    bits: int
+    clashing: np.ndarray
+
+    @staticmethod
+    def bits_for(sets: int) -> int:
+        """Enough bits that few of so many sets clash, both as a share and as a number."""
+        return min(63, max(sets.bit_length() + 4, 2 * sets.bit_length() - 1 - CLASH_BITS))
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The alias of each key."""
+        short = keys & (2**self.bits - 1)
+        return np.where(np.isin(short, self.clashing), keys, short)
 
 
 def set_summary(text: Column | str, width: int) -> Column:
@@ -83,18 +107,29 @@ def set_summary(text: Column | str, width: int) -> Column:
     return per_text(summarise, "key long, size long", text)
 
 
-def shared_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFrame:
-    """For each set ``key``, the ``shingles`` that another set holds too, and the ``pivots``.
+def shared_shingles(docs: DataFrame, width: int, sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` with the ``shingles`` that another set holds too, and their ``pivots``.
 
-    A shingle's top byte is now its class of frequency, so ascending order is rarest first. Its
-    pivot is the least key among its sets. ``total_shingles`` sizes the shuffle.
+    ``sets`` has the ``key`` and ``size`` of each set of ``docs`` once. A shingle's top byte is now
+    its class of frequency, so ascending order is rarest first. Its pivot is the least alias among
+    its sets.
     """
-    texts = docs.select(whole_text("text").alias("text"))
-    buckets = max(1, math.ceil(total_shingles / SHINGLES_PER_BUCKET))
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, width))
-    blocks = texts.mapInArrow(
-        partial(_deal, width=width, buckets=buckets, common=common), _BLOCK
-    )
+    texts, context = docs.select(whole_text("text").alias("text")), docs.sparkSession.sparkContext
+    count, total = sets.agg(F.count("*"), F.sum("size")).first()
+    buckets = max(1, math.ceil((total or 0) / SHINGLES_PER_BUCKET))
+    # With a multiple of 256, a bucket implies the lowest byte of its shingles.
+    buckets += -buckets % 256 if buckets > 256 else 0
+
+    bits = Aliases.bits_for(count)
+    shortened = sets.withColumn("alias", F.col("key").bitwiseAND(2**bits - 1))
+    clashes = pin(shortened.groupBy("alias").count().where(F.col("count") > 1))
+    aliases = context.broadcast(Aliases(bits, clashes.toArrow()["alias"].to_numpy()))
+    alias = F.nvl2("count", "key", "alias").alias("alias")
+    named = shortened.join(F.broadcast(clashes), "alias", "left").select(*sets.columns, alias)
+
+    common = context.broadcast(_common_shingles(texts, width, aliases))
+    deal = partial(_deal, width=width, buckets=buckets, common=common, aliases=aliases)
+    blocks = texts.mapInArrow(deal, _BLOCK)
 
     def count_bucket(bucket: pa.Table) -> pa.Table:
         return _shared_in_bucket(bucket, buckets, common.value)
@@ -103,17 +138,18 @@ def shared_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFra
         return rows.repartitionById(buckets, "bucket").groupBy("bucket")
 
     replies = in_buckets(blocks).applyInArrow(count_bucket, f"{_BLOCK}, pivots binary")
-    return in_buckets(replies).applyInArrow(
-        _gather_sets, "key long, shingles array<long>, pivots array<long>"
+    gathered = in_buckets(replies).applyInArrow(
+        _gather_sets, "alias long, shingles array<long>, pivots array<long>"
     )
+    return gathered.join(named, "alias").drop("alias")
 
 
-def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _common_shingles(texts: DataFrame, width: int, aliases: Broadcast) -> tuple[np.ndarray, ...]:
     """The commonest shingles in ascending order, a lower bound of their counts, their pivots."""
 
     def frequent_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch["text"])):
-            shingles, keys = ShingleSets(part, width).postings()
+            shingles, keys = ShingleSets(part, width).postings(aliases.value)
             order = np.argsort(shingles)
             starts = np.flatnonzero(run_starts(shingles[order]))
             counts = np.diff(starts, append=len(order))
@@ -136,23 +172,24 @@ def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _deal(
-    batches: Iterator[pa.RecordBatch], width: int, buckets: int, common: Broadcast
+    batches: Iterator[pa.RecordBatch],
+    width: int,
+    buckets: int,
+    common: Broadcast,
+    aliases: Broadcast,
 ) -> Iterator[pa.RecordBatch]:
     """Send each shingle to the bucket that counts it."""
     for part in (part for batch in batches for part in slices(batch["text"])):
-        shingles, keys = ShingleSets(part, width).postings()
+        shingles, keys = ShingleSets(part, width).postings(aliases.value)
         salted = pc.is_in(shingles, pa.array(common.value[0])).to_numpy(zero_copy_only=False)
         bucket = np.where(salted, mix(shingles ^ keys.view(np.uint64)), shingles) % buckets
-        packed = shingles.view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES]
-        yield _blocks(bucket.astype(np.min_scalar_type(buckets)), keys, shingles=packed)
+        yield _blocks(bucket.astype(np.min_scalar_type(buckets)), keys, shingles=shingles ^ bucket)
 
 
 def _shared_in_bucket(bucket: pa.Table, buckets: int, common: tuple[np.ndarray, ...]) -> pa.Table:
     """Count a bucket's shingles, and send the shared ones to the buckets of their sets."""
     keys = _keys_of(bucket)
-    padded = np.zeros((len(keys), 8), np.uint8)
-    padded[:, :SHINGLE_BYTES] = _joined(bucket["shingles"], np.uint8).reshape(-1, SHINGLE_BYTES)
-    shingles = padded.view(np.uint64).ravel()
+    shingles = (_joined(bucket["shingles"]) ^ bucket["bucket"][0].as_py()).view(np.uint64)
 
     order = np.argsort(shingles)
     shingles, keys = shingles[order], keys[order]
@@ -175,7 +212,6 @@ def _shared_in_bucket(bucket: pa.Table, buckets: int, common: tuple[np.ndarray,
     frequency = np.ceil(3 * np.log2(counts)).clip(max=127).astype(np.int64)
     ranked = frequency << 8 * SHINGLE_BYTES | shingles.view(np.int64)
     order = np.flatnonzero(counts > 1)
-    order = order[np.argsort(keys[order], kind="stable")]
     keys = keys[order]
     blocks = _blocks(keys % buckets, keys, shingles=ranked[order], pivots=pivots[order])
     return pa.Table.from_batches([blocks])
@@ -187,35 +223,45 @@ def _gather_sets(bucket: pa.Table) -> pa.Table:
     starts = np.flatnonzero(run_starts(keys[order]))
     offsets = pa.array(np.append(starts, len(keys)), pa.int32())
     lists = {
-        name: pa.ListArray.from_arrays(offsets, _joined(bucket[name], np.int64)[order])
+        name: pa.ListArray.from_arrays(offsets, _joined(bucket[name])[order])
         for name in ("shingles", "pivots")
     }
-    return pa.table({"key": keys[order[starts]], **lists})
+    return pa.table({"alias": keys[order[starts]], **lists})
 
 
 def _blocks(bucket: np.ndarray, keys: np.ndarray, **values: np.ndarray) -> pa.RecordBatch:
     """A row for each bucket: its runs of equal keys, their lengths, and the values, as bytes."""
-    order = np.argsort(bucket, kind="stable")
+    order = np.argsort(keys, kind="stable")
+    order = order[np.argsort(bucket[order], kind="stable")]
     bucket, keys = bucket[order], keys[order]
     runs = np.flatnonzero(run_starts(bucket, keys))
     firsts = np.flatnonzero(run_starts(bucket[runs]))
+    steps = np.diff(keys[runs], prepend=0)
+    steps[firsts] = keys[runs[firsts]]
     return pa.record_batch(
         {
             "bucket": bucket[runs[firsts]].astype(np.int32),
-            "keys": _blobs(keys[runs], firsts),
-            "counts": _blobs(np.diff(runs, append=len(keys)).astype(np.int32), firsts),
+            "keys": _blobs(steps, firsts),
+            "counts": _blobs(np.diff(runs, append=len(keys)), firsts),
             **{name: _blobs(column[order], runs[firsts]) for name, column in values.items()},
         }
     )
 
 
 def _keys_of(blocks: pa.Table) -> np.ndarray:
-    return np.repeat(_joined(blocks["keys"], np.int64), _joined(blocks["counts"], np.int32))
+    keys = [np.cumsum(_numbers(blob)) for blob in blocks["keys"].to_pylist()]
+    return np.repeat(np.concatenate(keys), _joined(blocks["counts"]))
 
 
 def _blobs(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.array([piece.tobytes() for piece in np.split(values, starts)[1:]], pa.binary())
+    """Runs of 64-bit numbers, all first bytes first and so on: unused bytes then compress away."""
+    pieces = np.split(values.view(np.uint8).reshape(-1, 8), starts)[1:]
+    return pa.array([piece.tobytes("F") for piece in pieces], pa.binary())
+
+
+def _numbers(blob: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(blob, np.uint8).reshape(8, -1).tobytes("F"), np.int64)
 
 
-def _joined(blobs: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(blobs.to_pylist()), kind)
+def _joined(blobs: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([*map(_numbers, blobs.to_pylist())])
