@@ -4,8 +4,8 @@ Windows of a document, as long as the items, get a SimHash of their words. A mul
 of the fingerprint (Norouzi et al., 2012) returns every item of that length within a Hamming radius,
 and the exact weighted share of the item's shingles in the window decides.
 
-Nearly all windows hold too few shingles of the benchmark to pass that last test for any item. A
-bitmap of the benchmark's shingles shows which, and they are not fingerprinted. That loses nothing.
+Nearly all windows hold too few shingles of the items of their length to pass that last test for any
+of them. They are not fingerprinted, which loses nothing.
 """
 
 import itertools
@@ -19,6 +19,7 @@ from tickloom.llm.keys import filter_by_key, row_key
 from tickloom.llm.text import whole_text
 from tickloom.operators.expand import spread_evenly
 from tickloom.operators.joins import attach
+from tickloom.operators.parsing import with_column_once
 from tickloom.workspace import pin
 
 # Thai and Lao, Myanmar, Khmer, kana and the Han blocks: written without spaces, so that each of
@@ -89,12 +90,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     width, length = matching.shingle_words, F.col("length")
     items = _weighted_items(benchmark, matching)
-    # One row for each length of item: fewer than the words of the longest.
-    needed = dict(items.groupBy("length").agg(F.min("needed")).collect()) or {width: 1}
-    lane_bits = 16 if STRETCH_WORDS + 2 * max(needed) < 2**15 else 32
+    longest = items.agg(F.max(length)).first()[0] or 0
+    lane_bits = 16 if STRETCH_WORDS + 2 * longest < 2**15 else 32
 
     texts = docs.select("doc_id", row_key(docs).alias("row_key"), "text")
-    hits = pin(_shingle_hits(texts, items, needed, width))
+    hits = pin(_hits_by_length(texts, items, width))
     suspects = attach(texts, hits.select("row_key"), ["row_key"], "left_semi")
     suspects = spread_evenly(suspects.dropDuplicates(["row_key"]).join(hits, "row_key"))
 
@@ -102,19 +102,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     def fingerprinted(window: Column) -> Column:
         return window.withField("fingerprint", simhash(window["from"], window["to"], lane_bits))
 
-    stretches = _stretches(suspects.withColumn("words", _word_hashes("text")), needed, width)
+    stretches = _stretches(suspects.withColumn("words", _word_hashes("text")), width)
     stretches = pin(
         with_bit_counts(stretches, lane_bits).select(
-            *("doc_id", "row_key", "offset", "width"),
-            F.xxhash64("row_key", "width", "part").alias("stretch"),
+            *("doc_id", "row_key", "offset", "length", "width"),
+            F.xxhash64("row_key", "length", "part").alias("stretch"),
             F.transform("windows", fingerprinted).alias("windows"),
             _shingles(F.col("width"), width).alias("shingles"),
         )
     )
     indexed = with_bit_counts(spread_evenly(items.select("item", "length", "words")), lane_bits)
     indexed = indexed.withColumn("fingerprint", simhash(F.lit(0), length, lane_bits))
+    windows = stretches.select("stretch", "length", F.inline("windows"))
     candidates = pin(
-        within_radius(stretches.select("stretch", F.inline("windows")), indexed, matching)
+        within_radius(windows, indexed, matching)
         .groupBy("stretch", "item")
         .agg(F.collect_list(F.struct("from", "to")).alias("windows"))
     )
@@ -274,80 +275,83 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return pin(items.join(weighted, "item"))
 
 
-def _shingle_hits(
-    texts: DataFrame, items: DataFrame, needed: dict[int, int], full_width: int
-) -> DataFrame:
-    """For each text and ``width`` of shingle, the ascending positions that may be an item's."""
+def _hits_by_length(texts: DataFrame, items: DataFrame, full_width: int) -> DataFrame:
+    """For each text, the ``lengths`` of item whose shingles it has at the ``needed`` many places.
+
+    Those ascending positions are its ``hits`` for that length.
+    """
+    held = items.select("length", F.explode(F.flatten("by_weight.shingles")).alias("shingle"))
+    # One row for each length of item: fewer than the words of the longest.
+    needed = pin(items.groupBy("length").agg(F.min("needed").cast("int").alias("needed")))
+    widths = sorted({min(row.length, full_width) for row in needed.collect()}) or [full_width]
+    return (
+        attach(pin(_likely_hits(texts, held, widths)), pin(held.distinct()), ["shingle"])
+        .groupBy("row_key", "length")
+        .agg(F.sort_array(F.collect_set("at")).alias("hits"))
+        .join(F.broadcast(needed), "length")
+        .where(F.size("hits") >= F.col("needed"))
+        .groupBy("row_key")
+        .agg(F.collect_list(F.struct("length", "needed", "hits")).alias("lengths"))
+    )
+
+
+def _likely_hits(texts: DataFrame, held: DataFrame, widths: list[int]) -> DataFrame:
+    """Each ``shingle`` of a text that passes a bitmap of those ``held``, with its place."""
 
     def cell(shingle: Column) -> list[Column]:
         row = F.shiftrightunsigned(shingle, 6).bitwiseAND(BITMAP_ROWS - 1)
         return [row.alias("row"), shingle.bitwiseAND(63).cast("int").alias("bit")]
 
     bitmap = (
-        items.select(F.explode(F.flatten("by_weight.shingles")).alias("shingle"))
-        .select(*cell(F.col("shingle")))
+        held.select(*cell(F.col("shingle")))
         .groupBy("row")
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("mask"))
     )
-    widths = sorted({min(length, full_width) for length in needed})
     words = [F.xxhash64(F.get("words", F.col("at") + step)) for step in range(max(widths))]
-    shingles = (
-        F.struct(F.lit(width).alias("width"), F.xxhash64(*words[:width]).alias("shingle"))
-        for width in widths
-    )
-    fewest = min((count for length, count in needed.items() if length >= full_width), default=1)
+    shingles = F.array(*(F.xxhash64(*words[:width]) for width in widths))
     positions = F.sequence(F.lit(0), F.greatest(F.size("words") - min(widths), F.lit(0)))
     return (
         texts.select("row_key", _words("text").alias("words"))
         .withColumn("at", F.explode(positions))
-        .select("row_key", "at", F.inline(F.array(*shingles)))
-        .select("row_key", "width", "at", *cell(F.col("shingle")))
+        .select("row_key", "at", F.explode(shingles).alias("shingle"))
+        .select("*", *cell(F.col("shingle")))
         .join(F.broadcast(bitmap), "row")
         .where(F.bit_get("mask", "bit") == 1)
-        .groupBy("row_key", "width")
-        .agg(F.sort_array(F.collect_set("at")).alias("hits"))
-        .where((F.col("width") < full_width) | (F.size("hits") >= fewest))
+        .select("row_key", "at", "shingle")
+        .distinct()
     )
 
 
-def _stretches(suspects: DataFrame, needed: dict[int, int], full_width: int) -> DataFrame:
-    """A row for each part of a text with hits: its ``windows``, and the ``words`` that they span.
+def _stretches(suspects: DataFrame, full_width: int) -> DataFrame:
+    """A row for each ``length`` and part of a text: its ``windows``, and the ``words`` they span.
 
-    The windows are all that have their first hit in the part and as many as their length needs.
-    Each has its ``length``, and its place ``from`` and ``to`` in those words.
+    The windows are all that have their first hit in the part and as many as are needed. Each has
+    its place ``from`` and ``to`` in those words, which begin at ``offset`` in the text.
     """
-    hits, part, width, reach = F.col("hits"), F.col("part"), F.col("width"), max(needed)
+    hits, part, length, offset = map(F.col, ("hits", "part", "length", "offset"))
 
-    def of_length(length: Column, count: Column) -> Column:
-        def with_first_hit(index: Column) -> Column:
-            hit = F.get(hits, index)
-            after_previous = F.get(hits, index - 1) + 1
-            reaching = F.get(hits, index + count - 1) + width - length
-            possible = (reaching <= hit) & (F.least(length, F.lit(full_width)) == width)
-            starts = F.when(possible, F.sequence(F.greatest(after_previous, reaching), hit))
-            return F.coalesce(starts, F.array().cast("array<int>"))
+    def with_first_hit(hit: Column, index: Column) -> Column:
+        reaching = F.get(hits, index + F.col("needed") - 1) + F.col("width") - length
+        possible = (reaching <= hit) & (hit - hit % STRETCH_WORDS == part)
+        starts = F.sequence(F.greatest(F.get(hits, index - 1) + 1, reaching), hit)
+        return F.when(possible, starts).otherwise(F.array().cast("array<int>"))
 
-        starts = F.flatten(F.transform("own", with_first_hit))
-        return F.transform(starts, lambda at: F.struct(at.alias("start"), length.alias("length")))
-
-    def placed(window: Column) -> Column:
-        start, length = window["start"] - F.col("offset"), window["length"]
-        ends = F.greatest(start, F.lit(0)), F.least(start + length, F.size("words"))
-        return F.struct(length.alias("length"), ends[0].alias("from"), ends[1].alias("to"))
+    def window(start: Column) -> Column:
+        end = F.least(start - offset + length, F.size("words"))
+        return F.struct(F.greatest(start - offset, F.lit(0)).alias("from"), end.alias("to"))
 
     parts = F.array_distinct(F.transform(hits, lambda hit: hit - hit % STRETCH_WORDS))
-    nearby = F.filter(hits, lambda hit: hit.between(part - reach, part + STRETCH_WORDS + reach))
-    in_part = F.transform(hits, lambda hit, index: F.when(hit - hit % STRETCH_WORDS == part, index))
-    windows = F.flatten(F.zip_with(F.lit(list(needed)), F.lit(list(needed.values())), of_length))
-    end = F.array_max(F.transform("windows", lambda window: window["start"] + window["length"]))
+    in_parts = (
+        suspects.select("doc_id", "row_key", "words", F.inline("lengths"))
+        .withColumn("width", F.least(length, F.lit(full_width)))
+        .withColumn("part", F.explode(parts))
+    )
     return (
-        suspects.withColumn("part", F.explode(parts))
-        .withColumn("hits", nearby)
-        .withColumn("own", F.explode(F.array(F.array_compact(in_part))))
-        .withColumn("windows", windows)
-        .withColumn("offset", F.greatest(F.array_min("windows.start"), F.lit(0)))
-        .withColumn("words", F.slice("words", F.col("offset") + 1, end - F.col("offset")))
-        .withColumn("windows", F.transform("windows", placed))
+        with_column_once(in_parts, "starts", F.flatten(F.transform(hits, with_first_hit)))
+        .where(F.size("starts") > 0)
+        .withColumn("offset", F.greatest(F.array_min("starts"), F.lit(0)))
+        .withColumn("words", F.slice("words", offset + 1, F.array_max("starts") + length - offset))
+        .withColumn("windows", F.transform("starts", window))
     )
 
 
