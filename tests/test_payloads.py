@@ -133,5 +133,5 @@ def test_kafka_records_get_the_message_columns(spark):
     sent = dt.datetime(2025, 1, 1, tzinfo=UTC)
     record = dict(zip(kafka.names, (b"k", b"v", "t", 1, 2, sent)))
     messages = from_kafka(frame(spark, kafka, record))
-    assert messages.schema == MESSAGES
-    assert rows_of(messages) == [("t", 1, 2, sent.replace(tzinfo=None), b"k", b"v")]
+    assert messages.schema == schema(*MESSAGES, arrived_at=TIMESTAMP)
+    assert rows_of(messages) == [("t", 1, 2, sent.replace(tzinfo=None), b"k", b"v", None)]
