@@ -109,7 +109,8 @@ class Backfill(FileLoader):
         if missing.isEmpty():
             return run_id
         with checked_files(pin(files.join(missing, "file_id", "left_semi")), lines) as checked:
-            self.quarantine.put(checked.bad_lines())
+            if not checked.checks.where(F.col("rejected_rows") > 0).isEmpty():
+                self.quarantine.put(checked.bad_lines())
             loads = missing.join(checked.checks, "file_id")
             errors = self.load_all(run_id, loads, checked, concurrency, timeout)
 
