@@ -1,5 +1,7 @@
 """The quality and toxicity models, on held-out rows. The insults are made up for the tests."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +143,14 @@ def test_toxicity_in_shards_is_sparse_and_sees_skip_grams(spark, monkeypatch):
     assert odd[0] == odd[1] == odd[2] and odd[6] == odd[7] and all(0 <= s <= 1 for (s,) in odd)
 
 
+@pytest.mark.parametrize("score, predicted", [(0.5, 1), (0.49999, 0)])
+def test_a_score_at_the_threshold_is_toxic(spark, monkeypatch, score, predicted):
+    model = SimpleNamespace(score=lambda _: F.lit(score))
+    monkeypatch.setattr(queries, "fit_toxicity_model", lambda *_: model)
+    scores = queries.toxicity_scores(spark, dataset("sf0.001"))
+    assert rows_of(scores.select("predicted").distinct()) == [(predicted,)]
+
+
 def test_models_without_examples_are_undecided(spark):
     nothing, labels = documents(spark, []), spark.createDataFrame([], LABELS)
     quality = fit_quality_model(nothing, labels).score("text")
