@@ -12,11 +12,12 @@ from pyspark.sql.streaming.state import GroupState
 from tickloom.functions.numbers import ratio_if_positive
 from tickloom.functions.times import MINUTE, period_start_of_ns
 from tickloom.functions.trades import BUY, SELL, notional, side_quantity
-from tickloom.operators.feed import feed_trades, trade_version
+from tickloom.operators.feed import feed_trades
 from tickloom.operators.reports import ANOMALY_FRAME_ROWS, outside_band, with_moving_band
 from tickloom.schemas import TRADE_KEY
 from tickloom.streaming.app import StreamApp
 from tickloom.streaming.change_log import Snapshot
+from tickloom.streaming.trade_versions import version_changes
 
 _MINUTE = ["symbol", "minute_start"]
 _SUMS = ("qty", "notional", "buy_qty", "sell_qty")
@@ -34,23 +35,10 @@ def track_minute_vwap(app: StreamApp, messages: DataFrame) -> DataFrame:
     """Keep ``minutes``: weighted price and bought and sold quantity per symbol and venue minute.
 
     Only the last version of a trade counts, and a correction may move it to another minute. The
-    state holds each trade's versions. A batch adds the new last version to its minute and takes the
+    state holds that version alone. A batch adds the new last version to its minute and takes the
     earlier one out of its own, reading nothing stored. A minute without trades disappears.
     """
-    now, versions = F.current_timestamp(), F.col("versions")
-    sighting = F.struct(trade_version().alias("version"), now.alias("batch_time"))
-    earlier = F.filter(versions, lambda seen: seen["batch_time"] != now)
-    changed = (
-        feed_trades(messages)
-        .select(*TRADE_KEY, sighting.alias("seen"))
-        .groupBy(*TRADE_KEY)
-        .agg(F.collect_set("seen").alias("versions"))
-        .select(
-            "symbol",
-            F.array_max(versions["version"]).alias("current"),
-            F.array_max(earlier["version"]).alias("previous"),
-        )
-    )
+    changed = version_changes(feed_trades(messages))
     sums = dict.fromkeys(["cnt", *_SUMS, *(f"{name}_rest" for name in _SUMS)], "sum")
     kept = app.keep_merged("minutes", changed, _minute_changes, _MINUTE, sums, "update")
     return minute_vwap(kept)
@@ -69,22 +57,11 @@ def minute_vwap(minutes: Snapshot) -> DataFrame:
 
 
 def _minute_changes(changed: DataFrame) -> DataFrame:
-    """What replacing each ``previous`` version by the ``current`` one does to the minutes."""
-    signed = (
-        F.struct(F.col(name).alias("version"), F.lit(sign).alias("sign"))
-        for name, sign in (("current", 1), ("previous", -1))
-    )
+    """What adding and taking back versions, as their ``sign`` says, does to the minutes."""
     amounts = dict(zip(_SUMS, (F.col("quantity"), notional(), *map(side_quantity, (BUY, SELL)))))
     parts = (part for name in _SUMS for part in _exact_sum(name, amounts[name] * F.col("sign")))
     minute = period_start_of_ns(F.col("exchange_ts_ns"), MINUTE).alias("minute_start")
-    return (
-        changed.where(~F.col("current").eqNullSafe(F.col("previous")))
-        .select("symbol", F.inline(F.array(*signed)))
-        .where(F.col("version").isNotNull())
-        .select("symbol", "sign", "version.*")
-        .groupBy("symbol", minute)
-        .agg(F.sum("sign").alias("cnt"), *parts)
-    )
+    return changed.groupBy("symbol", minute).agg(F.sum("sign").alias("cnt"), *parts)
 
 
 def _exact_sum(name: str, amount: Column) -> tuple[Column, Column]:
