@@ -162,6 +162,24 @@ def test_slices_follow_the_rows_not_the_range(spark, database_url):
     assert jdbc.jdbc_scan(spark, database_url, "numbers", **EMBEDDED_DATABASE).count() == 4000
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        "if(id < 2000, null, id)",
+        "if(id < 2000, 3000, id)",
+        "cast(null AS long)",
+        "if(id = 0, -9000000000000000000, 1700000000000000000 + id)",
+    ],
+    ids=["half null", "one busy value", "all null", "one far outlier"],
+)
+def test_an_oversized_slice_is_cut_again(spark, database_url, values):
+    numbers = spark.range(4000).select(F.expr(values).alias("N"), F.col("id").alias("M"))
+    numbers.write.jdbc(database_url, "numbers", properties=EMBEDDED_DATABASE)
+    scan = jdbc.jdbc_scan(spark, database_url, "numbers", ["N", "M"], 8, **EMBEDDED_DATABASE)
+    sizes = [rows for _, rows in rows_of(scan.groupBy(F.spark_partition_id()).count())]
+    assert sorted_rows(scan) == sorted_rows(numbers) and max(sizes) < 600 and len(sizes) < 14
+
+
 def session_without_setting(master: str):
     folders = []
     context = SimpleNamespace(

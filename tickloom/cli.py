@@ -285,7 +285,7 @@ def _parser() -> argparse.ArgumentParser:
 
     copy = add("copy-sql", _copy_sql, _add_folder, _add_table, _add_timeout, _add_options)
     copy.add_argument("--url", required=True, help="JDBC URL")
-    copy.add_argument("--partition-by", default="exchange_ts_ns")
+    copy.add_argument("--partition-by", nargs="+", default=table_transfer.SLICING_COLUMNS)
     copy.add_argument("--slices", type=int, default=8)
 
     stream = (_add_folder, _add_stream, _add_options)
