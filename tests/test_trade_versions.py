@@ -60,6 +60,14 @@ def test_corrections_and_redeliveries_do_not_add_to_the_state(spark, feed, app):
     assert state_rows == 2 and state_bytes < 70 * 2_000
 
 
+def test_one_new_trade_among_copies_keeps_all_bits_of_its_id(feed, app):
+    copies = [message(n, trade_payload(n << trade_versions.BLOCK_BITS)) for n in range(100)]
+    assert len(changes_of(app, feed.add(copies))) == 100
+    new = message(100, trade_payload(2**53 + 1))
+    assert changes_of(app, feed.add([*copies, new])) == [("AAA", 2**53 + 1, 10, 1)]
+    assert changes_of(app, feed.add([new, message(101, "no trade")])) == []
+
+
 def test_a_flood_of_one_trade_is_combined_inside_its_task(monkeypatch):
     monkeypatch.setattr(trade_versions, "COMBINED_ROWS", 4_000)
     trade = {"event_date": dt.date(2025, 1, 1), "topic": "t", "partition_no": 0, "local_ts_ns": 5}
