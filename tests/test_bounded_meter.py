@@ -121,3 +121,15 @@ def test_a_replay_comes_in_order_of_arrival(spark, app, folder):
     app.run(topic, lambda batch, _: batches.append(sorted_rows(batch.select("arrived_at"))))
     times = [time for batch in batches for time in batch]
     assert len(batches) >= 3 and times == sorted(times) and len(times) == len(IN_ORDER)
+
+
+@pytest.mark.parametrize("rows, rows_per_file", [(3, 0), (90, 1)])
+def test_the_batches_of_a_replay_do_not_follow_its_number_of_files(
+    spark, app, folder, settings, rows, rows_per_file
+):
+    settings("spark.sql.files.maxRecordsPerFile", rows_per_file)
+    deliveries = frame(spark, DELIVERIES, *(delivery(n, n, n) for n in reversed(range(rows))))
+    topic, batches = Replay(spark, f"{folder}/topic").release(deliveries, min_batches=3), []
+    app.run(topic, lambda batch, _: batches.append(sorted_rows(batch.select("msg_offset"))))
+    assert [len(batch) for batch in batches] == [rows // 3] * 3
+    assert [offset for batch in batches for (offset,) in batch] == [*range(rows)]

@@ -24,24 +24,35 @@ class Replay:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self._folder = Folder(spark, folder)
-        self._files_per_batch = spark.sparkContext.defaultParallelism
 
     def release(self, deliveries: DataFrame, min_batches: int = 1) -> DataFrame:
-        """Add ``deliveries`` behind those released so far, and return the topic as a stream."""
-        files = math.ceil(deliveries.count() / ROWS_PER_FILE)
-        files = max(files, min_batches * self._files_per_batch)
+        """Add ``deliveries`` behind those released so far, and return the topic as a stream.
+
+        They come in batches of about ``ROWS_PER_FILE`` for each core, however many files Spark has
+        made of them, and in at least ``min_batches`` if there are that many files.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        batches = max(min_batches, math.ceil(deliveries.count() / (cores * ROWS_PER_FILE)))
         stage = StagingFolder(self.spark, f"{self._folder.path}/_staging")
         (
             deliveries.withColumn("_origin", F.spark_partition_id())
-            .repartitionByRange(files, "arrived_at", "msg_offset", "_origin")
+            .repartitionByRange(batches * cores, "arrived_at", "msg_offset", "_origin")
+            .sortWithinPartitions("arrived_at")
             .select(*DELIVERIES.names)
             .write.parquet(stage.path)
         )
         names = [name for name in stage.names() if name.endswith(".parquet")]
-        names.sort(key=lambda name: int(name.split("-")[1]))
+        names.sort(key=_task_and_file_number)
         for moment, name in enumerate(names, time.time_ns() // NS_PER_MS):
             stage.set_time(name, moment)
             stage.move(name, f"{self._folder.path}/{moment}-{name}")
         stage.discard()
-        options = {"path": self._folder.path, "maxFilesPerTrigger": str(self._files_per_batch)}
+        files_per_batch = max(1, len(names) // batches)
+        options = {"path": self._folder.path, "maxFilesPerTrigger": str(files_per_batch)}
         return message_stream_scan(self.spark, "parquet", **options)
+
+
+def _task_and_file_number(name: str) -> tuple[int, int]:
+    """Where a file that Spark named like ``part-00003-<job>-c001.parquet`` stands in its write."""
+    _, task, *_, counter = name.partition(".")[0].split("-")
+    return int(task), int(counter.removeprefix("c"))
