@@ -48,16 +48,17 @@ class SecretScanner:
     clearing_levels: dict[int, int]
     rate: float
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, whole_matches: bool = False) -> Column:
         """The secrets of a text as ``kind``, ``start`` and ``end``, by start and then kind.
 
         Positions are code points from 0, the end excluded. Spans of different forms may overlap;
         a random token is added unless other spans cover it. A null or empty text has none, and one
-        of any length is searched whole.
+        of any length is searched whole. The span of an assignment is its value; with
+        ``whole_matches`` it starts at the keyword.
         """
         element = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
         return per_text(
-            lambda texts: pa.array(self._scan(texts), pa.list_(element)),
+            lambda texts: pa.array(self._scan(texts, whole_matches), pa.list_(element)),
             "array<struct<kind: string, start: long, end: long>>",
             text,
         )
@@ -74,20 +75,20 @@ class SecretScanner:
 
         return F.coalesce(per_text(mask, "string", text), text)
 
-    def _scan(self, texts: pa.Array) -> list[list[Span]]:
+    def _scan(self, texts: pa.Array, whole_matches: bool = False) -> list[list[Span]]:
         patterns = [pattern for pattern, _ in FORMS.values()]
-        return _where_matching(texts, [*patterns, TOKEN], self._spans_of)
-
-    def _spans_of(self, text: str) -> list[Span]:
-        spans = [
-            (kind, *match.span(match.lastindex))
-            for kind, (pattern, least) in FORMS.items()
-            for match in re.finditer(pattern, text, re.ASCII)
-            if len(match[match.lastindex]) >= least
-        ]
-        covered = bytearray(len(text))
-        for _, start, end in spans:
-            covered[start:end] = b"\1" * (end - start)
+        return _where_matching(
+            texts, [*patterns, TOKEN], lambda text: self._spans_of(text, whole_matches)
+        )
+
+    def _spans_of(self, text: str, whole_matches: bool) -> list[Span]:
+        spans, covered = [], bytearray(len(text))
+        for kind, (pattern, least) in FORMS.items():
+            for match in re.finditer(pattern, text, re.ASCII):
+                start, end = match.span(match.lastindex)
+                if end - start >= least:
+                    spans.append((kind, match.start() if whole_matches else start, end))
+                    covered[start:end] = b"\1" * (end - start)
         strictest = randomness.rejection_level({}, self.rate)
         for match, band, level in _tested_tokens(text):
             if level < self.clearing_levels.get(band, strictest):
